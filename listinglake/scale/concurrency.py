@@ -1,0 +1,18 @@
+"""Independent Spark actions, submitted together so that they share the executors."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run the actions side by side and return their results in order.
+
+    All of them finish before the first error is raised, so a failed job leaves no write running.
+    The caller's job group and scheduler pool carry over.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
