@@ -36,7 +36,10 @@ OTHER_PROPERTY_TYPE = "Khác"
 PRICE_UNITS = {"tỷ": 1e9, "triệu": 1e6}
 NEGOTIABLE = "Thỏa thuận"
 
-_DECIMAL_NUMBER = r"\A *[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)? *\z"
+# These match only text that will cast, since a failing cast costs far more than a match.
+_FIRST_NUMBER = r"\A[^\d.,]*+(\d++[.,]?+\d*+|[.,]\d++)(?![.,])"
+_FIRST_COUNT = r"\A\D*+0*(\d{1,10})(?!\d)"
+_DECIMAL_NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _ISO_DAY = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
@@ -57,7 +60,7 @@ def parse_area(text: Column) -> Column:
 
 def parse_room_count(text: Column) -> Column:
     """The first run of digits, as in '2 phòng' or '2-3'; null if it overflows an int."""
-    return F.regexp_extract(text, "[0-9]+", 0).try_cast("int")
+    return _captured(text, _FIRST_COUNT).try_cast("int")
 
 
 def parse_coordinate(text: Column) -> Column:
@@ -100,14 +103,21 @@ def quality_score(document: Column) -> Column:
 
 
 def _first_number(text: Column) -> Column:
-    """The first run of digits, dots and commas, with a comma as the decimal point."""
-    digits = F.regexp_extract(text, "[0-9.,]+", 0)
-    return F.replace(digits, F.lit(","), F.lit(".")).try_cast("double")
+    """The first run of digits, dots and commas; null unless it has at most one decimal mark."""
+    return F.replace(_captured(text, _FIRST_NUMBER), F.lit(","), F.lit(".")).try_cast("double")
+
+
+def _captured(text: Column, pattern: str) -> Column:
+    """The pattern's group, or null without a match, where `regexp_extract` would give ''."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern)), 0)
 
 
 def _finite(number: Column) -> Column:
-    """Null for a number too large for a double, which would poison every mean it entered."""
-    return F.when(F.abs(number) < float("inf"), number)
+    """Null for a number too large for a double, which would poison every mean it entered.
+
+    The remainder by infinity leaves finite numbers alone and makes infinite ones NaN.
+    """
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def _first_contained(text: Column, meanings: dict) -> Column:

@@ -19,8 +19,11 @@ _STANDARD_JSON = {
 }
 _END_MARK = "listinglake_payload_mark"
 
-# What Spark prints for a JSON number that it may have respelt: 1.50 as 1.5, 1e3 as 1000.0.
-_RESPELT_NUMBER = r'\n(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\n'
+# JSON types by the first letters of the Spark type that they become. All others are numbers.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
+
+# Spark prints a JSON number in its own way: 1.50 as 1.5, 1e3 as 1000.0, and -0 as 0.
+_PRINTED_DOUBLE = r"\A-?\d+\.\d+(?:E-?\d+)?\z"
 # A key's closing quote and colon, then a number. An opening or escaped quote never matches.
 _NUMBER_MEMBER = (
     r'("(?<=[^\s{\[,:\\]")\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
@@ -73,12 +76,8 @@ def has_field(document: Column, key: str) -> Column:
 
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, null, array or object."""
-    first_character = F.left(F.to_json(value), F.lit(1))
-    types = F.expr(
-        """map('"', 'string', 't', 'boolean', 'f', 'boolean', 'n', 'null',
-               '[', 'array', '{', 'object')"""
-    )
-    return F.coalesce(types[first_character], F.lit("number"))
+    names = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
+    return F.coalesce(names[F.left(F.schema_of_variant(value), F.lit(3))], F.lit("number"))
 
 
 def listing_id(stored_id: Column) -> Column:
@@ -102,9 +101,12 @@ def _parse_object(text: Column, object_type: str, verbatim: Sequence[str]) -> Co
         return parsed
     quoted = _sole_value(F.regexp_replace(text, _NUMBER_MEMBER, '$1"$2"'), object_type)
 
+    def looks_respelt(value: Column) -> Column:
+        return (value == "0") | (value.contains(".") & value.rlike(_PRINTED_DOUBLE))
+
     def as_written(document: Column) -> Column:
-        lines = F.concat_ws("\n", F.lit(""), *(document[key] for key in verbatim), F.lit(""))
-        return F.when(lines.rlike(_RESPELT_NUMBER), quoted).otherwise(document)
+        values = F.array(*(document[key] for key in verbatim))
+        return F.when(F.exists(values, looks_respelt), quoted).otherwise(document)
 
     return _bind(parsed, as_written)
 

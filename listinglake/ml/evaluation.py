@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from listinglake.functions.dates import year_month
 from listinglake.ml.features import PlaceCodes, lot_number, training_guard
 from listinglake.ml.forest import ForestSettings, TrainingSet, train_price_model
-from listinglake.scale.concurrency import concurrently
+from listinglake.scale.parallelism import concurrently
 
 _ERROR = "(predicted_price - actual_price)"
 

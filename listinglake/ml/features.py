@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.measures import PRICE_CATEGORIES, rooms_total
 from listinglake.operators.gold import UNKNOWN, fill_unknown
-from listinglake.scale.concurrency import concurrently
+from listinglake.scale.parallelism import concurrently
 from listinglake.scale.joins import Lookup
 from listinglake.scale.ranking import with_position
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listinglake.ml.features import MODEL_INPUTS, SEED, PlaceCodes, assemble_features
 from listinglake.scale.checkpoints import materialize
-from listinglake.scale.concurrency import concurrently
+from listinglake.scale.parallelism import concurrently
 
 # For every tree node, each task sends a histogram as large as that of a few hundred rows. Small
 # partitions would spend their time on those, so tasks are sized by rows and not by cores.

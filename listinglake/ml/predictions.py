@@ -31,11 +31,11 @@ def district_rate_predictions(features: DataFrame) -> DataFrame:
     )
     own_district = F.struct("peers", "prices", "areas")
     group = F.when(F.col("peers") > 1, own_district).otherwise(country.scalar())
-    rate = "try_divide(sums.prices - price, sums.areas - area)"
+    estimate = "try_divide(area * (sums.prices - price), sums.areas - area)"
     predicted = (
         districts.attach(listings)
         .withColumn("sums", group)
-        .selectExpr("id", f"round(area * {rate}) AS predicted_price", "price AS actual_price")
+        .selectExpr("id", f"round({estimate}) AS predicted_price", "price AS actual_price")
     )
     return prediction_errors(predicted.where("predicted_price IS NOT NULL"))
 

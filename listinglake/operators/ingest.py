@@ -48,21 +48,19 @@ def existing_ids(rows: DataFrame) -> DataFrame:
 
 
 def skip_ingested(documents: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The documents whose id Bronze does not have."""
+    """The documents, or bare `doc_id`s, that Bronze does not have."""
     return documents.join(existing_ids(bronze).toDF("doc_id"), "doc_id", "left_anti")
 
 
-def cap_new_documents(documents: DataFrame, max_records: int | None) -> DataFrame:
-    """The `max_records` documents with the smallest ids; all of them for None.
+def cap_new_documents(ids: Lookup, max_records: int | None) -> Lookup:
+    """The `max_records` smallest of these document ids; all of them for None.
 
-    Only ids are ranked, in slices. A sorted `limit` would send every task's candidates, bodies
-    included, to a single task.
+    They are ranked in slices, where a sorted `limit` would send every task's candidates to one.
     """
-    if max_records is None:
-        return documents
-    ranked = with_position(documents.select("doc_id"), ["doc_id"])
-    chosen = ranked.where(F.col("sort_position") <= max_records).select("doc_id")
-    return Lookup(chosen, ["doc_id"]).attach(documents, "left_semi")
+    if max_records is None or ids.count <= max_records:
+        return ids
+    ranked = with_position(ids.rows, ids.keys)
+    return Lookup(ranked.where(F.col("sort_position") <= max_records).select(ids.keys), ids.keys)
 
 
 def encode_messages(documents: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from listinglake.functions.payload import (
     payload_field,
 )
 from listinglake.operators.ingest import LINEAGE, existing_ids, with_text
-from listinglake.scale.joins import lookup_join
+from listinglake.scale.joins import Lookup, lookup_join
 
 HIGH_QUALITY_SCORE = 0.6
 
@@ -81,15 +81,24 @@ def clean_messages(messages: DataFrame) -> DataFrame:
     return _clean(parsed.withColumn("id", payload_field(F.col("document"), ID_KEY)), None, LINEAGE)
 
 
-def pending_bronze(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The Bronze rows, repeats included, whose id Silver does not have."""
-    named = bronze.withColumn("id", listing_id(F.col("id")))
-    return lookup_join(named, existing_ids(silver), ["id"], "left_anti")
+def pending_ids(bronze: DataFrame, silver: DataFrame) -> Lookup:
+    """The ids that Bronze has and Silver lacks, each with its number of Bronze rows.
+
+    Only ids are shuffled to find them. They are few once Silver has caught up, however large both
+    tables are, so `pending_bronze` can then pick the payloads without moving any.
+    """
+    loaded = bronze.groupBy(listing_id(F.col("id")).alias("id")).count()
+    return Lookup(loaded.join(existing_ids(silver), "id", "left_anti"), ["id"])
+
+
+def count_pending(pending: Lookup) -> int:
+    """The number of Bronze rows behind the pending ids, repeats included."""
+    return pending.rows.agg(F.sum("count")).first()[0] or 0
 
 
-def count_pending(bronze: DataFrame, silver: DataFrame) -> DataFrame:
-    """The number of `pending_bronze` rows, as one row. Only the id columns are read."""
-    return pending_bronze(bronze, silver).selectExpr("count(*) AS pending_rows")
+def pending_bronze(bronze: DataFrame, pending: Lookup) -> DataFrame:
+    """All Bronze rows of the pending ids."""
+    return pending.attach(bronze.withColumn("id", listing_id(F.col("id"))), "left_semi")
 
 
 def backlog_by_day(bronze: DataFrame, silver: DataFrame) -> DataFrame:
@@ -109,21 +118,22 @@ def backlog_by_day(bronze: DataFrame, silver: DataFrame) -> DataFrame:
 
 
 def fill_posted_dates(silver: DataFrame, bronze: DataFrame, date_key: str) -> DataFrame:
-    """Give undated Silver rows their id's earliest date in Bronze, and mark them `was_filled`."""
-    identified = bronze.where(F.col("id") != UNKNOWN_ID)
+    """Give undated Silver rows their id's earliest date in Bronze, and mark them `was_filled`.
+
+    Only the payloads of undated ids are parsed, and dated rows pass by the join.
+    """
+    undated = silver.where("posted_date IS NULL")
+    wanted = existing_ids(undated).where(F.col("id") != UNKNOWN_ID)
     text = evaluated_once(payload_field(parse_members(F.col("raw_data"), [date_key]), date_key))
     offers = (
-        identified.select("id", text.alias("text"))
+        lookup_join(bronze, wanted, ["id"], "left_semi")
+        .select("id", text.alias("text"))
         .groupBy("id")
-        .agg(F.min(parsing.parse_posted_date(F.col("text"))).alias("offered"))
-        .where("offered IS NOT NULL")
-    )
-    return (
-        lookup_join(silver, offers, ["id"], "left")
-        .withColumn("was_filled", F.expr("posted_date IS NULL AND offered IS NOT NULL"))
-        .withColumn("posted_date", F.coalesce("posted_date", "offered"))
-        .drop("offered")
+        .agg(F.min(parsing.parse_posted_date(F.col("text"))).alias("posted_date"))
     )
+    filled = lookup_join(undated.drop("posted_date"), offers, ["id"], "left")
+    dated = silver.where("posted_date IS NOT NULL").selectExpr("*", "false AS was_filled")
+    return dated.unionByName(filled.selectExpr("*", "posted_date IS NOT NULL AS was_filled"))
 
 
 def silver_stats(silver: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from listinglake.operators.gold import category_distribution, gold_stats, listin
 from listinglake.operators.market import market_analytics
 from listinglake.operators.trends import price_trends
 from listinglake.plans.settings import RunSettings, StepReport, log, profile, report
-from listinglake.scale.concurrency import concurrently
+from listinglake.scale.parallelism import concurrently
 from listinglake.warehouse import Warehouse
 from listinglake.warehouse.schemas import FEATURES, GOLD_TABLES, MARKET, TRENDS, TableSchema
 from listinglake.warehouse.table import MergeCounts

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from listinglake.operators import ingest, silver
 from listinglake.operators.bronze import bronze_stats
 from listinglake.plans.settings import RunSettings, StepReport, profile, report
+from listinglake.scale.joins import Lookup
+from listinglake.scale.parallelism import dealt_out
 from listinglake.sources.topics import Topic
 from listinglake.streaming.landing import load_bronze
 from listinglake.streaming.runner import Limits
@@ -15,14 +17,20 @@ from listinglake.warehouse.schemas import BRONZE, SILVER, TOPIC
 def publish_documents(
     documents: DataFrame, topic: Topic, warehouse: Warehouse, settings: RunSettings
 ) -> StepReport:
-    """Send the documents that Bronze lacks to the topic, the smallest ids first if capped."""
-    new = documents
+    """Send the documents that Bronze lacks to the topic, the smallest ids first if capped.
+
+    The choice is made on ids alone. Bodies are read afterwards, for the chosen ones.
+    """
+    ids = documents.select("doc_id")
     if settings.skip_known:
-        new = ingest.skip_ingested(documents, warehouse.bronze.read())
+        ids = ingest.skip_ingested(ids, warehouse.bronze.read())
+    new = Lookup(ids, ["doc_id"])
     chosen = ingest.cap_new_documents(new, settings.max_documents)
-    produced = topic.publish(ingest.encode_messages(chosen), settings.run_ts)
-    left_over = new.count() - produced if produced == settings.max_documents else 0
-    skipped = documents.count() - produced - left_over
+    produced = 0
+    if chosen.count:
+        outgoing = dealt_out(chosen.attach(documents, "left_semi"), chosen.count)
+        produced = topic.publish(ingest.encode_messages(outgoing), settings.run_ts)
+    skipped, left_over = documents.count() - new.count, new.count - chosen.count
     return report(
         "publish", {TOPIC.name: produced}, produced=produced, skipped=skipped, left_over=left_over
     )
@@ -46,10 +54,11 @@ def append_silver(warehouse: Warehouse, settings: RunSettings) -> StepReport:
 
     Stored rows never change. When nothing is pending, no payload is read and nothing is written.
     """
-    table = warehouse.silver
-    pending = silver.pending_bronze(warehouse.bronze.read(), table.read())
+    bronze, table = warehouse.bronze.read(), warehouse.silver
+    pending = silver.pending_ids(bronze, table.read())
     appended = 0
-    if pending_rows := pending.count():
-        appended = table.append(silver.clean_listings(pending, settings.date_key), settings.run_ts)
+    if pending_rows := silver.count_pending(pending):
+        raw = dealt_out(silver.pending_bronze(bronze, pending), pending_rows)
+        appended = table.append(silver.clean_listings(raw, settings.date_key), settings.run_ts)
     figures = profile(table.read(), stats=silver.silver_stats, quality=silver.quality_distribution)
     return report("silver", {SILVER.name: appended}, pending=pending_rows, **figures)

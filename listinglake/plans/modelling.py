@@ -13,7 +13,7 @@ from listinglake.ml.forest import PriceModel, TrainingSet, train_price_model
 from listinglake.operators import anomalies
 from listinglake.plans.settings import RunSettings, StepReport, log, profile, report
 from listinglake.scale.checkpoints import materialize
-from listinglake.scale.concurrency import concurrently
+from listinglake.scale.parallelism import concurrently
 from listinglake.warehouse import Warehouse
 from listinglake.warehouse.schemas import ALERTS, IMPORTANCE, PREDICTIONS
 

@@ -15,9 +15,12 @@ class PlannedOutage(OSError):
 
 
 def rehearse_recovery(
-    warehouse: Warehouse, settings: RunSettings, steps: Collection[str], failing: TableSchema
+    warehouse: Warehouse,
+    settings: RunSettings,
+    steps: Collection[str],
+    failing: Collection[TableSchema],
 ) -> dict[str, StepReport]:
-    """Run `steps` until the write to `failing` dies, then again; return the second run's reports.
+    """Run `steps` until a write to a `failing` table dies, then again; return the new reports.
 
     The second run shares nothing with the first but the stored tables.
     """
@@ -26,28 +29,24 @@ def rehearse_recovery(
     except PlannedOutage as outage:
         log.info("The first attempt failed as planned: %s", outage)
     else:
-        raise ValueError(f"The steps {list(steps)} never wrote to {failing.name}")
+        raise ValueError(f"The steps {list(steps)} wrote to none of the failing tables")
     return run_steps(warehouse, settings, steps)
 
 
 class WarehouseWithOutage(Warehouse):
-    """The same tables, but a write to one of them dies at the worst time: just before it lands."""
+    """The same tables, but some of them can only be read."""
 
-    def __init__(self, healthy: Warehouse, failing: TableSchema):
+    def __init__(self, healthy: Warehouse, failing: Collection[TableSchema]):
         super().__init__(healthy.spark, healthy.root, healthy.catalog, healthy.origins)
         self._failing = failing
 
     def table(self, schema: TableSchema) -> Table:
         table = super().table(schema)
-        if schema == self._failing:
+        if schema in self._failing:
             table.folder = _FailingFolder(self.spark, table.folder.path)
         return table
 
 
 class _FailingFolder(Folder):
     def publish(self, name: str, write: Callable[[str], object]) -> None:
-        def write_and_die(staged: str) -> None:
-            write(staged)
-            raise PlannedOutage(f"lost {self / name} before it was published")
-
-        super().publish(name, write_and_die)
+        raise PlannedOutage(f"cannot write {self / name}")

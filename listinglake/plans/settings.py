@@ -11,7 +11,7 @@ from listinglake.ml.forest import ForestSettings
 from listinglake.ml.records import MODEL_VERSION
 from listinglake.operators.anomalies import Z_THRESHOLD
 from listinglake.operators.gold import MIN_QUALITY_SCORE
-from listinglake.scale.concurrency import concurrently
+from listinglake.scale.parallelism import concurrently
 
 log = logging.getLogger("listinglake.plans")
 

@@ -117,7 +117,7 @@ def load_from_live_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = working_copy(spark, data_dir, TOPIC)
     store, broker = live_documents(spark), live_topic(spark)
-    documents = read_for_parsing(spark, data_dir, DOCUMENTS) if store is None else store
+    documents = read_table(spark, data_dir, DOCUMENTS) if store is None else store
     topic = broker or FolderTopic(warehouse.table(TOPIC))
     run_steps(warehouse, SETTINGS, ("publish", "bronze"), documents, topic)
     used = {
@@ -154,6 +154,6 @@ def _publish(
     """Publish to an empty topic; return its messages and the step's report."""
     warehouse = working_copy(spark, data_dir, BRONZE)
     topic = FolderTopic(warehouse.table(TOPIC))
-    documents = read_for_parsing(spark, data_dir, DOCUMENTS)
+    documents = read_table(spark, data_dir, DOCUMENTS)
     outcome = loading.publish_documents(documents, topic, warehouse, settings)
     return topic.read(), outcome

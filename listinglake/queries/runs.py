@@ -11,7 +11,7 @@ from listinglake.plans.recovery import rehearse_recovery
 from listinglake.queries.alerts import new_alerts
 from listinglake.queries.common import SETTINGS
 from listinglake.scale.checkpoints import scratch_folder
-from listinglake.sources.exports import import_tables, read_for_parsing, read_table, working_copy
+from listinglake.sources.exports import import_tables, read_table, working_copy
 from listinglake.sources.topics import FolderTopic
 from listinglake.warehouse import Warehouse, schemas
 from listinglake.warehouse.catalogs import Metastore
@@ -98,16 +98,16 @@ def load_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every step, from the source documents to the alerts; return the market table."""
     warehouse = working_copy(spark, data_dir, schemas.TOPIC, *schemas.WAREHOUSE_TABLES)
     topic = FolderTopic(warehouse.table(schemas.TOPIC), consumed=warehouse.bronze)
-    documents = read_for_parsing(spark, data_dir, schemas.DOCUMENTS)
+    documents = read_table(spark, data_dir, schemas.DOCUMENTS)
     runs.load_and_refresh(warehouse, SETTINGS, topic, documents)
     return warehouse.market.read()
 
 
 def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: a refresh dies in the features merge and is simply started again.
+    """A recovery drill: a refresh dies in the Gold merges and is simply started again.
 
     Returns the features table, which must equal that of an uninterrupted run.
     """
     warehouse = working_copy(spark, data_dir, schemas.BRONZE, schemas.SILVER, *schemas.GOLD_TABLES)
-    rehearse_recovery(warehouse, SETTINGS, ("silver", "gold"), failing=schemas.FEATURES)
+    rehearse_recovery(warehouse, SETTINGS, ("silver", "gold"), failing=schemas.GOLD_TABLES)
     return warehouse.features.read()

@@ -35,14 +35,15 @@ def stream_best_row_per_listing(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_market_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market table as a stream builds it, updating only the groups that each batch touches."""
     warehouse = working_copy(spark, data_dir)
-    upserts.keep_market_current(replay(spark, data_dir, SILVER), warehouse, RUN_TIME)
+    arriving = replay(spark, data_dir, SILVER, upserts.MARKET_INPUTS)
+    upserts.keep_market_current(arriving, warehouse, RUN_TIME)
     return warehouse.market.read().drop("updated_at")
 
 
 def stream_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trends table as a stream builds it, with a stop after the first batch and a restart."""
     warehouse = working_copy(spark, data_dir)
-    arriving = replay(spark, data_dir, SILVER)
+    arriving = replay(spark, data_dir, SILVER, upserts.TREND_INPUTS)
     upserts.keep_trends_current(arriving, warehouse, RUN_TIME, Limits(batches=1))
     upserts.keep_trends_current(arriving, warehouse, RUN_TIME)
     return warehouse.trends.read().drop("updated_at")

@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType, StringType
 from listinglake.scale.checkpoints import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.listinglake.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE of them.
 HOT_SHARE = 0.002
@@ -38,6 +38,13 @@ class Lookup:
             return rows.join(self.rows.hint("merge"), self.keys, how)
         return _salted_join(rows, self.rows, self.keys, how)
 
+    def narrowed_to(self, rows: DataFrame) -> "Lookup":
+        """The part that matters to a few `rows`, found by scanning a large lookup in place."""
+        if self.is_small:
+            return self
+        wanted = rows.select(*self.keys).distinct()
+        return Lookup(lookup_join(self.rows, wanted, self.keys, "left_semi"), self.keys)
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -1,7 +1,7 @@
 """Running totals, positions and exact quantiles over groups of any size.
 
 A plain window sends a whole group to one task, and `percentile` holds all its values in memory.
-Here a large input is cut into sorted slices of equal size instead. Each slice is totalled by
+Here large groups are cut into sorted slices of equal size instead. Each slice is totalled by
 itself, and only one subtotal per slice travels between tasks.
 """
 
@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake.scale.checkpoints import materialize, materialize_measured
+from listinglake.scale.joins import Lookup
 
 SLICE_ROWS_SETTING = "spark.listinglake.unslicedRows"
-DEFAULT_SLICE_ROWS = 200_000
+DEFAULT_SLICE_ROWS = 500_000
 
 Ordering = Sequence[str | Column]
 
@@ -21,22 +22,21 @@ Ordering = Sequence[str | Column]
 def running_total(rows: DataFrame, keys: Sequence[str], order: Ordering, weight: str) -> DataFrame:
     """Add `preceding`, the weight of the group's earlier rows, and `total`, that of all its rows.
 
-    `keys` must not be null, and `order` must tell the rows of a group apart. Inputs that prove
-    no longer than `spark.listinglake.unslicedRows` stay a single slice.
+    `keys` must not be null, and `order` must tell the rows of a group apart. Only groups that
+    prove no longer than `spark.listinglake.unslicedRows` go through a plain window.
     """
-    rows, size = materialize_measured(rows.withColumn("_slice", F.lit(0)), count=F.count("*"))
     limit = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-    if size["count"] <= limit:
-        return rows.withColumns(_totals(keys or ["_slice"], order, weight)).drop("_slice")
-
-    # Range bounds are sampled, so the slices are stored before they are read twice.
-    ranges = rows.repartitionByRange(*keys, *order)
-    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
-    part = [*keys, "_slice"]
-    subtotals = sliced.groupBy(*part).agg(F.sum(weight).alias(weight))
-    starts = subtotals.withColumns(_totals(keys, ["_slice"], weight)).drop(weight)
-    preceding = F.col("preceding") + _totals(part, order, weight)["preceding"]
-    return sliced.join(starts, part).withColumn("preceding", preceding).drop("_slice")
+    if not keys:
+        rows, keys = rows.withColumn("_all", F.lit(0)), ["_all"]
+    rows, size = materialize_measured(rows, count=F.count("*"))
+    in_one_task = _totals(keys, order, weight)
+    if size["count"] > limit:
+        large = Lookup(rows.groupBy(*keys).count().where(f"count > {limit}"), keys)
+        if large.count:
+            small = large.attach(rows, "left_anti").withColumns(in_one_task)
+            sliced = _totals_by_slice(large.attach(rows, "left_semi"), keys, order, weight)
+            return small.unionByName(sliced).drop("_all")
+    return rows.withColumns(in_one_task).drop("_all")
 
 
 def with_position(rows: DataFrame, order: Ordering, keys: Sequence[str] = ()) -> DataFrame:
@@ -57,6 +57,19 @@ def quantile(value: str, fraction: float) -> Column:
     return F.expr(f"{lower} + ({upper} - {lower}) * max({rank} - floor({rank}))")
 
 
+def _totals_by_slice(
+    rows: DataFrame, keys: Sequence[str], order: Ordering, weight: str
+) -> DataFrame:
+    # Range bounds are sampled, so the slices are stored before they are read twice.
+    ranges = rows.repartitionByRange(*keys, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    part = [*keys, "_slice"]
+    subtotals = sliced.groupBy(*part).agg(F.sum(weight).alias(weight))
+    starts = subtotals.withColumns(_totals(keys, ["_slice"], weight)).drop(weight)
+    preceding = F.col("preceding") + _totals(part, order, weight)["preceding"]
+    return sliced.join(starts, part).withColumn("preceding", preceding).drop("_slice")
+
+
 def _totals(keys: Sequence[str], order: Ordering, weight: str) -> dict[str, Column]:
     group = Window.partitionBy(*keys).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)

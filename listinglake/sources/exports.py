@@ -2,12 +2,13 @@
 
 import math
 import uuid
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.scale.checkpoints import scratch_folder
-from listinglake.scale.concurrency import concurrently
+from listinglake.scale.parallelism import concurrently
 from listinglake.warehouse import Warehouse
 from listinglake.warehouse.folders import Folder
 from listinglake.warehouse.schemas import WAREHOUSE_TABLES, TableSchema
@@ -56,18 +57,22 @@ def import_tables(warehouse: Warehouse, data_dir: str) -> None:
 
 
 def replay(
-    spark: SparkSession, data_dir: str, schema: TableSchema, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    schema: TableSchema,
+    columns: Sequence[str] = ("*",),
+    batches: int = REPLAY_BATCHES,
 ) -> DataFrame:
     """All rows of an exported table as a stream of about `batches` micro-batches.
 
     A file stream advances by whole files, so a table of too few files is cut up first.
     """
-    rows = read_table(spark, data_dir, schema)
+    rows = read_table(spark, data_dir, schema).select(*columns)
     path, files = table_path(data_dir, schema), len(rows.inputFiles())
     if files < max(batches, 2):
         path = scratch_folder(spark, "replay")
         file_rows = min(math.ceil(rows.count() / batches), _REPLAY_FILE_ROWS)
         rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
         files = len(Folder(spark, path).names("part-*"))
-    reader = spark.readStream.schema(schema.ddl)
+    reader = spark.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)

@@ -77,7 +77,8 @@ def load_bronze_and_silver(
 
     def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
         counts = append_bronze(batch, bronze, run_ts, load)
-        unseen = known.attach(bronze.read_appended(load), "left_anti")
+        landed = bronze.read_appended(load)
+        unseen = known.narrowed_to(landed).attach(landed, "left_anti")
         return {**counts, "cleaned": silver.append(clean_listings(unseen), run_ts, load)}
 
     return drain(_inspected(messages), folder, write_batch, limits)

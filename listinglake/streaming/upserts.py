@@ -13,6 +13,10 @@ from listinglake.streaming.runner import UNLIMITED, Drained, Limits, drain
 from listinglake.warehouse import Warehouse
 from listinglake.warehouse.schemas import MARKET, SILVER, TRENDS, TableSchema
 
+# The Silver columns that the market stream and the trends stream read.
+MARKET_INPUTS = (*market.SEGMENT, "price", "area", "bedrooms", "data_quality_score")
+TREND_INPUTS = ("city", "posted_date", "price", "area", "data_quality_score")
+
 BEST_LISTINGS = TableSchema("best_listings", "cleaned", f"{SILVER.ddl}, rows_seen bigint", ("id",))
 
 MARKET_HISTOGRAM = TableSchema(
@@ -74,8 +78,7 @@ def keep_market_current(
             histogram.replace(market.merge_histograms(histogram.read()))
         return {"upserted": merged.written}
 
-    needed = (*market.SEGMENT, "price", "area", "bedrooms", "data_quality_score")
-    arriving = quality_gate(silver).select(*needed)
+    arriving = quality_gate(silver).select(*MARKET_INPUTS)
     return drain(arriving, warehouse.stream_folder(MARKET.name), write_batch, limits)
 
 
