@@ -12,9 +12,9 @@ from listinglake.ml.features import MODEL_INPUTS, SEED, PlaceCodes, assemble_fea
 from listinglake.scale.checkpoints import materialize
 from listinglake.scale.parallelism import concurrently
 
-# For every tree node, each task sends a histogram as large as that of a few hundred rows. Small
-# partitions would spend their time on those, so tasks are sized by rows and not by cores.
-ROWS_PER_TASK = 250_000
+# Each task sends a histogram for every tree node, however few rows it holds. Small partitions
+# would spend all their time on those, so tasks are sized by rows and not by cores.
+ROWS_PER_TASK = 1_000_000
 
 # MLlib grows a forest level by level, with a serial step after each. A forest's trees are
 # independent, so they are grown as groves of at most this many, side by side.

@@ -1,21 +1,20 @@
 """Running a stream until it has caught up, with writes that are safe to repeat."""
 
 import logging
-import threading
 import time
 from collections import Counter
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 
 from listinglake.warehouse.folders import Folder
 
 log = logging.getLogger(__name__)
 
-_POLL_SECONDS = 0.05
-_STOP_WAIT_MILLIS = 30_000
+_POLL_SECONDS = 0.02
 
 # Takes a micro-batch and a load name that is the same whenever that batch is retried.
 BatchWriter = Callable[[DataFrame, str], Mapping[str, int]]
@@ -23,7 +22,7 @@ BatchWriter = Callable[[DataFrame, str], Mapping[str, int]]
 
 @dataclass(frozen=True)
 class Limits:
-    """When to stop although more has arrived. The first batch always runs, so loads progress."""
+    """When to stop although more may have arrived. Checked after each batch, so loads progress."""
 
     seconds: float | None = None
     batches: int | None = None
@@ -31,7 +30,7 @@ class Limits:
     def reached(self, seconds: float, batches: int) -> bool:
         out_of_time = self.seconds is not None and seconds >= self.seconds
         out_of_batches = self.batches is not None and batches >= self.batches
-        return batches > 0 and (out_of_time or out_of_batches)
+        return out_of_time or out_of_batches
 
 
 UNLIMITED = Limits()
@@ -55,18 +54,23 @@ def drain(
 ) -> Drained:
     """Process everything available after the position saved in `folder`, then stop.
 
-    A limit stops the stream between two batches, so no finished work is thrown away.
+    A limit stops the stream once the batch at hand is committed, so no work is thrown away.
     """
-    spark = stream.sparkSession
-    result, stream_id, must_stop = Drained(), Future(), threading.Event()
+    result, stream_id, final_batch = Drained(), Future(), Future()
     started = time.monotonic()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if limits.reached(time.monotonic() - started, result.batches):
-            must_stop.set()
-            _wait_to_be_stopped(spark)
+        if final_batch.done():
+            # The stop is on its way. Returning would commit this batch unwritten.
+            raise InterruptedError(f"Batch {batch_id} is left for the next start")
         result.counts.update(write_batch(batch, f"{stream_id.result()}-{batch_id}"))
         result.batches += 1
+        if limits.reached(time.monotonic() - started, result.batches):
+            final_batch.set_result(batch_id)
+
+    def is_at_limit() -> bool:
+        progress = final_batch.done() and query.lastProgress
+        return bool(progress) and progress.batchId >= final_batch.result()
 
     query = (
         stream.writeStream.foreachBatch(on_batch)
@@ -77,11 +81,14 @@ def drain(
     )
     stream_id.set_result(query.id)
     try:
-        while not must_stop.is_set() and not query.awaitTermination(_POLL_SECONDS):
+        while not is_at_limit() and not query.awaitTermination(_POLL_SECONDS):
             pass
+    except StreamingQueryException:
+        if not is_at_limit():
+            raise
     finally:
         query.stop()
-    result.caught_up = not must_stop.is_set()
+    result.caught_up = not final_batch.done()
     log.info("stream %s: %s", folder, result)
     return result
 
@@ -95,9 +102,3 @@ def as_of_first_start(folder: str, rows: DataFrame) -> DataFrame:
     if not saved.names("start"):
         saved.publish("start", rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(saved / "start")
-
-
-def _wait_to_be_stopped(spark: SparkSession) -> None:
-    """Hold the batch where `stop()` can interrupt it. Returning would commit it unwritten."""
-    spark._jvm.java.lang.Thread.sleep(_STOP_WAIT_MILLIS)
-    raise TimeoutError("The stream was not stopped")

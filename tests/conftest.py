@@ -4,16 +4,18 @@ import os
 
 import pytest
 
-from listinglake.scale.joins import BROADCAST_BYTES_SETTING
-from listinglake.scale.ranking import SLICE_ROWS_SETTING
 from listinglake.session import build_session
 from listinglake.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.support import AS_IF_LARGE, session_with, write_export
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # Tiny jobs never earn back the time of the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -37,32 +39,16 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def configure(spark):
-    """Change session settings for one test."""
-    previous = {}
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
-    def change(settings):
-        for name, value in settings.items():
-            previous.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
 
-    yield change
-    for name, value in previous.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture
-def as_if_large(configure):
-    """Make small inputs take the plans of large ones: no broadcasts, salted joins, many slices."""
-    configure(
-        {
-            BROADCAST_BYTES_SETTING: "-1",
-            SLICE_ROWS_SETTING: "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    return session_with(spark, AS_IF_LARGE)

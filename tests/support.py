@@ -1,15 +1,103 @@
 """Helpers that build small inputs and compare results."""
 
+import json
 import math
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
+from listinglake.scale.joins import BROADCAST_BYTES_SETTING
+from listinglake.scale.ranking import SLICE_ROWS_SETTING
 from listinglake.warehouse.schemas import DOCUMENTS, TOPIC, WAREHOUSE_TABLES
 
 ALL_TABLES = (DOCUMENTS, TOPIC, *WAREHOUSE_TABLES)
 
+EARLIER = datetime(2025, 3, 1, 2, 0)
+NOW = datetime(2026, 1, 1)
+
+# Makes small inputs take the plans of large ones: no broadcasts, salted joins, sliced groups.
+AS_IF_LARGE = {
+    BROADCAST_BYTES_SETTING: "-1",
+    SLICE_ROWS_SETTING: "2",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "3",
+}
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "binary": pa.binary(),
+    "boolean": pa.bool_(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "date": pa.date32(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def session_with(spark, settings: dict[str, str]):
+    """A session with its own settings and view names, on the same executors."""
+    session = spark.newSession()
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
+def arrow_table(ddl: str, rows: list) -> pa.Table:
+    """Rows as tuples, or as dicts in which absent columns are null."""
+    columns = [column.split() for column in ddl.split(",")]
+    schema = pa.schema((name, _ARROW_TYPES[data_type]) for name, data_type in columns)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
+def frame(spark, ddl: str, rows: list):
+    return spark.createDataFrame(arrow_table(ddl, rows), ddl)
+
+
+def evaluate(spark, function, inputs: list, data_type: str = "string") -> list:
+    """A column function applied to each of the inputs."""
+    values = frame(spark, f"value {data_type}", [(value,) for value in inputs])
+    return [row[0] for row in values.select(function(values["value"])).collect()]
+
+
+def rows_of(result, *columns: str) -> list[tuple]:
+    """The result's rows, or some of their columns, in a fixed order."""
+    return sorted(map(tuple, result.select(*columns or "*").collect()), key=repr)
+
+
+def write_export(folder: Path, tables: dict[str, list]) -> str:
+    """Write all eleven tables; those without rows in `tables` are empty."""
+    for schema in ALL_TABLES:
+        rows = arrow_table(schema.ddl, tables.get(schema.name, []))
+        pq.write_table(rows, folder / f"{schema.name}.parquet")
+    return str(folder)
+
+
+def raw_listing(listing_id, price="2 tỷ", **members) -> str:
+    """A complete made-up listing as JSON."""
+    document = {
+        "_id": listing_id,
+        "Link": "https://listings.example/ban-nha-rieng/pr1",
+        "Mức giá": price,
+        "Diện tích": "50 m²",
+        "Số phòng ngủ": "2 phòng",
+        "Địa chỉ": "Số 5, Khu 1, Sông Mây",
+        "Huyện": "Khu 1",
+        "Latitude": 10.5,
+        "Longitude": 106.5,
+    }
+    return json.dumps(document | members)
+
+
+def silver_row(listing_id: str, price: float | None = 1e9, **columns) -> dict:
+    row = {"id": listing_id, "price": price, "data_quality_score": 1.0, "processed_at": EARLIER}
+    return row | columns
+
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over the tables of an export."""
