@@ -12,7 +12,7 @@ from listinglake.operators.trends import price_trends
 from listinglake.plans.settings import RunSettings, StepReport, log, profile, report
 from listinglake.scale.parallelism import concurrently
 from listinglake.warehouse import Warehouse
-from listinglake.warehouse.schemas import FEATURES, GOLD_TABLES, MARKET, TRENDS, TableSchema
+from listinglake.warehouse.schemas import FEATURES, GOLD_TABLES, MARKET, SILVER, TRENDS, TableSchema
 from listinglake.warehouse.table import MergeCounts
 
 SOURCES = {
@@ -32,6 +32,7 @@ def merge_gold_table(warehouse: Warehouse, schema: TableSchema, settings: RunSet
 
 def refresh_gold(warehouse: Warehouse, settings: RunSettings) -> StepReport:
     """Run the three merges side by side; they read only Silver and their own table."""
+    warehouse.create(SILVER, *GOLD_TABLES)
     merges = [partial(merge_gold_table, warehouse, schema, settings) for schema in GOLD_TABLES]
     results = concurrently(warehouse.spark, *merges)
     counts = {schema.name: result for schema, result in zip(GOLD_TABLES, results)}

@@ -54,6 +54,7 @@ def append_silver(warehouse: Warehouse, settings: RunSettings) -> StepReport:
 
     Stored rows never change. When nothing is pending, no payload is read and nothing is written.
     """
+    warehouse.create(SILVER)
     bronze, table = warehouse.bronze.read(), warehouse.silver
     pending = silver.pending_ids(bronze, table.read())
     appended = 0

@@ -15,7 +15,7 @@ from listinglake.plans.settings import RunSettings, StepReport, log, profile, re
 from listinglake.scale.checkpoints import materialize
 from listinglake.scale.parallelism import concurrently
 from listinglake.warehouse import Warehouse
-from listinglake.warehouse.schemas import ALERTS, IMPORTANCE, PREDICTIONS
+from listinglake.warehouse.schemas import ALERTS, IMPORTANCE, PREDICTIONS, RESULT_TABLES
 
 
 @dataclass
@@ -101,6 +101,7 @@ def retrain(warehouse: Warehouse, settings: RunSettings) -> StepReport:
 
     With too few listings the three tables stay as they are.
     """
+    warehouse.create(*RESULT_TABLES)
     listings = warehouse.features.read()
     figures = profile(listings, training_stats=features.training_stats)
     trial = run_trial(listings, settings)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # MLlib shuffles tree statistics and broadcasts whole forests as Java objects.
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     # Recording a Python call site for each column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -38,6 +38,7 @@ def load_bronze(
     ones continue from the checkpoint. `rewind` begins a new pass over the whole topic, which
     appends known messages again. If that is cut short, the next ordinary start finishes it.
     """
+    warehouse.bronze.create()
     passes = Folder(warehouse.spark, warehouse.stream_folder("bronze"))
     begun = passes.names("pass-*")
     if rewind or not begun:

@@ -3,18 +3,21 @@
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from listinglake.warehouse.folders import Folder
 
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.02
+# The first trigger fires at once. At this interval the second never does.
+_ONE_BATCH_ONLY = "36500 days"
 
 # Takes a micro-batch and a load name that is the same whenever that batch is retried.
 BatchWriter = Callable[[DataFrame, str], Mapping[str, int]]
@@ -38,11 +41,11 @@ UNLIMITED = Limits()
 
 @dataclass
 class Drained:
-    """What one start of a stream did: its batches, their summed counts, and if it caught up."""
+    """What one `drain` did: its batches, their summed counts, and whether it reached the end."""
 
     batches: int = 0
     counts: Counter = field(default_factory=Counter)
-    caught_up: bool = True
+    caught_up: bool = False
 
 
 def drain(
@@ -50,45 +53,42 @@ def drain(
     folder: str,
     write_batch: BatchWriter,
     limits: Limits = UNLIMITED,
-    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> Drained:
     """Process everything available after the position saved in `folder`, then stop.
 
-    A limit stops the stream once the batch at hand is committed, so no work is thrown away.
+    Under limits the stream is started for one batch at a time. So it always stops between two
+    committed batches, and no work is thrown away. A streaming aggregate hands `write_batch` the
+    groups that changed, and keeps its state in `state_partitions` parts.
     """
-    result, stream_id, final_batch = Drained(), Future(), Future()
-    started = time.monotonic()
+    result, stream_id, started = Drained(), Future(), time.monotonic()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if final_batch.done():
-            # The stop is on its way. Returning would commit this batch unwritten.
-            raise InterruptedError(f"Batch {batch_id} is left for the next start")
         result.counts.update(write_batch(batch, f"{stream_id.result()}-{batch_id}"))
         result.batches += 1
+
+    writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
+
+    def run_until(is_done: Callable[[StreamingQuery], object], **trigger: object) -> None:
+        with _shuffle_partitions(stream.sparkSession, state_partitions):
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
+        try:
+            if not stream_id.done():
+                stream_id.set_result(query.id)
+            while not query.awaitTermination(_POLL_SECONDS) and not is_done(query):
+                pass
+        finally:
+            query.stop()
+
+    if limits == UNLIMITED:
+        run_until(lambda query: False, availableNow=True)
+        result.caught_up = True
+    while not result.caught_up:
+        batches_before = result.batches
+        run_until(lambda query: query.lastProgress, processingTime=_ONE_BATCH_ONLY)
+        result.caught_up = result.batches == batches_before
         if limits.reached(time.monotonic() - started, result.batches):
-            final_batch.set_result(batch_id)
-
-    def is_at_limit() -> bool:
-        progress = final_batch.done() and query.lastProgress
-        return bool(progress) and progress.batchId >= final_batch.result()
-
-    query = (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    stream_id.set_result(query.id)
-    try:
-        while not is_at_limit() and not query.awaitTermination(_POLL_SECONDS):
-            pass
-    except StreamingQueryException:
-        if not is_at_limit():
-            raise
-    finally:
-        query.stop()
-    result.caught_up = not final_batch.done()
+            break
     log.info("stream %s: %s", folder, result)
     return result
 
@@ -102,3 +102,17 @@ def as_of_first_start(folder: str, rows: DataFrame) -> DataFrame:
     if not saved.names("start"):
         saved.publish("start", rows.write.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(saved / "start")
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream takes the number of its state partitions from this setting as it starts."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    if count:
+        spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        if count:
+            spark.conf.set(setting, usual)

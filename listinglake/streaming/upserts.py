@@ -30,6 +30,10 @@ MARKET_HISTOGRAM = TableSchema(
 # The histogram's loads are added up into one once there are this many.
 HISTOGRAM_LOADS = 16
 
+# Rows are aggregated before they reach the state, which holds only one row per hour or month.
+# Each of its partitions writes files in every batch, so a few serve better than a cluster's worth.
+STATE_PARTITIONS = 8
+
 
 def keep_current(
     aggregate: DataFrame,
@@ -47,7 +51,8 @@ def keep_current(
     def write_batch(changed: DataFrame, load: str) -> dict[str, int]:
         return {"upserted": table.upsert(changed, run_ts).written}
 
-    return drain(aggregate, warehouse.stream_folder(schema.name), write_batch, limits, "update")
+    folder = warehouse.stream_folder(schema.name)
+    return drain(aggregate, folder, write_batch, limits, STATE_PARTITIONS)
 
 
 def keep_trends_current(

@@ -76,11 +76,17 @@ class Warehouse:
 
     def setup(self) -> None:
         """Create missing tables, replace the views, and verify that SQL can see all of them."""
+        self.create(*WAREHOUSE_TABLES)
         self.register(*WAREHOUSE_TABLES)
         names = [self.catalog.sql_name(item) for item in (*WAREHOUSE_TABLES, *VIEWS)]
         if missing := [name for name in names if not self.spark.catalog.tableExists(name)]:
             raise RuntimeError(f"Setup did not create {', '.join(missing)}")
 
+    def create(self, *tables: TableSchema) -> None:
+        """Create those of these tables that are missing."""
+        for schema in tables:
+            self.table(schema).create()
+
     def register(self, *tables: TableSchema) -> None:
         """Give these tables, and the views on them, their names in SQL."""
         for schema in tables:

@@ -66,6 +66,10 @@ class Table:
         """The folder of the current contents."""
         return self.folder / self._generation()
 
+    def create(self) -> None:
+        """Create the table now if it is missing. Stored rows are left alone."""
+        self._generation()
+
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not show in the returned DataFrame."""
         generation = self._generation()
@@ -137,7 +141,11 @@ class Table:
     def replace_version(
         self, rows: DataFrame, version: str, run_ts: datetime | None = None
     ) -> None:
-        """Swap all rows of one `model_version` for `rows`, even if those are none."""
+        """Swap all rows of one `model_version` for `rows`, even if those are none.
+
+        The other versions are carried over by a scan without a shuffle, which keeps the swap
+        atomic and is cheap beside the training that precedes it.
+        """
         fresh = rows.withColumn("model_version", F.lit(version))
         others = self.read().where(~F.col("model_version").eqNullSafe(version))
         self.replace(others.unionByName(conform_to_table(fresh, self.schema, run_ts)))
