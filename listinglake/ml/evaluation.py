@@ -76,7 +76,9 @@ def cross_validate_depths(
     def predict_fold(depth: int, fold: int) -> DataFrame:
         model = train_price_model(training_sets[fold], replace(settings, max_depth=depth))
         scored = model.predict_prices(rows.where(fold_number == fold))
-        return scored.selectExpr(f"{depth} AS max_depth", "price AS actual_price", "predicted_price")
+        return scored.selectExpr(
+            f"{depth} AS max_depth", "price AS actual_price", "predicted_price"
+        )
 
     trials = [partial(predict_fold, depth, fold) for depth in depths for fold in range(folds)]
     mean_price = rows.agg(F.avg("price")).first()[0]

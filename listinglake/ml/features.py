@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.measures import PRICE_CATEGORIES, rooms_total
 from listinglake.operators.gold import UNKNOWN, fill_unknown
-from listinglake.scale.parallelism import concurrently
 from listinglake.scale.joins import Lookup
+from listinglake.scale.parallelism import concurrently
 from listinglake.scale.ranking import with_position
 
 MIN_TRAINING_ROWS = 100
@@ -56,7 +56,9 @@ def lot_number(lots: int, seed: int = SEED) -> Column:
     return F.expr(f"pmod(xxhash64({seed}, id), {lots})")
 
 
-def split_rows(rows: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED) -> DataFrame:
+def split_rows(
+    rows: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED
+) -> DataFrame:
     """Add `split`, 'train' or 'test'. A listing keeps its side when the table grows."""
     lots = 1_000_000
     is_test = lot_number(lots, seed) < round(test_fraction * lots)

@@ -61,7 +61,8 @@ class TrainingSet:
     def of(cls, rows: DataFrame, codes: PlaceCodes | None = None) -> "TrainingSet":
         """Prepare rows with unique ids. Without `codes`, places are numbered from these rows."""
         codes = codes or PlaceCodes.fit(rows)
-        count, *prices = rows.selectExpr("count(*)", "min(price)", "avg(price)", "max(price)").first()
+        summary = rows.selectExpr("count(*)", "min(price)", "avg(price)", "max(price)")
+        count, *prices = summary.first()
         # Bootstrap samples follow row positions, so positions are made to depend on ids alone.
         vectors = (
             assemble_features(rows, codes)

@@ -123,5 +123,7 @@ def bargains(
         .withColumn("price_ratio", F.expr("price / predicted_price"))
         .withColumn("sort_position", position)
         .where(F.col("sort_position") <= per_city)
-        .select("city", "sort_position", "id", "district", "price", "predicted_price", "price_ratio")
+        .select(
+            "city", "sort_position", "id", "district", "price", "predicted_price", "price_ratio"
+        )
     )

@@ -22,7 +22,9 @@ SOURCES = {
 }
 
 
-def merge_gold_table(warehouse: Warehouse, schema: TableSchema, settings: RunSettings) -> MergeCounts:
+def merge_gold_table(
+    warehouse: Warehouse, schema: TableSchema, settings: RunSettings
+) -> MergeCounts:
     """Upsert one Gold table from Silver."""
     source = SOURCES[schema.name](warehouse.silver.read(), settings.min_score)
     counts = warehouse.table(schema).upsert(source, settings.run_ts)

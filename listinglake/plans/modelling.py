@@ -60,8 +60,9 @@ def save_full_model(listings: DataFrame, path: str, settings: RunSettings) -> bo
 
 def replace_predictions(warehouse: Warehouse, trial: Trial, settings: RunSettings) -> None:
     """Make the trial's test rows the stored predictions of this model version."""
-    tested = _tagged(trial.scored.where("split = 'test'"), records.MODEL_TYPE, features.MODEL_INPUTS)
-    warehouse.predictions.replace_version(tested, settings.model_version, settings.run_ts)
+    tested = trial.scored.where("split = 'test'")
+    tagged = _tagged(tested, records.MODEL_TYPE, features.MODEL_INPUTS)
+    warehouse.predictions.replace_version(tagged, settings.model_version, settings.run_ts)
 
 
 def replace_importance(warehouse: Warehouse, trial: Trial, settings: RunSettings) -> None:
@@ -109,7 +110,8 @@ def retrain(warehouse: Warehouse, settings: RunSettings) -> StepReport:
         return report("model", {}, **figures)
     metrics = trial.metrics.first()
     writers = (replace_predictions, replace_importance, register_trial)
-    concurrently(warehouse.spark, *(partial(write, warehouse, trial, settings) for write in writers))
+    writes = [partial(writer, warehouse, trial, settings) for writer in writers]
+    concurrently(warehouse.spark, *writes)
     if settings.model_path:
         trial.model.save(warehouse.spark, settings.model_path)
     ranking = warehouse.importance.read().where(F.col("model_version") == settings.model_version)

@@ -25,6 +25,12 @@ def clipped_city_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.clipped_baselines(read_table(spark, data_dir, FEATURES))
 
 
+def all_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alerts of both types that the next run would raise. Nothing is written."""
+    features = read_table(spark, data_dir, FEATURES)
+    return anomalies.all_outliers(features, read_table(spark, data_dir, ALERTS))
+
+
 def detect_price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert, once, on each listing whose price is far from its city's mean; return new alerts."""
     return _detect(spark, data_dir, anomalies.PRICE)

@@ -71,6 +71,8 @@ FROM (SELECT *, if(removed_in IS NULL, value, NULL) AS kept FROM pass_10)
 GROUP BY city HAVING count(*) >= 5
 """
 
+UNREPORTED_OUTLIERS = f"SELECT * EXCLUDE (detected_at, is_resolved) FROM {new_alerts()}"
+
 NEW_PRICE_ALERTS = f"SELECT * FROM {new_alerts()} WHERE anomaly_type = 'PRICE_OUTLIER'"
 
 NEW_PRICE_PER_SQM_ALERTS = f"""

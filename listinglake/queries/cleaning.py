@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.functions.parsing import quality_flags, quality_score
+from listinglake.functions.parsing import POSTED_DATE_KEY, quality_flags, quality_score
 from listinglake.functions.payload import listing_id
-from listinglake.operators import audits, silver
+from listinglake.operators import audits, places, silver
 from listinglake.operators.gold import MIN_QUALITY_SCORE
 from listinglake.operators.ingest import LINEAGE, decode_messages
 from listinglake.plans import loading, maintenance
@@ -32,6 +32,20 @@ def score_listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_payload(spark, data_dir, *flags, score)
 
 
+def clean_listings(
+    spark: SparkSession, data_dir: str, date_key: str = POSTED_DATE_KEY
+) -> DataFrame:
+    """All of Bronze as typed, scored and dated listings with their lineage. Nothing is written."""
+    return silver.clean_listings(read_for_parsing(spark, data_dir, BRONZE), date_key, LINEAGE)
+
+
+def pending_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bronze rows that the next Silver load would clean."""
+    bronze = read_table(spark, data_dir, BRONZE)
+    pending = silver.pending_ids(bronze, read_table(spark, data_dir, SILVER))
+    return silver.pending_bronze(bronze, pending)
+
+
 def append_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the Bronze rows of ids that Silver lacks, append them, and return the new rows."""
     warehouse = working_copy(spark, data_dir, BRONZE, SILVER)
@@ -89,6 +103,11 @@ def rescore_on_parsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.rescored_points(read_table(spark, data_dir, SILVER))
 
 
+def city_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Misspelt cities in Silver with the name they most likely mean, as a list of corrections."""
+    return places.spelling_variants(read_table(spark, data_dir, SILVER))
+
+
 def quality_gate_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per city, the Silver rows kept from Gold, why, and the listings that are lost entirely."""
     return audits.gate_losses(read_table(spark, data_dir, SILVER))

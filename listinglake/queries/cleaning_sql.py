@@ -28,6 +28,17 @@ SELECT id, kafka_partition, kafka_offset, has_price, has_area, has_address, has_
 FROM {_PARSED}
 """
 
+CLEANED_LISTINGS = f"""
+SELECT id, kafka_partition, kafka_offset, price, area, bedrooms, bathrooms, latitude, longitude,
+       property_type, location, city, district, description, posted_date, data_quality_score
+FROM {_PARSED}
+"""
+
+PENDING_ROWS = """
+FROM (SELECT * REPLACE (coalesce(id, 'unknown') AS id) FROM bronze_listings)
+ANTI JOIN silver_listings USING (id)
+"""
+
 APPENDED_SILVER_ROWS = f"SELECT * FROM {newly_cleaned('bronze_listings')}"
 
 BACKFILLED_DATES = f"""
@@ -99,6 +110,20 @@ SELECT round(data_quality_score * 5)::INTEGER AS stored_points,
 FROM silver_listings GROUP BY ALL
 """
 
+SPELLING_VARIANTS = r"""
+WITH spellings AS (
+    SELECT city, count(*) AS row_count,
+           regexp_extract(string_split(city, ' - ')[-1],
+                          '(?si)^[\s\xa0]*(?:(?:tp\.|thành phố |tỉnh ) *)?(.*?)[\s\xa0.]*$', 1)
+               AS name
+    FROM silver_listings GROUP BY city
+), names AS (SELECT name, sum(row_count) AS uses FROM spellings GROUP BY name)
+SELECT city, (SELECT first(n.name ORDER BY uses DESC, n.name) FROM names n
+              WHERE lower(nfc_normalize(n.name)) = lower(nfc_normalize(s.name))) AS suggested_city,
+       row_count
+FROM spellings s WHERE name <> '' AND city <> suggested_city
+"""
+
 GATE_LOSSES = f"""
 SELECT city, count(*) AS total_rows, count(*) FILTER (NOT low AND priced) AS passed_rows,
        count(*) FILTER (low AND priced) AS low_score_only,

@@ -137,6 +137,12 @@ def approx_unique_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze.daily_unique_ids(read_table(spark, data_dir, BRONZE))
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far Bronze is behind each topic partition, and whether retention has overtaken it."""
+    messages = read_table(spark, data_dir, TOPIC)
+    return bronze.partition_lag(read_table(spark, data_dir, BRONZE), messages)
+
+
 def bronze_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets that never reached Bronze, and how many of their messages a replay would recover."""
     messages = read_for_parsing(spark, data_dir, TOPIC)

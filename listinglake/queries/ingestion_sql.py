@@ -66,6 +66,18 @@ FROM (SELECT id, count(*) AS copies, min(ingested_at) AS earliest, max(ingested_
       FROM bronze_listings GROUP BY id)
 """
 
+PARTITION_LAG = f"""
+SELECT kafka_partition, last_loaded_offset, last_topic_offset,
+       coalesce(waiting, 0) AS waiting_messages, waiting_since,
+       if(oldest > last_loaded_offset, oldest - last_loaded_offset - 1, 0) AS expired_offsets
+FROM (SELECT kafka_partition, min(kafka_offset) AS oldest, max(kafka_offset) AS last_topic_offset
+      FROM topic_messages GROUP BY ALL)
+LEFT JOIN (SELECT kafka_partition, max(kafka_offset) AS last_loaded_offset
+           FROM bronze_listings GROUP BY ALL) USING (kafka_partition)
+LEFT JOIN (SELECT kafka_partition, count(*) AS waiting, min(sent_at) AS waiting_since
+           FROM {WAITING_MESSAGES} GROUP BY ALL) USING (kafka_partition)
+"""
+
 OFFSET_GAPS = f"""
 WITH gaps AS (
     SELECT kafka_partition, kafka_offset + 1 AS first_missing,

@@ -39,6 +39,17 @@ def merged_features(silver: str = "silver_listings") -> str:
     return merged("gold_features", features(silver), "id", "processed_at")
 
 
+def _km(latitude: str, longitude: str) -> str:
+    """The distance to the centre, from the chord between the two points on a unit sphere."""
+
+    def point(north: str, east: str) -> str:
+        north, east = f"radians({north})", f"radians({east})"
+        return f"[cos({north}) * cos({east}), cos({north}) * sin({east}), sin({north})]"
+
+    chord = f"list_distance({point(latitude, longitude)}, {point('centre[1]', 'centre[2]')})"
+    return f"2 * 6371 * asin(least({chord} / 2, 1))"
+
+
 PRICE_QUARTILES = f"SELECT * FROM {quartiles()}"
 
 BEST_ROWS = f"SELECT * FROM {best_rows()}"
@@ -85,3 +96,14 @@ SELECT id, city, district, price_per_sqm, count(*) OVER peers AS peer_count,
 FROM {named("gold_features", "city", "district")} WHERE price_per_sqm > 0
 WINDOW peers AS (PARTITION BY city, district)
 """
+
+PROPERTY_LISTINGS = "SELECT id AS property_id, * EXCLUDE (id, processed_at) FROM gold_features"
+
+MISPLACED_LISTINGS = f"""
+SELECT id, city, latitude, longitude, {_km("latitude", "longitude")} AS distance_km,
+       {_km("longitude", "latitude")} <= 100 AS looks_swapped
+FROM (SELECT *, [median(latitude) OVER place, median(longitude) OVER place] AS centre
+      FROM gold_features WHERE city NOT IN ('', 'Unknown') AND latitude + longitude IS NOT NULL
+      WINDOW place AS (PARTITION BY city))
+WHERE distance_km > 100
+"""

@@ -18,6 +18,11 @@ def market_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_analytics(clean_listings(read_for_parsing(spark, data_dir, BRONZE)))
 
 
+def market_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's market figures as of now, without waiting for a refresh. Nothing is written."""
+    return market.market_analytics(read_table(spark, data_dir, SILVER))
+
+
 def merge_market_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert Silver's market figures and return the table through the market summary view."""
     warehouse = working_copy(spark, data_dir, SILVER, MARKET)
@@ -31,7 +36,9 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_rollup(read_table(spark, data_dir, SILVER))
 
 
-def approx_market_medians(spark: SparkSession, data_dir: str, rank_error: float = 0.01) -> DataFrame:
+def approx_market_medians(
+    spark: SparkSession, data_dir: str, rank_error: float = 0.01
+) -> DataFrame:
     """Each market segment's median and usual price range, within `rank_error` in rank."""
     return market.estimate_price_ranges(read_table(spark, data_dir, SILVER), rank_error)
 
@@ -43,6 +50,11 @@ def trends_from_bronze(
     return trends.price_trends(clean_listings(read_for_parsing(spark, data_dir, BRONZE), date_key))
 
 
+def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver's monthly prices per city as of now. Nothing is written."""
+    return trends.price_trends(read_table(spark, data_dir, SILVER))
+
+
 def merge_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert Silver's monthly prices and return the trends view, numbered by city and month."""
     warehouse = working_copy(spark, data_dir, SILVER, TRENDS)
@@ -53,7 +65,7 @@ def merge_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_trend_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's monthly mean price against the month and the year before, and over 3 months."""
-    return trends.trend_changes(trends.price_trends(read_table(spark, data_dir, SILVER)))
+    return trends.trend_changes(price_trends(spark, data_dir))
 
 
 def mix_adjusted_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.ml import evaluation, features, predictions, records
+from listinglake.ml import drift, evaluation, features, predictions, records
 from listinglake.ml.forest import PriceModel
 from listinglake.operators.gold import best_row_per_id, quality_gate
 from listinglake.plans import modelling
@@ -53,6 +53,14 @@ def split_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.split_rows(rows).select("id", "price", "split", can_train)
 
 
+def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the listings that have not reached Gold yet differ from the training listings."""
+    gold = read_table(spark, data_dir, FEATURES)
+    best = best_row_per_id(quality_gate(read_table(spark, data_dir, SILVER)))
+    recent = features.with_rooms_total(best.join(gold, "id", "left_anti"))
+    return drift.input_drift(features.training_rows(gold), features.training_rows(recent))
+
+
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the forest, store its test predictions, and return those of both splits."""
     warehouse = working_copy(spark, data_dir, FEATURES, PREDICTIONS)

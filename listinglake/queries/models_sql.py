@@ -1,6 +1,7 @@
 """The results of `models` that do not depend on a fitted forest, in DuckDB SQL."""
 
 from listinglake.queries.common_sql import RUN_TIME, named
+from listinglake.queries.listings_sql import features
 
 _TRAINABLE = named("(FROM gold_features WHERE price > 0 AND area > 0)", "city", "district")
 
@@ -24,6 +25,37 @@ SELECT id,
 FROM {_TRAINABLE}
 """
 
+INPUT_DRIFT = f"""
+WITH readings AS (
+    UNPIVOT (
+        SELECT processed_at IS NOT NULL AS is_old,
+               coalesce(COLUMNS('^(area|.*rooms.*|.*itude|price)$'), 0)::DOUBLE
+        FROM (FROM gold_features UNION ALL BY NAME
+              FROM {features()} ANTI JOIN gold_features USING (id))
+        WHERE price > 0 AND area > 0
+    ) ON COLUMNS(* EXCLUDE is_old) INTO NAME input_name VALUE value
+), inputs AS (
+    SELECT input_name, count(*) FILTER (is_old) AS training_rows,
+           count(*) FILTER (NOT is_old) AS recent_rows, avg(value) FILTER (is_old) AS training_mean,
+           avg(value) FILTER (NOT is_old) AS recent_mean,
+           list(value ORDER BY value) FILTER (is_old) AS sorted
+    FROM readings GROUP BY input_name HAVING training_rows > 0
+), bins AS (
+    SELECT input_name, len([edge FOR edge IN edges IF edge < value]) AS bin,
+           greatest(count(*) FILTER (is_old) / max(training_rows), 0.0001) AS old_share,
+           greatest(count(*) FILTER (NOT is_old) / max(recent_rows), 0.0001) AS new_share
+    FROM readings JOIN (
+        SELECT * EXCLUDE sorted,
+               [sorted[1 + n * (training_rows - 1) // 10] FOR n IN range(1, 10)] AS edges
+        FROM inputs
+    ) USING (input_name) GROUP BY ALL
+)
+SELECT * EXCLUDE sorted,
+       (SELECT sum((new_share - old_share) * ln(new_share / old_share)) FROM bins b
+        WHERE b.input_name = inputs.input_name AND recent_rows > 0) AS stability_index
+FROM inputs
+"""
+
 REGISTERED_VERSIONS = f"""
 WITH measured AS (
     SELECT model_version, count(*) AS test_samples,

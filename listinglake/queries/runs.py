@@ -19,7 +19,7 @@ from listinglake.warehouse.views import VIEWS, View
 
 
 def setup_tables_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up a warehouse in the metastore, load the export, set up again, and list what is there."""
+    """Set up a warehouse in the metastore, load the export, set up again, and list its objects."""
     root = scratch_folder(spark, "warehouse")
     warehouse = Warehouse(spark, root, Metastore(spark, root, prefix=f"listinglake_{root[-12:]}_"))
     warehouse.setup()

@@ -3,7 +3,6 @@
 from listinglake.queries.alerts_sql import scored
 from listinglake.queries.common_sql import INSPECTED_MESSAGES, gated, landed, newly_cleaned, parsed
 from listinglake.queries.listings_sql import best_rows
-from listinglake.queries.markets_sql import market, trends
 
 CLEANED_MESSAGES = f"SELECT * FROM {newly_cleaned(landed(INSPECTED_MESSAGES))}"
 
@@ -21,10 +20,6 @@ SELECT * FROM {best_rows()}
 JOIN (SELECT id, count(*) AS rows_seen FROM {gated()} GROUP BY id) USING (id)
 """
 
-MARKET_FIGURES = f"SELECT * FROM {market()}"
-
-MONTHLY_TRENDS = f"SELECT * FROM {trends()}"
-
 _ARRIVING_LISTINGS = f"""(
     SELECT id, kafka_partition, kafka_offset, city, price,
            if(area > 0, price / area, NULL) AS price_per_sqm

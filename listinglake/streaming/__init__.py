@@ -1 +1 @@
-"""Structured Streaming jobs. Each drains what has arrived, stops, and resumes from its checkpoint."""
+"""Structured Streaming jobs. Each drains what has arrived, stops, and can be resumed."""

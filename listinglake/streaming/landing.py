@@ -55,7 +55,9 @@ def load_bronze(
     return drain(_inspected(messages), folder, write_batch, limits)
 
 
-def append_bronze(inspected: DataFrame, bronze: Table, run_ts: datetime, load: str) -> dict[str, int]:
+def append_bronze(
+    inspected: DataFrame, bronze: Table, run_ts: datetime, load: str
+) -> dict[str, int]:
     """Append the accepted messages of one batch, unless that load is in Bronze already."""
     if bronze.has_load(load):
         return {"loaded": 0, "dropped": 0}
@@ -85,7 +87,9 @@ def load_bronze_and_silver(
     return drain(_inspected(messages), folder, write_batch, limits)
 
 
-def monitor_ingest(messages: DataFrame, warehouse: Warehouse, limits: Limits = UNLIMITED) -> Drained:
+def monitor_ingest(
+    messages: DataFrame, warehouse: Warehouse, limits: Limits = UNLIMITED
+) -> Drained:
     """Keep the topic's hourly figures in `INGEST_HOURS` up to date.
 
     There is no watermark, so a message counts however late it is. The state is a row per hour.

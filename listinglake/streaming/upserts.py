@@ -58,7 +58,7 @@ def keep_current(
 def keep_trends_current(
     silver: DataFrame, warehouse: Warehouse, run_ts: datetime, limits: Limits = UNLIMITED
 ) -> Drained:
-    """Revise the months that arriving rows were posted in. The state is a row per city and month."""
+    """Revise the months that arriving rows were posted in, however long ago."""
     return keep_current(price_trends(silver), warehouse, TRENDS, run_ts, limits)
 
 

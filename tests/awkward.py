@@ -25,7 +25,7 @@ MEMBERS = {
     "Số phòng ngủ": ["2 phòng", "2-3", "nhiều", "12345678901", "007", 3],
     "Số toilet": ["1", "", True],
     "Địa chỉ": ["5, Khu 1, Sông Mây"] * 4 + ["A,", "A, ", "", "Núi Gió\n", " A,\tB "],
-    "Huyện": [" Khu 1 ", "Khu 1", "", " Khu 2"],
+    "Huyện": [" Khu 1 ", "Khu 1", "", "\xa0Khu 2"],
     "Latitude": [10.5, " 10.25 ", "10,5", "N/A", "1e1", 0],
     "Longitude": [106.5, "-106", ""],
     "Tiêu đề": ['Bán "gấp"\n🏠', " x ", ":1.50,"],

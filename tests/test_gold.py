@@ -70,7 +70,7 @@ def test_market_figures_average_ratios_and_count_zero_areas(spark):
 
 def test_a_missing_month_is_not_bridged(spark):
     posted = {date(2024, 3, 1): 50.0, date(2025, 1, 1): 100.0, date(2025, 3, 1): 200.0}
-    rows = silver(spark, *(silver_row("a", price, posted_date=day) for day, price in posted.items()))
+    rows = silver(spark, *(silver_row("a", p, posted_date=day) for day, p in posted.items()))
     march = trends.trend_changes(trends.price_trends(rows)).where("year_month = '2025-03'")
     assert rows_of(march, "month_ratio", "year_ratio", "avg_price_3m") == [(None, 4.0, 150.0)]
 
@@ -119,7 +119,8 @@ def test_estimated_prices_keep_their_rank_error(spark, request, export):
 @pytest.mark.parametrize("export", ["sample_dir", "awkward_dir"])
 def test_estimated_id_counts_are_close_and_row_counts_exact(spark, request, export):
     data_dir = request.getfixturevalue(export)
-    loads = run_sql("SELECT ingested_at::DATE AS day, id FROM bronze_listings", data_dir).to_pylist()
+    sql = "SELECT ingested_at::DATE AS day, id FROM bronze_listings"
+    loads = run_sql(sql, data_dir).to_pylist()
     days = ingestion.approx_unique_ids(spark, data_dir).collect()
     assert {day.ingested_on for day in days} == {row["day"] for row in loads}
     for day in days:

@@ -130,7 +130,8 @@ def test_the_export_stands_in_for_services_that_are_not_configured(spark, awkwar
 
 def test_the_broker_is_authenticated_only_with_both_credentials(spark):
     # The address and credentials are made up for the test.
-    settings = {"servers": "broker.example:9092", "username": "me", "password": 'p"w', "caFile": "c"}
+    settings = {"servers": "broker.example:9092", "caFile": "c"}
+    settings |= {"username": "me", "password": 'p"w'}
     session = session_with(spark, {f"{services.KAFKA}.{k}": v for k, v in settings.items()})
     topic = services.live_topic(session)
     options = topic.read_options()

@@ -1,6 +1,7 @@
 """Free text to values, and the labels derived from them."""
 
 from datetime import date
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ TEXT_CASES = {
         "0 tỷ": 0.0,
         "1.200,5 tỷ": None,
         "2 Tỷ": None,
-        "2 tỷ": None,
+        "2 ty\u0309": None,
         "Giá. 3 tỷ": None,
         "500 nghìn": None,
         "Thỏa thuận": None,
@@ -69,7 +70,7 @@ TEXT_CASES = {
         "A,": None,
         "": None,
     },
-    parsing.clean_text: {"  a b ": "a b", " \ta  ": "\ta ", " ": ""},
+    parsing.clean_text: {"  a b ": "a b", " \ta\xa0 ": "\ta\xa0", " ": ""},
     parsing.parse_posted_date: {
         "2024-02-29": date(2024, 2, 29),
         "2025-02-30": None,
@@ -155,7 +156,7 @@ def test_room_totals_treat_null_as_zero_and_never_overflow(spark):
 
 def test_alert_scores_are_written_with_one_decimal(spark):
     scores = [4.0, 3.25, 3.05, 2e7]
-    texts = evaluate(spark, lambda z: measures.alert_description(F.lit("Price"), z), scores, "double")
+    texts = evaluate(spark, partial(measures.alert_description, F.lit("Price")), scores, "double")
     assert texts[0] == "Price deviates 4.0 std deviations from city average"
     assert [text.split()[2] for text in texts] == ["4.0", "3.3", "3.1", "20000000.0"]
 

@@ -5,7 +5,6 @@ import random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from listinglake.functions import payload
 from tests.support import evaluate
@@ -28,7 +27,7 @@ NOT_JSON = [
     '{"a": 1}]',
     '{"a": 1}{"a": 2}',
     '{"a": 1}, {"a": 2}',
-    '﻿{"a": 1}',
+    '\ufeff{"a": 1}',
     "17 18",
 ]
 OTHER_VALUES = ["null", "17", '""', '"{}"', "true", "[]", '[{"a": 1}]']
@@ -84,9 +83,10 @@ def test_numbers_keep_their_spelling(spark):
 
 
 def test_a_null_member_is_present_and_a_nested_or_recased_one_is_not(spark):
-    texts = ['{"é": null}', '{"\\u00e9": ""}', '{"É": 1}', '{"e\\u0301": 1}', '{"x": {"é": 1}}', "{"]
-    present = evaluate(spark, lambda text: payload.has_field(payload.parse_payload(text), "é"), texts)
-    assert present == [True, True, False, False, False, False]
+    present = ['{"é": null}', '{"\\u00e9": ""}']
+    texts = [*present, '{"É": 1}', '{"e\\u0301": 1}', '{"x": {"é": 1}}', "{"]
+    found = evaluate(spark, lambda text: payload.has_field(payload.parse_payload(text), "é"), texts)
+    assert found == [text in present for text in texts]
 
 
 def test_json_types(spark):

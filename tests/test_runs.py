@@ -57,7 +57,8 @@ def test_a_failed_step_ends_the_run_and_a_restart_completes_it(spark, awkward_di
 
 def test_detection_still_runs_when_there_is_too_little_to_train_on(spark, warehouse):
     rows = [(str(n), "A", 50.0, 9e9 if n == 0 else 1e9) for n in range(99)]
-    warehouse.features.append(frame(spark, "id string, city string, area double, price double", rows))
+    columns = "id string, city string, area double, price double"
+    warehouse.features.append(frame(spark, columns, rows))
     reports = runs.run_steps(warehouse, QUICK, ("model", "alerts"))
     assert reports["model"].written == {}
     assert warehouse.predictions.read().count() == warehouse.registry.read().count() == 0

@@ -32,7 +32,8 @@ def some_keys(session):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(session, how):
     rows, lookup = skewed_rows(session), some_keys(session)
-    assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+    expected = rows_of(rows.join(lookup, "key", how))
+    assert rows_of(lookup_join(rows, lookup, ["key"], how)) == expected
 
 
 def test_identical_copies_of_a_hot_key_go_to_many_tasks(spark):

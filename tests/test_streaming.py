@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from listinglake.operators.ingest import LINEAGE
 from listinglake.plans.maintenance import compact_bronze
-from listinglake.queries import ingestion_sql, streams, streams_sql
+from listinglake.queries import ingestion_sql, markets_sql, streams, streams_sql
 from listinglake.sources.exports import replay, working_copy
 from listinglake.sources.topics import FolderTopic
 from listinglake.streaming import landing, scoring, upserts
@@ -45,14 +45,16 @@ def send(spark, topic, *texts):
 
 
 def test_the_bronze_load_survives_a_crash(spark, awkward_dir):
-    warehouse, messages = working_copy(spark, awkward_dir, BRONZE), replay(spark, awkward_dir, TOPIC)
+    warehouse = working_copy(spark, awkward_dir, BRONZE)
+    messages = replay(spark, awkward_dir, TOPIC)
     run_through_a_crash(warehouse, lambda: landing.load_bronze(messages, warehouse, NOW))
     appended = warehouse.bronze.read_appended()
     assert_matches_sql(appended, ingestion_sql.WAITING_MESSAGES_LANDED, awkward_dir)
 
 
 def test_a_crash_between_the_bronze_and_the_silver_write_is_repaired(spark, awkward_dir):
-    warehouse, messages = working_copy(spark, awkward_dir, SILVER), replay(spark, awkward_dir, TOPIC)
+    warehouse = working_copy(spark, awkward_dir, SILVER)
+    messages = replay(spark, awkward_dir, TOPIC)
     run_through_a_crash(
         warehouse, lambda: landing.load_bronze_and_silver(messages, warehouse, NOW), fatal_write=3
     )
@@ -62,8 +64,8 @@ def test_a_crash_between_the_bronze_and_the_silver_write_is_repaired(spark, awkw
 
 KEYED_STREAMS = {
     "hours": (TOPIC, landing.monitor_ingest, (), landing.INGEST_HOURS, streams_sql.HOURLY_VOLUME),
-    "trends": (SILVER, upserts.keep_trends_current, (NOW,), TRENDS, streams_sql.MONTHLY_TRENDS),
-    "market": (SILVER, upserts.keep_market_current, (NOW,), MARKET, streams_sql.MARKET_FIGURES),
+    "trends": (SILVER, upserts.keep_trends_current, (NOW,), TRENDS, markets_sql.MONTHLY_TRENDS),
+    "market": (SILVER, upserts.keep_market_current, (NOW,), MARKET, markets_sql.MARKET_FIGURES),
     "best rows": (
         SILVER,
         upserts.keep_best_rows_current,
@@ -118,7 +120,8 @@ def test_a_table_streams_its_appends_but_not_its_rewrites(spark, warehouse):
     arrive("B", 2.0, NOW)
     warehouse.silver.replace(warehouse.silver.read())
     arrive("B", 4.0, later)
-    figures = rows_of(warehouse.market.read(), "city", "total_listings", "median_price", "updated_at")
+    market = warehouse.market.read()
+    figures = rows_of(market, "city", "total_listings", "median_price", "updated_at")
     assert figures == [("A", 1, 1.0, NOW), ("B", 2, 3.0, later)]
 
 

@@ -80,7 +80,9 @@ def test_a_write_that_fails_in_one_task_changes_nothing(spark, warehouse, write)
     table = warehouse.trends
     table.append(months(spark, ("A", "2025-01", 1.0)))
     failing = spark.range(100, numPartitions=4).selectExpr(
-        "string(id) AS city", "'x' AS year_month", "if(id = 99, raise_error('lost'), 1) AS avg_price"
+        "string(id) AS city",
+        "'x' AS year_month",
+        "if(id = 99, raise_error('lost'), 1) AS avg_price",
     )
     with pytest.raises(Exception, match="lost"):
         getattr(table, write)(failing)
