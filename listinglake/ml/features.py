@@ -1,6 +1,7 @@
 """The price model's training rows and its eight numeric inputs."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -82,25 +83,22 @@ class PlaceCodes:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> "PlaceCodes":
-        def number(place: str) -> DataFrame:
+        def number(place: str) -> Lookup:
             names = fill_unknown(rows, [place]).selectExpr(f"{place} AS place_name").distinct()
             code = f"int(sort_position - 1) AS {place}_encoded"
-            return with_position(names, ["place_name"]).selectExpr("place_name", code)
+            codes = with_position(names, ["place_name"]).selectExpr("place_name", code)
+            return Lookup(codes, ["place_name"])
 
-        return cls._from_tables(rows.sparkSession, number)
+        lookups = concurrently(rows.sparkSession, *(partial(number, place) for place in PLACES))
+        return cls(dict(zip(PLACES, lookups)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PlaceCodes":
-        def read(place: str) -> DataFrame:
-            schema = f"place_name string, {place}_encoded int"
-            return spark.read.schema(schema).parquet(f"{path}/{place}")
+        def read(place: str) -> Lookup:
+            reader = spark.read.schema(f"place_name string, {place}_encoded int")
+            return Lookup(reader.parquet(f"{path}/{place}"), ["place_name"], stored=True)
 
-        return cls._from_tables(spark, read)
-
-    @classmethod
-    def _from_tables(cls, spark: SparkSession, table_of) -> "PlaceCodes":
-        builders = [lambda place=place: Lookup(table_of(place), ["place_name"]) for place in PLACES]
-        return cls(dict(zip(PLACES, concurrently(spark, *builders))))
+        return cls({place: read(place) for place in PLACES})
 
     def save(self, path: str) -> None:
         for place, lookup in self.lookups.items():

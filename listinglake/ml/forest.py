@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from listinglake.ml.features import MODEL_INPUTS, SEED, PlaceCodes, assemble_features
 from listinglake.scale.checkpoints import materialize
-from listinglake.scale.parallelism import concurrently
+from listinglake.scale.parallelism import concurrently, dealt_out
 
 # Each task sends a histogram for every tree node, however few rows it holds. Small partitions
 # would spend all their time on those, so tasks are sized by rows and not by cores.
@@ -83,10 +83,12 @@ class PriceModel:
     highest_price: float
 
     def predict_prices(self, rows: DataFrame, name: str = "predicted_price") -> DataFrame:
-        """Add the mean estimate of all trees. Rows are scored where they lie, without a shuffle.
+        """Add the mean estimate of all trees. A large input is scored where it lies.
 
         The trees are broadcast; their number and depth bound their size, whatever the data.
         """
+        if not rows.isStreaming:
+            rows = dealt_out(rows, rows.count())
         scored = assemble_features(rows, self.codes)
         for grove in self.groves:
             scored = grove.transform(scored)

@@ -23,6 +23,7 @@ from listinglake.operators.gold import (
 )
 from listinglake.operators.silver import NUMBER_FIELDS, with_document
 from listinglake.scale.checkpoints import materialize_measured
+from listinglake.scale.joins import lookup_join
 
 
 def payload_keys(bronze: DataFrame) -> DataFrame:
@@ -59,10 +60,10 @@ def parse_failures(bronze: DataFrame) -> DataFrame:
         .count()
         .groupBy("field_name", "shape")
         .agg(F.expr("sum(count) AS failed_rows"), F.expr("min(text) AS example")),
-        **{
-            name: F.expr(f"sum(if(field_name = '{name}', failed_rows, 0))")
+        *(
+            F.expr(f"sum(if(field_name = '{name}', failed_rows, 0)) AS {name}")
             for name in NUMBER_FIELDS
-        },
+        ),
     )
     supplied = F.create_map(*(F.lit(item) for pair in totals.items() for item in pair))
     share = F.col("failed_rows") / supplied[F.col("field_name")]
@@ -82,35 +83,28 @@ def rescored_points(silver: DataFrame) -> DataFrame:
 
 
 def gate_losses(silver: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> DataFrame:
-    """Per city: rows that pass or fail the quality gate, why, and listings lost entirely.
-
-    Rows are reduced to one per id and city first, so an id's window holds only its cities.
-    """
-    classes = {
-        "total_rows": "true",
-        "passed_rows": "NOT low AND NOT unpriced",
-        "low_score_only": "low AND NOT unpriced",
-        "unpriced_only": "unpriced AND NOT low",
-        "failed_both": "low AND unpriced",
-    }
-    return (
-        fill_unknown(silver, ["city"])
-        .selectExpr(
-            "id",
-            "city",
-            f"data_quality_score < {float(min_score)}D AS low",
-            "(price > 0) IS NOT TRUE AS unpriced",
-        )
-        .groupBy("id", "city")
-        .agg(*(F.expr(f"count_if({test}) AS {name}") for name, test in classes.items()))
-        .selectExpr("*", "max(passed_rows) OVER (PARTITION BY id) = 0 AS is_lost")
+    """Per city: rows that pass or fail the quality gate, why, and listings lost entirely."""
+    judged = fill_unknown(silver, ["city"]).selectExpr(
+        "id",
+        "city",
+        f"data_quality_score < {float(min_score)}D AS low",
+        "(price > 0) IS NOT TRUE AS unpriced",
+    )
+    never_passed = judged.groupBy("id").agg(F.expr("every(low OR unpriced) AS lost")).where("lost")
+    lost = (
+        lookup_join(judged.where("low OR unpriced"), never_passed, ["id"], "left_semi")
         .groupBy("city")
-        .agg(
-            *(F.expr(f"sum({name}) AS {name}") for name in classes),
-            F.expr("sum(passed_rows) / sum(total_rows) AS pass_share"),
-            F.expr("count_if(is_lost) AS lost_ids"),
-        )
+        .agg(F.count_distinct("id").alias("lost_ids"))
+    )
+    cities = judged.groupBy("city").agg(
+        F.expr("count(*) AS total_rows"),
+        F.expr("count_if(NOT low AND NOT unpriced) AS passed_rows"),
+        F.expr("count_if(low AND NOT unpriced) AS low_score_only"),
+        F.expr("count_if(unpriced AND NOT low) AS unpriced_only"),
+        F.expr("count_if(low AND unpriced) AS failed_both"),
+        F.expr("count_if(NOT low AND NOT unpriced) / count(*) AS pass_share"),
     )
+    return cities.join(lost, "city", "left").fillna(0, ["lost_ids"])
 
 
 def reconcile_layers(layers: Mapping[str, DataFrame]) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listinglake.operators.ingest import LINEAGE, inspect_messages
-from listinglake.sources.topics import last_offsets
+from listinglake.operators.ingest import IS_WAITING, LINEAGE, inspect_messages, with_last_offset
 
 # Offsets are searched for gaps in blocks of about a million, which bounds the rows of a task.
 OFFSET_BLOCK_BITS = 20
@@ -56,16 +55,14 @@ def partition_lag(bronze: DataFrame, messages: DataFrame) -> DataFrame:
     `expired_offsets` counts those between Bronze's last offset and the oldest retained message.
     The topic dropped them before they were loaded. No payload is read.
     """
-    is_waiting = "last_offset IS NULL OR kafka_offset > last_offset"
-    # `last_offsets` has one row per partition.
     return (
-        messages.join(F.broadcast(last_offsets(bronze)), "kafka_partition", "left")
+        with_last_offset(messages, bronze)
         .groupBy("kafka_partition")
         .agg(
             F.expr("max(last_offset) AS last_loaded_offset"),
             F.expr("max(kafka_offset) AS last_topic_offset"),
-            F.expr(f"count_if({is_waiting}) AS waiting_messages"),
-            F.expr(f"min(sent_at) FILTER (WHERE {is_waiting}) AS waiting_since"),
+            F.expr(f"count_if({IS_WAITING}) AS waiting_messages"),
+            F.expr(f"min(sent_at) FILTER (WHERE {IS_WAITING}) AS waiting_since"),
             F.expr("greatest(min(kafka_offset) - max(last_offset) - 1, 0) AS expired_offsets"),
         )
     )

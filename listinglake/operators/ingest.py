@@ -14,9 +14,8 @@ from listinglake.functions.payload import (
     payload_field,
     payload_text,
 )
-from listinglake.scale.joins import Lookup
+from listinglake.scale.joins import Lookup, lookup_join
 from listinglake.scale.ranking import with_position
-from listinglake.sources.topics import last_offsets
 
 DOCUMENT_FIELDS = {
     "link": parsing.LINK_KEY,
@@ -32,6 +31,9 @@ DOCUMENT_FIELDS = {
 }
 LINEAGE = ("kafka_partition", "kafka_offset")
 
+# Holds for a message, joined to `last_offsets`, that Bronze has yet to load.
+IS_WAITING = "last_offset IS NULL OR kafka_offset > last_offset"
+
 
 def document_fields(documents: DataFrame) -> DataFrame:
     """Each document's id and the ten members that cleaning needs, as untouched text."""
@@ -110,20 +112,21 @@ def rejections(messages: DataFrame) -> DataFrame:
     return dropped.select(*LINEAGE, "sent_at", reason.alias("reason"), size)
 
 
-def messages_after(messages: DataFrame, offsets: DataFrame) -> DataFrame:
-    """The messages beyond their partition's `last_offset`, and all of a partition without one.
+def last_offsets(bronze: DataFrame) -> DataFrame:
+    """The highest offset that Bronze holds for each topic partition."""
+    return bronze.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_offset"))
 
-    `offsets` has one row per topic partition, so broadcasting it is always safe.
-    """
-    marked = messages.join(F.broadcast(offsets), "kafka_partition", "left")
-    return marked.where("last_offset IS NULL OR kafka_offset > last_offset").drop("last_offset")
+
+def with_last_offset(messages: DataFrame, bronze: DataFrame) -> DataFrame:
+    """Add Bronze's `last_offset` in each message's partition; null if it has none."""
+    return lookup_join(messages, last_offsets(bronze), ["kafka_partition"], "left")
 
 
 def count_load(documents: DataFrame, messages: DataFrame, bronze: DataFrame) -> DataFrame:
     """What a run would produce, skip, load and drop, as one row. Nothing is written."""
     known = existing_ids(bronze).selectExpr("id AS doc_id", "'skipped' AS outcome")
     published = documents.join(known, "doc_id", "left").selectExpr("nvl(outcome, 'produced')")
-    waiting = inspect_messages(messages_after(messages, last_offsets(bronze)))
+    waiting = inspect_messages(with_last_offset(messages, bronze).where(IS_WAITING))
     outcomes = published.union(waiting.selectExpr("if(accepted, 'loaded', 'dropped')"))
     return outcomes.toDF("outcome").selectExpr(
         "count_if(outcome IN ('skipped', 'produced')) AS documents_read",

@@ -69,7 +69,7 @@ def mix_adjusted_index(
             F.expr("sum(y) AS segment_y"),
         )
         .drop(*SEGMENT),
-        mean=F.expr("sum(segment_y) / sum(segment_n)"),
+        F.expr("sum(segment_y) / sum(segment_n) AS mean"),
     )
     months = _refit_months(segments, {})
     for _ in range(iterations - 1):

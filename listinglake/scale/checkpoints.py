@@ -31,8 +31,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Materialize `rows` and evaluate whole-table aggregates in the same pass."""
+def materialize_measured(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, dict]:
+    """Materialize `rows` and evaluate named whole-table aggregates in the same pass."""
     observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *aggregates)), observation.get

@@ -19,12 +19,17 @@ class Lookup:
     """A table of scalar columns with one row per key, ready to be joined onto larger inputs.
 
     It is computed and measured once. If it proves small it is broadcast and the other side is
-    not shuffled at all. Otherwise both sides are shuffled, with the hot keys salted.
+    not shuffled at all. Otherwise both sides are shuffled, with the hot keys salted. Rows that
+    are `stored` in files already are only measured.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], stored: bool = False):
         self.keys = list(keys)
-        self.rows, size = materialize_measured(rows, count=F.count("*"), bytes=_total_bytes(rows))
+        measures = (F.expr("count(*) AS count"), _total_bytes(rows).alias("bytes"))
+        if stored:
+            self.rows, size = rows, rows.agg(*measures).first()
+        else:
+            self.rows, size = materialize_measured(rows, *measures)
         self.count = size["count"]
         limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.is_small = size["bytes"] <= int(limit)

@@ -28,7 +28,7 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Ordering, weight:
     limit = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     if not keys:
         rows, keys = rows.withColumn("_all", F.lit(0)), ["_all"]
-    rows, size = materialize_measured(rows, count=F.count("*"))
+    rows, size = materialize_measured(rows, F.expr("count(*) AS count"))
     in_one_task = _totals(keys, order, weight)
     if size["count"] > limit:
         large = Lookup(rows.groupBy(*keys).count().where(f"count > {limit}"), keys)
@@ -39,9 +39,9 @@ def running_total(rows: DataFrame, keys: Sequence[str], order: Ordering, weight:
     return rows.withColumns(in_one_task).drop("_all")
 
 
-def with_position(rows: DataFrame, order: Ordering, keys: Sequence[str] = ()) -> DataFrame:
-    """Add `sort_position`, counting from 1 without gaps, within each group if there are keys."""
-    counted = running_total(rows.withColumn("_one", F.lit(1)), keys, order, "_one")
+def with_position(rows: DataFrame, order: Ordering) -> DataFrame:
+    """Add `sort_position`, counting from 1 without gaps."""
+    counted = running_total(rows.withColumn("_one", F.lit(1)), [], order, "_one")
     return counted.select(*rows.columns, F.expr("preceding + 1 AS sort_position"))
 
 

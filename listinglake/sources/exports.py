@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.scale.checkpoints import scratch_folder
 from listinglake.scale.parallelism import concurrently
+from listinglake.sources.documents import read_documents
 from listinglake.warehouse import Warehouse
 from listinglake.warehouse.folders import Folder
-from listinglake.warehouse.schemas import WAREHOUSE_TABLES, TableSchema
+from listinglake.warehouse.schemas import DOCUMENTS, WAREHOUSE_TABLES, TableSchema
 
 REPLAY_BATCHES = 3
 _REPLAY_FILE_ROWS = 25_000
@@ -26,6 +27,8 @@ def table_path(data_dir: str, schema: TableSchema) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
     """One exported table, under its declared schema."""
+    if schema is DOCUMENTS:
+        return read_documents(spark, table_path(data_dir, schema))
     return spark.read.schema(schema.ddl).parquet(table_path(data_dir, schema))
 
 
@@ -40,9 +43,13 @@ def read_for_parsing(spark: SparkSession, data_dir: str, schema: TableSchema) ->
 def working_copy(spark: SparkSession, data_dir: str, *schemas: TableSchema) -> Warehouse:
     """A new warehouse in the shared folder where the named tables start as copies of the export.
 
-    Its other tables start empty. No data moves until a job writes.
+    Its other tables start empty, as does one that the export lacks. No data moves until a job
+    writes.
     """
-    origins = {schema.name: table_path(data_dir, schema) for schema in schemas}
+    exported = Folder(spark, data_dir).names("*.parquet")
+    if not exported:
+        raise FileNotFoundError(f"No exported tables in {data_dir}")
+    origins = {s.name: table_path(data_dir, s) for s in schemas if f"{s.name}.parquet" in exported}
     return Warehouse(spark, scratch_folder(spark, "warehouse"), origins=origins)
 
 

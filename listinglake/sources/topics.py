@@ -32,11 +32,6 @@ class Topic(Protocol):
         """Send each row's `payload` as one unkeyed message, and return how many were sent."""
 
 
-def last_offsets(rows: DataFrame) -> DataFrame:
-    """The highest offset of each partition among messages or Bronze rows."""
-    return rows.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("last_offset"))
-
-
 @dataclass
 class FolderTopic:
     """A topic kept as a Parquet table, for running without a broker.
@@ -71,7 +66,8 @@ class FolderTopic:
         used = self.read().select("kafka_partition", "kafka_offset")
         if self.consumed:
             used = used.union(self.consumed.read().select(*used.columns))
-        last = dict(last_offsets(used.where(f"kafka_partition < {self.partitions}")).collect())
+        own = used.where(F.col("kafka_partition").between(0, self.partitions - 1))
+        last = dict(own.groupBy("kafka_partition").max("kafka_offset").collect())
         return [last.get(partition, -1) + 1 for partition in range(self.partitions)]
 
 

@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from listinglake.operators import ingest
 from listinglake.operators.silver import clean_listings
-from listinglake.scale.joins import Lookup
-from listinglake.sources.topics import last_offsets
 from listinglake.streaming.runner import UNLIMITED, Drained, Limits, as_of_first_start, drain
 from listinglake.streaming.upserts import keep_current
 from listinglake.warehouse import Warehouse
@@ -46,8 +44,10 @@ def load_bronze(
         passes.make(begun[-1])
     folder = passes / begun[-1]
     if not folder.endswith("-rewound"):
-        loaded = as_of_first_start(folder, last_offsets(warehouse.bronze.read()))
-        messages = ingest.messages_after(messages, loaded)
+        offsets = ingest.last_offsets(warehouse.bronze.read())
+        loaded = as_of_first_start(folder, offsets, ["kafka_partition"])
+        if loaded.count:
+            messages = loaded.attach(messages, "left").where(ingest.IS_WAITING)
 
     def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
         return append_bronze(batch, warehouse.bronze, run_ts, load)
@@ -76,7 +76,7 @@ def load_bronze_and_silver(
     """
     folder = warehouse.stream_folder("bronze_and_silver")
     bronze, silver = warehouse.bronze, warehouse.silver
-    known = Lookup(as_of_first_start(folder, ingest.existing_ids(silver.read())), ["id"])
+    known = as_of_first_start(folder, ingest.existing_ids(silver.read()), ["id"])
 
     def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
         counts = append_bronze(batch, bronze, run_ts, load)

@@ -3,7 +3,7 @@
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from listinglake.scale.joins import Lookup
 from listinglake.warehouse.folders import Folder
 
 log = logging.getLogger(__name__)
@@ -93,15 +94,16 @@ def drain(
     return result
 
 
-def as_of_first_start(folder: str, rows: DataFrame) -> DataFrame:
-    """`rows` as they were when the stream in `folder` first asked for them.
+def as_of_first_start(folder: str, rows: DataFrame, keys: Sequence[str]) -> Lookup:
+    """A lookup of `rows` as they were when the stream in `folder` first asked for them.
 
     A stream that changes the table it starts from cannot derive them again after a restart.
     """
     saved = Folder(rows.sparkSession, folder)
     if not saved.names("start"):
         saved.publish("start", rows.write.parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(saved / "start")
+    original = rows.sparkSession.read.schema(rows.schema).parquet(saved / "start")
+    return Lookup(original, keys, stored=True)
 
 
 @contextmanager

@@ -67,6 +67,8 @@ def estimate_on_arrival(
     The saved model is loaded and sent to the executors once per start, not once per batch.
     """
     listings = with_rooms_total(clean_messages(messages).where("area > 0"))
+    # A batch may come from a single file or partition, and scoring costs far more than moving it.
+    listings = listings.repartition(warehouse.spark.sparkContext.defaultParallelism)
     model = PriceModel.load(warehouse.spark, model_path)
     table = warehouse.table(PRICE_ESTIMATES)
 

@@ -108,6 +108,14 @@ def test_a_working_copy_never_touches_its_export(spark, awkward_dir):
     assert rows_of(read_table(spark, awkward_dir, TRENDS)) == exported
 
 
+def test_a_table_may_be_missing_from_an_export_but_not_all_of_them(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        working_copy(spark, str(tmp_path), SILVER)
+    months(spark, ("A", "2025-01", 1.0)).write.parquet(str(tmp_path / "gold_trends.parquet"))
+    copy = working_copy(spark, str(tmp_path), SILVER, TRENDS)
+    assert (copy.silver.read().count(), copy.trends.read().count()) == (0, 1)
+
+
 def test_views_show_later_writes_and_setup_keeps_rows(spark, named_warehouse):
     def cities():
         return [row.city for row in named_warehouse.read_named(views.v_price_trends).collect()]
