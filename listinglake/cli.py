@@ -1,20 +1,22 @@
-"""The command line: set up a warehouse, run its steps, maintain it and query it."""
+"""The command line: set up a warehouse, run its steps and streams, maintain it and query it."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
+from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.plans import maintenance
 from listinglake.plans.runs import ANALYTICS_STEPS, STEPS, run_steps
 from listinglake.plans.settings import RunSettings
+from listinglake.plans.streams import STREAMS, run_stream
 from listinglake.session import build_session
-from listinglake.sources.documents import read_documents
+from listinglake.sources.documents import JSON_LINES, read_documents
 from listinglake.sources.exports import import_tables
 from listinglake.sources.services import live_documents, live_topic
-from listinglake.sources.topics import FolderTopic
+from listinglake.sources.topics import FolderTopic, Topic
 from listinglake.warehouse import Warehouse
 from listinglake.warehouse.catalogs import Metastore
 from listinglake.warehouse.schemas import TOPIC
@@ -31,40 +33,63 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("listinglake").setLevel(logging.INFO)
-    spark = build_session()
-    catalog = Metastore(spark, args.warehouse) if args.metastore else None
-    args.command(Warehouse(spark, args.warehouse, catalog), args)
+    args.command(build_session(), args)
 
 
-def _setup(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _setup(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, args)
     warehouse.setup()
     if args.import_from:
         import_tables(warehouse, args.import_from)
 
 
-def _run(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    spark = warehouse.spark
-    given = {f.name: getattr(args, f.name) for f in fields(RunSettings) if hasattr(args, f.name)}
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, args)
     steps = [step for step in args.steps if not (args.skip_publish and step == "publish")]
-    documents = None
-    if "publish" in steps and args.documents:
-        documents = read_documents(spark, args.documents, args.documents_format)
-    elif "publish" in steps:
-        documents = live_documents(spark)
-    topic = live_topic(spark) or FolderTopic(warehouse.table(TOPIC), consumed=warehouse.bronze)
-    run_steps(warehouse, RunSettings(**given), steps, documents, topic)
+    documents = _documents(spark, args) if "publish" in steps else None
+    run_steps(warehouse, _settings(args), steps, documents, _topic(warehouse))
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, args)
+    run_stream(args.name, warehouse, _settings(args), _topic(warehouse))
 
 
-def _maintain(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    MAINTENANCE_JOBS[args.job](warehouse)
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
+    MAINTENANCE_JOBS[args.job](_warehouse(spark, args))
 
 
-def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = _warehouse(spark, args)
     warehouse.setup()
     values = dict(pair.split("=", 1) for pair in args.param)
     _deliver(warehouse.query_tables(args.statement, values), args.output)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(args.function(spark, args.export), args.output)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    catalog = Metastore(spark, args.warehouse) if args.metastore else None
+    return Warehouse(spark, args.warehouse, catalog)
+
+
+def _settings(args: argparse.Namespace) -> RunSettings:
+    names = [field.name for field in fields(RunSettings)]
+    return RunSettings(**{name: value for name, value in vars(args).items() if name in names})
+
+
+def _documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    if args.documents:
+        return read_documents(spark, args.documents, args.documents_format)
+    return live_documents(spark)
+
+
+def _topic(warehouse: Warehouse) -> Topic:
+    return live_topic(warehouse.spark) or FolderTopic(warehouse.table(TOPIC), warehouse.bronze)
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -76,11 +101,18 @@ def _limit(text: str) -> int | None:
     return None if text == "none" else int(text)
 
 
+def _query_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    try:
+        return resolve_name(f"listinglake.queries.{name}")
+    except AttributeError as error:
+        raise argparse.ArgumentTypeError(f"no query {name}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="listinglake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, action, summary: str, **defaults) -> argparse.ArgumentParser:
+    def command(name: str, action: Callable, summary: str, **defaults) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary, description=summary)
         sub.add_argument("warehouse", help="the warehouse's root folder")
         sub.add_argument(
@@ -99,10 +131,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--steps", nargs="+", choices=STEPS, default=STEPS)
     run.add_argument("--skip-publish", action="store_true", help="start from the topic")
     run.add_argument("--documents", metavar="PATH", help="read documents from here, not MongoDB")
-    run.add_argument("--documents-format", default="jsonl", help="jsonl (default), parquet, ...")
+    run.add_argument("--documents-format", default=JSON_LINES, help="jsonl (default), parquet, ...")
     setting(run, "--max-documents", "new documents per run (10000), or 'none'", type=_limit)
     setting(run, "--republish", "send known documents too", dest="skip_known", action="store_false")
-    setting(run, "--drain-seconds", "time for the Bronze load (60), or 'none'", type=_limit)
     setting(run, "--rewind", "load the whole topic again", action="store_true")
 
     summary = "refresh everything downstream of Bronze"
@@ -114,11 +145,23 @@ def _parser() -> argparse.ArgumentParser:
         setting(sub, "--model-version", "the version to record the model under (v1.0.0)")
         setting(sub, "--model-path", "a new folder to save the model in")
 
+    stream = command("stream", _stream, "let a streaming job catch up")
+    stream.add_argument("name", choices=STREAMS)
+    setting(stream, "--model-path", "the saved model that 'estimates' scores with")
+    for sub in (run, stream):
+        setting(sub, "--drain-seconds", "time for reading the stream (60), or 'none'", type=_limit)
+
     maintain = command("maintain", _maintain, "run an occasional upkeep job")
     maintain.add_argument("job", choices=MAINTENANCE_JOBS)
 
     sql = command("sql", _sql, "query the tables and views")
     sql.add_argument("statement", help="SQL, with :name for each parameter")
     sql.add_argument("--param", action="append", default=[], metavar="NAME=VALUE")
-    sql.add_argument("--output", metavar="DIR", help="write all rows here instead of a preview")
+
+    query = commands.add_parser("query", help="run a ready-made query on an export")
+    query.add_argument("function", type=_query_function, help="such as markets.market_rollup")
+    query.add_argument("export", help="a folder with one <table name>.parquet per table")
+    query.set_defaults(command=_query)
+    for sub in (sql, query):
+        sub.add_argument("--output", metavar="DIR", help="write all rows here, not the first few")
     return parser

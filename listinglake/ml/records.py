@@ -37,8 +37,8 @@ def rank_features(spark: SparkSession, importance: Mapping[str, float]) -> DataF
 
 
 def top_features(importance: DataFrame, k: int = TOP_FEATURES) -> DataFrame:
-    """The `k` most important inputs of each stored ranking."""
-    return importance.where(F.col("rank") <= k)
+    """The `k` most important inputs of a stored ranking, in order."""
+    return importance.orderBy("rank").limit(k)
 
 
 def measure_versions(predictions: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake.functions.dates import timestamp
@@ -138,6 +138,12 @@ def anomaly_summary(alerts: DataFrame, *extra: Column) -> DataFrame:
     )
 
 
+def order_summary(summary: DataFrame) -> DataFrame:
+    """Number a summary's few rows by alert type, then severity label."""
+    position = F.row_number().over(Window.orderBy("anomaly_type", "severity"))
+    return summary.withColumn("sort_position", position)
+
+
 def order_alerts(alerts: DataFrame) -> DataFrame:
     """Rank alerts by severity label descending, then newest first. Equal ones share a rank.
 

@@ -67,10 +67,14 @@ def cap_new_documents(ids: Lookup, max_records: int | None) -> Lookup:
 
 def encode_messages(documents: DataFrame) -> DataFrame:
     """One UTF-8 JSON `payload` per document: its body, with `_id` set to its id as a string."""
-    members = parse_typed_payload(F.col("body"))
-    own_id = F.create_map(F.lit(ID_KEY), F.col("doc_id").cast("variant"))
-    message = F.map_concat(own_id, F.map_filter(members, lambda key, _: key != ID_KEY))
-    return documents.select(F.to_json(F.coalesce(message, own_id)).cast("binary").alias("payload"))
+    members = F.map_filter(parse_typed_payload(F.col("body")), lambda key, _: key != ID_KEY)
+    halves = documents.select(
+        F.to_json(F.struct(F.col("doc_id").alias(ID_KEY))).alias("own_id"),
+        F.to_json(members).alias("others"),
+    )
+    # Joined as text, because `map_concat` would fail the job over one body with a repeated key.
+    joined = "concat(left(own_id, length(own_id) - 1), ',', substr(others, 2))"
+    return halves.selectExpr(f"binary(if(others != '{{}}', {joined}, own_id)) AS payload")
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """City baselines, outlier alerts and reports on the alert log."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listinglake.operators import anomalies
 from listinglake.plans import maintenance
 from listinglake.plans.modelling import append_alerts
 from listinglake.queries.common import RUN_TIME, SETTINGS
-from listinglake.scale.ranking import with_position
 from listinglake.sources.exports import read_table, working_copy
 from listinglake.warehouse import Warehouse
 from listinglake.warehouse.schemas import ALERTS, FEATURES
@@ -52,8 +50,7 @@ def resolve_stale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and mean score of open alerts, numbered by type and severity."""
     summary = anomalies.anomaly_summary(read_table(spark, data_dir, ALERTS))
-    numbered = with_position(summary, ["anomaly_type", "severity"])
-    return numbered.withColumn("sort_position", F.expr("int(sort_position)"))
+    return anomalies.order_summary(summary)
 
 
 def active_anomalies_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.scale.checkpoints import materialize
-from listinglake.warehouse.table import Table
+from listinglake.warehouse.table import FILES_PER_BATCH, Table
 
 DEFAULT_TOPIC = "data_ingestion"
 
@@ -43,7 +43,7 @@ class FolderTopic:
     table: Table
     consumed: Table | None = None
     partitions: int = 12
-    files_per_batch: int | None = None
+    files_per_batch: int = FILES_PER_BATCH
 
     def read(self) -> DataFrame:
         return self.table.read()

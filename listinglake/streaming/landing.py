@@ -44,10 +44,7 @@ def load_bronze(
         passes.make(begun[-1])
     folder = passes / begun[-1]
     if not folder.endswith("-rewound"):
-        offsets = ingest.last_offsets(warehouse.bronze.read())
-        loaded = as_of_first_start(folder, offsets, ["kafka_partition"])
-        if loaded.count:
-            messages = loaded.attach(messages, "left").where(ingest.IS_WAITING)
+        messages = _beyond_bronze(messages, warehouse.bronze, folder)
 
     def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
         return append_bronze(batch, warehouse.bronze, run_ts, load)
@@ -72,11 +69,12 @@ def load_bronze_and_silver(
     """Land messages in Bronze and, in the same batch, clean those of new ids into Silver.
 
     An id is new if Silver lacked it when the stream first started. All versions of a new listing
-    are kept, as one big batch would keep them, so batch borders do not change the result.
+    are kept, as one big batch would keep them, so batch borders do not change the result. It
+    keeps a position of its own, so run it in place of `load_bronze`, not beside it.
     """
     folder = warehouse.stream_folder("bronze_and_silver")
     bronze, silver = warehouse.bronze, warehouse.silver
-    known = as_of_first_start(folder, ingest.existing_ids(silver.read()), ["id"])
+    known = as_of_first_start(f"{folder}/ids", ingest.existing_ids(silver.read()), ["id"])
 
     def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
         counts = append_bronze(batch, bronze, run_ts, load)
@@ -84,7 +82,7 @@ def load_bronze_and_silver(
         unseen = known.narrowed_to(landed).attach(landed, "left_anti")
         return {**counts, "cleaned": silver.append(clean_listings(unseen), run_ts, load)}
 
-    return drain(_inspected(messages), folder, write_batch, limits)
+    return drain(_inspected(_beyond_bronze(messages, bronze, folder)), folder, write_batch, limits)
 
 
 def monitor_ingest(
@@ -97,5 +95,12 @@ def monitor_ingest(
     return keep_current(ingest.hourly_volume(messages), warehouse, INGEST_HOURS, limits=limits)
 
 
+def _beyond_bronze(messages: DataFrame, bronze: Table, folder: str) -> DataFrame:
+    """The messages after the offsets that Bronze held when the stream in `folder` first started."""
+    offsets = ingest.last_offsets(bronze.read())
+    loaded = as_of_first_start(f"{folder}/offsets", offsets, ["kafka_partition"])
+    return loaded.attach(messages, "left").where(ingest.IS_WAITING) if loaded.count else messages
+
+
 def _inspected(messages: DataFrame) -> DataFrame:
     return ingest.inspect_messages(messages).drop("payload", "sent_at")

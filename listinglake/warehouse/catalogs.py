@@ -2,6 +2,7 @@
 
 from pyspark.sql import SparkSession
 
+from listinglake.warehouse.folders import Folder
 from listinglake.warehouse.schemas import TableSchema
 from listinglake.warehouse.table import Table
 from listinglake.warehouse.views import View
@@ -39,7 +40,7 @@ class Metastore:
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self._spark = spark
-        self._root = root
+        self._root = Folder(spark, root)
         self._prefix = prefix
 
     def sql_name(self, item: TableSchema | View) -> str:
@@ -74,7 +75,7 @@ class Metastore:
         return f"`{self._prefix}{layer}`"
 
     def _create_namespace(self, layer: str) -> None:
-        location = _quoted(f"{self._root}/{layer}")
+        location = _quoted(self._root / layer)
         self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace(layer)} LOCATION {location}")
 
 

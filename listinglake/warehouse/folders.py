@@ -10,9 +10,11 @@ class Folder:
     """A folder that entries are added to. Nothing is ever deleted or overwritten through it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._as_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._as_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        # A metastore would resolve a relative path against a folder of its own.
+        self.path = self._files.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from listinglake.warehouse.folders import Folder
 from listinglake.warehouse.schemas import TableSchema, conform_to_table
 
+FILES_PER_BATCH = 1_000
+
 _FIRST_GENERATION = "gen-00000000"
 
 
@@ -81,7 +83,7 @@ class Table:
         pattern = f"gen-*/load-{load}"
         return self._scan(self.folder / pattern) if self.folder.names(pattern) else self._scan()
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The origin's rows and all appended ones as a stream. Rewrites are not sent again."""
         paths = [self.folder / "gen-*/load-*"]
         if self.origin:
@@ -89,8 +91,7 @@ class Table:
             parent, _, name = self.origin.rstrip("/").rpartition("/")
             paths.append(f"{parent}/{{{name}}}")
         reader = self.spark.readStream.schema(self.schema.ddl)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reduce(DataFrame.unionByName, [reader.parquet(path) for path in paths])
 
     def has_load(self, load: str) -> bool:

@@ -49,6 +49,12 @@ def test_published_messages_are_the_documents_with_a_plain_id(spark, request, ex
         assert row.title == document.get("Tiêu đề")
 
 
+def test_an_odd_id_or_a_repeated_key_does_not_break_a_message(spark):
+    source = frame(spark, DOCUMENTS.ddl, [('a"}\\', '{"x": 1, "_id": 7, "x": 1}')])
+    (message,) = ingest.encode_messages(source).first()
+    assert json.loads(message) == {"_id": 'a"}\\', "x": 1}
+
+
 def test_a_backlog_is_worked_off_in_capped_runs(spark, warehouse):
     topic = FolderTopic(warehouse.table(TOPIC))
     source, settings = documents(spark, *"ecadb"), replace(SETTINGS, max_documents=3)

@@ -11,6 +11,7 @@ from listinglake.plans.recovery import PlannedOutage, WarehouseWithOutage
 from listinglake.queries.common import SETTINGS
 from listinglake.sources.exports import working_copy
 from listinglake.sources.topics import FolderTopic
+from listinglake.streaming.upserts import BEST_LISTINGS
 from listinglake.warehouse import schemas
 from tests.support import ALL_TABLES, assert_same_table, frame, raw_listing, rows_of
 
@@ -93,3 +94,10 @@ def test_the_command_line_takes_json_lines_to_the_views(spark, warehouse, tmp_pa
     output = str(tmp_path / "result")
     cli.main(["sql", warehouse.root, sql, "--param", "city=Sông Mây", "--output", output])
     assert rows_of(spark.read.parquet(output)) == [("2025-11", 2e9)]
+    cli.main(["stream", warehouse.root, "best-rows"])
+    assert warehouse.table(BEST_LISTINGS).read().count() == 3
+
+
+def test_the_command_line_runs_a_query_on_an_export(spark, tiny_dir, capsys):
+    cli.main(["query", "cleaning.silver_stats", tiny_dir])
+    assert "avg_quality_score" in capsys.readouterr().out

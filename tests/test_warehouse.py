@@ -1,5 +1,6 @@
 """Table writes, defaults, and the names that SQL sees."""
 
+import os
 import uuid
 
 import pytest
@@ -19,7 +20,7 @@ def months(spark, *rows):
 
 @pytest.fixture(params=["session", "metastore"])
 def named_warehouse(request, spark, tmp_path):
-    root = str(tmp_path / "ware house")
+    root = os.path.relpath(tmp_path / "ware house")
     metastore = Metastore(spark, root, prefix=f"test_{uuid.uuid4().hex}_")
     return Warehouse(spark, root, metastore if request.param == "metastore" else None)
 
