@@ -8,8 +8,8 @@ from listinglake.operators.ingest import IS_WAITING, LINEAGE, inspect_messages,
 # Offsets are searched for gaps in blocks of about a million, which bounds the rows of a task.
 OFFSET_BLOCK_BITS = 20
 
-# 2^15 registers give a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# A sketch of the 2^14 smallest hashes is exact up to that many ids, then off by about 0.8%.
+_SKETCH_BITS = 14
 
 
 def bronze_stats(bronze: DataFrame) -> DataFrame:
@@ -25,20 +25,23 @@ def bronze_stats(bronze: DataFrame) -> DataFrame:
 def daily_unique_ids(bronze: DataFrame) -> DataFrame:
     """Rows and estimated different ids per load day, and both to date.
 
-    One pass builds a fixed-size HyperLogLog sketch per day. The running figures merge those
-    sketches, so the only window runs over one row per calendar day.
+    One pass builds a theta sketch of bounded size per day. The running figures merge those, so
+    the only window runs over one row per calendar day.
     """
+    id_hash = F.expr("if(id IS NULL, NULL, xxhash64(id))")
     days = bronze.groupBy(F.expr("date(ingested_at) AS ingested_on")).agg(
-        F.expr("count(*) AS record_count"),
-        F.hll_sketch_agg(F.expr("if(id IS NULL, NULL, xxhash64(id))"), _SKETCH_BITS).alias("ids"),
+        F.expr("count(*) AS record_count"), F.theta_sketch_agg(id_hash, _SKETCH_BITS).alias("ids")
     )
     to_date = Window.orderBy("ingested_on").rowsBetween(Window.unboundedPreceding, 0)
+    # A union trims a sketch to its nominal size, after which row order leaves no trace in it.
+    ids = F.theta_union("ids", "ids", _SKETCH_BITS)
+    ids_to_date = F.theta_union_agg("ids", _SKETCH_BITS).over(to_date)
     return days.select(
         "ingested_on",
         "record_count",
         F.sum("record_count").over(to_date).alias("records_to_date"),
-        F.hll_sketch_estimate("ids").alias("unique_ids"),
-        F.hll_sketch_estimate(F.hll_union_agg("ids").over(to_date)).alias("unique_ids_to_date"),
+        F.theta_sketch_estimate(ids).alias("unique_ids"),
+        F.theta_sketch_estimate(ids_to_date).alias("unique_ids_to_date"),
     )
 
 

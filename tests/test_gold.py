@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from listinglake.operators import gold, market, trends
+from listinglake.operators import bronze, gold, market, trends
 from listinglake.queries import ingestion, listings, markets
 from listinglake.queries.markets_sql import segments
 from listinglake.warehouse.schemas import SILVER
@@ -129,3 +129,14 @@ def test_estimated_id_counts_are_close_and_row_counts_exact(spark, request, expo
         assert (day.record_count, day.records_to_date) == (len(today), len(so_far))
         for estimate, ids in [(day.unique_ids, today), (day.unique_ids_to_date, so_far)]:
             assert estimate == pytest.approx(len(set(ids) - {None}), rel=0.05, abs=2)
+
+
+def test_id_estimates_ignore_repeats_and_row_order(spark):
+    loads = spark.range(200_000, numPartitions=1).selectExpr(
+        "string(id) AS id", "make_timestamp_ntz(2025, 1, 1 + id % 2, 0, 0, 0) AS ingested_at"
+    )
+    shuffled = loads.union(loads).repartition(7).sortWithinPartitions("id", ascending=False)
+    columns = ("ingested_on", "unique_ids", "unique_ids_to_date")
+    estimates = rows_of(bronze.daily_unique_ids(loads), *columns)
+    assert rows_of(bronze.daily_unique_ids(shuffled), *columns) == estimates
+    assert estimates[1][1:] == pytest.approx((100_000, 200_000), rel=0.05)
