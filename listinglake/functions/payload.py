@@ -4,7 +4,7 @@ A payload counts only if its whole text is one standard JSON object. Keys match
 unescaping, and numbers keep the spelling they were written in.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,14 +44,24 @@ def parse_payload(text: Column, verbatim: Sequence[str] = ()) -> Column:
     return _parse_object(text, "map<string, string>", verbatim)
 
 
-def parse_members(text: Column, keys: Sequence[str]) -> Column:
+def parse_members(text: Column, keys: Iterable[str], verbatim: Sequence[str] = ()) -> Column:
     """A struct of `_id` and the given members as text; null unless `text` is a JSON object.
 
-    About twice as fast as `parse_payload`, because other members are checked but not decoded.
+    Faster than `parse_payload`, because other members are checked but not decoded.
     """
     keys = list(dict.fromkeys([ID_KEY, *keys]))
     fields = ", ".join(f"`{key.replace('`', '``')}`: string" for key in keys)
-    return _parse_object(text, f"struct<{fields}>", keys)
+    return _parse_object(text, f"struct<{fields}>", verbatim)
+
+
+def parse_id(text: Column) -> Column:
+    """A struct of just `_id`, a number as written; null unless `text` is a JSON object."""
+    return parse_members(text, [ID_KEY], verbatim=[ID_KEY])
+
+
+def numbers_quoted(text: Column) -> Column:
+    """JSON text with quotes around its numeric members, so that parsing keeps their spelling."""
+    return F.regexp_replace(text, _NUMBER_MEMBER, '$1"$2"')
 
 
 def parse_typed_payload(text: Column) -> Column:
@@ -99,7 +109,7 @@ def _parse_object(text: Column, object_type: str, verbatim: Sequence[str]) -> Co
     parsed = _sole_value(text, object_type)
     if not verbatim:
         return parsed
-    quoted = _sole_value(F.regexp_replace(text, _NUMBER_MEMBER, '$1"$2"'), object_type)
+    quoted = _sole_value(numbers_quoted(text), object_type)
 
     def looks_respelt(value: Column) -> Column:
         return (value == "0") | (value.contains(".") & value.rlike(_PRINTED_DOUBLE))

@@ -62,7 +62,7 @@ def cross_validate_depths(
 ) -> DataFrame:
     """For each depth, the error of predicting every fold from the others; none for too few rows.
 
-    All depths share the folds, and all forests are fitted at the same time.
+    All depths share the folds, and forests are fitted side by side.
     """
     spark = rows.sparkSession
     if not training_guard(rows):
@@ -80,12 +80,14 @@ def cross_validate_depths(
             f"{depth} AS max_depth", "price AS actual_price", "predicted_price"
         )
 
-    trials = [partial(predict_fold, depth, fold) for depth in depths for fold in range(folds)]
+    slowest_first = sorted(depths, reverse=True)
+    trials = [partial(predict_fold, depth, n) for depth in slowest_first for n in range(folds)]
+    predictions = concurrently(spark, *trials, at_once=training_sets[0].fits_at_once())
     mean_price = rows.agg(F.avg("price")).first()[0]
     baseline = F.avg(F.abs(F.col("actual_price") - mean_price)).alias("baseline_mae")
     place = F.row_number().over(Window.orderBy("cv_rmse", "max_depth"))
     return (
-        reduce(DataFrame.union, concurrently(spark, *trials))
+        reduce(DataFrame.union, predictions)
         .groupBy("max_depth")
         .agg(*error_metrics("cv"), baseline)
         .withColumnRenamed("cv_samples", "scored_rows")

@@ -52,6 +52,7 @@ class TrainingSet:
     """Feature vectors and prices, laid out so that the same rows always give the same forest."""
 
     vectors: DataFrame
+    tasks: int
     codes: PlaceCodes
     lowest_price: float
     mean_price: float
@@ -63,14 +64,19 @@ class TrainingSet:
         codes = codes or PlaceCodes.fit(rows)
         summary = rows.selectExpr("count(*)", "min(price)", "avg(price)", "max(price)")
         count, *prices = summary.first()
+        tasks = math.ceil(count / ROWS_PER_TASK)
         # Bootstrap samples follow row positions, so positions are made to depend on ids alone.
         vectors = (
             assemble_features(rows, codes)
             .select("id", "features", "price")
-            .repartition(math.ceil(count / ROWS_PER_TASK), "id")
+            .repartition(tasks, "id")
             .sortWithinPartitions("id")
         )
-        return cls(materialize(vectors.drop("id")), codes, *prices)
+        return cls(materialize(vectors.drop("id")), tasks, codes, *prices)
+
+    def fits_at_once(self) -> int:
+        """Enough fits to fill the cores and no more, since each caches its own copy of the rows."""
+        return math.ceil(self.vectors.sparkSession.sparkContext.defaultParallelism / self.tasks)
 
 
 @dataclass(frozen=True)
@@ -137,5 +143,5 @@ def train_price_model(
 ) -> PriceModel:
     """Fit a random regression forest to the prices. Every tree samples from all the rows."""
     fits = [partial(grove.fit, training.vectors) for grove in settings.groves()]
-    groves = concurrently(training.vectors.sparkSession, *fits)
+    groves = concurrently(training.vectors.sparkSession, *fits, at_once=training.fits_at_once())
     return PriceModel(groves, training.codes, training.lowest_price, training.highest_price)

@@ -7,21 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.functions import parsing
-from listinglake.functions.payload import (
-    UNKNOWN_ID,
-    evaluated_once,
-    json_type,
-    parse_members,
-    parse_typed_payload,
-    payload_field,
-)
+from listinglake.functions.payload import UNKNOWN_ID, json_type, parse_typed_payload, payload_field
 from listinglake.operators.gold import (
     MIN_QUALITY_SCORE,
     best_row_per_id,
     fill_unknown,
     quality_gate,
 )
-from listinglake.operators.silver import NUMBER_FIELDS, with_document
+from listinglake.operators.silver import NUMBER_FIELDS, with_members
 from listinglake.scale.checkpoints import materialize_measured
 from listinglake.scale.joins import lookup_join
 
@@ -53,7 +46,7 @@ def parse_failures(bronze: DataFrame) -> DataFrame:
     unpivot = F.stack(F.lit(len(NUMBER_FIELDS)), *attempts).alias("field_name", "text", "failed")
     shape = F.expr("if(failed, regexp_replace(text, '[0-9]+', '9'), NULL) AS shape")
     shapes, totals = materialize_measured(
-        with_document(bronze)
+        with_members(bronze, [key for key, _ in NUMBER_FIELDS.values()])
         .select(unpivot)
         .where("text IS NOT NULL")
         .groupBy("field_name", shape, F.expr("if(failed, text, NULL) AS text"))
@@ -130,18 +123,16 @@ def reconcile_layers(layers: Mapping[str, DataFrame]) -> DataFrame:
 
 def stale_prices(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     """Listings whose latest raw price differs from that of their best Silver row."""
-    members = parse_members(F.col("raw_data"), [parsing.PRICE_KEY])
-    text = evaluated_once(payload_field(members, parsing.PRICE_KEY))
+    price = parsing.parse_price(payload_field(F.col("document"), parsing.PRICE_KEY))
     latest = (
-        bronze.where(F.col("id") != UNKNOWN_ID)
-        .select("id", "ingested_at", "kafka_offset", text.alias("text"))
-        .withColumn("price", parsing.parse_price(F.col("text")))
+        with_members(bronze.where(F.col("id") != UNKNOWN_ID), [parsing.PRICE_KEY])
+        .withColumn("price", price)
         .where("price > 0")
         .groupBy("id")
         .agg(F.expr("max(struct(ingested_at, kafka_offset, price)) AS latest"))
     )
     return (
-        best_row_per_id(quality_gate(silver))
+        best_row_per_id(quality_gate(silver), up_to="city")
         .join(latest, "id")
         .where("abs(latest.price - price) >= 1")
         .selectExpr(

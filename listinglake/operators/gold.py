@@ -55,15 +55,18 @@ def sketched_quantiles(column: str, fractions: list[float], rank_error: float) -
     return F.percentile_approx(column, fractions, math.ceil(2 / rank_error))
 
 
-def best_row_per_id(gated: DataFrame) -> DataFrame:
+def best_row_per_id(gated: DataFrame, up_to: str = _TIE_BREAKERS[-1]) -> DataFrame:
     """Each id's highest-scoring version. Ties go by the other columns, so every run agrees.
 
+    Columns after `up_to` are left unread: they decide only between rows that agree in the rest.
     Spark applies the rank limit before the shuffle too, so a task sends on one row per id
     however many copies of it there are.
     """
-    order = [F.desc("data_quality_score"), *map(F.asc_nulls_last, _TIE_BREAKERS)]
+    ties = _TIE_BREAKERS[: _TIE_BREAKERS.index(up_to) + 1]
+    order = [F.desc("data_quality_score"), *map(F.asc_nulls_last, ties)]
     rank = F.row_number().over(Window.partitionBy("id").orderBy(*order))
-    return gated.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    ranked = gated.select("id", *ties, "data_quality_score", rank.alias("_rank"))
+    return ranked.where("_rank = 1").drop("_rank")
 
 
 def tally_best_rows(rows: DataFrame) -> DataFrame:
@@ -85,7 +88,7 @@ def listing_features(silver: DataFrame, min_score: float = MIN_QUALITY_SCORE) ->
 
     The category limits are the quartiles of all gated rows, taken before versions are dropped.
     """
-    best = best_row_per_id(quality_gate(silver, min_score))
+    best = best_row_per_id(quality_gate(silver, min_score), up_to="longitude")
     price, area = F.col("price"), F.col("area")
     p25, p50, p75 = map(F.col, QUARTILES)
     return attach_quartiles(best, price_quartiles(silver, min_score)).select(

@@ -9,6 +9,8 @@ from listinglake.functions.payload import (
     evaluated_once,
     is_json,
     listing_id,
+    numbers_quoted,
+    parse_id,
     parse_members,
     parse_typed_payload,
     payload_field,
@@ -37,7 +39,8 @@ IS_WAITING = "last_offset IS NULL OR kafka_offset > last_offset"
 
 def document_fields(documents: DataFrame) -> DataFrame:
     """Each document's id and the ten members that cleaning needs, as untouched text."""
-    members = parse_members(F.col("body"), list(DOCUMENT_FIELDS.values()))
+    # Most coordinates are decimals, so quoting up front is cheaper than parsing twice.
+    members = parse_members(numbers_quoted(F.col("body")), DOCUMENT_FIELDS.values())
     parsed = documents.select(F.col("doc_id").alias("id"), evaluated_once(members).alias("doc"))
     document = F.col("doc")
     fields = [payload_field(document, key).alias(name) for name, key in DOCUMENT_FIELDS.items()]
@@ -82,7 +85,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
 
     A message is accepted if it is valid UTF-8 holding one standard JSON object.
     """
-    members = evaluated_once(parse_members(F.col("raw_data"), []))
+    members = evaluated_once(parse_id(F.col("raw_data")))
     parsed = with_text(messages).select("*", members.alias("doc"))
     return parsed.selectExpr("*", "doc IS NOT NULL AS accepted", "doc._id AS stated_id").drop("doc")
 

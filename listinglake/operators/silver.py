@@ -51,13 +51,19 @@ _SPELLING_MATTERS = (
 
 
 def with_document(rows: DataFrame, verbatim: Sequence[str] = ()) -> DataFrame:
-    """Add `document`: the members of `raw_data`, parsed once for all later columns and filters."""
-    document = parse_payload(F.col("raw_data"), [*_SPELLING_MATTERS, *verbatim])
+    """Add `document`: all members of `raw_data`, parsed once for all later columns and filters."""
+    document = parse_payload(F.col("raw_data"), verbatim)
+    return rows.select("*", evaluated_once(document).alias("document"))
+
+
+def with_members(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a `document` of only these members. It is faster, but cannot tell null from absent."""
+    document = parse_members(F.col("raw_data"), keys, [k for k in keys if k in _SPELLING_MATTERS])
     return rows.select("*", evaluated_once(document).alias("document"))
 
 
 def field_columns(fields: dict) -> list[Column]:
-    """The parsed columns of `NUMBER_FIELDS` or `TEXT_FIELDS`, for rows `with_document`."""
+    """The parsed columns of `NUMBER_FIELDS` or `TEXT_FIELDS`, for rows with a `document`."""
     document = F.col("document")
     return [
         parse(payload_field(document, key)).alias(name) for name, (key, parse) in fields.items()
@@ -72,13 +78,14 @@ def clean_listings(
     `posted_date` is null unless `date_key` names the member that holds it. `keep` lists Bronze
     columns to carry along.
     """
-    return _clean(with_document(bronze), date_key, keep)
+    return _clean(with_document(bronze, _SPELLING_MATTERS), date_key, keep)
 
 
 def clean_messages(messages: DataFrame) -> DataFrame:
     """Decode and clean topic messages with one parse, keeping their partition and offset."""
-    parsed = with_document(with_text(messages), [ID_KEY]).where("document IS NOT NULL")
-    return _clean(parsed.withColumn("id", payload_field(F.col("document"), ID_KEY)), None, LINEAGE)
+    parsed = with_document(with_text(messages), [ID_KEY, *_SPELLING_MATTERS])
+    identified = parsed.withColumn("id", payload_field(F.col("document"), ID_KEY))
+    return _clean(identified.where("document IS NOT NULL"), None, LINEAGE)
 
 
 def pending_ids(bronze: DataFrame, silver: DataFrame) -> Lookup:
@@ -124,12 +131,11 @@ def fill_posted_dates(silver: DataFrame, bronze: DataFrame, date_key: str) -> Da
     """
     undated = silver.where("posted_date IS NULL")
     wanted = existing_ids(undated).where(F.col("id") != UNKNOWN_ID)
-    text = evaluated_once(payload_field(parse_members(F.col("raw_data"), [date_key]), date_key))
+    offered = parsing.parse_posted_date(payload_field(F.col("document"), date_key))
     offers = (
-        lookup_join(bronze, wanted, ["id"], "left_semi")
-        .select("id", text.alias("text"))
+        with_members(lookup_join(bronze, wanted, ["id"], "left_semi"), [date_key])
         .groupBy("id")
-        .agg(F.min(parsing.parse_posted_date(F.col("text"))).alias("posted_date"))
+        .agg(F.min(offered).alias("posted_date"))
     )
     filled = lookup_join(undated.drop("posted_date"), offers, ["id"], "left")
     dated = silver.where("posted_date IS NOT NULL").selectExpr("*", "false AS was_filled")

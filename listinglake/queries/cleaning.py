@@ -16,12 +16,12 @@ from listinglake.warehouse.schemas import BRONZE, DOCUMENTS, FEATURES, SILVER, T
 
 def parse_listing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, area, room counts and coordinates of every raw listing, as numbers."""
-    return _per_payload(spark, data_dir, *silver.field_columns(silver.NUMBER_FIELDS))
+    return _parse_fields(read_for_parsing(spark, data_dir, BRONZE), silver.NUMBER_FIELDS)
 
 
 def parse_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property type, address, city, district and title of every raw listing."""
-    return _per_payload(spark, data_dir, *silver.field_columns(silver.TEXT_FIELDS))
+    return _parse_fields(read_for_parsing(spark, data_dir, BRONZE), silver.TEXT_FIELDS)
 
 
 def score_listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,8 @@ def score_listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     document = F.col("document")
     flags = [flag.alias(name) for name, flag in quality_flags(document).items()]
     score = quality_score(document).alias("data_quality_score")
-    return _per_payload(spark, data_dir, *flags, score)
+    parsed = silver.with_document(read_for_parsing(spark, data_dir, BRONZE))
+    return _with_lineage(parsed, *flags, score)
 
 
 def clean_listings(
@@ -132,7 +133,10 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _per_payload(spark: SparkSession, data_dir: str, *columns: Column) -> DataFrame:
-    """Each Bronze row's id and lineage, with `columns` computed from its parsed document."""
-    parsed = silver.with_document(read_for_parsing(spark, data_dir, BRONZE))
+def _parse_fields(bronze: DataFrame, fields: dict) -> DataFrame:
+    parsed = silver.with_members(bronze, [key for key, _ in fields.values()])
+    return _with_lineage(parsed, *silver.field_columns(fields))
+
+
+def _with_lineage(parsed: DataFrame, *columns: Column) -> DataFrame:
     return parsed.select(listing_id(F.col("id")).alias("id"), *LINEAGE, *columns)

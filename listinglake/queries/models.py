@@ -56,7 +56,7 @@ def split_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the listings that have not reached Gold yet differ from the training listings."""
     gold = read_table(spark, data_dir, FEATURES)
-    best = best_row_per_id(quality_gate(read_table(spark, data_dir, SILVER)))
+    best = best_row_per_id(quality_gate(read_table(spark, data_dir, SILVER)), up_to="longitude")
     recent = features.with_rooms_total(best.join(gold, "id", "left_anti"))
     return drift.input_drift(features.training_rows(gold), features.training_rows(recent))
 

@@ -11,13 +11,15 @@ _FEWEST_ROWS_PER_TASK = 2_000
 _MOST_ROWS_DEALT_PER_CORE = 20_000
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run the actions side by side and return their results in order.
+def concurrently(
+    spark: SparkSession, *actions: Callable[[], object], at_once: int | None = None
+) -> list:
+    """Run the actions side by side, all or `at_once` at a time, and return their results in order.
 
     All of them finish before the first error is raised, so a failed job leaves no write running.
     The caller's job group and scheduler pool carry over.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor(max_workers=at_once or len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
 

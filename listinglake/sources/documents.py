@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.functions.payload import ID_KEY, evaluated_once, parse_members
+from listinglake.functions.payload import ID_KEY, evaluated_once, parse_id
 from listinglake.warehouse.schemas import DOCUMENTS
 
 JSON_LINES = "jsonl"
@@ -43,7 +43,7 @@ def mongodb_options(uri: str, database: str, collection: str) -> dict[str, str]:
 def _identify(lines: DataFrame) -> DataFrame:
     """Take each id from `_id`, plain or as `{"$oid": ...}`. A line without one gets its hash."""
     body = F.col("body")
-    stated = evaluated_once(parse_members(body, [])[ID_KEY]).alias("stated")
+    stated = evaluated_once(parse_id(body)[ID_KEY]).alias("stated")
     doc_id = F.coalesce(F.get_json_object("stated", "$['$oid']"), "stated", F.md5(body))
     documents = lines.where(F.trim(body) != "").select(body, stated)
     return documents.select(doc_id.alias("doc_id"), body)

@@ -36,7 +36,9 @@ OBJECTS = ["{}", ' {"a": 1}\r\n', '{"a": {"b": [1, {"c": null}]}}']
 PARSERS = (
     payload.parse_payload,
     payload.parse_typed_payload,
-    lambda text: payload.parse_members(text, ["a"]),
+    payload.parse_id,
+    lambda text: payload.parse_members(text, ["a"], verbatim=["a"]),
+    lambda text: payload.parse_members(payload.numbers_quoted(text), ["a"]),
 )
 
 
@@ -76,8 +78,8 @@ def test_randomly_damaged_payloads_are_judged_as_python_judges_them(spark):
 def test_numbers_keep_their_spelling(spark):
     numbers = ["1.50", "1e3", "-0", "0", "0.00001", "12345678.5", "1" * 30, "2.0", "-2.5E+3"]
     texts = [f'{{"note": ":1.50,", "a" : {number} , "q\\"": 1.0}}' for number in numbers]
-    for parse in (payload.parse_payload, payload.parse_members):
-        assert evaluate(spark, lambda text: parse(text, ["a"])["a"], texts) == numbers
+    for parse in (lambda text: payload.parse_payload(text, verbatim=["a"]), *PARSERS[-2:]):
+        assert [document["a"] for document in evaluate(spark, parse, texts)] == numbers
     notes = evaluate(spark, lambda text: payload.parse_payload(text, ["a"])["note"], texts)
     assert set(notes) == {":1.50,"}
 
