@@ -19,6 +19,7 @@ ROWS_PER_TASK = 1_000_000
 # MLlib grows a forest level by level, with a serial step after each. A forest's trees are
 # independent, so they are grown as groves of at most this many, side by side.
 TREES_PER_GROVE = 13
+TASKS_PER_CORE = 1.5
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,9 @@ class TrainingSet:
         return cls(materialize(vectors.drop("id")), tasks, codes, *prices)
 
     def fits_at_once(self) -> int:
-        """Enough fits to fill the cores and no more, since each caches its own copy of the rows."""
-        return math.ceil(self.vectors.sparkSession.sparkContext.defaultParallelism / self.tasks)
+        """Enough fits to keep the cores busy and no more, since each caches a copy of the rows."""
+        cores = self.vectors.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(TASKS_PER_CORE * cores / self.tasks)
 
 
 @dataclass(frozen=True)

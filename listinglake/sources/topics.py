@@ -128,7 +128,7 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 
 def _numbered(rows: DataFrame) -> DataFrame:
-    """Add `number`, from 0 without gaps and in no particular order, without shuffling the rows."""
+    """Add `number`, from 0 without gaps. No row is shuffled; one count per task is collected."""
     stored = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
     task = f"int(shiftright(row_id, {_ROW_BITS}))"
     sizes = dict(stored.groupBy(F.expr(task)).count().collect())
