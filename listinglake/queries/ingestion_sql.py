@@ -45,6 +45,11 @@ WHOLE_TOPIC_LANDED = f"SELECT * FROM {landed(INSPECTED_MESSAGES)}"
 
 WAITING_MESSAGES_LANDED = f"SELECT * FROM {landed(WAITING_MESSAGES)}"
 
+IDS_LOADED_WITHOUT_SERVICES = f"""
+SELECT id, 'export' AS document_source, 'folder' AS broker
+FROM (SELECT id FROM {landed(INSPECTED_MESSAGES)} UNION ALL SELECT doc_id FROM listing_documents)
+"""
+
 PARTITIONS_AFTER_REPLAY = f"""
 SELECT kafka_partition, count(*) FILTER (NOT is_new) AS rows_before,
        count(*) FILTER (is_new) AS rows_appended, count(*) FILTER (was_stored) AS rows_reloaded,

@@ -1,7 +1,7 @@
-"""The results of `models` that do not depend on a fitted forest, in DuckDB SQL."""
+"""The results of `models` in DuckDB SQL, as far as they depend on neither a forest nor a hash."""
 
 from listinglake.queries.common_sql import RUN_TIME, named
-from listinglake.queries.listings_sql import features
+from listinglake.queries.listings_sql import best_rows, features
 
 _TRAINABLE = named("(FROM gold_features WHERE price > 0 AND area > 0)", "city", "district")
 
@@ -119,3 +119,18 @@ WHERE model_version = 'v1.0.0' AND city IS NOT NULL AND price > 0 AND predicted_
   AND id NOT IN (SELECT property_id FROM anomaly_alerts WHERE NOT is_resolved)
 QUALIFY sort_position <= 10
 """
+
+TRAINABLE_LISTINGS = f"SELECT id, price, count(*) OVER () >= 100 AS can_train FROM {_TRAINABLE}"
+
+LISTINGS_TO_VALUE = "SELECT id, city, district, area, price FROM silver_listings WHERE area > 0"
+
+OTHER_VERSIONS_IMPORTANCE = "SELECT * FROM feature_importance WHERE model_version <> 'v1.0.0'"
+
+BACKTEST_MONTHS = f"""
+WITH listings AS (FROM {best_rows()} WHERE area > 0)
+SELECT strftime(posted_date, '%Y-%m') AS year_month, count(*) AS listing_count,
+       avg(price) AS avg_price,
+       avg(abs(price - (SELECT avg(price) FROM listings WHERE posted_date < '2025-07-01')))
+           AS baseline_mae
+FROM listings WHERE posted_date >= '2025-07-01' GROUP BY year_month
+"""

@@ -33,3 +33,8 @@ SELECT property_id, anomaly_type, kafka_partition, kafka_offset, anomaly_score,
 FROM {scored(_ARRIVING_LISTINGS)} ANTI JOIN anomaly_alerts USING (property_id, anomaly_type)
 WHERE anomaly_score > 3
 """
+
+MESSAGES_TO_VALUE = f"""
+SELECT kafka_partition, kafka_offset, id, city, area, price
+FROM {parsed(landed(INSPECTED_MESSAGES))} WHERE area > 0
+"""

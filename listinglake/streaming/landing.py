@@ -22,6 +22,9 @@ INGEST_HOURS = TableSchema(
     ("hour_start",),
 )
 
+# Ends the folder name of a pass over the topic that ignores what Bronze holds.
+_WHOLE_TOPIC = "-whole"
+
 
 def load_bronze(
     messages: DataFrame,
@@ -36,18 +39,20 @@ def load_bronze(
     ones continue from the checkpoint. `rewind` begins a new pass over the whole topic, which
     appends known messages again. If that is cut short, the next ordinary start finishes it.
     """
-    warehouse.bronze.create()
+    bronze = warehouse.bronze
+    bronze.create()
     passes = Folder(warehouse.spark, warehouse.stream_folder("bronze"))
     begun = passes.names("pass-*")
     if rewind or not begun:
-        begun.append(f"pass-{len(begun):06d}" + ("-rewound" if rewind else ""))
+        takes_all = rewind or not bronze.read().inputFiles()
+        begun.append(f"pass-{len(begun):06d}" + (_WHOLE_TOPIC if takes_all else ""))
         passes.make(begun[-1])
     folder = passes / begun[-1]
-    if not folder.endswith("-rewound"):
-        messages = _beyond_bronze(messages, warehouse.bronze, folder)
+    if not folder.endswith(_WHOLE_TOPIC):
+        messages = _beyond_bronze(messages, bronze, folder)
 
     def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
-        return append_bronze(batch, warehouse.bronze, run_ts, load)
+        return append_bronze(batch, bronze, run_ts, load)
 
     return drain(_inspected(messages), folder, write_batch, limits)
 

@@ -7,6 +7,7 @@ import pytest
 from listinglake.session import build_session
 from listinglake.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.planted import planted_tables
 from tests.support import AS_IF_LARGE, session_with, write_export
 
 
@@ -44,6 +45,11 @@ def awkward_dir(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("awkward"), awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def planted_dir(tmp_path_factory):
+    return write_export(tmp_path_factory.mktemp("planted"), planted_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_export(tmp_path_factory.mktemp("empty"), {})

@@ -12,7 +12,7 @@ from listinglake.plans.loading import drain_topic, publish_documents
 from listinglake.queries import ingestion
 from listinglake.queries.common import SETTINGS
 from listinglake.queries.common_sql import NEW_DOCUMENTS
-from listinglake.queries.ingestion_sql import WHOLE_TOPIC_LANDED
+from listinglake.queries.ingestion_sql import IDS_LOADED_WITHOUT_SERVICES, WHOLE_TOPIC_LANDED
 from listinglake.sources import services
 from listinglake.sources.documents import mongodb_options, read_documents
 from listinglake.sources.topics import FolderTopic, KafkaTopic, from_kafka
@@ -129,9 +129,8 @@ def test_a_load_without_time_keeps_its_first_batch(spark, awkward_dir):
 
 def test_the_export_stands_in_for_services_that_are_not_configured(spark, awkward_dir):
     loaded = ingestion.load_from_live_services(spark, awkward_dir)
-    expected = f"""SELECT id, 'export' AS document_source, 'folder' AS broker FROM (
-        SELECT id FROM ({WHOLE_TOPIC_LANDED}) UNION ALL SELECT doc_id FROM listing_documents)"""
-    assert_matches_sql(loaded.select("id", "document_source", "broker"), expected, awkward_dir)
+    origins = loaded.select("id", "document_source", "broker")
+    assert_matches_sql(origins, IDS_LOADED_WITHOUT_SERVICES, awkward_dir)
 
 
 def test_the_broker_is_authenticated_only_with_both_credentials(spark):

@@ -1,4 +1,4 @@
-"""Free text to values, and the labels derived from them."""
+"""Free text to values, and the labels derived from them. All texts are made up for the tests."""
 
 from datetime import date
 from functools import partial

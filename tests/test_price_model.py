@@ -12,17 +12,14 @@ from pyspark.sql import functions as F
 from listinglake.ml import evaluation, features, records
 from listinglake.ml.forest import ForestSettings, PriceModel, TrainingSet, train_price_model
 from listinglake.plans import modelling
-from listinglake.queries import models, streams
+from listinglake.queries import models, models_sql, streams, streams_sql
 from listinglake.queries.common import SETTINGS
-from listinglake.queries.common_sql import INSPECTED_MESSAGES, landed, parsed
-from listinglake.queries.listings_sql import best_rows
 from listinglake.sources.exports import read_table, working_copy
 from listinglake.warehouse.schemas import FEATURES, IMPORTANCE, RESULT_TABLES
 from tests.support import NOW, assert_matches_sql, frame, rows_of, run_sql
 
 SMALL_FOREST = ForestSettings(trees=15, max_depth=5)
 QUICK = replace(SETTINGS, forest=SMALL_FOREST)
-TRAINABLE = "FROM gold_features WHERE price > 0 AND area > 0"
 
 
 def planted(spark, count=600):
@@ -46,13 +43,18 @@ def model(spark):
     return train_price_model(TrainingSet.of(planted(spark)), SMALL_FOREST)
 
 
+@pytest.fixture(params=["planted_dir", "sample_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def estimates(model, rows):
     return rows_of(model.predict_prices(rows), "id", "predicted_price")
 
 
 def assert_beats_the_mean(valued, data_dir):
     """Estimates lie within the training prices and, for unseen ids, beat guessing their mean."""
-    training = run_sql(f"SELECT id, price {TRAINABLE}", data_dir).to_pandas()
+    training = run_sql(models_sql.TRAINABLE_LISTINGS, data_dir).to_pandas()
     rows = valued.toArrow().to_pandas()
     assert rows.estimated_price.between(training.price.min(), training.price.max()).all()
     held_out = rows[(rows.price > 0) & ~rows.id.isin(training.id)]
@@ -132,8 +134,7 @@ def test_tied_inputs_keep_their_order(spark):
 
 def test_the_split_is_fair_overall_and_within_large_cities(spark, sample_dir):
     split = models.split_training_rows(spark, sample_dir)
-    expected = f"SELECT id, price, true AS can_train {TRAINABLE}"
-    assert_matches_sql(split.drop("split"), expected, sample_dir)
+    assert_matches_sql(split.drop("split"), models_sql.TRAINABLE_LISTINGS, sample_dir)
     placed = split.join(read_table(spark, sample_dir, FEATURES).select("id", "city"), "id")
     shares = placed.rollup("city").agg(F.count("*"), F.expr("avg(int(split = 'test'))"))
     for _, count, share in shares.collect():
@@ -187,10 +188,10 @@ def test_nothing_comes_back_without_listings(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
 
-def test_the_trained_forest_beats_the_mean_on_its_test_rows(spark, sample_dir):
-    scored = models.train_price_model(spark, sample_dir)
-    expected = f"SELECT id, price AS actual_price {TRAINABLE}"
-    assert_matches_sql(scored.select("id", "actual_price"), expected, sample_dir)
+def test_the_trained_forest_beats_the_mean_on_its_test_rows(spark, data_dir):
+    scored = models.train_price_model(spark, data_dir)
+    split = rows_of(models.split_training_rows(spark, data_dir), "id", "price", "split")
+    assert rows_of(scored, "id", "actual_price", "split") == split
     rows = scored.toArrow().to_pandas()
     train, test = rows[rows.split == "train"].actual_price, rows[rows.split == "test"]
     assert rows.predicted_price.between(train.min(), train.max()).all()
@@ -214,29 +215,25 @@ def test_the_stored_ranking_covers_all_inputs_in_order(spark, tiny_dir):
     assert own.importance_score.sum() == pytest.approx(1)
     assert own.importance_score.is_monotonic_decreasing
     assert own.is_top_five.tolist() == [True] * 5 + [False] * 3
-    others = "model_version <> 'v1.0.0'"
-    stored = table.where(others).select(IMPORTANCE.columns)
-    assert_matches_sql(stored, f"FROM feature_importance WHERE {others}", tiny_dir)
+    others = table.where("model_version <> 'v1.0.0'").select(IMPORTANCE.columns)
+    assert_matches_sql(others, models_sql.OTHER_VERSIONS_IMPORTANCE, tiny_dir)
 
 
-def test_every_silver_row_with_an_area_gets_a_useful_estimate(spark, sample_dir):
-    valued = models.estimate_listing_prices(spark, sample_dir)
-    expected = "SELECT id, city, district, area, price FROM silver_listings WHERE area > 0"
-    assert_matches_sql(valued.drop("estimated_price"), expected, sample_dir)
-    assert_beats_the_mean(valued, sample_dir)
+def test_every_silver_row_with_an_area_gets_a_useful_estimate(spark, data_dir):
+    valued = models.estimate_listing_prices(spark, data_dir)
+    assert_matches_sql(valued.drop("estimated_price"), models_sql.LISTINGS_TO_VALUE, data_dir)
+    assert_beats_the_mean(valued, data_dir)
 
 
-def test_every_arriving_listing_with_an_area_gets_a_useful_estimate(large_spark, sample_dir):
-    valued = streams.stream_price_estimates(large_spark, sample_dir)
-    expected = f"""SELECT kafka_partition, kafka_offset, id, city, area, price
-        FROM {parsed(landed(INSPECTED_MESSAGES))} WHERE area > 0"""
-    assert_matches_sql(valued.drop("estimated_price"), expected, sample_dir)
-    assert_beats_the_mean(valued, sample_dir)
+def test_every_arriving_listing_with_an_area_gets_a_useful_estimate(large_spark, data_dir):
+    valued = streams.stream_price_estimates(large_spark, data_dir)
+    assert_matches_sql(valued.drop("estimated_price"), streams_sql.MESSAGES_TO_VALUE, data_dir)
+    assert_beats_the_mean(valued, data_dir)
 
 
-def test_cross_validation_scores_every_listing_once_per_depth(spark, sample_dir):
-    prices = run_sql(f"SELECT price {TRAINABLE}", sample_dir)["price"].to_numpy()
-    trials = models.tune_price_model(spark, sample_dir).toArrow().to_pandas().sort_values("cv_rmse")
+def test_cross_validation_scores_every_listing_once_per_depth(spark, data_dir):
+    prices = run_sql(models_sql.TRAINABLE_LISTINGS, data_dir)["price"].to_numpy()
+    trials = models.tune_price_model(spark, data_dir).toArrow().to_pandas().sort_values("cv_rmse")
     assert sorted(trials.max_depth) == [5, 10, 15]
     assert trials.is_best.tolist() == [True, False, False]
     assert (trials.scored_rows == len(prices)).all() and (trials.cv_mae <= trials.cv_rmse).all()
@@ -244,15 +241,9 @@ def test_cross_validation_scores_every_listing_once_per_depth(spark, sample_dir)
     assert trials.cv_mae.min() <= 0.85 * trials.baseline_mae.min()
 
 
-def test_the_backtest_measures_exactly_the_later_months(spark, sample_dir):
-    months = models.backtest_price_model(spark, sample_dir)
-    expected = f"""
-        WITH listings AS (FROM {best_rows()} WHERE area > 0)
-        SELECT strftime(posted_date, '%Y-%m') AS year_month, count(*) AS listing_count,
-               avg(price) AS avg_price,
-               avg(abs(price - (SELECT avg(price) FROM listings WHERE posted_date < '2025-07-01')))
-                   AS baseline_mae
-        FROM listings WHERE posted_date >= '2025-07-01' GROUP BY year_month"""
-    assert_matches_sql(months.drop("avg_predicted", "model_mae"), expected, sample_dir)
+def test_the_backtest_measures_exactly_the_later_months(spark, data_dir):
+    months = models.backtest_price_model(spark, data_dir)
+    without_model = months.drop("avg_predicted", "model_mae")
+    assert_matches_sql(without_model, models_sql.BACKTEST_MONTHS, data_dir)
     ratio = "sum(model_mae * listing_count) / sum(baseline_mae * listing_count)"
     assert months.selectExpr(ratio).first()[0] <= 0.85

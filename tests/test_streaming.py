@@ -1,13 +1,17 @@
 """Streams lose and repeat nothing, whatever stops or crashes come between their batches."""
 
 import itertools
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from listinglake.ml.forest import ForestSettings
 from listinglake.operators.ingest import LINEAGE
 from listinglake.plans.maintenance import compact_bronze
+from listinglake.plans.modelling import save_full_model
 from listinglake.queries import ingestion_sql, markets_sql, streams, streams_sql
+from listinglake.queries.common import SETTINGS
 from listinglake.sources.exports import replay, working_copy
 from listinglake.sources.topics import FolderTopic
 from listinglake.streaming import landing, scoring, upserts
@@ -148,3 +152,13 @@ def test_a_crash_before_the_alert_log_is_written_loses_no_alert(spark, awkward_d
     assert_one_alert_per_listing_and_type(findings.drop("description"), awkward_dir)
     shared = findings.drop(*LINEAGE).columns
     assert rows_of(warehouse.alerts.read_appended(), *shared) == rows_of(findings, *shared)
+
+
+def test_a_restart_values_no_message_twice(spark, planted_dir, tmp_path):
+    warehouse, model = working_copy(spark, planted_dir, FEATURES), str(tmp_path / "model")
+    settings = replace(SETTINGS, forest=ForestSettings(trees=2, max_depth=2))
+    assert save_full_model(warehouse.features.read(), model, settings)
+    messages = replay(spark, planted_dir, TOPIC)
+    run_through_a_crash(warehouse, lambda: scoring.estimate_on_arrival(messages, warehouse, model))
+    valued = warehouse.table(scoring.PRICE_ESTIMATES).read().drop("estimated_price")
+    assert_matches_sql(valued, streams_sql.MESSAGES_TO_VALUE, planted_dir)
