@@ -12,6 +12,7 @@ BROADCAST_BYTES_SETTING = "spark.listinglake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A key is hot from this share of the rows on, so there are at most 1 / HOT_SHARE of them.
+# Milder skew is left to adaptive execution.
 HOT_SHARE = 0.002
 
 

@@ -1,4 +1,7 @@
-"""Streams that keep keyed tables current while Silver rows arrive. No row is ever too late."""
+"""Streams that keep keyed tables current while Silver rows arrive. No row is ever too late.
+
+Their figures cover the rows that they were sent, so each must start from Silver's first row.
+"""
 
 from datetime import datetime
 

@@ -15,8 +15,8 @@ from tests.support import AS_IF_LARGE, session_with, write_export
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Tiny jobs never earn back the time of the optimising compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Hundreds of plans generate more code than the default cache holds.
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }

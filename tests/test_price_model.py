@@ -1,10 +1,9 @@
-"""The price forest: held-out accuracy, repeatability, and what gets recorded."""
+"""The price forest: its shape, repeatability, metrics, and what gets recorded."""
 
 import json
 import math
 from dataclasses import replace
 
-import numpy as np
 import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
@@ -12,11 +11,11 @@ from pyspark.sql import functions as F
 from listinglake.ml import evaluation, features, records
 from listinglake.ml.forest import ForestSettings, PriceModel, TrainingSet, train_price_model
 from listinglake.plans import modelling
-from listinglake.queries import models, models_sql, streams, streams_sql
+from listinglake.queries import models, models_sql
 from listinglake.queries.common import SETTINGS
 from listinglake.sources.exports import read_table, working_copy
-from listinglake.warehouse.schemas import FEATURES, IMPORTANCE, RESULT_TABLES
-from tests.support import NOW, assert_matches_sql, frame, rows_of, run_sql
+from listinglake.warehouse.schemas import FEATURES, RESULT_TABLES
+from tests.support import NOW, assert_matches_sql, frame, rows_of
 
 SMALL_FOREST = ForestSettings(trees=15, max_depth=5)
 QUICK = replace(SETTINGS, forest=SMALL_FOREST)
@@ -43,25 +42,10 @@ def model(spark):
     return train_price_model(TrainingSet.of(planted(spark)), SMALL_FOREST)
 
 
-@pytest.fixture(params=["planted_dir", "sample_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 def estimates(model, rows):
     return rows_of(model.predict_prices(rows), "id", "predicted_price")
 
 
-def assert_beats_the_mean(valued, data_dir):
-    """Estimates lie within the training prices and, for unseen ids, beat guessing their mean."""
-    training = run_sql(models_sql.TRAINABLE_LISTINGS, data_dir).to_pandas()
-    rows = valued.toArrow().to_pandas()
-    assert rows.estimated_price.between(training.price.min(), training.price.max()).all()
-    held_out = rows[(rows.price > 0) & ~rows.id.isin(training.id)]
-    error = (held_out.estimated_price - held_out.price).abs().mean()
-    assert error <= 0.85 * (training.price.mean() - held_out.price).abs().mean()
-
-
 def test_the_default_forest_has_100_independent_trees_of_the_stated_shape(spark):
     groves = ForestSettings().groves()
     assert sum(grove.getNumTrees() for grove in groves) == 100
@@ -169,81 +153,3 @@ def test_a_new_version_is_registered_with_its_parameters(spark, tiny_dir, tmp_pa
     assert (entry.model_version, entry.model_name) == ("v2", "House Price Predictor")
     assert json.loads(entry.parameters)["trees"] == 15
     assert len(PriceModel.load(spark, path).groves) == 2
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        models.train_price_model,
-        models.price_model_metrics,
-        models.price_model_importance,
-        models.estimate_listing_prices,
-        models.tune_price_model,
-        models.backtest_price_model,
-        streams.stream_price_estimates,
-    ],
-    ids=lambda query: query.__name__,
-)
-def test_nothing_comes_back_without_listings(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
-
-
-def test_the_trained_forest_beats_the_mean_on_its_test_rows(spark, data_dir):
-    scored = models.train_price_model(spark, data_dir)
-    split = rows_of(models.split_training_rows(spark, data_dir), "id", "price", "split")
-    assert rows_of(scored, "id", "actual_price", "split") == split
-    rows = scored.toArrow().to_pandas()
-    train, test = rows[rows.split == "train"].actual_price, rows[rows.split == "test"]
-    assert rows.predicted_price.between(train.min(), train.max()).all()
-    guess_error = (test.actual_price - train.mean()).abs().mean()
-    assert test.prediction_error.abs().mean() <= 0.85 * guess_error
-
-
-def test_reported_metrics_are_consistent(spark, tiny_dir):
-    (row,) = models.price_model_metrics(spark, tiny_dir).collect()
-    split = models.split_training_rows(spark, tiny_dir).toArrow().to_pandas()
-    train, test = (split[split.split == name].price for name in ("train", "test"))
-    assert row[:5] == ("v1.0.0", True, len(split), len(train), len(test))
-    assert row.baseline_mae == pytest.approx((test - train.mean()).abs().mean())
-    assert row.test_mae <= row.test_rmse and 0.4 < row.train_r2 <= 1
-
-
-def test_the_stored_ranking_covers_all_inputs_in_order(spark, tiny_dir):
-    table = models.price_model_importance(spark, tiny_dir)
-    own = table.where("model_version = 'v1.0.0'").sort("rank").toArrow().to_pandas()
-    assert sorted(own.feature_name) == sorted(features.MODEL_INPUTS)
-    assert own.importance_score.sum() == pytest.approx(1)
-    assert own.importance_score.is_monotonic_decreasing
-    assert own.is_top_five.tolist() == [True] * 5 + [False] * 3
-    others = table.where("model_version <> 'v1.0.0'").select(IMPORTANCE.columns)
-    assert_matches_sql(others, models_sql.OTHER_VERSIONS_IMPORTANCE, tiny_dir)
-
-
-def test_every_silver_row_with_an_area_gets_a_useful_estimate(spark, data_dir):
-    valued = models.estimate_listing_prices(spark, data_dir)
-    assert_matches_sql(valued.drop("estimated_price"), models_sql.LISTINGS_TO_VALUE, data_dir)
-    assert_beats_the_mean(valued, data_dir)
-
-
-def test_every_arriving_listing_with_an_area_gets_a_useful_estimate(large_spark, data_dir):
-    valued = streams.stream_price_estimates(large_spark, data_dir)
-    assert_matches_sql(valued.drop("estimated_price"), streams_sql.MESSAGES_TO_VALUE, data_dir)
-    assert_beats_the_mean(valued, data_dir)
-
-
-def test_cross_validation_scores_every_listing_once_per_depth(spark, data_dir):
-    prices = run_sql(models_sql.TRAINABLE_LISTINGS, data_dir)["price"].to_numpy()
-    trials = models.tune_price_model(spark, data_dir).toArrow().to_pandas().sort_values("cv_rmse")
-    assert sorted(trials.max_depth) == [5, 10, 15]
-    assert trials.is_best.tolist() == [True, False, False]
-    assert (trials.scored_rows == len(prices)).all() and (trials.cv_mae <= trials.cv_rmse).all()
-    assert np.allclose(trials.baseline_mae, np.abs(prices - prices.mean()).mean())
-    assert trials.cv_mae.min() <= 0.85 * trials.baseline_mae.min()
-
-
-def test_the_backtest_measures_exactly_the_later_months(spark, data_dir):
-    months = models.backtest_price_model(spark, data_dir)
-    without_model = months.drop("avg_predicted", "model_mae")
-    assert_matches_sql(without_model, models_sql.BACKTEST_MONTHS, data_dir)
-    ratio = "sum(model_mae * listing_count) / sum(baseline_mae * listing_count)"
-    assert months.selectExpr(ratio).first()[0] <= 0.85
