@@ -24,10 +24,13 @@ MODEL_INPUTS = (*MEASURED_INPUTS, "city_encoded", "district_encoded")
 PLACES = ("city", "district")
 UNSEEN_PLACE_CODE = -1
 
+# All that training and scoring need to know of a listing.
+LISTING_COLUMNS = ("id", "price", *MEASURED_INPUTS, *PLACES)
+
 
 def training_rows(features: DataFrame) -> DataFrame:
     """The listings that the model can learn from: those with a price and an area."""
-    return features.where("price > 0 AND area > 0")
+    return features.where("price > 0 AND area > 0").select(*LISTING_COLUMNS)
 
 
 def training_guard(rows: DataFrame, min_rows: int = MIN_TRAINING_ROWS) -> bool:

@@ -2,7 +2,7 @@
 
 import math
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -91,15 +91,11 @@ class PriceModel:
     highest_price: float
 
     def predict_prices(self, rows: DataFrame, name: str = "predicted_price") -> DataFrame:
-        """Add the mean estimate of all trees. A large input is scored where it lies.
+        """Add the mean estimate of all trees, to a table or a stream.
 
         The trees are broadcast; their number and depth bound their size, whatever the data.
         """
-        if not rows.isStreaming:
-            rows = dealt_out(rows, rows.count())
-        scored = assemble_features(rows, self.codes)
-        for grove in self.groves:
-            scored = grove.transform(scored)
+        scored = self._score_in_turn(rows) if rows.isStreaming else self._score_apart(rows)
         terms = [f"{share!r}D * {grove.getPredictionCol()}" for grove, share in self._shares()]
         # Rounding must not carry a mean of training prices beyond their range.
         lowest, highest = F.lit(self.lowest_price), F.lit(self.highest_price)
@@ -134,6 +130,29 @@ class PriceModel:
         )
         return cls(groves, codes, lowest, highest)
 
+    def _score_in_turn(self, rows: DataFrame) -> DataFrame:
+        """Add each grove's estimate in a single pass, without state, as a stream requires."""
+        scored = assemble_features(rows, self.codes)
+        for grove in self.groves:
+            scored = grove.transform(scored)
+        return scored
+
+    def _score_apart(self, rows: DataFrame) -> DataFrame:
+        """Add each grove's estimate from tasks of its own.
+
+        This repays its narrow shuffle: the groves are broadcast side by side, and a task that
+        walks only one of them misses the processor's cache less often.
+        """
+        vectors = assemble_features(dealt_out(rows, rows.count()), self.codes)
+        numbered = materialize(vectors.withColumn("_row", F.monotonically_increasing_id()))
+        inputs = numbered.select("_row", "features")
+        scorers = [partial(grove.transform, inputs) for grove in self.groves]
+        parts = concurrently(rows.sparkSession, *scorers)
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+        names = [grove.getPredictionCol() for grove in self.groves]
+        estimates = together.groupBy("_row").agg(*(F.max(name).alias(name) for name in names))
+        return numbered.join(estimates, "_row")
+
     def _shares(self) -> list[tuple[RandomForestRegressionModel, float]]:
         """Each grove with its share of the forest's trees."""
         sizes = [grove.getNumTrees for grove in self.groves]

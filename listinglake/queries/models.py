@@ -106,7 +106,8 @@ def price_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def estimate_listing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a model of all Gold listings, load it, and value every Silver row that has an area."""
-    listings = features.with_rooms_total(read_table(spark, data_dir, SILVER).where("area > 0"))
+    sized = read_table(spark, data_dir, SILVER).where("area > 0")
+    listings = features.with_rooms_total(sized).select(*features.LISTING_COLUMNS)
     path = scratch_folder(spark, "model")
     if modelling.save_full_model(read_table(spark, data_dir, FEATURES), path, SETTINGS):
         valued = PriceModel.load(spark, path).predict_prices(listings, "estimated_price")
@@ -128,8 +129,8 @@ def backtest_price_model(
     """How a forest trained on listings posted before `cutoff` holds up in each later month."""
     best = best_row_per_id(quality_gate(read_table(spark, data_dir, SILVER)))
     dated = features.with_rooms_total(best.where("area > 0 AND posted_date IS NOT NULL"))
-    needed = ("id", "price", "posted_date", *features.MEASURED_INPUTS, *features.PLACES)
-    return evaluation.backtest(materialize(dated.select(*needed)), cutoff, SETTINGS.forest)
+    listings = materialize(dated.select(*features.LISTING_COLUMNS, "posted_date"))
+    return evaluation.backtest(listings, cutoff, SETTINGS.forest)
 
 
 def register_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:

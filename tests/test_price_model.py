@@ -14,6 +14,7 @@ from listinglake.plans import modelling
 from listinglake.queries import models, models_sql
 from listinglake.queries.common import SETTINGS
 from listinglake.sources.exports import read_table, working_copy
+from listinglake.streaming.runner import drain
 from listinglake.warehouse.schemas import FEATURES, RESULT_TABLES
 from tests.support import NOW, assert_matches_sql, frame, rows_of
 
@@ -82,6 +83,20 @@ def test_a_loaded_model_agrees_and_values_unseen_places_without_their_price(spar
     assert all(model.lowest_price <= x <= model.highest_price for _, x in estimates(loaded, rows))
 
 
+def test_copies_of_a_listing_get_the_same_estimate_in_tables_and_streams(spark, model, tmp_path):
+    rows = planted(spark, 50).union(planted(spark, 50))
+    rows.write.parquet(str(tmp_path / "rows"))
+    arriving = spark.readStream.schema(rows.schema).parquet(str(tmp_path / "rows"))
+    streamed = []
+    drain(
+        model.predict_prices(arriving),
+        str(tmp_path / "position"),
+        lambda batch, load: streamed.extend(rows_of(batch, "id", "predicted_price")),
+    )
+    assert estimates(model, rows) == streamed
+    assert (len(streamed), len(set(streamed))) == (100, 50)
+
+
 def test_equal_prices_give_that_price_and_no_r2(spark):
     trial = modelling.run_trial(planted(spark).withColumn("price", F.lit(3.0)), QUICK)
     assert rows_of(trial.scored.select("predicted_price").distinct()) == [(3.0,)]
