@@ -14,10 +14,13 @@ def quartiles(silver: str = "silver_listings") -> str:
 
 def best_rows(silver: str = "silver_listings") -> str:
     return f"""(
-        SELECT DISTINCT ON (id) * FROM {gated(silver)}
-        ORDER BY data_quality_score DESC, property_type, price, area, bedrooms, bathrooms,
-                 location, city, district, latitude, longitude, description, posted_date,
-                 processed_at
+        SELECT * FROM {gated(silver)}
+        QUALIFY row_number() OVER (
+            PARTITION BY id
+            ORDER BY data_quality_score DESC, property_type, price, area, bedrooms, bathrooms,
+                     location, city, district, latitude, longitude, description, posted_date,
+                     processed_at
+        ) = 1
     )"""
 
 
