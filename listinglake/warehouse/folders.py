@@ -32,10 +32,14 @@ class Folder:
         """Create a subfolder, with its parents, unless it exists."""
         self._files.mkdirs(self._as_path(self / name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has."""
+        source, target = self._as_path(self / name), self._as_path(self / new_name)
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(f"Could not create {self / new_name}; is another writer running?")
+
     def publish(self, name: str, write: Callable[[str], object]) -> None:
         """Let `write` fill a staging folder, then rename that to `name`: all of it or nothing."""
-        staged = self / f"_staging/{uuid.uuid4().hex}"
-        write(staged)
-        target = self._as_path(self / name)
-        if self._files.exists(target) or not self._files.rename(self._as_path(staged), target):
-            raise FileExistsError(f"Could not publish {self / name}; is another writer running?")
+        staged = f"_staging/{uuid.uuid4().hex}"
+        write(self / staged)
+        self.rename(staged, name)
