@@ -18,9 +18,10 @@ def timestamp(moment: datetime) -> Column:
 
 def year_month(date: Column) -> Column:
     """A date's month as yyyy-MM."""
-    return F.substring(date.cast("string"), 1, 7)
+    return F.date_format(date, "yyyy-MM")
 
 
 def month_number(month: Column) -> Column:
-    """A yyyy-MM month as a count of months, so that neighbours differ by 1."""
-    return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
+    """A yyyy-MM month of any year as a count of months, so that neighbours differ by 1."""
+    year = F.left(month, F.length(month) - len("-MM"))
+    return year.cast("int") * 12 + F.substring_index(month, "-", -1).cast("int")

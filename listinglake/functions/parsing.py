@@ -84,6 +84,14 @@ def city_from_address(address: Column) -> Column:
     return F.when(last_part != "", clean_text(last_part))
 
 
+def comparable_address(address: Column) -> Column:
+    """An address in composed Unicode and lower case, with single spaces between its words."""
+    # Spark has no function for Unicode forms, but it ships the ICU library that does.
+    normalizer = (F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"))
+    composed = F.when(address.isNotNull(), F.reflect(*normalizer, address, F.lit(False)))
+    return F.trim(F.regexp_replace(F.lower(composed), r"\p{IsWhite_Space}+", " "))
+
+
 def quality_flags(document: Column) -> dict[str, Column]:
     """Which of the five important fields a raw listing supplies, readable or not."""
     is_firm_price = ~payload_field(document, PRICE_KEY).contains(NEGOTIABLE)

@@ -4,6 +4,7 @@ A payload counts only if its whole text is one standard JSON object. Keys match
 unescaping, and numbers keep the spelling they were written in.
 """
 
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column
@@ -17,16 +18,30 @@ _STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_END_MARK = "listinglake_payload_mark"
+# Drawn anew by each process, so that no payload can bring the mark along.
+_END_MARK = f"mark{secrets.token_hex(8)}"
 
 # JSON types by the first letters of the Spark type that they become. All others are numbers.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
 
 # Spark prints a JSON number in its own way: 1.50 as 1.5, 1e3 as 1000.0, and -0 as 0.
 _PRINTED_DOUBLE = r"\A-?\d+\.\d+(?:E-?\d+)?\z"
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 # A key's closing quote and colon, then a number. An opening or escaped quote never matches.
-_NUMBER_MEMBER = (
-    r'("(?<=[^\s{\[,:\\]")\s*:\s*)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?=\s*[,}])'
+_NUMBER_MEMBER = rf'("(?<=[^\s{{\[,:\\]")\s*:\s*)({_NUMBER})(?=\s*[,}}])'
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spark's parser refuses numbers of over 1,000 digits. This finds those of 300 or more, by skipping
+# strings, shorter numbers and everything else since the last match.
+_ENDLESS_NUMBER = (
+    rf'\G((?:{_STRING}|[^"\d-]|[\d-][\d.eE+-]{{0,298}}+(?![\d.eE+-]))*+)'
+    rf"({_NUMBER})(?=\s*+(?:[,}}\]]|\z))"
+)
+# JSON text as `_id` members up to the end of a plain value or to a bracket, brackets, and the rest.
+_ID_NAME = r'"(?:_|\\u005[fF])(?:i|\\u0069)(?:d|\\u0064)"\s*+:\s*+'
+_STRETCH = (
+    rf"{_ID_NAME}(?:{_STRING}|[\w.+-]++|[{{\[])|[{{}}\[\]]"
+    rf'|(?:(?!{_ID_NAME}){_STRING}|[^"{{}}\[\]]++)++'
 )
 
 
@@ -74,6 +89,38 @@ def is_json(text: Column) -> Column:
     return _sole_value(text, "variant").isNotNull()
 
 
+def is_object(text: Column) -> Column:
+    """Whether `text` is exactly one standard JSON object."""
+    return parse_members(text, []).isNotNull()
+
+
+def with_id(text: Column, new_id: Column) -> Column:
+    """The text of a valid JSON object with its top-level `_id` set, and nothing else respelt."""
+    alone = F.to_json(F.struct(new_id.alias(ID_KEY)), {"ignoreNullFields": "false"})
+    member = F.substring(alone, 2, F.length(alone) - 2)
+
+    def scan(so_far: Column, stretch: Column) -> Column:
+        last = F.right(stretch, F.lit(1))
+        depth = so_far.depth + last.isin("{", "[").cast("int") - last.isin("}", "]").cast("int")
+        is_id = (so_far.depth == 1) & stretch.rlike(rf"\A{_ID_NAME}")
+        kept = F.when(is_id, member).when(so_far.in_id, "").otherwise(stretch)
+        return F.struct(
+            F.concat(so_far.text, kept).alias("text"),
+            depth.alias("depth"),
+            ((is_id | so_far.in_id) & (depth > 1)).alias("in_id"),
+            (is_id | so_far.found).alias("found"),
+        )
+
+    def finish(scanned: Column) -> Column:
+        others = F.substr(scanned.text, F.instr(scanned.text, "{") + 1)
+        with_others = F.concat(F.lit("{"), member, F.lit(","), others)
+        added = F.when(others.contains('"'), with_others).otherwise(alone)
+        return F.when(scanned.found, scanned.text).otherwise(added)
+
+    start = F.expr("struct('' AS text, 0 AS depth, false AS in_id, false AS found)")
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_STRETCH), 0), start, scan, finish)
+
+
 def payload_field(document: Column, key: str) -> Column:
     """A member of a parsed payload; null if it is absent or JSON null."""
     return document[key]
@@ -136,10 +183,15 @@ def _sole_value(text: Column, value_type: str) -> Column:
         is_whole = parsed["broken"].isNull() & F.get(items, 1).cast("string").contains(_END_MARK)
         return F.when(is_whole, items[0])
 
-    listed = F.concat(F.lit(opening), text, F.lit(closing))
+    listed = F.concat(F.lit(opening), _endless_numbers_quoted(text), F.lit(closing))
     return _bind(F.from_json(listed, schema, _STANDARD_JSON), first_item)
 
 
+def _endless_numbers_quoted(text: Column) -> Column:
+    has_any = (F.octet_length(text) > 1000) & text.rlike(r"\d{300}")
+    return F.when(has_any, F.regexp_replace(text, _ENDLESS_NUMBER, '$1"$2"')).otherwise(text)
+
+
 def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` computed once however often the body uses it."""
     return F.transform(F.array(value), body)[0]

@@ -29,9 +29,13 @@ NOT_JSON = [
     '{"a": 1}, {"a": 2}',
     '\ufeff{"a": 1}',
     "17 18",
+    '{"_id":"b"},{"_id":"listinglake_payload_mark"}]} junk',
+    f'{{"a": 0{"1" * 1200}}}',
+    f'{{{"1" * 1200}: 1}}',
 ]
 OTHER_VALUES = ["null", "17", '""', '"{}"', "true", "[]", '[{"a": 1}]']
 OBJECTS = ["{}", ' {"a": 1}\r\n', '{"a": {"b": [1, {"c": null}]}}']
+OBJECTS += ['{"a": -N.5, "b": [2, 0.N], "c": "\\" N,"}'.replace("N", "7" * 1200)]
 
 PARSERS = (
     payload.parse_payload,
