@@ -5,18 +5,18 @@ from pyspark.sql import functions as F
 
 from listinglake.functions import parsing
 from listinglake.functions.payload import (
-    ID_KEY,
     evaluated_once,
     is_json,
+    is_object,
     listing_id,
     numbers_quoted,
     parse_id,
     parse_members,
-    parse_typed_payload,
     payload_field,
     payload_text,
+    with_id,
 )
-from listinglake.scale.joins import Lookup, lookup_join
+from listinglake.scale.joins import Selection, lookup_join
 from listinglake.scale.ranking import with_position
 
 DOCUMENT_FIELDS = {
@@ -52,32 +52,36 @@ def existing_ids(rows: DataFrame) -> DataFrame:
     return rows.select("id").where("id IS NOT NULL").distinct()
 
 
-def skip_ingested(documents: DataFrame, bronze: DataFrame) -> DataFrame:
-    """The documents, or bare `doc_id`s, that Bronze does not have."""
-    return documents.join(existing_ids(bronze).toDF("doc_id"), "doc_id", "left_anti")
+def select_unknown(ids: DataFrame, key: str, layer: DataFrame) -> Selection:
+    """Choose those of the distinct `ids` that a layer lacks. Only ids are shuffled to find them."""
+    known = existing_ids(layer).selectExpr(f"id AS {key}", "false AS chosen")
+    return Selection(ids.join(known, key, "left").fillna({"chosen": True}), [key])
 
 
-def cap_new_documents(ids: Lookup, max_records: int | None) -> Lookup:
-    """The `max_records` smallest of these document ids; all of them for None.
+def skip_ingested(documents: DataFrame, bronze: DataFrame) -> Selection:
+    """Choose the documents that Bronze does not have."""
+    return select_unknown(documents.select("doc_id"), "doc_id", bronze)
+
+
+def cap_new_documents(ids: Selection, max_records: int | None) -> Selection:
+    """Choose only the `max_records` smallest of the chosen ids; all of them for None.
 
     They are ranked in slices, where a sorted `limit` would send every task's candidates to one.
     """
     if max_records is None or ids.count <= max_records:
         return ids
-    ranked = with_position(ids.rows, ids.keys)
-    return Lookup(ranked.where(F.col("sort_position") <= max_records).select(ids.keys), ids.keys)
+    ranked = with_position(ids.chosen, ids.keys)
+    capped = ranked.selectExpr(*ids.keys, f"sort_position <= {max_records} AS chosen")
+    return Selection(capped.unionByName(ids.marked.where("NOT chosen")), ids.keys)
 
 
 def encode_messages(documents: DataFrame) -> DataFrame:
-    """One UTF-8 JSON `payload` per document: its body, with `_id` set to its id as a string."""
-    members = F.map_filter(parse_typed_payload(F.col("body")), lambda key, _: key != ID_KEY)
-    halves = documents.select(
-        F.to_json(F.struct(F.col("doc_id").alias(ID_KEY))).alias("own_id"),
-        F.to_json(members).alias("others"),
-    )
-    # Joined as text, because `map_concat` would fail the job over one body with a repeated key.
-    joined = "concat(left(own_id, length(own_id) - 1), ',', substr(others, 2))"
-    return halves.selectExpr(f"binary(if(others != '{{}}', {joined}, own_id)) AS payload")
+    """One UTF-8 JSON `payload` per document: its body, with `_id` set to its id as a string.
+
+    The rest of the text is sent as it is. A body that is no JSON object counts as an empty one.
+    """
+    body = F.when(is_object(F.col("body")), F.col("body")).otherwise("{}")
+    return documents.select(with_id(body, F.col("doc_id")).cast("binary").alias("payload"))
 
 
 def inspect_messages(messages: DataFrame) -> DataFrame:

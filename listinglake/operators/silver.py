@@ -16,8 +16,8 @@ from listinglake.functions.payload import (
     parse_payload,
     payload_field,
 )
-from listinglake.operators.ingest import LINEAGE, existing_ids, with_text
-from listinglake.scale.joins import Lookup, lookup_join
+from listinglake.operators.ingest import LINEAGE, existing_ids, select_unknown, with_text
+from listinglake.scale.joins import Selection, lookup_join
 
 HIGH_QUALITY_SCORE = 0.6
 
@@ -88,24 +88,19 @@ def clean_messages(messages: DataFrame) -> DataFrame:
     return _clean(identified.where("document IS NOT NULL"), None, LINEAGE)
 
 
-def pending_ids(bronze: DataFrame, silver: DataFrame) -> Lookup:
-    """The ids that Bronze has and Silver lacks, each with its number of Bronze rows.
-
-    Only ids are shuffled to find them. They are few once Silver has caught up, however large both
-    tables are, so `pending_bronze` can then pick the payloads without moving any.
-    """
-    loaded = bronze.groupBy(listing_id(F.col("id")).alias("id")).count()
-    return Lookup(loaded.join(existing_ids(silver), "id", "left_anti"), ["id"])
+def pending_ids(bronze: DataFrame, silver: DataFrame) -> Selection:
+    """Choose the ids that Bronze has and Silver lacks. Each has its `count` of Bronze rows."""
+    return select_unknown(bronze.groupBy(listing_id(F.col("id")).alias("id")).count(), "id", silver)
 
 
-def count_pending(pending: Lookup) -> int:
+def count_pending(pending: Selection) -> int:
     """The number of Bronze rows behind the pending ids, repeats included."""
-    return pending.rows.agg(F.sum("count")).first()[0] or 0
+    return pending.chosen.agg(F.sum("count")).first()[0] or 0
 
 
-def pending_bronze(bronze: DataFrame, pending: Lookup) -> DataFrame:
+def pending_bronze(bronze: DataFrame, pending: Selection) -> DataFrame:
     """All Bronze rows of the pending ids."""
-    return pending.attach(bronze.withColumn("id", listing_id(F.col("id"))), "left_semi")
+    return pending.pick(bronze.withColumn("id", listing_id(F.col("id"))))
 
 
 def backlog_by_day(bronze: DataFrame, silver: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """The steps that bring listings in: publish, land in Bronze, clean into Silver."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from listinglake.operators import ingest, silver
 from listinglake.operators.bronze import bronze_stats
-from listinglake.plans.settings import RunSettings, StepReport, profile, report
-from listinglake.scale.joins import Lookup
+from listinglake.plans.settings import RunSettings, StepReport, log, profile, report
 from listinglake.scale.parallelism import dealt_out
 from listinglake.sources.topics import Topic
 from listinglake.streaming.landing import load_bronze
@@ -21,16 +21,16 @@ def publish_documents(
 
     The choice is made on ids alone. Bodies are read afterwards, for the chosen ones.
     """
-    ids = documents.select("doc_id")
-    if settings.skip_known:
-        ids = ingest.skip_ingested(ids, warehouse.bronze.read())
-    new = Lookup(ids, ["doc_id"])
+    bronze = warehouse.bronze.read().where(F.lit(settings.skip_known))
+    new = ingest.skip_ingested(documents, bronze)
     chosen = ingest.cap_new_documents(new, settings.max_documents)
     produced = 0
     if chosen.count:
-        outgoing = dealt_out(chosen.attach(documents, "left_semi"), chosen.count)
+        outgoing = dealt_out(chosen.pick(documents, unique_keys=True), chosen.count)
         produced = topic.publish(ingest.encode_messages(outgoing), settings.run_ts)
-    skipped, left_over = documents.count() - new.count, new.count - chosen.count
+    skipped, left_over = new.others, new.count - chosen.count
+    if left_over:
+        log.warning("The run is incomplete: the cap leaves %d documents unpublished", left_over)
     return report(
         "publish", {TOPIC.name: produced}, produced=produced, skipped=skipped, left_over=left_over
     )
@@ -40,6 +40,11 @@ def drain_topic(topic: Topic, warehouse: Warehouse, settings: RunSettings) -> St
     """Load waiting messages into Bronze until the topic is idle or the time is up."""
     limits = Limits(seconds=settings.drain_seconds)
     drained = load_bronze(topic.stream(), warehouse, settings.run_ts, limits, settings.rewind)
+    if not drained.caught_up:
+        log.warning(
+            "The run is incomplete: messages are still waiting. Load them before publishing "
+            "again, or their documents will be sent a second time"
+        )
     return report(
         "bronze",
         {BRONZE.name: drained.counts["loaded"]},

@@ -15,16 +15,13 @@ from listinglake.scale.parallelism import concurrently
 
 log = logging.getLogger("listinglake.plans")
 
-MAX_DOCUMENTS = 10_000
-DRAIN_SECONDS = 60
-
 
 @dataclass(frozen=True)
 class RunSettings:
-    """The options of one run.
+    """The options of one run. By default it takes everything that is waiting.
 
     run_ts: the naive UTC time that every written row is stamped with.
-    max_documents: how many new documents to publish at most; None lifts the cap.
+    max_documents: how many new documents to publish at most; None publishes all.
     skip_known: leave out documents that Bronze has.
     drain_seconds: start no further batch of the Bronze load after this long; None waits for all.
     rewind: load the whole topic into Bronze again.
@@ -35,9 +32,9 @@ class RunSettings:
     """
 
     run_ts: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
-    max_documents: int | None = MAX_DOCUMENTS
+    max_documents: int | None = None
     skip_known: bool = True
-    drain_seconds: float | None = DRAIN_SECONDS
+    drain_seconds: float | None = None
     rewind: bool = False
     date_key: str | None = None
     min_score: float = MIN_QUALITY_SCORE

@@ -1,6 +1,6 @@
-"""The streaming jobs by name, each wired to its source: the topic or Silver's appends."""
+"""The streaming jobs by name, each wired to its source: the topic or Silver."""
 
-from listinglake.plans.settings import RunSettings
+from listinglake.plans.settings import RunSettings, log
 from listinglake.sources.topics import Topic
 from listinglake.streaming import landing, scoring, upserts
 from listinglake.streaming.runner import Drained, Limits
@@ -11,10 +11,14 @@ SILVER_STREAMS = ("best-rows", "market", "trends")
 STREAMS = (*TOPIC_STREAMS, *SILVER_STREAMS)
 
 
-def run_stream(name: str, warehouse: Warehouse, settings: RunSettings, topic: Topic) -> Drained:
+def run_stream(
+    name: str, warehouse: Warehouse, settings: RunSettings, topic: Topic | None = None
+) -> Drained:
     """Let one stream process what has arrived since it last ran."""
     if name not in STREAMS:
         raise ValueError(f"Unknown stream {name!r}; choose from {', '.join(STREAMS)}")
+    if name in TOPIC_STREAMS and topic is None:
+        raise ValueError(f"The stream {name!r} needs a topic")
     if name == "estimates" and not settings.model_path:
         raise ValueError("The stream 'estimates' needs the path of a saved model")
     job, *arguments = {
@@ -26,5 +30,11 @@ def run_stream(name: str, warehouse: Warehouse, settings: RunSettings, topic: To
         "market": (upserts.keep_market_current, settings.run_ts),
         "trends": (upserts.keep_trends_current, settings.run_ts),
     }[name]
-    source = topic.stream() if name in TOPIC_STREAMS else warehouse.silver.stream()
-    return job(source, warehouse, *arguments, limits=Limits(seconds=settings.drain_seconds))
+    options = {"limits": Limits(seconds=settings.drain_seconds)}
+    if name in SILVER_STREAMS:
+        options["generation"] = warehouse.silver.generation
+    source = warehouse.silver if name in SILVER_STREAMS else topic
+    drained = job(source.stream(), warehouse, *arguments, **options)
+    if not drained.caught_up:
+        log.warning("The stream %s is incomplete: it ran out of time with rows waiting", name)
+    return drained

@@ -5,6 +5,4 @@ from datetime import datetime
 from listinglake.plans.settings import RunSettings
 
 RUN_TIME = datetime(2026, 1, 1)
-
-# An export is finite, so it is taken whole: no cap on documents and no time limit.
-SETTINGS = RunSettings(run_ts=RUN_TIME, max_documents=None, drain_seconds=None)
+SETTINGS = RunSettings(run_ts=RUN_TIME)

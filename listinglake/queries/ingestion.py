@@ -10,20 +10,23 @@ from listinglake.operators import bronze, ingest
 from listinglake.operators.silver import with_document
 from listinglake.plans import loading, maintenance
 from listinglake.plans.runs import run_steps
-from listinglake.plans.settings import DRAIN_SECONDS, MAX_DOCUMENTS, RunSettings, StepReport
+from listinglake.plans.settings import RunSettings, StepReport
 from listinglake.queries.common import RUN_TIME, SETTINGS
 from listinglake.scale.ranking import with_position
-from listinglake.sources.exports import read_for_parsing, read_table, replay, working_copy
+from listinglake.sources.exports import read_table, replay, working_copy
 from listinglake.sources.services import live_documents, live_topic
 from listinglake.sources.topics import FolderTopic
 from listinglake.streaming.landing import load_bronze
 from listinglake.streaming.runner import Limits
 from listinglake.warehouse.schemas import BRONZE, DOCUMENTS, TOPIC
 
+MAX_DOCUMENTS = 10_000
+DRAIN_SECONDS = 60
+
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every source document as the eleven text fields that cleaning needs."""
-    return ingest.document_fields(read_for_parsing(spark, data_dir, DOCUMENTS))
+    return ingest.document_fields(read_table(spark, data_dir, DOCUMENTS))
 
 
 def publish_new_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +54,14 @@ def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account of one ingestion run: documents produced or skipped, messages loaded or not."""
     return ingest.count_load(
         read_table(spark, data_dir, DOCUMENTS),
-        read_for_parsing(spark, data_dir, TOPIC),
+        read_table(spark, data_dir, TOPIC),
         read_table(spark, data_dir, BRONZE),
     )
 
 
 def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the Bronze load drops, with the reason, to trace faulty producers."""
-    return ingest.rejections(read_for_parsing(spark, data_dir, TOPIC))
+    return ingest.rejections(read_table(spark, data_dir, TOPIC))
 
 
 def drain_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +148,7 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offsets that never reached Bronze, and how many of their messages a replay would recover."""
-    messages = read_for_parsing(spark, data_dir, TOPIC)
+    messages = read_table(spark, data_dir, TOPIC)
     return bronze.offset_gaps(read_table(spark, data_dir, BRONZE), messages)
 
 

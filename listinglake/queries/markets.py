@@ -8,14 +8,14 @@ from listinglake.operators.silver import clean_listings
 from listinglake.plans.gold import merge_gold_table
 from listinglake.queries.common import SETTINGS
 from listinglake.scale.ranking import with_position
-from listinglake.sources.exports import read_for_parsing, read_table, working_copy
+from listinglake.sources.exports import read_table, working_copy
 from listinglake.warehouse.schemas import BRONZE, MARKET, SILVER, TRENDS
 from listinglake.warehouse.views import v_market_summary, v_price_trends
 
 
 def market_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and median prices per city, district and property type, straight from raw JSON."""
-    return market.market_analytics(clean_listings(read_for_parsing(spark, data_dir, BRONZE)))
+    return market.market_analytics(clean_listings(read_table(spark, data_dir, BRONZE)))
 
 
 def market_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def trends_from_bronze(
     spark: SparkSession, data_dir: str, date_key: str = POSTED_DATE_KEY
 ) -> DataFrame:
     """Monthly prices per city straight from raw JSON, dated by the payload member `date_key`."""
-    return trends.price_trends(clean_listings(read_for_parsing(spark, data_dir, BRONZE), date_key))
+    return trends.price_trends(clean_listings(read_table(spark, data_dir, BRONZE), date_key))
 
 
 def price_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from listinglake.scale.checkpoints import materialize_measured
 
@@ -15,9 +15,12 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Milder skew is left to adaptive execution.
 HOT_SHARE = 0.002
 
+# Hot keys cannot be known ahead of a stream, so there every key is spread this many ways.
+STREAM_SALTS = 16
+
 
 class Lookup:
-    """A table of scalar columns with one row per key, ready to be joined onto larger inputs.
+    """A table with one row per key, ready to be joined onto larger inputs.
 
     It is computed and measured once. If it proves small it is broadcast and the other side is
     not shuffled at all. Otherwise both sides are shuffled, with the hot keys salted. Rows that
@@ -35,12 +38,14 @@ class Lookup:
         limit = rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         self.is_small = size["bytes"] <= int(limit)
 
-    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """Join onto `rows`, the left side. `how` is inner, left, left_semi or left_anti."""
+    def attach(self, rows: DataFrame, how: str = "inner", unique_keys: bool = False) -> DataFrame:
+        """Join onto `rows`, the left side. `how` is inner, left, left_semi or left_anti.
+
+        Rows known to have `unique_keys` have no hot ones, and need no salt.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        if rows.isStreaming:
-            # Hot keys cannot be known ahead of a stream; its batch size is what bounds a task.
+        if unique_keys:
             return rows.join(self.rows.hint("merge"), self.keys, how)
         return _salted_join(rows, self.rows, self.keys, how)
 
@@ -52,6 +57,32 @@ class Lookup:
         return Lookup(lookup_join(self.rows, wanted, self.keys, "left_semi"), self.keys)
 
 
+class Selection:
+    """Every key of a table, once, with `chosen` saying whether its rows are wanted.
+
+    The rows are picked by whichever side is smaller, the chosen keys or the others. So neither a
+    first load, where nearly all are new, nor a later one, where few are, has to shuffle them.
+    """
+
+    def __init__(self, marked: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        sides = (F.expr("count_if(chosen) AS chosen"), F.expr("count_if(NOT chosen) AS others"))
+        self.marked, size = materialize_measured(marked, *sides)
+        self.count, self.others = size["chosen"], size["others"]
+
+    @property
+    def chosen(self) -> DataFrame:
+        return self.marked.where("chosen")
+
+    def pick(self, rows: DataFrame, unique_keys: bool = False) -> DataFrame:
+        if not self.others:
+            return rows
+        by_chosen = self.count <= self.others
+        side = self.marked.where(F.col("chosen") == by_chosen).select(self.keys)
+        how = "left_semi" if by_chosen else "left_anti"
+        return Lookup(side, self.keys, stored=True).attach(rows, how, unique_keys)
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -60,10 +91,13 @@ def lookup_join(
 
 
 def _total_bytes(rows: DataFrame) -> Column:
-    """The size of `rows` as a hash table: fixed slots and overhead, plus all text."""
-    fields = rows.schema.fields
-    text = [f.name for f in fields if isinstance(f.dataType, (StringType, BinaryType))]
-    parts = [str(16 * (len(fields) + 1)), *(f"nvl(octet_length(`{name}`), 0)" for name in text)]
+    """The size of `rows` as a hash table: fixed slots and overhead, plus all text and lists."""
+    parts = [str(16 * (len(rows.columns) + 1))]
+    for field in rows.schema.fields:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            parts.append(f"nvl(octet_length(`{field.name}`), 0)")
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            parts.append(f"4L * nvl(octet_length(to_json(`{field.name}`)), 0)")
     return F.expr(f"nvl(sum({' + '.join(parts)}), 0)")
 
 
@@ -73,10 +107,13 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     The salt is the input partition's number. Unlike a hash of the row it separates identical
     copies, and unlike a random number it is the same when a lost task runs again.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*keys)
-    hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
-    is_hot = key_hash.isin(hot_hashes)
+    if rows.isStreaming:
+        salts, is_hot = STREAM_SALTS, F.lit(True)
+    else:
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        key_hash = F.xxhash64(*keys)
+        hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_SHARE).first()[0]
+        is_hot = key_hash.isin(hot_hashes)
     salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     copies = lookup.withColumn("_salt", every_salt).hint("merge")

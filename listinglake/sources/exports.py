@@ -13,12 +13,9 @@ from listinglake.sources.documents import read_documents
 from listinglake.warehouse import Warehouse
 from listinglake.warehouse.folders import Folder
 from listinglake.warehouse.schemas import DOCUMENTS, WAREHOUSE_TABLES, TableSchema
+from listinglake.warehouse.table import batch_bytes
 
-REPLAY_BATCHES = 3
-_REPLAY_FILE_ROWS = 25_000
-
-# Compressed JSON in this size range is slow to parse, yet too small for Spark to split well.
-_UNDERSPLIT_BYTES = range(512 * 1024, 16 * 1024 * 1024)
+FEWEST_BATCHES = 3
 
 
 def table_path(data_dir: str, schema: TableSchema) -> str:
@@ -32,14 +29,6 @@ def read_table(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataF
     return spark.read.schema(schema.ddl).parquet(table_path(data_dir, schema))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, schema: TableSchema) -> DataFrame:
-    """A table of JSON payloads. A small one is dealt out, so that every core helps to parse it."""
-    rows = read_table(spark, data_dir, schema)
-    if Folder(spark, data_dir).size(f"{schema.name}.parquet") in _UNDERSPLIT_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism)
-    return rows
-
-
 def working_copy(spark: SparkSession, data_dir: str, *schemas: TableSchema) -> Warehouse:
     """A new warehouse in the shared folder where the named tables start as copies of the export.
 
@@ -64,22 +53,18 @@ def import_tables(warehouse: Warehouse, data_dir: str) -> None:
 
 
 def replay(
-    spark: SparkSession,
-    data_dir: str,
-    schema: TableSchema,
-    columns: Sequence[str] = ("*",),
-    batches: int = REPLAY_BATCHES,
+    spark: SparkSession, data_dir: str, schema: TableSchema, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
-    """All rows of an exported table as a stream of about `batches` micro-batches.
+    """All rows of an exported table as a stream, in several batches of at most `batch_bytes`.
 
-    A file stream advances by whole files, so a table of too few files is cut up first.
+    A file stream advances by whole files, so a table whose files exceed a batch is cut up first.
     """
     rows = read_table(spark, data_dir, schema).select(*columns)
-    path, files = table_path(data_dir, schema), len(rows.inputFiles())
-    if files < max(batches, 2):
-        path = scratch_folder(spark, "replay")
-        file_rows = min(math.ceil(rows.count() / batches), _REPLAY_FILE_ROWS)
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
-        files = len(Folder(spark, path).names("part-*"))
+    table, limit = Folder(spark, table_path(data_dir, schema)), batch_bytes(spark)
+    batches = max(FEWEST_BATCHES, math.ceil(table.size() / limit))
+    if len(rows.inputFiles()) < batches:
+        table = Folder(spark, scratch_folder(spark, "replay"))
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(table.path)
+    limit = min(limit, math.ceil(table.size() / FEWEST_BATCHES))
     reader = spark.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(files / batches)).parquet(path)
+    return reader.option("maxBytesPerTrigger", limit).parquet(table.path)

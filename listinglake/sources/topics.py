@@ -6,14 +6,13 @@ Both kinds give messages the same four columns: kafka_offset, kafka_partition, p
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
-from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from listinglake.scale.checkpoints import materialize
-from listinglake.warehouse.table import FILES_PER_BATCH, Table
+from listinglake.operators.ingest import LINEAGE, with_last_offset
+from listinglake.warehouse.table import Table
 
 DEFAULT_TOPIC = "data_ingestion"
 
@@ -42,34 +41,27 @@ class FolderTopic:
 
     table: Table
     consumed: Table | None = None
-    partitions: int = 12
-    files_per_batch: int = FILES_PER_BATCH
 
     def read(self) -> DataFrame:
         return self.table.read()
 
     def stream(self) -> DataFrame:
-        return self.table.stream(self.files_per_batch)
+        return self.table.stream()
 
     def publish(self, messages: DataFrame, run_ts: datetime) -> int:
-        """Deal the messages out to the partitions in turn, at consecutive offsets."""
-        first_offsets = ", ".join(f"{offset}L" for offset in self._next_offsets())
-        partition = f"int(number % {self.partitions})"
-        addressed = _numbered(messages.select("payload")).selectExpr(
+        """Each task continues the partition of its own number, so payloads are written in one go."""
+        used = self.read().select(*LINEAGE)
+        if self.consumed:
+            used = used.union(self.consumed.read().select(*LINEAGE))
+        numbered = messages.selectExpr(
             "payload",
-            f"{partition} AS kafka_partition",
-            f"array({first_offsets})[{partition}] + number div {self.partitions} AS kafka_offset",
+            "spark_partition_id() AS kafka_partition",
+            f"monotonically_increasing_id() % {2**_ROW_BITS} AS number",
         )
+        offset = F.expr("nvl(last_offset + 1, 0) + number")
+        addressed = with_last_offset(numbered, used).withColumn("kafka_offset", offset)
         return self.table.append(addressed, run_ts)
 
-    def _next_offsets(self) -> list[int]:
-        used = self.read().select("kafka_partition", "kafka_offset")
-        if self.consumed:
-            used = used.union(self.consumed.read().select(*used.columns))
-        own = used.where(F.col("kafka_partition").between(0, self.partitions - 1))
-        last = dict(own.groupBy("kafka_partition").max("kafka_offset").collect())
-        return [last.get(partition, -1) + 1 for partition in range(self.partitions)]
-
 
 @dataclass
 class KafkaTopic:
@@ -127,15 +119,5 @@ def from_kafka(records: DataFrame) -> DataFrame:
     )
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Add `number`, from 0 without gaps. No row is shuffled; one count per task is collected."""
-    stored = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-    task = f"int(shiftright(row_id, {_ROW_BITS}))"
-    sizes = dict(stored.groupBy(F.expr(task)).count().collect())
-    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
-    start = f"array({', '.join(f'{count}L' for count in starts)})[{task}]"
-    return stored.selectExpr(*rows.columns, f"{start} + row_id % {2**_ROW_BITS} AS number")
-
-
 def _jaas(text: str) -> str:
     return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'

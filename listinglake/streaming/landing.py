@@ -39,22 +39,11 @@ def load_bronze(
     ones continue from the checkpoint. `rewind` begins a new pass over the whole topic, which
     appends known messages again. If that is cut short, the next ordinary start finishes it.
     """
-    bronze = warehouse.bronze
-    bronze.create()
-    passes = Folder(warehouse.spark, warehouse.stream_folder("bronze"))
-    begun = passes.names("pass-*")
-    if rewind or not begun:
-        takes_all = rewind or not bronze.read().inputFiles()
-        begun.append(f"pass-{len(begun):06d}" + (_WHOLE_TOPIC if takes_all else ""))
-        passes.make(begun[-1])
-    folder = passes / begun[-1]
-    if not folder.endswith(_WHOLE_TOPIC):
-        messages = _beyond_bronze(messages, bronze, folder)
 
     def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
-        return append_bronze(batch, bronze, run_ts, load)
+        return append_bronze(batch, warehouse.bronze, run_ts, load)
 
-    return drain(_inspected(messages), folder, write_batch, limits)
+    return drain(*_bronze_position(messages, warehouse, rewind), write_batch, limits)
 
 
 def append_bronze(
@@ -75,11 +64,11 @@ def load_bronze_and_silver(
 
     An id is new if Silver lacked it when the stream first started. All versions of a new listing
     are kept, as one big batch would keep them, so batch borders do not change the result. It
-    keeps a position of its own, so run it in place of `load_bronze`, not beside it.
+    shares its position with `load_bronze`, so the two may take turns.
     """
-    folder = warehouse.stream_folder("bronze_and_silver")
     bronze, silver = warehouse.bronze, warehouse.silver
-    known = as_of_first_start(f"{folder}/ids", ingest.existing_ids(silver.read()), ["id"])
+    folder = warehouse.stream_folder("silver_ids")
+    known = as_of_first_start(folder, ingest.existing_ids(silver.read()), ["id"])
 
     def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
         counts = append_bronze(batch, bronze, run_ts, load)
@@ -87,7 +76,7 @@ def load_bronze_and_silver(
         unseen = known.narrowed_to(landed).attach(landed, "left_anti")
         return {**counts, "cleaned": silver.append(clean_listings(unseen), run_ts, load)}
 
-    return drain(_inspected(_beyond_bronze(messages, bronze, folder)), folder, write_batch, limits)
+    return drain(*_bronze_position(messages, warehouse), write_batch, limits)
 
 
 def monitor_ingest(
@@ -97,15 +86,24 @@ def monitor_ingest(
 
     There is no watermark, so a message counts however late it is. The state is a row per hour.
     """
-    return keep_current(ingest.hourly_volume(messages), warehouse, INGEST_HOURS, limits=limits)
-
+    table, folder = warehouse.table(INGEST_HOURS), warehouse.stream_folder(INGEST_HOURS.name)
+    return keep_current(ingest.hourly_volume(messages), table, folder, limits=limits)
 
-def _beyond_bronze(messages: DataFrame, bronze: Table, folder: str) -> DataFrame:
-    """The messages after the offsets that Bronze held when the stream in `folder` first started."""
-    offsets = ingest.last_offsets(bronze.read())
-    loaded = as_of_first_start(f"{folder}/offsets", offsets, ["kafka_partition"])
-    return loaded.attach(messages, "left").where(ingest.IS_WAITING) if loaded.count else messages
 
-
-def _inspected(messages: DataFrame) -> DataFrame:
-    return ingest.inspect_messages(messages).drop("payload", "sent_at")
+def _bronze_position(
+    messages: DataFrame, warehouse: Warehouse, rewind: bool = False
+) -> tuple[DataFrame, str]:
+    """The inspected messages of the current pass over the topic, and the folder of its position."""
+    stored = warehouse.bronze.read()
+    passes = Folder(warehouse.spark, warehouse.stream_folder("bronze"))
+    begun = passes.names("pass-*")
+    if rewind or not begun:
+        takes_all = rewind or not stored.inputFiles()
+        begun.append(f"pass-{len(begun):06d}" + (_WHOLE_TOPIC if takes_all else ""))
+        passes.make(begun[-1])
+    folder = passes / begun[-1]
+    if not folder.endswith(_WHOLE_TOPIC):
+        offsets = ingest.last_offsets(stored)
+        loaded = as_of_first_start(f"{folder}/offsets", offsets, ["kafka_partition"])
+        messages = loaded.attach(messages, "left").where(ingest.IS_WAITING)
+    return ingest.inspect_messages(messages).drop("payload", "sent_at"), folder

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +18,7 @@ from listinglake.warehouse.folders import Folder
 log = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.02
-# The first trigger fires at once. At this interval the second never does.
-_ONE_BATCH_ONLY = "36500 days"
+_STOP_WAIT_MILLISECONDS = 10_000
 
 # Takes a micro-batch and a load name that is the same whenever that batch is retried.
 BatchWriter = Callable[[DataFrame, str], Mapping[str, int]]
@@ -26,7 +26,7 @@ BatchWriter = Callable[[DataFrame, str], Mapping[str, int]]
 
 @dataclass(frozen=True)
 class Limits:
-    """When to stop although more may have arrived. Checked after each batch, so loads progress."""
+    """When to stop although more may have arrived. The first batch always runs, so loads progress."""
 
     seconds: float | None = None
     batches: int | None = None
@@ -58,38 +58,32 @@ def drain(
 ) -> Drained:
     """Process everything available after the position saved in `folder`, then stop.
 
-    Under limits the stream is started for one batch at a time. So it always stops between two
-    committed batches, and no work is thrown away. A streaming aggregate hands `write_batch` the
-    groups that changed, and keeps its state in `state_partitions` parts.
+    One streaming query runs. Once a limit is reached it is stopped before its next batch, so no
+    work is thrown away, and a deadline is overrun by one batch at most. A streaming aggregate hands
+    `write_batch` the groups that changed, and keeps its state in `state_partitions` parts.
     """
-    result, stream_id, started = Drained(), Future(), time.monotonic()
+    spark = stream.sparkSession
+    result, stream_id, halted, started = Drained(), Future(), Event(), time.monotonic()
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        if result.batches and limits.reached(time.monotonic() - started, result.batches):
+            halted.set()
+            # Returning would commit the unwritten batch. This wait ends when `stop` interrupts it.
+            spark._jvm.java.lang.Thread.sleep(_STOP_WAIT_MILLISECONDS)
+            raise TimeoutError("The stream has reached its limit")
         result.counts.update(write_batch(batch, f"{stream_id.result()}-{batch_id}"))
         result.batches += 1
 
     writer = stream.writeStream.foreachBatch(on_batch).outputMode("update")
-
-    def run_until(is_done: Callable[[StreamingQuery], object], **trigger: object) -> None:
-        with _shuffle_partitions(stream.sparkSession, state_partitions):
-            query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
-        try:
-            if not stream_id.done():
-                stream_id.set_result(query.id)
-            while not query.awaitTermination(_POLL_SECONDS) and not is_done(query):
-                pass
-        finally:
-            query.stop()
-
-    if limits == UNLIMITED:
-        run_until(lambda query: False, availableNow=True)
-        result.caught_up = True
-    while not result.caught_up:
-        batches_before = result.batches
-        run_until(lambda query: query.lastProgress, processingTime=_ONE_BATCH_ONLY)
-        result.caught_up = result.batches == batches_before
-        if limits.reached(time.monotonic() - started, result.batches):
-            break
+    with _shuffle_partitions(spark, state_partitions):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
+    try:
+        stream_id.set_result(query.id)
+        while not halted.is_set() and not query.awaitTermination(_POLL_SECONDS):
+            pass
+    finally:
+        query.stop()
+    result.caught_up = not halted.is_set()
     log.info("stream %s: %s", folder, result)
     return result
 

@@ -12,6 +12,7 @@ from listinglake.operators import anomalies
 from listinglake.operators.gold import quality_gate
 from listinglake.operators.ingest import LINEAGE
 from listinglake.operators.silver import clean_messages
+from listinglake.scale.joins import Lookup
 from listinglake.streaming.runner import UNLIMITED, Drained, Limits, drain
 from listinglake.warehouse import Warehouse
 from listinglake.warehouse.schemas import TableSchema
@@ -51,8 +52,10 @@ def alert_on_arrival(
 
     def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
         found = anomalies.outliers(anomalies.attach_city_baseline(batch, baselines), keep=LINEAGE)
-        first = found.withColumn("arrival", arrival).where("arrival = 1")
-        findings.append(anomalies.suppress_known_alerts(first, alerts.read()), load=load)
+        first = Lookup(found.withColumn("n", arrival).where("n = 1"), anomalies.ALERT_KEY)
+        # The log is filtered where it lies, so only alerts of the batch's listings are shuffled.
+        known = first.attach(alerts.read(), "left_semi")
+        findings.append(anomalies.suppress_known_alerts(first.rows, known), load=load)
         return {"alerts": alerts.append(findings.read_appended(load), run_ts, load)}
 
     arriving = listings.select("id", *LINEAGE, "city", "price", "price_per_sqm")

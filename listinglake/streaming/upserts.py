@@ -1,9 +1,12 @@
 """Streams that keep keyed tables current while Silver rows arrive. No row is ever too late.
 
-Their figures cover the rows that they were sent, so each must start from Silver's first row.
+Each follows one `generation` of Silver from its first row. After Silver has been rewritten, they
+are given the new generation's stream and name, and work their figures out afresh.
 """
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +14,12 @@ from pyspark.sql import functions as F
 from listinglake.operators import market
 from listinglake.operators.gold import quality_gate, tally_best_rows
 from listinglake.operators.trends import price_trends
-from listinglake.scale.joins import Lookup, lookup_join
-from listinglake.streaming.runner import UNLIMITED, Drained, Limits, drain
+from listinglake.scale.joins import Lookup
+from listinglake.streaming.runner import UNLIMITED, Drained, Limits, as_of_first_start, drain
 from listinglake.warehouse import Warehouse
+from listinglake.warehouse.folders import Folder
 from listinglake.warehouse.schemas import MARKET, SILVER, TRENDS, TableSchema
+from listinglake.warehouse.table import FIRST_GENERATION, Table
 
 # The Silver columns that the market stream and the trends stream read.
 MARKET_INPUTS = (*market.SEGMENT, "price", "area", "bedrooms", "data_quality_score")
@@ -24,89 +29,148 @@ BEST_LISTINGS = TableSchema("best_listings", "cleaned", f"{SILVER.ddl}, rows_see
 
 MARKET_HISTOGRAM = TableSchema(
     "market_histogram",
-    "dwh",
-    """city string, district string, property_type string, price double, listings bigint,
-    rate_sum double, rate_count bigint, area_sum double, area_count bigint,
+    "streams",
+    """part int, city string, district string, property_type string, price double,
+    listings bigint, rate_sum double, rate_count bigint, area_sum double, area_count bigint,
     bedroom_sum double, bedroom_count bigint""",
 )
 
-# The histogram's loads are added up into one once there are this many.
-HISTOGRAM_LOADS = 16
+# Segments are hashed into this many parts, by which the histogram is stored in order.
+HISTOGRAM_PARTS = 4096
 
-# Rows are aggregated before they reach the state, which holds only one row per hour or month.
-# Each of its partitions writes files in every batch, so a few serve better than a cluster's worth.
-STATE_PARTITIONS = 8
+# A table of partial results is added up once it has this many loads and they are half of it. So
+# however large it grows, rewriting costs no more than twice what the batches wrote.
+LOADS_BEFORE_COMPACTION = 16
 
 
 def keep_current(
     aggregate: DataFrame,
-    warehouse: Warehouse,
-    schema: TableSchema,
+    table: Table,
+    folder: str,
     run_ts: datetime | None = None,
     limits: Limits = UNLIMITED,
 ) -> Drained:
     """After each batch, upsert the groups that it changed in a streaming aggregate.
 
-    Spark's state store holds the running figures, so repeating a batch upserts the same values.
+    Spark's state store holds the running figures, in one partition per core, so repeating a batch
+    upserts the same values.
     """
-    table = warehouse.table(schema)
 
     def write_batch(changed: DataFrame, load: str) -> dict[str, int]:
         return {"upserted": table.upsert(changed, run_ts).written}
 
-    folder = warehouse.stream_folder(schema.name)
-    return drain(aggregate, folder, write_batch, limits, STATE_PARTITIONS)
+    return drain(aggregate, folder, write_batch, limits, table.spark.sparkContext.defaultParallelism)
 
 
 def keep_trends_current(
-    silver: DataFrame, warehouse: Warehouse, run_ts: datetime, limits: Limits = UNLIMITED
+    silver: DataFrame,
+    warehouse: Warehouse,
+    run_ts: datetime,
+    limits: Limits = UNLIMITED,
+    generation: str = FIRST_GENERATION,
 ) -> Drained:
     """Revise the months that arriving rows were posted in, however long ago."""
-    return keep_current(price_trends(silver), warehouse, TRENDS, run_ts, limits)
+    follow = partial(keep_current, price_trends(silver), run_ts=run_ts, limits=limits)
+    return _feed_gold(warehouse, TRENDS, generation, follow)
 
 
 def keep_market_current(
-    silver: DataFrame, warehouse: Warehouse, run_ts: datetime, limits: Limits = UNLIMITED
+    silver: DataFrame,
+    warehouse: Warehouse,
+    run_ts: datetime,
+    limits: Limits = UNLIMITED,
+    generation: str = FIRST_GENERATION,
 ) -> Drained:
     """Recompute the market groups that arriving rows belong to.
 
     An exact median needs all of a group's prices, too many for one entry of a state store. Each
-    batch adds its price histogram to a table instead, and the touched groups are read from that.
+    batch adds its price histogram to a table instead, and reads back only the parts it touched.
     """
-    histogram = warehouse.table(MARKET_HISTOGRAM)
 
-    def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
-        histogram.append(market.price_histogram(batch), load=load)
-        touched = histogram.read_appended(load).select(*market.SEGMENT).distinct()
-        prices = lookup_join(histogram.read(), touched, market.SEGMENT, "left_semi")
-        merged = warehouse.market.upsert(
-            market.market_figures(market.merge_histograms(prices)), run_ts
-        )
-        if histogram.load_count() >= HISTOGRAM_LOADS:
-            histogram.replace(market.merge_histograms(histogram.read()))
-        return {"upserted": merged.written}
+    def follow(target: Table, folder: str) -> Drained:
+        histogram = Table(warehouse.spark, MARKET_HISTOGRAM, f"{folder}/histogram")
+
+        def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
+            histogram.append(_in_parts(market.price_histogram(batch)), load=load)
+            segments = histogram.read_appended(load).select("part", *market.SEGMENT)
+            touched = Lookup(segments.distinct(), market.SEGMENT)
+            parts = touched.rows.agg(F.collect_set("part")).first()[0]
+            prices = touched.attach(histogram.read().where(F.col("part").isin(parts)), "left_semi")
+            merged = target.upsert(market.market_figures(market.merge_histograms(prices)), run_ts)
+            _compact_when_due(histogram, lambda rows: _in_parts(market.merge_histograms(rows)))
+            return {"upserted": merged.written}
 
-    arriving = quality_gate(silver).select(*MARKET_INPUTS)
-    return drain(arriving, warehouse.stream_folder(MARKET.name), write_batch, limits)
+        return drain(quality_gate(silver).select(*MARKET_INPUTS), folder, write_batch, limits)
+
+    return _feed_gold(warehouse, MARKET, generation, follow)
 
 
 def keep_best_rows_current(
-    silver: DataFrame, warehouse: Warehouse, limits: Limits = UNLIMITED
+    silver: DataFrame,
+    warehouse: Warehouse,
+    limits: Limits = UNLIMITED,
+    generation: str = FIRST_GENERATION,
 ) -> Drained:
-    """Upsert each arriving listing's best version so far into `BEST_LISTINGS`.
+    """Upsert each arriving listing's best version into `BEST_LISTINGS`, for `best_rows` to read.
 
-    The table is the stream's only state, since a state store would hold a second copy of every
-    listing. Only the listings in a batch are compared again; the rest are carried over unshuffled.
+    A batch only appends one row for each of its listings, so its cost follows its own size. The
+    table is the stream's only state, and starts empty again with each generation.
     """
     table = warehouse.table(BEST_LISTINGS)
+    home = Folder(warehouse.spark, warehouse.stream_folder(BEST_LISTINGS.name))
+    if not home.names(generation) and table.read().inputFiles():
+        table.replace(table.read().limit(0))
 
     def write_batch(batch: DataFrame, load: str) -> dict[str, int]:
-        if table.has_load(load):
-            return {"upserted": 0}
-        arrived, stored = Lookup(tally_best_rows(batch), ["id"]), table.read()
-        changed = tally_best_rows(arrived.attach(stored, "left_semi").unionByName(arrived.rows))
-        table.replace(arrived.attach(stored, "left_anti").unionByName(changed), load=load)
-        return {"upserted": arrived.count}
+        upserted = table.append(tally_best_rows(batch), load=load)
+        _compact_when_due(table, tally_best_rows)
+        return {"upserted": upserted}
 
     arriving = quality_gate(silver).withColumn("rows_seen", F.lit(1))
-    return drain(arriving, warehouse.stream_folder(BEST_LISTINGS.name), write_batch, limits)
+    return drain(arriving, home / generation, write_batch, limits)
+
+
+def best_rows(warehouse: Warehouse) -> DataFrame:
+    """Each listing's best version and `rows_seen`, merged from the batches that it came in."""
+    return tally_best_rows(warehouse.table(BEST_LISTINGS).read())
+
+
+def _feed_gold(
+    warehouse: Warehouse,
+    schema: TableSchema,
+    generation: str,
+    follow: Callable[[Table, str], Drained],
+) -> Drained:
+    """Let `follow` upsert into a table, with its state in a folder of this generation.
+
+    Until a stream has caught up once, its figures cover only part of Silver. Unless Gold is empty
+    they are gathered apart until then, and swapped in together. That drops the groups which a
+    rewrite did away with, except those that Gold had before the stream first ran.
+    """
+    gold, key = warehouse.table(schema), list(schema.key)
+    home = Folder(warehouse.spark, warehouse.stream_folder(schema.name))
+    inherited = as_of_first_start(home / "inherited", gold.read().select(key), key)
+    is_live = f"{generation}/live"
+    if not home.names(generation) and gold.read().isEmpty():
+        home.make(is_live)
+    if home.names(is_live):
+        return follow(gold, home / generation)
+
+    gathered = Table(warehouse.spark, schema, home / f"{generation}/figures")
+    drained = follow(gathered, home / generation)
+    if drained.caught_up:
+        kept = inherited.attach(gold.read(), "left_semi").join(gathered.read(), key, "left_anti")
+        gold.replace(gathered.read().unionByName(kept))
+        home.make(is_live)
+    return drained
+
+
+def _in_parts(histogram: DataFrame) -> DataFrame:
+    """Stored in order of `part`, so that Parquet's statistics let a filter skip the others."""
+    part = F.pmod(F.hash(*market.SEGMENT), F.lit(HISTOGRAM_PARTS))
+    return histogram.withColumn("part", part).orderBy("part", "price")
+
+
+def _compact_when_due(table: Table, add_up: Callable[[DataFrame], DataFrame]) -> None:
+    if len(table.loads()) >= LOADS_BEFORE_COMPACTION and table.is_mostly_appended():
+        table.replace(add_up(table.read()))

@@ -1,5 +1,7 @@
 """Two ways to give tables and views a name in SQL: for one session, or for every client."""
 
+import logging
+
 from pyspark.sql import SparkSession
 
 from listinglake.warehouse.folders import Folder
@@ -7,6 +9,14 @@ from listinglake.warehouse.schemas import TableSchema
 from listinglake.warehouse.table import Table
 from listinglake.warehouse.views import View
 
+log = logging.getLogger(__name__)
+
+NAMES_LAST = "The catalog keeps this name after the process ends."
+NAMES_VANISH = (
+    "The catalog is held in memory, so table and view names end with this process; the data stays. "
+    "Set spark.sql.catalogImplementation=hive with a shared metastore to keep them."
+)
+
 
 class SessionCatalog:
     """Plain names such as `silver_listings`, as temporary views that end with the session."""
@@ -42,6 +52,13 @@ class Metastore:
         self._spark = spark
         self._root = Folder(spark, root)
         self._prefix = prefix
+        if not self.is_lasting:
+            log.warning(NAMES_VANISH)
+
+    @property
+    def is_lasting(self) -> bool:
+        """Whether names outlive the process. Spark's default catalog forgets them."""
+        return self._spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
 
     def sql_name(self, item: TableSchema | View) -> str:
         return f"{self._namespace(item.layer)}.{item.name}"

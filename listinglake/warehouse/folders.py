@@ -24,8 +24,8 @@ class Folder:
         matches = self._files.globStatus(self._as_path(self / pattern)) or []
         return sorted(match.getPath().getName() for match in matches)
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files of a subfolder."""
+    def size(self, name: str = "") -> int:
+        """The bytes in all files of this folder, or of one of its entries."""
         return self._files.getContentSummary(self._as_path(self / name)).getLength()
 
     def make(self, name: str) -> None:

@@ -13,13 +13,17 @@ RUN_TIME = "{run_time}"
 
 @dataclass(frozen=True)
 class TableSchema:
-    """A table's columns as DDL, its key, and SQL defaults for columns that a writer omits."""
+    """A table's columns as DDL, its key, and SQL defaults for columns that a writer omits.
+
+    A table that is `stored_by` a text column keeps each of its values in folders of their own.
+    """
 
     name: str
     layer: str
     ddl: str
     key: tuple[str, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    stored_by: str | None = None
 
     @property
     def types(self) -> dict[str, str]:
@@ -82,6 +86,8 @@ SILVER = TableSchema(
     defaults={"processed_at": RUN_TIME},
 )
 
+AGENCY = TableSchema("agency_listings", "source", f"row_key bigint, {SILVER.ddl}", ("row_key",))
+
 FEATURES = TableSchema(
     "gold_features",
     "dwh",
@@ -120,6 +126,7 @@ PREDICTIONS = TableSchema(
     predicted_at timestamp_ntz""",
     ("id", "model_version"),
     {"predicted_at": RUN_TIME},
+    stored_by="model_version",
 )
 
 ALERTS = TableSchema(
@@ -159,6 +166,7 @@ IMPORTANCE = TableSchema(
     rank int, created_at timestamp_ntz""",
     ("model_version", "feature_name"),
     {"created_at": RUN_TIME},
+    stored_by="model_version",
 )
 
 GOLD_TABLES = (FEATURES, MARKET, TRENDS)

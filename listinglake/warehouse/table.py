@@ -12,21 +12,29 @@ staging folder that is renamed into place:
 A table takes one writer at a time and needs atomic folder renames, as streaming checkpoints do.
 """
 
+import hashlib
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.warehouse.folders import Folder
 from listinglake.warehouse.schemas import TableSchema, conform_to_table
 
-FILES_PER_BATCH = 1_000
+BATCH_BYTES_SETTING = "spark.listinglake.batchBytes"
+BATCH_BYTES_PER_CORE = 8 * 1024 * 1024
 
-_FIRST_GENERATION = "gen-00000000"
+FIRST_GENERATION = "gen-00000000"
+
+
+def batch_bytes(spark: SparkSession) -> int:
+    """How much stored data a stream takes at once, and so how far it can overrun a deadline."""
+    default = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(default)))
 
 
 @dataclass(frozen=True)
@@ -63,44 +71,65 @@ class Table:
         self.folder = Folder(spark, path)
         self._on_change = on_change
 
+    @property
+    def generation(self) -> str:
+        """The name of the current contents. It changes when the table is rewritten."""
+        self.create()
+        return self.folder.names("gen-*")[-1]
+
     @property
     def location(self) -> str:
         """The folder of the current contents."""
-        return self.folder / self._generation()
+        return self.folder / self.generation
 
     def create(self) -> None:
         """Create the table now if it is missing. Stored rows are left alone."""
-        self._generation()
+        if not self.folder.names("gen-*"):
+            self.folder.make(FIRST_GENERATION)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not show in the returned DataFrame."""
-        generation = self._generation()
-        inherited = [self.origin] if self.origin and generation == _FIRST_GENERATION else []
-        return self._scan(*inherited, self.folder / generation)
+        generation = self.generation
+        own = self.folder / generation
+        if not self.origin or generation != FIRST_GENERATION:
+            return self._scan(own)
+        if replaced := self.folder.names("_replaced/*"):
+            inherited = self._scan(self.origin).where(~self._version_key().isin(replaced))
+            return inherited.union(self._scan(own))
+        return self._scan(self.origin, own)
 
     def read_appended(self, load: str = "*") -> DataFrame:
-        """The rows of one named load, or of every append ever made."""
+        """The rows of one named load, or of every append whose folder has not expired."""
         pattern = f"gen-*/load-{load}"
         return self._scan(self.folder / pattern) if self.folder.names(pattern) else self._scan()
 
-    def stream(self, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The origin's rows and all appended ones as a stream. Rewrites are not sent again."""
-        paths = [self.folder / "gen-*/load-*"]
-        if self.origin:
+    def stream(self) -> DataFrame:
+        """The current generation as a stream: its rows so far, and those appended to it later.
+
+        A rewrite begins a new generation, which a reader has to follow from its start.
+        """
+        paths = [self.location]
+        if self.origin and self.generation == FIRST_GENERATION:
             # A file stream takes a single file only in the form of a glob.
             parent, _, name = self.origin.rstrip("/").rpartition("/")
             paths.append(f"{parent}/{{{name}}}")
-        reader = self.spark.readStream.schema(self.schema.ddl)
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(self.schema.ddl).option("recursiveFileLookup", "true")
+        reader = reader.option("maxBytesPerTrigger", batch_bytes(self.spark))
         return reduce(DataFrame.unionByName, [reader.parquet(path) for path in paths])
 
     def has_load(self, load: str) -> bool:
-        """Whether a write of this name has been completed."""
-        return bool(self.folder.names(f"{{gen-*/load-{load},gen-*.{load}}}"))
+        """Whether an append of this name has been completed, however long ago."""
+        return bool(self.folder.names(f"{{{self.generation},_loads}}/load-{load}"))
+
+    def loads(self) -> list[str]:
+        """The folders of the appends since the table was last rewritten."""
+        return self.folder.names(f"{self.generation}/load-*")
 
-    def load_count(self) -> int:
-        """The number of appends since the table was last rewritten."""
-        return len(self.folder.names(f"{self._generation()}/load-*"))
+    def is_mostly_appended(self) -> bool:
+        """Whether those appends make up half of the table's bytes or more."""
+        generation = self.generation
+        appended = sum(self.folder.size(f"{generation}/{name}") for name in self.loads())
+        return 2 * appended >= self.folder.size(generation)
 
     def append(
         self, rows: DataFrame, run_ts: datetime | None = None, load: str | None = None
@@ -108,19 +137,14 @@ class Table:
         """Add rows and return their number. Repeating a named `load` writes nothing."""
         if load and self.has_load(load):
             return 0
-        return self._write(rows, run_ts, f"{self._generation()}/load-{load or uuid.uuid4().hex}")
+        return self._write(rows, run_ts, f"{self.generation}/load-{load or uuid.uuid4().hex}")
 
-    def replace(
-        self, rows: DataFrame, run_ts: datetime | None = None, load: str | None = None
-    ) -> int:
-        """Make `rows`, which may read this table, its whole contents, and return their number.
-
-        Repeating a named `load` writes nothing.
-        """
-        if load and self.has_load(load):
-            return 0
-        number = int(self._generation().removeprefix("gen-").partition(".")[0]) + 1
-        return self._write(rows, run_ts, f"gen-{number:08d}" + (f".{load}" if load else ""))
+    def replace(self, rows: DataFrame, run_ts: datetime | None = None) -> int:
+        """Make `rows`, which may read this table, its whole contents, and return their number."""
+        for name in self.loads():
+            self.folder.make(f"_loads/{name}")
+        number = int(self.generation.removeprefix("gen-")) + 1
+        return self._write(rows, run_ts, f"gen-{number:08d}")
 
     def upsert(self, source: DataFrame, run_ts: datetime | None = None) -> MergeCounts:
         """Merge one row per key: matches take all its values, and other stored rows stay."""
@@ -142,32 +166,55 @@ class Table:
     def replace_version(
         self, rows: DataFrame, version: str, run_ts: datetime | None = None
     ) -> None:
-        """Swap all rows of one `model_version` for `rows`, even if those are none.
+        """Swap all rows with this value of the `stored_by` column for `rows`, even if none.
 
-        The other versions are carried over by a scan without a shuffle, which keeps the swap
-        atomic and is cheap beside the training that precedes it.
+        Other versions' files are not touched. The old folders are set aside once the new one is
+        complete; a crash in that instant leaves the version empty until the job is run again.
         """
-        fresh = rows.withColumn("model_version", F.lit(version))
-        others = self.read().where(~F.col("model_version").eqNullSafe(version))
-        self.replace(others.unionByName(conform_to_table(fresh, self.schema, run_ts)))
+        key, generation = hashlib.md5(version.encode()).hexdigest(), self.generation
+
+        def set_aside() -> None:
+            self.folder.make(f"_replaced/{key}")
+            for parent in (generation, *(f"{generation}/{name}" for name in self.loads())):
+                if self.folder.names(old := f"{parent}/version={key}"):
+                    self.folder.rename(old, f"_replaced/{key}/{uuid.uuid4().hex}")
+
+        fresh = rows.withColumn(self.schema.stored_by, F.lit(version))
+        self._write(fresh, run_ts, f"{generation}/load-{uuid.uuid4().hex}", set_aside)
 
     def superseded(self) -> list[str]:
         """Folders of earlier contents, for a retention policy to expire once no reader is left."""
-        return [self.folder / name for name in self.folder.names("gen-*")[:-1]]
+        versions = [
+            f"_replaced/{key}/{name}"
+            for key in self.folder.names("_replaced/*")
+            for name in self.folder.names(f"_replaced/{key}/*")
+        ]
+        return [self.folder / name for name in (*self.folder.names("gen-*")[:-1], *versions)]
 
-    def _generation(self) -> str:
-        if generations := self.folder.names("gen-*"):
-            return generations[-1]
-        self.folder.make(_FIRST_GENERATION)
-        return _FIRST_GENERATION
+    def _version_key(self) -> Column:
+        return F.md5(F.coalesce(self.schema.stored_by, F.lit("")))
 
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema.ddl).option("recursiveFileLookup", "true")
         return reader.parquet(*paths)
 
-    def _write(self, rows: DataFrame, run_ts: datetime | None, name: str) -> int:
+    def _write(
+        self,
+        rows: DataFrame,
+        run_ts: datetime | None,
+        name: str,
+        when_staged: Callable[[], None] = lambda: None,
+    ) -> int:
         written = Observation()
         rows = conform_to_table(rows, self.schema, run_ts).observe(written, F.expr("count(*) AS n"))
-        self.folder.publish(name, rows.write.parquet)
+        writer = rows.write
+        if self.schema.stored_by:
+            writer = rows.withColumn("version", self._version_key()).write.partitionBy("version")
+
+        def stage(path: str) -> None:
+            writer.parquet(path)
+            when_staged()
+
+        self.folder.publish(name, stage)
         self._on_change(self)
         return written.get["n"]

@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 from datetime import datetime
 from pathlib import Path
 
@@ -11,9 +12,9 @@ import pyarrow.parquet as pq
 
 from listinglake.scale.joins import BROADCAST_BYTES_SETTING
 from listinglake.scale.ranking import SLICE_ROWS_SETTING
-from listinglake.warehouse.schemas import DOCUMENTS, TOPIC, WAREHOUSE_TABLES
+from listinglake.warehouse.schemas import AGENCY, DOCUMENTS, TOPIC, WAREHOUSE_TABLES
 
-ALL_TABLES = (DOCUMENTS, TOPIC, *WAREHOUSE_TABLES)
+ALL_TABLES = (DOCUMENTS, TOPIC, AGENCY, *WAREHOUSE_TABLES)
 
 EARLIER = datetime(2025, 3, 1, 2, 0)
 NOW = datetime(2026, 1, 1)
@@ -71,13 +72,19 @@ def rows_of(result, *columns: str) -> list[tuple]:
 
 
 def write_export(folder: Path, tables: dict[str, list]) -> str:
-    """Write all eleven tables; those without rows in `tables` are empty."""
+    """Write all twelve tables; those without rows in `tables` are empty."""
     for schema in ALL_TABLES:
         rows = arrow_table(schema.ddl, tables.get(schema.name, []))
         pq.write_table(rows, folder / f"{schema.name}.parquet")
     return str(folder)
 
 
+def expire_superseded(table) -> None:
+    """Act as a retention policy on a table that the test has made."""
+    for folder in table.superseded():
+        shutil.rmtree(folder.removeprefix("file:"))
+
+
 def raw_listing(listing_id, price="2 tỷ", **members) -> str:
     """A complete made-up listing as JSON."""
     document = {

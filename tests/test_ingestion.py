@@ -55,6 +55,27 @@ def test_an_odd_id_or_a_repeated_key_does_not_break_a_message(spark):
     assert json.loads(message) == {"_id": 'a"}\\', "x": 1}
 
 
+def test_a_message_keeps_every_character_but_its_top_level_id(spark):
+    rest = f'"n": [{"1234567890" * 130}, 10.0, 1e3], "o": {{"_id": 1}}, "s": "\\"_id\\": [}}"'
+    expected = {
+        f'{{"_id": {{"$oid": ["}}"]}}, {rest}}}': f'{{"_id":"a", {rest}}}',
+        f' {{{rest}, "\\u005fid" : -1.5e3 }}': f' {{{rest}, "_id":"a" }}',
+        f"{{{rest}}}": f'{{"_id":"a",{rest}}}',
+        '{"_id":null}': '{"_id":"a"}',
+        " { } ": '{"_id":"a"}',
+        '[{"_id": 1}]': '{"_id":"a"}',
+    }
+    source = frame(spark, DOCUMENTS.ddl, [("a", body) for body in expected])
+    messages = [row.payload.decode() for row in ingest.encode_messages(source).collect()]
+    assert messages == list(expected.values())
+
+
+def test_a_very_long_body_is_encoded_whole(spark):
+    document = {"text": 'é"\\' * 100_000, "list": ["x", 1] * 50_000, "_id": 1}
+    source = frame(spark, DOCUMENTS.ddl, [("a", json.dumps(document))])
+    assert json.loads(ingest.encode_messages(source).first().payload) == document | {"_id": "a"}
+
+
 def test_a_backlog_is_worked_off_in_capped_runs(spark, warehouse):
     topic = FolderTopic(warehouse.table(TOPIC))
     source, settings = documents(spark, *"ecadb"), replace(SETTINGS, max_documents=3)
@@ -69,9 +90,9 @@ def test_a_backlog_is_worked_off_in_capped_runs(spark, warehouse):
 
 def test_new_offsets_follow_on_from_the_topic_and_from_bronze(spark, warehouse):
     warehouse.bronze.append(frame(spark, ADDRESS, [(0, 2**40)]))
-    topic = FolderTopic(warehouse.table(TOPIC), consumed=warehouse.bronze, partitions=2)
-    for _ in range(2):
-        assert topic.publish(ingest.encode_messages(documents(spark, *"abcdef")), NOW) == 6
+    topic = FolderTopic(warehouse.table(TOPIC), consumed=warehouse.bronze)
+    messages = spark.range(6, numPartitions=2).selectExpr("binary('{}') AS payload")
+    assert [topic.publish(messages, NOW) for _ in range(2)] == [6, 6]
     expected = [(0, 2**40 + 1 + n) for n in range(6)] + [(1, n) for n in range(6)]
     assert rows_of(topic.read(), *ingest.LINEAGE) == expected
 

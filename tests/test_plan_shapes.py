@@ -4,10 +4,13 @@ import re
 
 import pytest
 
-from listinglake.operators import silver
+from listinglake.ml.predictions import head_to_head
+from listinglake.operators import ingest, silver
 from listinglake.queries import listings, markets, models
+from listinglake.scale.joins import BROADCAST_BYTES_SETTING
 from listinglake.sources.exports import read_table
-from listinglake.warehouse.schemas import BRONZE, SILVER
+from listinglake.warehouse.schemas import BRONZE, DOCUMENTS, SILVER
+from tests.support import session_with
 
 
 @pytest.fixture
@@ -51,3 +54,29 @@ def test_top_rows_are_picked_before_the_shuffle_and_nothing_is_crossed(
     plan = plan_of(query(spark, tiny_dir))
     assert re.search(r"row_number\(\), \d+, Partial", plan)
     assert not {"CartesianProduct", "BroadcastNestedLoopJoin"} & set(operators(plan))
+
+
+@pytest.mark.parametrize("known", [0, 3])
+def test_a_first_load_shuffles_no_payload_however_many_ids_are_new(spark, tiny_dir, plan_of, known):
+    tight = {BROADCAST_BYTES_SETTING: "1000", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session = session_with(spark, tight)
+    bronze, documents = (read_table(session, tiny_dir, schema) for schema in (BRONZE, DOCUMENTS))
+    pending = silver.pending_ids(bronze, bronze.limit(known))
+    new = ingest.skip_ingested(documents, documents.selectExpr("doc_id AS id").limit(known))
+    assert new.pick(documents).count() == documents.count() - known
+    for picked in (silver.pending_bronze(bronze, pending), new.pick(documents)):
+        assert "Exchange" not in operators(plan_of(picked))
+
+
+def test_versions_are_compared_by_one_plan_however_many_there_are(spark, plan_of):
+    def compared(versions: int):
+        rows = spark.range(400).selectExpr(
+            f"string(id div {versions}) AS id",
+            f"string(id % {versions}) AS model_version",
+            "1D AS predicted_price",
+            "2D AS actual_price",
+        )
+        return head_to_head(rows)
+
+    assert operators(plan_of(compared(5))) == operators(plan_of(compared(200)))
+    assert compared(200).count() == 200 * 199 // 2

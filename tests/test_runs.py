@@ -8,12 +8,22 @@ from listinglake import cli
 from listinglake.ml.forest import ForestSettings
 from listinglake.plans import maintenance, runs
 from listinglake.plans.recovery import PlannedOutage, WarehouseWithOutage
+from listinglake.plans.settings import RunSettings
 from listinglake.queries.common import SETTINGS
 from listinglake.sources.exports import working_copy
 from listinglake.sources.topics import FolderTopic
-from listinglake.streaming.upserts import BEST_LISTINGS
-from listinglake.warehouse import schemas
-from tests.support import ALL_TABLES, assert_same_table, frame, raw_listing, rows_of
+from listinglake.streaming.upserts import best_rows
+from listinglake.warehouse import Warehouse, schemas
+from listinglake.warehouse.table import BATCH_BYTES_SETTING
+from tests.support import (
+    ALL_TABLES,
+    NOW,
+    assert_same_table,
+    frame,
+    raw_listing,
+    rows_of,
+    session_with,
+)
 
 QUICK = replace(SETTINGS, forest=ForestSettings(trees=2, max_depth=2))
 
@@ -39,6 +49,25 @@ def test_a_second_full_run_changes_nothing(spark, tiny_dir):
     assert_same_contents(contents(warehouse, ALL_TABLES), after_first)
 
 
+def test_a_run_takes_every_document_once_unless_told_otherwise(spark, warehouse, caplog):
+    documents = spark.range(10_500).selectExpr("string(id) AS doc_id", "'{}' AS body")
+    topic, steps = FolderTopic(warehouse.table(schemas.TOPIC)), ("publish", "bronze", "silver")
+    runs.run_steps(warehouse, RunSettings(max_documents=100), steps, documents, topic)
+    assert "incomplete: the cap leaves 10400 documents" in caplog.text
+    caplog.clear()
+    runs.run_steps(warehouse, RunSettings(), steps, documents, topic)
+    assert "incomplete" not in caplog.text
+    assert rows_of(warehouse.silver.read(), "id") == rows_of(documents, "doc_id")
+
+
+def test_a_run_that_is_out_of_time_says_so(spark, tmp_path, caplog):
+    warehouse = Warehouse(session_with(spark, {BATCH_BYTES_SETTING: "1"}), str(tmp_path))
+    topic = FolderTopic(warehouse.table(schemas.TOPIC))
+    topic.publish(spark.range(2, numPartitions=2).selectExpr("binary('{}') AS payload"), NOW)
+    runs.run_steps(warehouse, RunSettings(drain_seconds=0), ["bronze"], topic=topic)
+    assert "incomplete: messages are still waiting" in caplog.text
+
+
 def test_a_failed_step_ends_the_run_and_a_restart_completes_it(spark, awkward_dir):
     steps, tables = ("silver", "gold", "alerts"), schemas.WAREHOUSE_TABLES
     steady, interrupted = (working_copy(spark, awkward_dir, *tables) for _ in range(2))
@@ -52,7 +81,7 @@ def test_a_failed_step_ends_the_run_and_a_restart_completes_it(spark, awkward_di
 
     restart = runs.run_steps(interrupted, QUICK, steps)
     assert restart["silver"].figures["pending"] == 0
-    assert interrupted.silver.load_count() == 1
+    assert len(interrupted.silver.loads()) == 1
     assert_same_contents(contents(interrupted, tables), contents(steady, tables))
 
 
@@ -95,7 +124,7 @@ def test_the_command_line_takes_json_lines_to_the_views(spark, warehouse, tmp_pa
     cli.main(["sql", warehouse.root, sql, "--param", "city=Sông Mây", "--output", output])
     assert rows_of(spark.read.parquet(output)) == [("2025-11", 2e9)]
     cli.main(["stream", warehouse.root, "best-rows"])
-    assert warehouse.table(BEST_LISTINGS).read().count() == 3
+    assert best_rows(warehouse).count() == 3
 
 
 def test_the_command_line_runs_a_query_on_an_export(spark, tiny_dir, capsys):

@@ -1,6 +1,7 @@
 """Streams lose and repeat nothing, whatever stops or crashes come between their batches."""
 
 import itertools
+import time
 from dataclasses import replace
 
 import pytest
@@ -8,23 +9,31 @@ from pyspark.errors import StreamingQueryException
 
 from listinglake.ml.forest import ForestSettings
 from listinglake.operators.ingest import LINEAGE
-from listinglake.plans.maintenance import compact_bronze
+from listinglake.operators.market import market_analytics
+from listinglake.operators.trends import price_trends
+from listinglake.plans.maintenance import backfill_posted_dates, compact_bronze
 from listinglake.plans.modelling import save_full_model
+from listinglake.plans.streams import run_stream
 from listinglake.queries import ingestion_sql, markets_sql, streams, streams_sql
 from listinglake.queries.common import SETTINGS
 from listinglake.sources.exports import replay, working_copy
 from listinglake.sources.topics import FolderTopic
 from listinglake.streaming import landing, scoring, upserts
-from listinglake.streaming.runner import Limits
+from listinglake.streaming.runner import Limits, drain
+from listinglake.warehouse import Warehouse
 from listinglake.warehouse.schemas import ALERTS, BRONZE, FEATURES, MARKET, SILVER, TOPIC, TRENDS
+from listinglake.warehouse.table import BATCH_BYTES_SETTING
 from tests.support import (
+    EARLIER,
     NOW,
     assert_matches_sql,
     assert_same_table,
+    expire_superseded,
     frame,
     raw_listing,
     rows_of,
     run_sql,
+    session_with,
     silver_row,
 )
 
@@ -82,17 +91,19 @@ KEYED_STREAMS = {
 
 @pytest.mark.parametrize("name", KEYED_STREAMS)
 def test_a_retried_batch_counts_no_row_twice(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr(upserts, "HISTOGRAM_LOADS", 2)
+    monkeypatch.setattr(upserts, "LOADS_BEFORE_COMPACTION", 2)
     source, job, arguments, target, sql = KEYED_STREAMS[name]
     warehouse, arriving = working_copy(spark, awkward_dir), replay(spark, awkward_dir, source)
     run_through_a_crash(warehouse, lambda: job(arriving, warehouse, *arguments))
-    assert_matches_sql(warehouse.table(target).read().drop("updated_at"), sql, awkward_dir)
+    rows = upserts.best_rows(warehouse) if name == "best rows" else warehouse.table(target).read()
+    assert_matches_sql(rows.drop("updated_at"), sql, awkward_dir)
 
 
 def test_every_limited_start_makes_progress(spark, awkward_dir):
     warehouse, messages = working_copy(spark, awkward_dir), replay(spark, awkward_dir, TOPIC)
     starts = [landing.load_bronze(messages, warehouse, NOW, Limits(seconds=0)) for _ in range(4)]
-    assert [(start.batches, start.caught_up) for start in starts] == [(1, False)] * 3 + [(0, True)]
+    outcomes = [(start.batches, start.caught_up) for start in starts]
+    assert outcomes == [(1, False), (1, False), (1, True), (0, True)]
     assert_matches_sql(warehouse.bronze.read(), ingestion_sql.WHOLE_TOPIC_LANDED, awkward_dir)
     rejected = run_sql(ingestion_sql.REJECTED_MESSAGES, awkward_dir).num_rows
     assert sum(start.counts["dropped"] for start in starts) == rejected
@@ -114,19 +125,89 @@ def test_a_rewind_loads_everything_again_and_later_starts_go_on_from_there(spark
     assert rows_of(warehouse.bronze.read(), "id") == [("a",), ("b",), ("c",), ("d",)]
 
 
-def test_a_table_streams_its_appends_but_not_its_rewrites(spark, warehouse):
-    def arrive(city, price, run_ts):
-        warehouse.silver.append(frame(spark, SILVER.ddl, [silver_row("a", price, city=city)]))
-        upserts.keep_market_current(warehouse.silver.stream(), warehouse, run_ts)
+def test_one_query_takes_small_batches_and_stops_near_its_deadline(spark, sample_dir, tmp_path):
+    messages = replay(session_with(spark, {BATCH_BYTES_SETTING: "12000"}), sample_dir, TOPIC)
+    seen, runs, begun = [], set(), []
 
-    later = NOW.replace(day=2)
-    arrive("A", 1.0, NOW)
-    arrive("B", 2.0, NOW)
-    warehouse.silver.replace(warehouse.silver.read())
-    arrive("B", 4.0, later)
-    market = warehouse.market.read()
-    figures = rows_of(market, "city", "total_listings", "median_price", "updated_at")
-    assert figures == [("A", 1, 1.0, NOW), ("B", 2, 3.0, later)]
+    def write_slowly(batch, load):
+        begun.append(time.monotonic())
+        runs.update(query.runId for query in messages.sparkSession.streams.active)
+        seen.extend(rows_of(batch, *LINEAGE))
+        time.sleep(0.3)
+
+    first = drain(messages, str(tmp_path), write_slowly, Limits(seconds=2))
+    assert not first.caught_up and len(runs) == 1 and begun[-1] - begun[0] < 2
+    second = drain(messages, str(tmp_path), write_slowly)
+    assert second.caught_up and first.batches + second.batches >= 10
+    assert len(seen) == len(set(seen)) == run_sql("FROM topic_messages", sample_dir).num_rows
+
+
+def test_the_two_bronze_loaders_can_take_turns(spark, warehouse):
+    topic = FolderTopic(warehouse.table(TOPIC))
+    loaders = itertools.cycle([landing.load_bronze, landing.load_bronze_and_silver])
+    for name, load in zip("abc", loaders):
+        send(spark, topic, raw_listing(name))
+        load(topic.stream(), warehouse, NOW)
+    assert rows_of(warehouse.bronze.read(), "id") == [("a",), ("b",), ("c",)]
+
+
+def add_to_silver(warehouse, *rows):
+    warehouse.silver.append(frame(warehouse.spark, SILVER.ddl, list(rows)))
+
+
+def test_streamed_gold_equals_a_batch_refresh_after_silver_is_rewritten(spark, warehouse):
+    def assert_streams_catch_up():
+        expire_superseded(warehouse.silver)
+        for name, batch in {"market": market_analytics, "trends": price_trends}.items():
+            assert run_stream(name, warehouse, SETTINGS).caught_up
+            streamed = getattr(warehouse, name).read().drop("updated_at")
+            assert rows_of(streamed) == rows_of(batch(warehouse.silver.read()))
+
+    dated = [(name, raw_listing(name, posted_date="2026-01-01")) for name in "abc"]
+    warehouse.bronze.append(frame(spark, "id string, raw_data string", dated))
+    add_to_silver(warehouse, *(silver_row(name, 2e9, city=name) for name in "aabc"))
+    assert_streams_catch_up()
+    backfill_posted_dates(warehouse)
+    assert_streams_catch_up()
+    add_to_silver(warehouse, silver_row("d", 5e9, city="a", posted_date=NOW.date()))
+    assert_streams_catch_up()
+    warehouse.silver.replace(warehouse.silver.read().where("city != 'b'"))
+    assert_streams_catch_up()
+    assert rows_of(warehouse.trends.read(), "city", "listing_count") == [("a", 3), ("c", 1)]
+
+
+def test_gold_sees_no_partial_figures_and_keeps_older_groups(spark, tmp_path):
+    def figures_after(settings):
+        run_stream("market", warehouse, settings)
+        return rows_of(warehouse.market.read(), "city", "total_listings", "updated_at")
+
+    warehouse = Warehouse(session_with(spark, {BATCH_BYTES_SETTING: "1"}), str(tmp_path))
+    place = {"district": "1", "property_type": "Nhà"}
+    stored = [place | {"city": city, "total_listings": 9, "updated_at": EARLIER} for city in "AZ"]
+    warehouse.market.append(frame(spark, MARKET.ddl, stored))
+    for city in "AA":
+        add_to_silver(warehouse, silver_row("a", city=city, **place))
+    assert figures_after(replace(SETTINGS, drain_seconds=0)) == [(c, 9, EARLIER) for c in "AZ"]
+    assert figures_after(SETTINGS) == [("A", 2, NOW), ("Z", 9, EARLIER)]
+    add_to_silver(warehouse, silver_row("b", city="B", **place))
+    later = replace(SETTINGS, run_ts=NOW.replace(day=2))
+    assert figures_after(later) == [("A", 2, NOW), ("B", 1, later.run_ts), ("Z", 9, EARLIER)]
+
+
+def test_small_batches_do_not_rewrite_a_large_table_of_best_rows(warehouse, monkeypatch):
+    def files_after(*rows):
+        add_to_silver(warehouse, *rows)
+        run_stream("best-rows", warehouse, SETTINGS)
+        return set(warehouse.table(upserts.BEST_LISTINGS).read().inputFiles())
+
+    monkeypatch.setattr(upserts, "LOADS_BEFORE_COMPACTION", 1)
+    large = files_after(*(silver_row(str(n), float(n + 10)) for n in range(5000)))
+    assert large < files_after(silver_row("7", 1.0)) < files_after(silver_row("7", 2.0))
+    best = upserts.best_rows(warehouse)
+    assert best.count() == 5000 and rows_of(best.where("id = '7'"), "price", "rows_seen") == [(1, 3)]
+    warehouse.silver.replace(warehouse.silver.read().where("price = 2"))
+    files_after(silver_row("8", 3.0))
+    assert rows_of(upserts.best_rows(warehouse), "price", "rows_seen") == [(2, 1), (3, 1)]
 
 
 def assert_one_alert_per_listing_and_type(raised, data_dir):

@@ -6,12 +6,13 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from listinglake.queries.runs import lasting_table_names
 from listinglake.sources.exports import import_tables, read_table, working_copy
 from listinglake.warehouse import Warehouse, views
 from listinglake.warehouse.catalogs import Metastore
-from listinglake.warehouse.schemas import ALERTS, SILVER, TRENDS, WAREHOUSE_TABLES
+from listinglake.warehouse.schemas import ALERTS, PREDICTIONS, SILVER, TRENDS, WAREHOUSE_TABLES
 from listinglake.warehouse.table import MergeCounts
-from tests.support import ALL_TABLES, EARLIER, NOW, frame, rows_of
+from tests.support import ALL_TABLES, EARLIER, NOW, expire_superseded, frame, rows_of
 
 
 def months(spark, *rows):
@@ -51,8 +52,9 @@ def test_written_rows_take_the_types_and_defaults_of_the_table(spark, warehouse)
 def test_a_named_load_is_written_once_even_across_a_rewrite(spark, warehouse):
     table, rows = warehouse.trends, months(spark, ("A", "2025-01", 1.0))
     assert [table.append(rows, load=name) for name in ("b-1", "b-1", "b-10")] == [1, 0, 1]
-    assert table.replace(table.read(), load="tidy") == 2
-    assert table.replace(rows, load="tidy") == table.append(rows, load="b-1") == 0
+    assert table.replace(table.read()) == 2
+    expire_superseded(table)
+    assert table.append(rows, load="b-1") == 0
     assert table.read().count() == 2
 
 
@@ -76,6 +78,24 @@ def test_replacing_a_version_leaves_the_others_and_can_empty_it(spark, warehouse
     assert rows_of(table.read(), "id", "model_version") == [("c", "v1")]
 
 
+def test_replacing_a_version_touches_no_file_of_the_others(spark, named_warehouse):
+    named_warehouse.setup()
+    table = named_warehouse.predictions
+    table.append(frame(spark, "id string, model_version string", [("a", "v1"), ("b", "v2")]))
+    before = dict(rows_of(table.read(), "id", "_metadata.file_path"))
+    table.replace_version(frame(spark, "id string", [("c",)]), "v1")
+    expire_superseded(table)
+    assert rows_of(named_warehouse.read_named(PREDICTIONS), "id") == [("b",), ("c",)]
+    assert dict(rows_of(table.read(), "id", "_metadata.file_path"))["b"] == before["b"]
+
+
+def test_a_catalog_that_forgets_its_names_is_reported(spark, awkward_dir, caplog):
+    names = lasting_table_names(spark, awkward_dir).collect()
+    assert len(names) == 13 and "end with this process" in caplog.text
+    assert {(row.found_by_new_session, row.outlives_process) for row in names} == {(True, False)}
+    assert all(spark.table(row.sql_name).count() == row.row_count for row in names[::4])
+
+
 @pytest.mark.parametrize("write", ["append", "replace", "upsert"])
 def test_a_write_that_fails_in_one_task_changes_nothing(spark, warehouse, write):
     table = warehouse.trends
