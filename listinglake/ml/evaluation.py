@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake.functions.dates import year_month
-from listinglake.ml.features import PlaceCodes, lot_number, training_guard
+from listinglake.ml.features import PlaceCodes, lot_number, split_rows, training_guard
 from listinglake.ml.forest import ForestSettings, TrainingSet, train_price_model
 from listinglake.scale.parallelism import concurrently
 
@@ -17,6 +17,9 @@ _ERROR = "(predicted_price - actual_price)"
 
 _TUNING_COLUMNS = """max_depth int, scored_rows bigint, cv_mae double, cv_rmse double,
     baseline_mae double, is_best boolean"""
+_RESOLUTION_COLUMNS = """max_ranges int, total_samples bigint, city_codes bigint,
+    district_codes bigint, most_split_points int, test_mae double, test_rmse double,
+    baseline_mae double"""
 _BACKTEST_COLUMNS = """year_month string, listing_count bigint, avg_price double,
     baseline_mae double, avg_predicted double, model_mae double"""
 
@@ -96,6 +99,34 @@ def cross_validate_depths(
     )
 
 
+def compare_resolutions(
+    rows: DataFrame, resolutions: Sequence[int], settings: ForestSettings
+) -> DataFrame:
+    """For each value of `max_ranges`, the test error and how finely the trees do split.
+
+    All forests share the split, the place codes and the seed. Too few rows give no result.
+    """
+    spark = rows.sparkSession
+    if not training_guard(rows):
+        return spark.createDataFrame([], _RESOLUTION_COLUMNS)
+    codes, rows, total = PlaceCodes.fit(rows), split_rows(rows, seed=settings.seed), rows.count()
+    training = TrainingSet.of(rows.where("split = 'train'"), codes)
+
+    def measure(max_ranges: int) -> DataFrame:
+        model = train_price_model(training, replace(settings, max_ranges=max_ranges))
+        scored = model.predict_prices(rows.where("split = 'test'"))
+        scored = scored.withColumnRenamed("price", "actual_price")
+        return regression_metrics(scored, training.mean_price).selectExpr(
+            f"{max_ranges} AS max_ranges",
+            f"{total}L AS total_samples",
+            *(f"{lookup.count}L AS {place}_codes" for place, lookup in codes.lookups.items()),
+            f"{model.most_split_points(spark)} AS most_split_points",
+            *("test_mae", "test_rmse", "baseline_mae"),
+        )
+
+    return reduce(DataFrame.union, concurrently(spark, *(partial(measure, n) for n in resolutions)))
+
+
 def backtest(listings: DataFrame, cutoff: date, settings: ForestSettings) -> DataFrame:
     """Train on listings posted before `cutoff`, and measure each later month separately.
 

@@ -2,19 +2,21 @@
 
 import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.ml.features import MODEL_INPUTS, SEED, PlaceCodes, assemble_features
-from listinglake.scale.checkpoints import materialize
-from listinglake.scale.parallelism import concurrently, dealt_out
+from listinglake.scale.checkpoints import materialize, scratch_folder
+from listinglake.scale.parallelism import concurrently
 
-# Each task sends a histogram for every tree node, however few rows it holds. Small partitions
-# would spend all their time on those, so tasks are sized by rows and not by cores.
-ROWS_PER_TASK = 1_000_000
+# Each task sends a histogram for every tree node, however few rows it holds. So the rows are cut
+# no finer than it takes for the groves together to fill the cluster, with a bound on a task's size.
+ROWS_PER_TASK = 250_000
+CORES_PER_PARTITION = 4
+FEWEST_PARTITIONS = 2
 
 # MLlib grows a forest level by level, with a serial step after each. A forest's trees are
 # independent, so they are grown as groves of at most this many, side by side.
@@ -24,9 +26,15 @@ TASKS_PER_CORE = 1.5
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """`max_ranges` is how many ranges a tree's split points may divide each input into.
+
+    It takes as many as there are cities or districts to tell single ones apart.
+    """
+
     trees: int = 100
     max_depth: int = 15
     min_leaf_rows: int = 2
+    max_ranges: int = 32
     seed: int = SEED
 
     def groves(self) -> list[RandomForestRegressor]:
@@ -39,6 +47,7 @@ class ForestSettings:
                 numTrees=len(range(index, self.trees, count)),
                 maxDepth=self.max_depth,
                 minInstancesPerNode=self.min_leaf_rows,
+                maxBins=self.max_ranges,
                 featureSubsetStrategy="all",
                 # MLlib adds the partition's number to the seed, so seeds must lie far apart.
                 seed=self.seed + (index << 32),
@@ -50,7 +59,7 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Feature vectors and prices, laid out so that the same rows always give the same forest."""
+    """Feature vectors and prices, laid out so that the same rows and cores give the same forest."""
 
     vectors: DataFrame
     tasks: int
@@ -65,7 +74,8 @@ class TrainingSet:
         codes = codes or PlaceCodes.fit(rows)
         summary = rows.selectExpr("count(*)", "min(price)", "avg(price)", "max(price)")
         count, *prices = summary.first()
-        tasks = math.ceil(count / ROWS_PER_TASK)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = math.ceil(max(count / ROWS_PER_TASK, cores / CORES_PER_PARTITION, FEWEST_PARTITIONS))
         # Bootstrap samples follow row positions, so positions are made to depend on ids alone.
         vectors = (
             assemble_features(rows, codes)
@@ -91,11 +101,13 @@ class PriceModel:
     highest_price: float
 
     def predict_prices(self, rows: DataFrame, name: str = "predicted_price") -> DataFrame:
-        """Add the mean estimate of all trees, to a table or a stream.
+        """Add the mean estimate of all trees, to a table or a stream, in one pass without a shuffle.
 
         The trees are broadcast; their number and depth bound their size, whatever the data.
         """
-        scored = self._score_in_turn(rows) if rows.isStreaming else self._score_apart(rows)
+        scored = assemble_features(rows, self.codes)
+        for grove in self.groves:
+            scored = grove.transform(scored)
         terms = [f"{share!r}D * {grove.getPredictionCol()}" for grove, share in self._shares()]
         # Rounding must not carry a mean of training prices beyond their range.
         lowest, highest = F.lit(self.lowest_price), F.lit(self.highest_price)
@@ -103,11 +115,20 @@ class PriceModel:
         return scored.select(*rows.columns, estimate.alias(name))
 
     def feature_importance(self) -> dict[str, float]:
-        """Each input's share of the reduction in squared error; equal shares if there was none."""
+        """Each input's share of the reduction in squared error; all 0 if no tree has a split."""
         scores = sum(share * grove.featureImportances.toArray() for grove, share in self._shares())
-        if not scores.any():
-            scores += 1
-        return dict(zip(MODEL_INPUTS, (scores / scores.sum()).tolist()))
+        return dict(zip(MODEL_INPUTS, (scores / (scores.sum() or 1)).tolist()))
+
+    def most_split_points(self, spark: SparkSession) -> int:
+        """The most different split points that one tree has on one input, from its saved nodes."""
+        path = scratch_folder(spark, "model")
+        self.save(spark, path)
+        nodes = spark.read.parquet(f"{path}/grove-*/data").where("nodeData.leftChild >= 0")
+        grove = "split_part(_metadata.file_path, '/', -3) AS grove"
+        splits = nodes.selectExpr(grove, "treeID", "nodeData.split.*")
+        points = F.count_distinct("leftCategoriesOrThreshold").alias("points")
+        per_input = splits.groupBy("grove", "treeID", "featureIndex").agg(points)
+        return per_input.agg(F.max("points")).first()[0] or 0
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder. The summary comes last and marks it as complete."""
@@ -130,29 +151,6 @@ class PriceModel:
         )
         return cls(groves, codes, lowest, highest)
 
-    def _score_in_turn(self, rows: DataFrame) -> DataFrame:
-        """Add each grove's estimate in a single pass, without state, as a stream requires."""
-        scored = assemble_features(rows, self.codes)
-        for grove in self.groves:
-            scored = grove.transform(scored)
-        return scored
-
-    def _score_apart(self, rows: DataFrame) -> DataFrame:
-        """Add each grove's estimate from tasks of its own.
-
-        This repays its narrow shuffle: the groves are broadcast side by side, and a task that
-        walks only one of them misses the processor's cache less often.
-        """
-        vectors = assemble_features(dealt_out(rows, rows.count()), self.codes)
-        numbered = materialize(vectors.withColumn("_row", F.monotonically_increasing_id()))
-        inputs = numbered.select("_row", "features")
-        scorers = [partial(grove.transform, inputs) for grove in self.groves]
-        parts = concurrently(rows.sparkSession, *scorers)
-        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-        names = [grove.getPredictionCol() for grove in self.groves]
-        estimates = together.groupBy("_row").agg(*(F.max(name).alias(name) for name in names))
-        return numbered.join(estimates, "_row")
-
     def _shares(self) -> list[tuple[RandomForestRegressionModel, float]]:
         """Each grove with its share of the forest's trees."""
         sizes = [grove.getNumTrees for grove in self.groves]

@@ -8,7 +8,7 @@ from listinglake.ml.features import training_rows
 from listinglake.operators.anomalies import open_alerts
 from listinglake.operators.gold import fill_unknown
 from listinglake.operators.market import DISTRICT
-from listinglake.scale.joins import Lookup
+from listinglake.scale.joins import Lookup, lookup_join
 from listinglake.scale.ranking import quantile, running_total
 
 # How the yardstick appears in the predictions table.
@@ -20,24 +20,35 @@ BASELINE_INPUTS = ("area", "city", "district")
 def district_rate_predictions(features: DataFrame) -> DataFrame:
     """Each listing's area times the price per m² of the other listings in its district.
 
-    A listing alone in its district goes by all other listings. The others' sums are the group's
-    sums less the listing's own share, so no listing is ever paired with another.
+    A listing alone in its district goes by all other listings. The others' sums come from the
+    group's sums and the listing's own share, so no listing is ever paired with another.
     """
     listings = fill_unknown(training_rows(features), DISTRICT)
-    sums = ("count(*) AS peers", "sum(price) AS prices", "sum(area) AS areas")
-    districts = Lookup(listings.groupBy(*DISTRICT).agg(*map(F.expr, sums)), DISTRICT)
-    country = districts.rows.selectExpr(
-        "struct(sum(peers) AS peers, sum(prices) AS prices, sum(areas) AS areas)"
-    )
-    own_district = F.struct("peers", "prices", "areas")
-    group = F.when(F.col("peers") > 1, own_district).otherwise(country.scalar())
-    estimate = "try_divide(area * (sums.prices - price), sums.areas - area)"
-    predicted = (
-        districts.attach(listings)
-        .withColumn("sums", group)
-        .selectExpr("id", f"round({estimate}) AS predicted_price", "price AS actual_price")
-    )
-    return prediction_errors(predicted.where("predicted_price IS NOT NULL"))
+    listings = listings.withColumn("scope", F.to_json(F.array(*DISTRICT)))
+    groups = _group_sums(listings.withColumn("scope", F.explode(F.array("scope", F.lit("country")))))
+    sums = F.struct("top_price", "rest_price", "top_area", "rest_area")
+    country = groups.rows.where("scope = 'country' AND members > 1").select(sums)
+    peers = F.when(F.col("members") > 1, sums).otherwise(country.scalar())
+
+    def others(name: str) -> str:
+        top, rest = f"peers.top_{name}", f"peers.rest_{name}"
+        return f"if({name} = {top}, {rest}, {rest} - {name} + {top})"
+
+    estimate = f"round(area * {others('price')} / {others('area')}) AS predicted_price"
+    placed = groups.attach(listings).withColumn("peers", peers).where("peers IS NOT NULL")
+    return prediction_errors(placed.selectExpr("id", estimate, "price AS actual_price"))
+
+
+def _group_sums(listings: DataFrame) -> Lookup:
+    """Per `scope`, the largest price and area, and the sums of the rest.
+
+    In a plain sum, one huge value would swallow the others and leave nothing once subtracted.
+    """
+    measures = ("price", "area")
+    tops = listings.groupBy("scope").agg(*(F.max(name).alias(f"top_{name}") for name in measures))
+    rest = "sum(if({0} < top_{0}, {0}, 0)) + (count_if({0} = top_{0}) - 1) * top_{0} AS rest_{0}"
+    sums = (F.expr("count(*) AS members"), *(F.expr(rest.format(name)) for name in measures))
+    return Lookup(lookup_join(listings, tops, ["scope"]).groupBy(tops.columns).agg(*sums), ["scope"])
 
 
 def accuracy_by_city(predictions: DataFrame, features: DataFrame) -> DataFrame:
@@ -72,36 +83,24 @@ def accuracy_by_city(predictions: DataFrame, features: DataFrame) -> DataFrame:
 def head_to_head(predictions: DataFrame) -> DataFrame:
     """Every two model versions, compared on the listings that both predicted.
 
-    Like a pivot, this lists the version names first. Each prediction then gets one column per
-    rival version, with that rival's miss on the same listing, so rows are never paired up.
+    A listing has at most one prediction per version. Its pairs of versions are summed up in the
+    task that forms them, so only one row per pair and task is shuffled.
     """
-    versions = [row[0] for row in predictions.select("model_version").distinct().collect()] or [""]
-    miss, listing = F.col("miss"), Window.partitionBy("id")
-    rivals = {
-        f"rival_{n}": F.max(F.when(F.col("version_a") == version, miss)).over(listing)
-        for n, version in enumerate(versions)
-    }
-    duels = [
-        F.struct(
-            F.lit(version).alias("version_b"),
-            F.expr(f"count({rival}) AS shared_listings"),
-            F.expr(f"avg(miss) FILTER (WHERE {rival} IS NOT NULL) AS mae_a"),
-            F.expr(f"avg({rival}) AS mae_b"),
-            F.expr(f"count_if(miss < {rival}) AS wins_a"),
-            F.expr(f"count_if(miss > {rival}) AS wins_b"),
-            F.expr(f"count_if(miss = {rival}) AS ties"),
-        )
-        for version, rival in zip(versions, rivals)
-    ]
+    entry = "struct(model_version AS version, abs(predicted_price - actual_price) AS miss)"
     return (
-        predictions.selectExpr(
-            "id", "model_version AS version_a", "abs(predicted_price - actual_price) AS miss"
+        predictions.groupBy("id")
+        .agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+        .selectExpr("entries", "posexplode(entries) AS (place, b)")
+        .selectExpr("explode(slice(entries, 1, place)) AS a", "b")
+        .groupBy(F.expr("a.version AS version_a"), F.expr("b.version AS version_b"))
+        .agg(
+            F.expr("count(*) AS shared_listings"),
+            F.expr("avg(a.miss) AS mae_a"),
+            F.expr("avg(b.miss) AS mae_b"),
+            F.expr("count_if(a.miss < b.miss) AS wins_a"),
+            F.expr("count_if(a.miss > b.miss) AS wins_b"),
+            F.expr("count_if(a.miss = b.miss) AS ties"),
         )
-        .withColumns(rivals)
-        .groupBy("version_a")
-        .agg(F.array(*duels).alias("duels"))
-        .select("version_a", F.inline("duels"))
-        .where("version_a < version_b AND shared_listings > 0")
     )
 
 

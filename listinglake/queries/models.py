@@ -25,6 +25,7 @@ from listinglake.warehouse.schemas import (
 TUNING_DEPTHS = (5, 10, 15)
 TUNING_TREES = 20
 TUNING_FOLDS = 3
+SPLIT_RESOLUTIONS = (32, 1024)
 BACKTEST_CUTOFF = date(2025, 7, 1)
 BARGAINS_PER_CITY = 10
 
@@ -123,6 +124,12 @@ def tune_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.cross_validate_depths(rows, TUNING_DEPTHS, forest, TUNING_FOLDS)
 
 
+def measure_split_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What split points fine enough for single cities and districts do to a smaller forest."""
+    forest = replace(SETTINGS.forest, trees=TUNING_TREES)
+    return evaluation.compare_resolutions(_training_rows(spark, data_dir), SPLIT_RESOLUTIONS, forest)
+
+
 def backtest_price_model(
     spark: SparkSession, data_dir: str, cutoff: date = BACKTEST_CUTOFF
 ) -> DataFrame:

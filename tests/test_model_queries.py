@@ -11,14 +11,16 @@ from listinglake.scale.parallelism import concurrently
 from listinglake.warehouse.schemas import IMPORTANCE
 from tests.support import AS_IF_LARGE, assert_matches_sql, rows_of, run_sql, session_with
 
-PREDICTING = (
+FITTING = (
     streams.stream_price_estimates,
     models.estimate_listing_prices,
     models.tune_price_model,
     models.train_price_model,
     models.backtest_price_model,
+    models.price_model_metrics,
+    models.price_model_importance,
+    models.measure_split_resolution,
 )
-RECORDING = (models.price_model_metrics, models.price_model_importance)
 
 # Each fixture of tables with the settings it runs under.
 EXPORTS = {"planted_dir": AS_IF_LARGE, "sample_dir": {}}
@@ -36,9 +38,9 @@ def data_dir(request, export):
 
 @pytest.fixture(scope="module")
 def results(spark, export, data_dir):
-    """Each predicting query's result on the export. Queries overlap to save time."""
-    runs = [partial(query, session_with(spark, EXPORTS[export]), data_dir) for query in PREDICTING]
-    return dict(zip(PREDICTING, concurrently(spark, *runs)))
+    """Each query's result on the export. Queries overlap to save time."""
+    runs = [partial(query, session_with(spark, EXPORTS[export]), data_dir) for query in FITTING]
+    return dict(zip(FITTING, concurrently(spark, *runs)))
 
 
 def assert_beats_the_mean(valued, data_dir):
@@ -51,7 +53,7 @@ def assert_beats_the_mean(valued, data_dir):
     assert error <= 0.85 * (training.price.mean() - held_out.price).abs().mean()
 
 
-@pytest.mark.parametrize("query", PREDICTING + RECORDING, ids=lambda query: query.__name__)
+@pytest.mark.parametrize("query", FITTING, ids=lambda query: query.__name__)
 def test_nothing_comes_back_without_listings(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
 
@@ -67,24 +69,26 @@ def test_the_trained_forest_beats_the_mean_on_its_test_rows(spark, results, data
     assert test.prediction_error.abs().mean() <= 0.85 * guess_error
 
 
-def test_reported_metrics_are_consistent(spark, tiny_dir):
-    (row,) = models.price_model_metrics(spark, tiny_dir).collect()
-    split = models.split_training_rows(spark, tiny_dir).toArrow().to_pandas()
+def test_reported_metrics_are_consistent(spark, results, data_dir):
+    (row,) = results[models.price_model_metrics].collect()
+    split = models.split_training_rows(spark, data_dir).toArrow().to_pandas()
     train, test = (split[split.split == name].price for name in ("train", "test"))
     assert row[:5] == ("v1.0.0", True, len(split), len(train), len(test))
     assert row.baseline_mae == pytest.approx((test - train.mean()).abs().mean())
     assert row.test_mae <= row.test_rmse and 0.4 < row.train_r2 <= 1
+    assert row.test_mae <= 0.85 * row.baseline_mae
 
 
-def test_the_stored_ranking_covers_all_inputs_in_order(spark, tiny_dir):
-    table = models.price_model_importance(spark, tiny_dir)
+def test_the_stored_ranking_covers_all_inputs_in_order(results, data_dir):
+    table = results[models.price_model_importance]
     own = table.where("model_version = 'v1.0.0'").sort("rank").toArrow().to_pandas()
     assert sorted(own.feature_name) == sorted(features.MODEL_INPUTS)
     assert own.importance_score.sum() == pytest.approx(1)
     assert own.importance_score.is_monotonic_decreasing
     assert own.is_top_five.tolist() == [True] * 5 + [False] * 3
+    assert "area" in own.feature_name.tolist()[:5]
     others = table.where("model_version <> 'v1.0.0'").select(IMPORTANCE.columns)
-    assert_matches_sql(others, models_sql.OTHER_VERSIONS_IMPORTANCE, tiny_dir)
+    assert_matches_sql(others, models_sql.OTHER_VERSIONS_IMPORTANCE, data_dir)
 
 
 def test_every_silver_row_with_an_area_gets_a_useful_estimate(results, data_dir):
@@ -109,6 +113,16 @@ def test_cross_validation_scores_every_listing_once_per_depth(results, data_dir)
     assert trials.cv_mae.min() <= 0.85 * trials.baseline_mae.min()
 
 
+def test_finer_ranges_give_more_split_points(results, data_dir):
+    coarse, fine = results[models.measure_split_resolution].sort("max_ranges").collect()
+    matrix = run_sql(models_sql.TRAINING_MATRIX, data_dir).to_pandas()
+    sizes = (len(matrix), matrix.city_encoded.nunique(), matrix.district_encoded.nunique())
+    assert (coarse[:4], fine[:4]) == ((32, *sizes), (1024, *sizes))
+    assert 0 < coarse.most_split_points < min(32, fine.most_split_points)
+    assert fine.most_split_points < 1024 and coarse.baseline_mae == fine.baseline_mae
+    assert min(coarse.test_mae, fine.test_mae) <= 0.85 * fine.baseline_mae
+
+
 def test_the_backtest_measures_exactly_the_later_months(results, data_dir):
     months = results[models.backtest_price_model]
     without_model = months.drop("avg_predicted", "model_mae")

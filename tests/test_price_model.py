@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.sql import functions as F
 
-from listinglake.ml import evaluation, features, records
+from listinglake.ml import evaluation, features, predictions, records
 from listinglake.ml.forest import ForestSettings, PriceModel, TrainingSet, train_price_model
 from listinglake.plans import modelling
 from listinglake.queries import models, models_sql
@@ -101,7 +101,30 @@ def test_equal_prices_give_that_price_and_no_r2(spark):
     trial = modelling.run_trial(planted(spark).withColumn("price", F.lit(3.0)), QUICK)
     assert rows_of(trial.scored.select("predicted_price").distinct()) == [(3.0,)]
     assert rows_of(trial.metrics, "train_r2", "test_r2", "test_mae") == [(None, None, 0.0)]
-    assert sum(trial.model.feature_importance().values()) == pytest.approx(1)
+    assert set(trial.model.feature_importance().values()) == {0}
+    assert trial.model.most_split_points(spark) == 0
+
+
+def test_training_is_spread_over_partitions_that_grow_with_the_rows(spark, monkeypatch):
+    assert TrainingSet.of(planted(spark)).vectors.rdd.getNumPartitions() >= 2
+    monkeypatch.setattr("listinglake.ml.forest.ROWS_PER_TASK", 10)
+    vectors = TrainingSet.of(planted(spark)).vectors
+    assert (vectors.rdd.getNumPartitions(), vectors.count()) == (60, 600)
+
+
+def test_scoring_reads_its_rows_once_and_shuffles_nothing(spark, model, capsys):
+    model.predict_prices(planted(spark)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Range (") == 1 and " Exchange" not in plan
+
+
+def test_the_yardstick_keeps_a_listing_that_dwarfs_its_peers(spark):
+    rows = [("huge", "A", 1e18, 1e18), ("small", "A", 50.0, 100.0), ("alone", "B", 10.0, 7.0)]
+    listings = [dict(zip(("id", "city", "area", "price"), row)) for row in rows]
+    predicted = predictions.district_rate_predictions(frame(spark, FEATURES.ddl, listings))
+    expected = [("alone", 10), ("huge", 2e18), ("small", 50)]
+    assert rows_of(predicted, "id", "predicted_price") == expected
+    assert predictions.district_rate_predictions(frame(spark, FEATURES.ddl, listings[:1])).isEmpty()
 
 
 def test_training_needs_100_rows(spark):
