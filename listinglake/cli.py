@@ -8,7 +8,8 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listinglake.plans import maintenance
+from listinglake.ml.forest import ForestSettings
+from listinglake.plans import maintenance, validation
 from listinglake.plans.runs import ANALYTICS_STEPS, STEPS, run_steps
 from listinglake.plans.settings import RunSettings
 from listinglake.plans.streams import STREAMS, run_stream
@@ -25,6 +26,8 @@ MAINTENANCE_JOBS = {
     "compact-bronze": maintenance.compact_bronze,
     "backfill-dates": maintenance.backfill_posted_dates,
     "resolve-alerts": lambda tables: maintenance.resolve_stale_alerts(tables, RunSettings().run_ts),
+    "apply-updates": lambda tables: maintenance.apply_listing_updates(tables, RunSettings()),
+    "validate": lambda tables: validation.validate(tables, RunSettings().run_ts),
 }
 
 
@@ -97,8 +100,8 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-def _limit(text: str) -> int | None:
-    return None if text == "none" else int(text)
+def _forest(max_ranges: str) -> ForestSettings:
+    return ForestSettings(max_ranges=int(max_ranges))
 
 
 def _query_function(name: str) -> Callable[[SparkSession, str], DataFrame]:
@@ -132,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--skip-publish", action="store_true", help="start from the topic")
     run.add_argument("--documents", metavar="PATH", help="read documents from here, not MongoDB")
     run.add_argument("--documents-format", default=JSON_LINES, help="jsonl (default), parquet, ...")
-    setting(run, "--max-documents", "new documents per run (10000), or 'none'", type=_limit)
+    setting(run, "--max-documents", "publish no more new documents than this", type=int)
     setting(run, "--republish", "send known documents too", dest="skip_known", action="store_false")
     setting(run, "--rewind", "load the whole topic again", action="store_true")
 
@@ -144,12 +147,14 @@ def _parser() -> argparse.ArgumentParser:
         setting(sub, "--z-threshold", "the deviations that raise an alert (3)", type=float)
         setting(sub, "--model-version", "the version to record the model under (v1.0.0)")
         setting(sub, "--model-path", "a new folder to save the model in")
+        summary = "the ranges that a tree may divide each input into (32)"
+        setting(sub, "--max-ranges", summary, dest="forest", metavar="N", type=_forest)
 
     stream = command("stream", _stream, "let a streaming job catch up")
     stream.add_argument("name", choices=STREAMS)
     setting(stream, "--model-path", "the saved model that 'estimates' scores with")
     for sub in (run, stream):
-        setting(sub, "--drain-seconds", "time for reading the stream (60), or 'none'", type=_limit)
+        setting(sub, "--drain-seconds", "start no further batch after this long", type=float)
 
     maintain = command("maintain", _maintain, "run an occasional upkeep job")
     maintain.add_argument("job", choices=MAINTENANCE_JOBS)

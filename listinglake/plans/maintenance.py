@@ -4,11 +4,16 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from listinglake.functions.dates import timestamp
 from listinglake.functions.parsing import POSTED_DATE_KEY
 from listinglake.operators.anomalies import recheck_alerts
 from listinglake.operators.bronze import first_loads
+from listinglake.operators.history import newest_updates
 from listinglake.operators.silver import fill_posted_dates
+from listinglake.plans.gold import refresh_gold
+from listinglake.plans.settings import RunSettings
 from listinglake.scale.checkpoints import materialize
+from listinglake.scale.joins import Lookup
 from listinglake.warehouse import Warehouse
 
 
@@ -21,13 +26,31 @@ def compact_bronze(warehouse: Warehouse) -> DataFrame:
 
 def backfill_posted_dates(warehouse: Warehouse, date_key: str = POSTED_DATE_KEY) -> DataFrame:
     """Date undated Silver rows from their payloads. The result also says which `was_filled`."""
-    dated = fill_posted_dates(warehouse.silver.read(), warehouse.bronze.read(), date_key)
+    silver, bronze = warehouse.silver.read(), warehouse.bronze.read()
+    dated = materialize(fill_posted_dates(silver, bronze, date_key))
     warehouse.silver.replace(dated)
     return dated
 
 
 def resolve_stale_alerts(warehouse: Warehouse, run_ts: datetime) -> DataFrame:
     """Close open alerts whose listing is back in range. The result also has `current_score`."""
-    rechecked = recheck_alerts(warehouse.alerts.read(), warehouse.features.read(), run_ts)
+    alerts, features = warehouse.alerts.read(), warehouse.features.read()
+    rechecked = materialize(recheck_alerts(alerts, features, run_ts))
     warehouse.alerts.replace(rechecked)
     return rechecked
+
+
+def apply_listing_updates(warehouse: Warehouse, settings: RunSettings) -> DataFrame:
+    """Replace edited listings in Silver by their newest usable version, then refresh Gold.
+
+    The result has the new rows only, each with its number of `rows_replaced`.
+    """
+    silver = warehouse.silver.read()
+    newest = newest_updates(warehouse.bronze.read(), silver, settings.min_score)
+    updates = materialize(newest.withColumn("processed_at", timestamp(settings.run_ts)))
+    edited = Lookup(updates.select("id"), ["id"], stored=True)
+    if edited.count:
+        others = edited.attach(silver, "left_anti")
+        warehouse.silver.replace(others.unionByName(updates.select(silver.columns)))
+    refresh_gold(warehouse, settings)
+    return updates.select(*silver.columns, "rows_replaced")

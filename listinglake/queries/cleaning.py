@@ -5,23 +5,23 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.parsing import POSTED_DATE_KEY, quality_flags, quality_score
 from listinglake.functions.payload import listing_id
-from listinglake.operators import audits, places, silver
+from listinglake.operators import audits, history, places, silver
 from listinglake.operators.gold import MIN_QUALITY_SCORE
 from listinglake.operators.ingest import LINEAGE, decode_messages
 from listinglake.plans import loading, maintenance
 from listinglake.queries.common import SETTINGS
-from listinglake.sources.exports import read_for_parsing, read_table, working_copy
+from listinglake.sources.exports import read_table, working_copy
 from listinglake.warehouse.schemas import BRONZE, DOCUMENTS, FEATURES, SILVER, TOPIC
 
 
 def parse_listing_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, area, room counts and coordinates of every raw listing, as numbers."""
-    return _parse_fields(read_for_parsing(spark, data_dir, BRONZE), silver.NUMBER_FIELDS)
+    return _parse_fields(read_table(spark, data_dir, BRONZE), silver.NUMBER_FIELDS)
 
 
 def parse_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Property type, address, city, district and title of every raw listing."""
-    return _parse_fields(read_for_parsing(spark, data_dir, BRONZE), silver.TEXT_FIELDS)
+    return _parse_fields(read_table(spark, data_dir, BRONZE), silver.TEXT_FIELDS)
 
 
 def score_listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def score_listing_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     document = F.col("document")
     flags = [flag.alias(name) for name, flag in quality_flags(document).items()]
     score = quality_score(document).alias("data_quality_score")
-    parsed = silver.with_document(read_for_parsing(spark, data_dir, BRONZE))
+    parsed = silver.with_document(read_table(spark, data_dir, BRONZE))
     return _with_lineage(parsed, *flags, score)
 
 
@@ -37,7 +37,7 @@ def clean_listings(
     spark: SparkSession, data_dir: str, date_key: str = POSTED_DATE_KEY
 ) -> DataFrame:
     """All of Bronze as typed, scored and dated listings with their lineage. Nothing is written."""
-    return silver.clean_listings(read_for_parsing(spark, data_dir, BRONZE), date_key, LINEAGE)
+    return silver.clean_listings(read_table(spark, data_dir, BRONZE), date_key, LINEAGE)
 
 
 def pending_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,12 +91,12 @@ def query_quality_listings(
 
 def payload_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and value types in the raw payloads, and since when, to spot a drifting source."""
-    return audits.payload_keys(read_for_parsing(spark, data_dir, BRONZE))
+    return audits.payload_keys(read_table(spark, data_dir, BRONZE))
 
 
 def parse_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written forms of numbers that cleaning cannot read, and how often they occur."""
-    return audits.parse_failures(read_for_parsing(spark, data_dir, BRONZE))
+    return audits.parse_failures(read_table(spark, data_dir, BRONZE))
 
 
 def rescore_on_parsed_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,16 +116,21 @@ def quality_gate_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missed_price_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings whose latest raw price is not Silver's, which never updates an id it knows."""
-    bronze = read_for_parsing(spark, data_dir, BRONZE)
+    bronze = read_table(spark, data_dir, BRONZE)
     return audits.stale_prices(bronze, read_table(spark, data_dir, SILVER))
 
 
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each listing's successive raw prices, to show how often and how far they are cut."""
+    return history.price_history(read_table(spark, data_dir, BRONZE))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids by the layers they have reached: what is waiting, filtered out or orphaned."""
     return audits.reconcile_layers(
         {
             "documents": read_table(spark, data_dir, DOCUMENTS).select("doc_id"),
-            "topic": decode_messages(read_for_parsing(spark, data_dir, TOPIC)).select("id"),
+            "topic": decode_messages(read_table(spark, data_dir, TOPIC)).select("id"),
             "bronze": read_table(spark, data_dir, BRONZE).select("id"),
             "silver": read_table(spark, data_dir, SILVER).select("id"),
             "features": read_table(spark, data_dir, FEATURES).select("id"),

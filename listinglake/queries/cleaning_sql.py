@@ -69,10 +69,11 @@ FROM silver_listings
 QUALITY_BUCKETS = """
 SELECT quality_bucket, count(*) AS record_count,
        row_number() OVER (ORDER BY quality_bucket DESC)::INTEGER AS sort_position
-FROM silver_listings ASOF JOIN (
-    VALUES ('Excellent (0.8-1.0)', 0.8), ('Good (0.6-0.8)', 0.6), ('Fair (0.4-0.6)', 0.4),
-           ('Poor (0-0.4)', '-infinity'::DOUBLE)
-) buckets(quality_bucket, lowest_score) ON data_quality_score >= lowest_score
+FROM (SELECT CASE WHEN data_quality_score >= 0.8 THEN 'Excellent (0.8-1.0)'
+                  WHEN data_quality_score >= 0.6 THEN 'Good (0.6-0.8)'
+                  WHEN data_quality_score >= 0.4 THEN 'Fair (0.4-0.6)'
+                  ELSE 'Poor (0-0.4)' END AS quality_bucket
+      FROM silver_listings)
 GROUP BY quality_bucket
 """
 
@@ -160,3 +161,22 @@ FROM (
     WHERE id <> 'unknown' GROUP BY id
 ) GROUP BY ALL
 """
+
+PRICE_RUNS = f"""
+WITH messages AS (
+    SELECT id, kafka_partition, kafka_offset, round(price) AS price, min(ingested_at) AS seen_at
+    FROM {_PARSED} WHERE round(price) > 0 AND id <> 'unknown' GROUP BY ALL),
+placed AS (
+    SELECT *, row_number() OVER seen AS place, price IS DISTINCT FROM lag(price) OVER seen AS is_new
+    FROM messages WINDOW seen AS (PARTITION BY id ORDER BY seen_at, kafka_offset, price)),
+runs AS (
+    SELECT id, step_number, price, count(*) AS message_count, min(seen_at) AS first_seen,
+           max(seen_at) AS last_seen
+    FROM (SELECT *, (count_if(is_new) OVER (PARTITION BY id ORDER BY place))::BIGINT AS step_number
+          FROM placed)
+    GROUP BY ALL)
+SELECT *, price / previous_price AS price_ratio,
+       count(*) FILTER (price < previous_price) OVER (PARTITION BY id ORDER BY step_number)
+           AS cuts_so_far
+FROM (SELECT *, lag(price) OVER (PARTITION BY id ORDER BY step_number) AS previous_price FROM runs)
+"""

@@ -27,12 +27,14 @@ def best_rows(silver: str = "silver_listings") -> str:
 def features(silver: str = "silver_listings") -> str:
     return f"""(
         SELECT id, price, if(area > 0, price / area, NULL) AS price_per_sqm, area, bedrooms,
-               bathrooms, list_sum([0, bedrooms, bathrooms])::INTEGER AS rooms_total, city,
-               district, latitude, longitude, price > p75 AS is_high_value,
-               ['Budget', 'Standard', 'Premium', 'Luxury']
-                   [1 + len([q FOR q IN [p25, p50, p75] IF price > q])] AS price_category,
-               ['Small', 'Medium', 'Large', 'Very Large']
-                   [4 - len([top FOR top IN [50, 100, 200] IF area < top])] AS area_category
+               bathrooms,
+               greatest(least(coalesce(bedrooms, 0)::BIGINT + coalesce(bathrooms, 0), 2147483647),
+                        -2147483648)::INTEGER AS rooms_total,
+               city, district, latitude, longitude, price > p75 AS is_high_value,
+               CASE WHEN price <= p25 THEN 'Budget' WHEN price <= p50 THEN 'Standard'
+                    WHEN price <= p75 THEN 'Premium' ELSE 'Luxury' END AS price_category,
+               CASE WHEN area < 50 THEN 'Small' WHEN area < 100 THEN 'Medium'
+                    WHEN area < 200 THEN 'Large' ELSE 'Very Large' END AS area_category
         FROM (SELECT *, limits.* FROM (SELECT *, (SELECT q FROM {quartiles(silver)} q) AS limits
                                        FROM {best_rows(silver)}))
     )"""
@@ -110,3 +112,33 @@ FROM (SELECT *, [median(latitude) OVER place, median(longitude) OVER place] AS c
       WINDOW place AS (PARTITION BY city))
 WHERE distance_km > 100
 """
+
+RELISTED_PROPERTIES = rf"""
+SELECT DISTINCT id, min(location) OVER property AS location, property_type, area,
+       min(id) OVER property AS first_id, count(DISTINCT id) OVER property AS id_count,
+       count(*) OVER property AS row_count, min(price) OVER property AS min_price,
+       max(price) OVER property AS max_price
+FROM (SELECT *, trim(regexp_replace(lower(nfc_normalize(location)), '[\pZ\t-\r\x85]+', ' ', 'g'))
+                AS address
+      FROM {gated("(FROM silver_listings UNION ALL BY NAME FROM agency_listings)")})
+WHERE area > 0 AND property_type IS NOT NULL AND id <> 'unknown' AND address <> ''
+WINDOW property AS (PARTITION BY address, property_type, area)
+QUALIFY id_count >= 2
+"""
+
+VALUED_BY_COMPARABLES = f"""
+WITH located AS MATERIALIZED (
+    SELECT id, price, area, property_type, latitude, longitude FROM {best_rows()}
+    WHERE area > 0 AND property_type IS NOT NULL AND abs(latitude) <= 90 AND abs(longitude) <= 180
+      AND NOT (latitude = 0 AND longitude = 0)),
+nearest AS (
+    SELECT id, peer, rate, round(1000 * {_km("latitude", "longitude")})::INTEGER AS metres
+    FROM located JOIN (SELECT id AS peer, property_type, [latitude, longitude] AS centre,
+                              price / area AS rate FROM located) USING (property_type)
+    WHERE id <> peer AND abs(latitude - centre[1]) < 0.02 AND metres <= 2000
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY metres, peer) <= 5)
+SELECT id, price, count(peer)::INTEGER AS comparable_count,
+       first(peer ORDER BY metres, peer) AS nearest_id, max(metres) AS farthest_m,
+       area * median(rate) AS comparable_price, price / comparable_price AS price_ratio
+FROM located LEFT JOIN nearest USING (id) GROUP BY id, price, area
+"""

@@ -1,36 +1,34 @@
 """Setup and end-to-end runs over several layers."""
 
+from dataclasses import astuple
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.operators.anomalies import anomaly_summary
-from listinglake.plans import gold, runs
+from listinglake.plans import gold, maintenance, runs, validation
 from listinglake.plans.recovery import rehearse_recovery
 from listinglake.queries.alerts import new_alerts
-from listinglake.queries.common import SETTINGS
+from listinglake.queries.common import RUN_TIME, SETTINGS
 from listinglake.scale.checkpoints import scratch_folder
 from listinglake.sources.exports import import_tables, read_table, working_copy
 from listinglake.sources.topics import FolderTopic
 from listinglake.warehouse import Warehouse, schemas
-from listinglake.warehouse.catalogs import Metastore
+from listinglake.warehouse.catalogs import NAMES_LAST, NAMES_VANISH, Metastore
 from listinglake.warehouse.views import VIEWS, View
 
 
 def setup_tables_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a warehouse in the metastore, load the export, set up again, and list its objects."""
-    root = scratch_folder(spark, "warehouse")
-    warehouse = Warehouse(spark, root, Metastore(spark, root, prefix=f"listinglake_{root[-12:]}_"))
-    warehouse.setup()
-    import_tables(warehouse, data_dir)
+    warehouse = _imported_into_metastore(spark, data_dir)
     warehouse.setup()
 
     def describe(item: schemas.TableSchema | View) -> DataFrame:
         rows = warehouse.read_named(item)
         return rows.selectExpr(
             f"'{item.name}' AS object_name",
-            f"'{'view' if isinstance(item, View) else 'table'}' AS object_type",
+            f"'{_kind(item)}' AS object_type",
             f"'{item.layer}' AS layer",
             f"{len(rows.columns)} AS column_count",
             "count(*) AS row_count",
@@ -39,6 +37,44 @@ def setup_tables_and_views(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(describe, (*schemas.WAREHOUSE_TABLES, *VIEWS)))
 
 
+def lasting_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the tables and views, find each from a new session, and say if its name will last.
+
+    Names outlive the process only in a lasting catalog; `note` says what that takes.
+    """
+    catalog, client = _imported_into_metastore(spark, data_dir).catalog, spark.newSession()
+
+    def describe(item: schemas.TableSchema | View) -> DataFrame:
+        name = catalog.sql_name(item)
+        facts = {
+            "object_name": item.name,
+            "object_type": _kind(item),
+            "sql_name": name.replace("`", ""),
+            "found_by_new_session": client.catalog.tableExists(name),
+            "outlives_process": catalog.is_lasting,
+            "note": NAMES_LAST if catalog.is_lasting else NAMES_VANISH,
+        }
+        columns = [F.lit(value).alias(column) for column, value in facts.items()]
+        return spark.table(name).select(*columns, F.expr("count(*) AS row_count"))
+
+    return reduce(DataFrame.union, map(describe, (*schemas.WAREHOUSE_TABLES, *VIEWS)))
+
+
+def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check keys, ranges and links in every layer, quarantine failing rows, and count them."""
+    warehouse = working_copy(spark, data_dir, *schemas.WAREHOUSE_TABLES)
+    outcomes = [astuple(outcome) for outcome in validation.validate(warehouse, RUN_TIME)]
+    columns = "rule_name string, checked_rows bigint, failed_rows bigint"
+    return spark.createDataFrame(outcomes, columns)
+
+
+def apply_listing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry sellers' edits into Silver and Gold; return each new row with its price category."""
+    warehouse = working_copy(spark, data_dir, schemas.BRONZE, schemas.SILVER, *schemas.GOLD_TABLES)
+    updates = maintenance.apply_listing_updates(warehouse, SETTINGS)
+    return updates.join(warehouse.features.read().select("id", "price_category"), "id")
+
+
 def refresh_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge Silver into the three Gold tables, and report what each merge did."""
     warehouse = working_copy(spark, data_dir, schemas.SILVER, *schemas.GOLD_TABLES)
@@ -111,3 +147,15 @@ def refresh_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = working_copy(spark, data_dir, schemas.BRONZE, schemas.SILVER, *schemas.GOLD_TABLES)
     rehearse_recovery(warehouse, SETTINGS, ("silver", "gold"), failing=schemas.GOLD_TABLES)
     return warehouse.features.read()
+
+
+def _imported_into_metastore(spark: SparkSession, data_dir: str) -> Warehouse:
+    root = scratch_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, root, Metastore(spark, root, prefix=f"listinglake_{root[-12:]}_"))
+    warehouse.setup()
+    import_tables(warehouse, data_dir)
+    return warehouse
+
+
+def _kind(item: schemas.TableSchema | View) -> str:
+    return "view" if isinstance(item, View) else "table"

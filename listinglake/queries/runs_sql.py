@@ -1,7 +1,16 @@
 """The results of `runs` in DuckDB SQL."""
 
 from listinglake.queries.alerts_sql import new_alerts
-from listinglake.queries.common_sql import NEW_DOCUMENTS, WAITING_MESSAGES, landed, newly_cleaned
+from listinglake.queries.common_sql import (
+    NEW_DOCUMENTS,
+    RUN_TIME,
+    WAITING_MESSAGES,
+    gated,
+    json_object,
+    landed,
+    newly_cleaned,
+    parsed,
+)
 from listinglake.queries.listings_sql import features, merged_features
 from listinglake.queries.markets_sql import market, merged_market, merged_trends, trends
 
@@ -35,6 +44,12 @@ def _row_account(table: str, written: str, after: str | None = None) -> str:
                  count(*) AS rows_written FROM {written})"""
 
 
+def _rule(name: str, table: str, fails: str) -> str:
+    return f"""
+    SELECT '{name}' AS rule_name, count(*) AS checked_rows, count(*) FILTER (fails) AS failed_rows
+    FROM (SELECT {fails} AS fails FROM {table})"""
+
+
 WAREHOUSE_OBJECTS = " UNION ALL ".join(
     [
         _described("bronze_listings", "landing"),
@@ -99,3 +114,51 @@ _BRONZE_AFTER_LOAD = f"""(
 )"""
 
 MARKET_AFTER_FULL_LOAD = f"SELECT * FROM {merged_market(_silver_after(_BRONZE_AFTER_LOAD))}"
+
+_FAILURES = {
+    "bronze_listings": {
+        "bronze_id": "id IS NULL OR id = 'unknown'",
+        "bronze_json": f"{json_object('raw_data')} IS NULL",
+    },
+    "silver_listings": {
+        "silver_key": "count(*) OVER (PARTITION BY id) > 1",
+        "silver_amounts": "least(price, area) <= 0",
+        "silver_coordinates": "latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180",
+        "silver_date": "posted_date > processed_at::DATE",
+    },
+    "gold_features": {"features_source": "id NOT IN (SELECT id FROM silver_listings)"},
+    "price_predictions": {
+        "predictions_model": "model_version NOT IN (SELECT model_version FROM model_registry)"
+    },
+    "model_registry": {"registry_version": "count(*) OVER (PARTITION BY model_version) > 1"},
+    "anomaly_alerts": {
+        "alerts_listing": "property_id NOT IN (SELECT id FROM gold_features)",
+        "alerts_once": "count(*) OVER (PARTITION BY property_id, anomaly_type) > 1",
+        "alerts_state": "is_resolved IS NULL OR is_resolved = (resolved_at IS NULL)",
+    },
+}
+
+RULE_FAILURES = " UNION ALL ".join(
+    _rule(name, table, fails) for table, rules in _FAILURES.items() for name, fails in rules.items()
+)
+
+_FIRST_LOADS = """(
+    SELECT id, raw_data, kafka_partition, kafka_offset, min(ingested_at) AS loaded_at
+    FROM bronze_listings GROUP BY ALL
+)"""
+
+UPDATED_LISTINGS = f"""
+WITH stored AS (
+    SELECT id, max(processed_at) AS latest, min(posted_date) AS earliest, count(*) AS rows_replaced
+    FROM silver_listings WHERE id <> 'unknown' GROUP BY id),
+updates AS MATERIALIZED (
+    SELECT id, property_type, price, area, bedrooms, bathrooms, location, city, district, latitude,
+           longitude, description, earliest AS posted_date, {RUN_TIME} AS processed_at,
+           data_quality_score, rows_replaced
+    FROM {gated(parsed(_FIRST_LOADS))} JOIN stored USING (id) WHERE loaded_at > latest
+    QUALIFY row_number() OVER (PARTITION BY id
+        ORDER BY loaded_at DESC, kafka_offset DESC, kafka_partition DESC, raw_data DESC) = 1),
+silver AS MATERIALIZED (
+    FROM updates UNION ALL BY NAME FROM silver_listings ANTI JOIN updates USING (id))
+SELECT updates.*, price_category FROM updates JOIN {features("silver")} USING (id)
+"""

@@ -1,14 +1,20 @@
 """The streaming jobs, each run over an exported table replayed in several micro-batches."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from listinglake.plans import loading, maintenance
 from listinglake.plans.modelling import save_full_model
+from listinglake.plans.streams import run_stream
 from listinglake.queries.common import RUN_TIME, SETTINGS
 from listinglake.scale.checkpoints import scratch_folder
+from listinglake.scale.parallelism import concurrently
 from listinglake.sources.exports import read_table, replay, working_copy
 from listinglake.streaming import landing, scoring, upserts
 from listinglake.streaming.runner import Limits
-from listinglake.warehouse.schemas import ALERTS, FEATURES, SILVER, TOPIC
+from listinglake.warehouse.schemas import ALERTS, BRONZE, FEATURES, SILVER, TOPIC
 
 
 def stream_topic_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +35,7 @@ def stream_best_row_per_listing(spark: SparkSession, data_dir: str) -> DataFrame
     """Each listing's best version and its number of usable rows, kept by a stream."""
     warehouse = working_copy(spark, data_dir)
     upserts.keep_best_rows_current(replay(spark, data_dir, SILVER), warehouse)
-    return warehouse.table(upserts.BEST_LISTINGS).read()
+    return upserts.best_rows(warehouse)
 
 
 def stream_market_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +55,24 @@ def stream_price_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.trends.read().drop("updated_at")
 
 
+def keep_gold_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the streamed market and trends right while Silver is first loaded and then rewritten.
+
+    Returns the trends table, with each city's listings according to the market table.
+    """
+    warehouse = working_copy(spark, data_dir, SILVER, BRONZE)
+    warehouse.create(SILVER)
+    both_streams = [partial(run_stream, name, warehouse, SETTINGS) for name in ("market", "trends")]
+    concurrently(spark, *both_streams)
+    loading.append_silver(warehouse, SETTINGS)
+    concurrently(spark, *both_streams)
+    maintenance.backfill_posted_dates(warehouse)
+    concurrently(spark, *both_streams)
+    total = F.sum("total_listings").alias("city_listings")
+    cities = warehouse.market.read().groupBy("city").agg(total)
+    return warehouse.trends.read().drop("updated_at").join(cities, "city")
+
+
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on outlying prices as messages arrive; return each new alert with its message."""
     warehouse = working_copy(spark, data_dir, FEATURES, ALERTS)

@@ -3,6 +3,7 @@
 from listinglake.queries.alerts_sql import scored
 from listinglake.queries.common_sql import INSPECTED_MESSAGES, gated, landed, newly_cleaned, parsed
 from listinglake.queries.listings_sql import best_rows
+from listinglake.queries.markets_sql import segments, trends
 
 CLEANED_MESSAGES = f"SELECT * FROM {newly_cleaned(landed(INSPECTED_MESSAGES))}"
 
@@ -38,3 +39,15 @@ MESSAGES_TO_VALUE = f"""
 SELECT kafka_partition, kafka_offset, id, city, area, price
 FROM {parsed(landed(INSPECTED_MESSAGES))} WHERE area > 0
 """
+
+TRENDS_AFTER_BACKFILL = f"""
+WITH offers AS (
+    SELECT id, min(posted_date) AS offered FROM {parsed("bronze_listings")}
+    WHERE id <> 'unknown' GROUP BY id),
+silver AS MATERIALIZED (
+    SELECT * REPLACE (coalesce(posted_date, offered) AS posted_date)
+    FROM (FROM silver_listings UNION ALL FROM {newly_cleaned("bronze_listings")})
+    LEFT JOIN offers USING (id))
+SELECT * FROM {trends("silver")}
+JOIN (SELECT city, count(*) AS city_listings FROM {segments("silver")} GROUP BY city) USING (city)
+"""

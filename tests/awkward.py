@@ -14,6 +14,7 @@ from tests.support import EARLIER
 CITIES = ["Sông Mây"] * 4 + ["Núi Gió", "sông mây", "", "Unknown", None, "*", "Ｚ", "🏠"]
 DISTRICTS = ["Khu 1", "Khu 1", "Khu 2", "", "Unknown", None]
 TYPES = ["Nhà", "Nhà", "Đất", None]
+ADDRESSES = ["X", " x\xa0", "Đê  Sen", "đe\u0302\tSEN\n", "De Sen", "\u2003", None]
 VERSIONS = ["v0.9.0", "v0.10.0", "v1.0.0", "baseline", "it's"]
 ALERT_TYPES = ["PRICE_OUTLIER", "PRICE_PER_SQM_OUTLIER", "HAND_MADE"]
 MONTHS = [(1970, 1), (2024, 1), (2024, 11), (2024, 12), (2025, 1), (2025, 3), (2052, 6)]
@@ -133,7 +134,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list]:
         }
         for number in range(60)
     ]
+    for row in silver:
+        row["longitude"] = pick([106.5, 106.5, 106.5 + 10 ** rng.uniform(-6, -1), 999.0, None])
+    adverts = [
+        pick(silver) | {"row_key": n, "id": some_id(250, 300), "location": pick(ADDRESSES)}
+        for n in range(200)
+    ]
     return {
+        "agency_listings": adverts,
         "listing_documents": [
             (f"id{number}", pick([document({"$oid": f"id{number}"})] * 9 + ["[1]", "{"]))
             for number in range(300, 380)
