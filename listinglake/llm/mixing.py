@@ -57,12 +57,10 @@ class Mix:
         return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
     def blocks(self) -> DataFrame:
-        """The mix itself: for each `shard` and `slot` its source, epoch, words, doc_ids and text."""
-        pieces = self._with_pieces(["doc_id", "row_hash"]).select(
-            "doc_id", "row.source", F.inline(F.arrays_zip("spans", "pieces"))
-        )
-        in_order = F.expr("sort_array(collect_list(struct(spans.at, doc_id, pieces))) AS parts")
-        slots = pieces.groupBy("spans.shard", "spans.slot", "source", "spans.epoch")
+        """The mix itself: each `shard` and `slot` with its source, epoch, words, doc_ids, text."""
+        pieces = self._with_pieces().selectExpr("row", "inline(arrays_zip(spans, pieces))")
+        in_order = F.expr("sort_array(collect_list(struct(spans.at, row.doc_id, pieces))) AS parts")
+        slots = pieces.groupBy("spans.shard", "spans.slot", "row.source", "spans.epoch")
         packed = slots.agg(F.sum("spans.words").alias("words"), in_order)
         text = F.array_join("parts.pieces", "\n")
         return packed.withColumns({"doc_ids": F.col("parts.doc_id"), "text": text}).drop("parts")
@@ -72,24 +70,26 @@ class Mix:
 
         A text that is taken whole is unchanged, and so are all other columns.
         """
-        used = self._with_pieces(["doc_id", "row_hash", "place", "epoch"])
+        used = self._with_pieces("place", "epoch")
         text = F.when(F.col("is_whole"), F.col("row.text")).otherwise(F.array_join("pieces", ""))
         return used.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
-    def _with_pieces(self, keys: list[str]) -> DataFrame:
-        """For each group of taken spans: its input `row`, and the text of each span."""
+    def _with_pieces(self, *apart_by: str) -> DataFrame:
+        """Each input `row` with its taken `spans` and their texts, through one shuffle of the rows.
+
+        Identical rows have all their spans under one key, so only one of them is sent along.
+        """
         span = F.struct("first_word", "words", "at", "shard", "slot", "epoch")
-        groups = self.spans.where("words > 0").groupBy(*keys)
+        key = F.struct("doc_id", "row_hash").alias("key")
+        groups = self.spans.where("words > 0").groupBy(key, *apart_by)
         groups = groups.agg(
             F.sort_array(F.collect_list(span)).alias("spans"),
             F.expr("sum(words) = max(size) AS is_whole"),
         )
-        rows = self.docs.select(
-            F.col("doc_id").alias("row_id"), _row_hash().alias("hash"), F.struct("*").alias("row")
-        )
-        copy = F.row_number().over(Window.partitionBy("row_id", "hash").orderBy("hash"))
-        rows = rows.repartition("hash").withColumn("copy", copy).where("copy = 1")
-        joined = groups.join(rows, F.expr("row_hash = hash")).where("doc_id <=> row_id")
+        rows = self.docs.select("doc_id", _row_hash(), F.struct("*").alias("row"))
+        copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+        different = rows.select(key, "row").withColumn("copy", copy).where("copy = 1")
+        joined = groups.join(different, "key")
         # The outer transform binds the words, so that a text is split once for all of its spans.
         words = F.regexp_extract_all("row.text", F.lit(_WORD_AND_GAP), 0)
         return joined.withColumn("pieces", F.transform(F.array(words), _cut_spans)[0])
@@ -107,7 +107,7 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
     """
     spark = docs.sparkSession
     size = batchwise(spark, _word_counts, "bigint", whole_text()).alias("size")
-    sized, _ = settle(docs.select("doc_id", "source", _row_hash().alias("row_hash"), size))
+    sized, _ = settle(docs.select("doc_id", "source", _row_hash(), size))
     sources = _source_targets(sized, weights, settings)
     draws = BlockDraws(
         sources["source_size"].to_numpy(),
@@ -198,7 +198,7 @@ def _cut_spans(words: Column) -> Column:
 
 
 def _row_hash() -> Column:
-    return F.xxhash64("doc_id", "source", "text")
+    return F.xxhash64("doc_id", "source", "text").alias("row_hash")
 
 
 def _word_counts(texts: pa.Array) -> pa.Array:
