@@ -12,6 +12,9 @@ TOXIC_FROM = 0.7
 SAMPLE_ROWS = 4_000
 SAMPLE_BYTES = 6 * 1024 * 1024
 
+# A text above this share of the sample is drawn last, so that it cannot crowd out the others.
+_HUGE_SHARE = 0.05
+
 
 def train_toxicity(
     docs: DataFrame,
@@ -39,10 +42,10 @@ def train_toxicity(
         marked.where(F.col("toxic") == label).orderBy("draw").limit(sample_rows) for label in (0, 1)
     )
     drawn = docs.select("doc_id", whole_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
-    so_far = Window.partitionBy("toxic").orderBy("draw", "text")
+    size = F.octet_length("text") + 1
+    so_far = Window.partitionBy("toxic").orderBy(size > sample_bytes * _HUGE_SHARE, "draw", "text")
     sample = (
-        drawn.where(F.octet_length("text") <= sample_bytes)
-        .withColumn("spent", F.sum(F.octet_length("text") + 1).over(so_far))
+        drawn.withColumn("spent", F.sum(size).over(so_far))
         .where(F.col("spent") <= sample_bytes)
         .toArrow()
         .sort_by([("toxic", "ascending"), ("spent", "ascending")])
