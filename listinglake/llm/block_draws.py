@@ -76,8 +76,9 @@ class BlockDraws:
         is_whole = index < whole_blocks
         block[is_whole] = permute(index[is_whole], whole_blocks[is_whole], keys[is_whole])
         slot = np.random.default_rng([self.seed, shard]).permutation(len(source))
+        values = [np.full_like(slot, shard), slot, source, block, epoch, filled]
         names = ["shard", "slot", "source_number", "block", "epoch", "filled"]
-        return pa.record_batch([np.full_like(slot, shard), slot, source, block, epoch, filled], names)
+        return pa.record_batch(values, names)
 
     def source_counts(self, shard: int) -> tuple[np.ndarray, np.ndarray]:
         """Each source's slots in all earlier shards, and in this one.

@@ -69,7 +69,9 @@ def hub_pairs(prefixes: DataFrame, settings: DedupSettings) -> DataFrame:
     return pairs.selectExpr("greatest(id, hub.id) AS id", "least(id, hub.id) AS other")
 
 
-def missing_links(prefixes: DataFrame, sets: DataFrame, settings: DedupSettings) -> DataFrame | None:
+def missing_links(
+    prefixes: DataFrame, sets: DataFrame, settings: DedupSettings
+) -> DataFrame | None:
     """Links (id, other) for all crowded texts that are linked to a component not yet their own.
 
     `prefixes` also gives each text's `component` so far. A text is compared only with components

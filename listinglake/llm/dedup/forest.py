@@ -108,7 +108,8 @@ def _most_unequal_bits(settings: DedupSettings) -> int:
     """A pair on the threshold differs in each sketch bit with a chance of (1 - threshold) / 2."""
     chance, tail = (1 - settings.threshold) / 2, 0.0
     for unequal in range(SKETCH_BITS, 0, -1):
-        tail += comb(SKETCH_BITS, unequal) * chance**unequal * (1 - chance) ** (SKETCH_BITS - unequal)
+        equal = SKETCH_BITS - unequal
+        tail += comb(SKETCH_BITS, unequal) * chance**unequal * (1 - chance) ** equal
         if tail > _BITS_RISK:
             return unequal
     return 0
@@ -116,5 +117,5 @@ def _most_unequal_bits(settings: DedupSettings) -> int:
 
 def _findings(**columns) -> pa.Table:
     rows = len(columns["id"])
-    filled = {name: columns.get(name, pa.nulls(rows, kind)) for name, kind in _FINDING_TYPES.items()}
-    return pa.table(filled, pa.schema(_FINDING_TYPES))
+    nulls = {name: pa.nulls(rows, kind) for name, kind in _FINDING_TYPES.items()}
+    return pa.table(nulls | columns, pa.schema(_FINDING_TYPES))

@@ -56,7 +56,7 @@ def drop_near_duplicates(docs: DataFrame, settings: DedupSettings = DedupSetting
     surplus, size = settle(by_id, repeated="int(kept)")
     rest = Lookup(surplus.select("doc_id"), ["doc_id"], stored=True).attach(docs, "left_anti")
     if size["repeated"]:
-        repeated = lookup_join(docs, surplus.where("kept").select("doc_id"), ["doc_id"], "left_semi")
+        repeated = lookup_join(docs, surplus.where("kept"), ["doc_id"], "left_semi")
         rest = rest.unionByName(repeated.dropDuplicates(["doc_id"]))
     return rest.select(*(f"`{name}`" for name in docs.columns))
 

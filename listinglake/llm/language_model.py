@@ -77,7 +77,7 @@ def score_with_ngrams(
         paired = chunks.groupBy("chunk").cogroup(answers)
         return paired.applyInArrow(lambda row, its_answers: function(row, its_answers), schema)
 
-    tallies = per_chunk(partial(_tally_deleted, corpus), "bucket bigint, cell bigint, events bigint")
+    tallies = per_chunk(partial(_tally_deleted, corpus), "bucket long, cell long, events long")
     scores = per_chunk(partial(_score_chunk, corpus, _learn_weights(tallies, corpus)), SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 

@@ -114,9 +114,8 @@ class NoticeFinder:
             for start, end in pairwise(len(phrase) * part // parts for part in range(parts + 1)):
                 seeds[phrase[start:end]].append((notice, end))
             # The final space is part of the match, so that insertions can come before it.
-            self._patterns[notice] = [
-                regex.compile(f"(?:{regex.escape(phrase)} ){{e<={edits}}}") for edits in range(parts)
-            ]
+            group = f"(?:{regex.escape(phrase)} )"
+            self._patterns[notice] = [regex.compile(f"{group}{{e<={n}}}") for n in range(parts)]
         self._seeds = ahocorasick.Automaton()
         for seed, owners in seeds.items():
             self._seeds.add_word(seed, owners)
@@ -158,12 +157,12 @@ class NoticeFinder:
         return sorted(found, key=lambda match: (*match[:2], match[2].label, match[2].phrase))
 
     def _verify(self, plain: str, starts: np.ndarray, notice: Notice, at: int) -> Iterator[tuple]:
-        """Try each run of words whose ends are within the allowed edits of where a seed puts them."""
+        """Try each run of words whose ends lie within `max_edits` of where a seed puts them."""
         slack, end = notice.max_edits, at + len(notice.phrase) + 1
         near = starts.searchsorted([at - slack, at + slack + 1, end - slack, end + slack + 1])
         for word in range(near[0], near[1]):
             for after in range(max(near[2], word + 1), near[3]):
                 run, patterns = plain[starts[word] : starts[after]], self._patterns[notice]
                 if patterns[-1].fullmatch(run):
-                    fits = (edits for edits, pattern in enumerate(patterns) if pattern.fullmatch(run))
-                    yield next(fits), word, after, notice
+                    edits = next(n for n, pattern in enumerate(patterns) if pattern.fullmatch(run))
+                    yield edits, word, after, notice

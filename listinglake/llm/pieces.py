@@ -93,7 +93,9 @@ class PieceModel:
         symbols = np.where(known < 0, self.byte_ids[data], known)
         return symbols[stays], offsets_of(segment_sums(stays, borders))
 
-    def _merge_in_rounds(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+    def _merge_in_rounds(
+        self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+    ) -> None:
         """In each round, every word merges its leftmost pair of the best rank, all at once.
 
         `live` lists the remaining symbols of the unfinished words, and `pairs` what each forms
@@ -129,14 +131,14 @@ class PieceModel:
                 key = symbols[left] * self.size + symbols[right]
                 if key in self._pair_keys:
                     pair = self._pair_keys.get_loc(key)
-                    rank = int(self._pair_ranks[pair])
-                    heapq.heappush(waiting, (rank, left, right, symbols[left], symbols[right], pair))
+                    rank, halves = int(self._pair_ranks[pair]), (symbols[left], symbols[right])
+                    heapq.heappush(waiting, (rank, left, right, halves, pair))
 
         for position in range(end - 1):
             offer(position, position + 1)
         while waiting:
-            _, left, right, left_id, right_id, pair = heapq.heappop(waiting)
-            if symbols[left] == left_id and symbols[right] == right_id:
+            _, left, right, halves, pair = heapq.heappop(waiting)
+            if (symbols[left], symbols[right]) == halves:
                 symbols[left], symbols[right] = int(self._pair_ids[pair]), _ABSORBED
                 after[left], before[after[right]] = after[right], left
                 offer(before[left], left)

@@ -23,7 +23,7 @@ _HITS = "query_ids array<bigint>, vec_ids array<bigint>, scores array<bigint>"
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """floor(scale * x) for each component; null if the vector or a component is null or not finite."""
+    """floor(scale * x) for each component; null unless all of them are finite numbers."""
     values = vector.cast("array<double>")
     is_finite = F.forall(values, lambda x: F.abs(x) < float("inf"))
     return F.when(is_finite, F.transform(values, lambda x: F.floor(x * scale)))
@@ -104,7 +104,8 @@ def _search_tiles(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
         query_ids, points, floors = unpack_arrays(tile["queries"])
         asker = ids = scores = np.zeros(0, np.int64)
         if tile["tree"]:
-            asker, ids, scores = KdTree.from_bytes(tile["tree"]).search(query_ids, points, k, floors)
+            tree = KdTree.from_bytes(tile["tree"])
+            asker, ids, scores = tree.search(query_ids, points, k, floors)
         is_kth = np.arange(len(asker)) - np.searchsorted(asker, asker) == k - 1
         floors[asker[is_kth]] = np.column_stack([scores, ids])[is_kth]
         yield pa.record_batch(

@@ -65,7 +65,8 @@ class Bags:
         split = Words.of(pc.utf8_lower(texts), _SEPARATORS)
         vocabulary, numbers = split.distinct()
         size = max(len(vocabulary), 1)
-        keys, counts = np.unique(segment_numbers(split.offsets) * size + numbers, return_counts=True)
+        occurrences = segment_numbers(split.offsets) * size + numbers
+        keys, counts = np.unique(occurrences, return_counts=True)
         text, words = np.divmod(keys, size)
         text_offsets = np.searchsorted(text, np.arange(len(texts) + 1))
         buckets, word_offsets = _subword_buckets(vocabulary)

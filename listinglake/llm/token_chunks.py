@@ -25,7 +25,7 @@ _CHUNKS_PER_TASK = 1 << 24
 
 @dataclass(frozen=True)
 class TokenChunk:
-    """Text i is `hashes[offsets[i]:offsets[i + 1]]`, its end token last. `trains[i]` is its fold."""
+    """Text i is `hashes[offsets[i]:offsets[i + 1]]`, its end token last, and `trains[i]` or not."""
 
     hashes: np.ndarray
     offsets: np.ndarray
@@ -49,7 +49,7 @@ class TokenChunk:
         return np.unique(keys, return_inverse=True)
 
     def pack(self) -> bytes:
-        """Each word's hash once, then the tokens as frequency ranks, one byte position at a time."""
+        """Each word's hash once, then the tokens as frequency ranks, byte plane by byte plane."""
         numbers, vocabulary = pd.factorize(self.hashes)
         by_frequency = np.argsort(-np.bincount(numbers), kind="stable")
         ranks = np.argsort(by_frequency).astype("<u4")[numbers]

@@ -145,7 +145,8 @@ def _unpack_archives(strict: bool, batches: Iterable[pa.RecordBatch]) -> Iterato
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for offset, record in warc_format.read_records(memoryview(content.as_buffer()).cast("B")):
+            archive = memoryview(content.as_buffer()).cast("B")
+            for offset, record in warc_format.read_records(archive):
                 if isinstance(record, Record):
                     rows.append({"archive": path, "offset": offset, **_columns(record)})
                     size += len(record.payload) + sum(map(len, record.fields.values()))

@@ -41,7 +41,9 @@ class Record:
     payload: bytes
 
 
-def format_record(fields: Mapping[str, object], http: Mapping[str, object], payload: bytes) -> bytes:
+def format_record(
+    fields: Mapping[str, object], http: Mapping[str, object], payload: bytes
+) -> bytes:
     """A record whose block is a successful HTTP response."""
     response = _format_head("HTTP/1.1 200 OK", http)
     described = {

@@ -120,7 +120,8 @@ def test_odd_rows_are_scored(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "a b"), (1, "a b"), (None, None)]])
 def test_without_training_texts_everything_is_the_unknown_word(spark, rows):
     scored = by_id(score_with_ngrams(frame(spark, "doc_id bigint, text string", rows), F.lit(True)))
-    assert [(row.doc_id, row.base_score, row.score) for row in scored] == [(r[0], 0, 0) for r in rows]
+    expected = [(doc_id, 0, 0) for doc_id, _ in rows]
+    assert [(row.doc_id, row.base_score, row.score) for row in scored] == expected
 
 
 def test_the_model_beats_the_base_on_held_out_sample_documents(spark, sample_dir):

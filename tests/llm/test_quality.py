@@ -20,7 +20,7 @@ def plain_measures(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     seen = Counter(triples)
-    covered = {at + step for at, three in enumerate(triples) if seen[three] > 1 for step in range(3)}
+    covered = {at + n for at, three in enumerate(triples) if seen[three] > 1 for n in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 

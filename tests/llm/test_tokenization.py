@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from listinglake.llm import pieces, queries
+from listinglake.llm.__main__ import main
 from listinglake.llm.token_counts import count_batch, count_tokens, whole_tokens
 from listinglake.llm.tokenization import decode_batch, decode_pieces, encode_batch, encode_pieces
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sample_rows
@@ -91,8 +92,9 @@ def test_odd_rows_are_counted_as_by_the_library(choppy_spark, piece_model, libra
         assert row.n_bytes == len((text or "").encode())
 
 
-def test_the_report_counts_every_sample_document(spark, sample_dir, library):
-    rows = by_id(queries.token_counts(spark, sample_dir))
+def test_the_command_line_counts_every_sample_document(spark, sample_dir, library, tmp_path):
+    main(["token_counts", sample_dir, str(tmp_path / "counts")])
+    rows = by_id(spark.read.parquet(str(tmp_path / "counts")))
     for row, doc in zip(rows, sample_rows(sample_dir), strict=True):
         tokens = len(library.encode(doc["text"]))
         assert tuple(row) == (doc["doc_id"], len(doc["text"].encode()), tokens, tokens > 4096)

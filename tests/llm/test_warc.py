@@ -60,7 +60,7 @@ def test_the_dictionary_comes_from_the_leading_frame(pack):
     ],
 )
 def test_a_bad_record_is_named_and_the_next_is_read(old, new, complaint):
-    bad, good = results(zstandard.compress(record().replace(old, new)) + zstandard.compress(record()))
+    bad, good = results(b"".join(map(zstandard.compress, [record().replace(old, new), record()])))
     assert complaint in str(bad) and good.payload == b"hello"
 
 
