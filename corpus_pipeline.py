@@ -3,6 +3,8 @@
 Each stage takes (spark, docs, sf_dir) and works on everything that the one before it kept.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from listinglake.llm.quality import keep_good_documents
 from listinglake.llm.tokenization import decode_pieces, encode_pieces
 from listinglake.llm.toxicity import drop_toxic_documents, train_toxicity
 from listinglake.scale.checkpoints import scratch_folder
+from listinglake.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn an export's documents into a training mix.")
+    parser.add_argument("export", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.export).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
