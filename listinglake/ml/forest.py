@@ -75,7 +75,8 @@ class TrainingSet:
         summary = rows.selectExpr("count(*)", "min(price)", "avg(price)", "max(price)")
         count, *prices = summary.first()
         cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(max(count / ROWS_PER_TASK, cores / CORES_PER_PARTITION, FEWEST_PARTITIONS))
+        wanted = max(count / ROWS_PER_TASK, cores / CORES_PER_PARTITION)
+        tasks = max(math.ceil(wanted), FEWEST_PARTITIONS)
         # Bootstrap samples follow row positions, so positions are made to depend on ids alone.
         vectors = (
             assemble_features(rows, codes)
@@ -101,7 +102,7 @@ class PriceModel:
     highest_price: float
 
     def predict_prices(self, rows: DataFrame, name: str = "predicted_price") -> DataFrame:
-        """Add the mean estimate of all trees, to a table or a stream, in one pass without a shuffle.
+        """Add the mean estimate of all trees to a table or a stream, in one unshuffled pass.
 
         The trees are broadcast; their number and depth bound their size, whatever the data.
         """

@@ -25,7 +25,7 @@ def district_rate_predictions(features: DataFrame) -> DataFrame:
     """
     listings = fill_unknown(training_rows(features), DISTRICT)
     listings = listings.withColumn("scope", F.to_json(F.array(*DISTRICT)))
-    groups = _group_sums(listings.withColumn("scope", F.explode(F.array("scope", F.lit("country")))))
+    groups = _group_sums(listings.withColumn("scope", F.expr("explode(array(scope, 'country'))")))
     sums = F.struct("top_price", "rest_price", "top_area", "rest_area")
     country = groups.rows.where("scope = 'country' AND members > 1").select(sums)
     peers = F.when(F.col("members") > 1, sums).otherwise(country.scalar())
@@ -48,7 +48,8 @@ def _group_sums(listings: DataFrame) -> Lookup:
     tops = listings.groupBy("scope").agg(*(F.max(name).alias(f"top_{name}") for name in measures))
     rest = "sum(if({0} < top_{0}, {0}, 0)) + (count_if({0} = top_{0}) - 1) * top_{0} AS rest_{0}"
     sums = (F.expr("count(*) AS members"), *(F.expr(rest.format(name)) for name in measures))
-    return Lookup(lookup_join(listings, tops, ["scope"]).groupBy(tops.columns).agg(*sums), ["scope"])
+    groups = lookup_join(listings, tops, ["scope"]).groupBy(tops.columns)
+    return Lookup(groups.agg(*sums), ["scope"])
 
 
 def accuracy_by_city(predictions: DataFrame, features: DataFrame) -> DataFrame:

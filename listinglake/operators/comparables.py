@@ -35,7 +35,8 @@ def value_by_comparables(listings: DataFrame, count: int = COMPARABLES) -> DataF
     """
     located = materialize(
         listings.where("area > 0 AND property_type IS NOT NULL")
-        .where("abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)")
+        .where("abs(latitude) <= 90 AND abs(longitude) <= 180")
+        .where("latitude != 0 OR longitude != 0")
         .select("id", "price", "area", *_POINT)
     )
     peers = F.expr(f"slice(filter(nearest, peer -> peer.id != id), 1, {count})")

@@ -39,7 +39,8 @@ def newest_updates(
     age = F.row_number().over(Window.partitionBy("id").orderBy(*map(F.desc, recency)))
     cleaned = clean_listings(messages, keep=(*recency, "first_posted", "rows_replaced"))
     newest = quality_gate(cleaned, min_score).withColumn("age", age).where("age = 1")
-    return newest.withColumn("posted_date", F.col("first_posted")).drop(*recency, "age", "first_posted")
+    dated = newest.withColumn("posted_date", F.col("first_posted"))
+    return dated.drop(*recency, "age", "first_posted")
 
 
 def price_history(bronze: DataFrame) -> DataFrame:

@@ -40,8 +40,8 @@ def relisted_properties(adverts: DataFrame, min_score: float = MIN_QUALITY_SCORE
         F.expr("min(min_price) AS min_price"),
         F.expr("max(max_price) AS max_price"),
     )
-    members = lookup_join(per_id.select(*PROPERTY, "id"), properties.where("id_count > 1"), PROPERTY)
-    return members.select(
+    relisted = properties.where("id_count > 1")
+    return lookup_join(per_id.select(*PROPERTY, "id"), relisted, PROPERTY).select(
         *("id", "location", "property_type", "area", "first_id"),
         *("id_count", "row_count", "min_price", "max_price"),
     )

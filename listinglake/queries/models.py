@@ -127,7 +127,8 @@ def tune_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def measure_split_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """What split points fine enough for single cities and districts do to a smaller forest."""
     forest = replace(SETTINGS.forest, trees=TUNING_TREES)
-    return evaluation.compare_resolutions(_training_rows(spark, data_dir), SPLIT_RESOLUTIONS, forest)
+    rows = _training_rows(spark, data_dir)
+    return evaluation.compare_resolutions(rows, SPLIT_RESOLUTIONS, forest)
 
 
 def backtest_price_model(

@@ -123,7 +123,7 @@ _FAILURES = {
     "silver_listings": {
         "silver_key": "count(*) OVER (PARTITION BY id) > 1",
         "silver_amounts": "least(price, area) <= 0",
-        "silver_coordinates": "latitude NOT BETWEEN -90 AND 90 OR longitude NOT BETWEEN -180 AND 180",
+        "silver_coordinates": "abs(latitude) > 90 OR abs(longitude) > 180",
         "silver_date": "posted_date > processed_at::DATE",
     },
     "gold_features": {"features_source": "id NOT IN (SELECT id FROM silver_listings)"},

@@ -64,7 +64,8 @@ def replay(
     batches = max(FEWEST_BATCHES, math.ceil(table.size() / limit))
     if len(rows.inputFiles()) < batches:
         table = Folder(spark, scratch_folder(spark, "replay"))
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(table.path)
+        file_rows = math.ceil(rows.count() / batches)
+        rows.write.option("maxRecordsPerFile", file_rows).parquet(table.path)
     limit = min(limit, math.ceil(table.size() / FEWEST_BATCHES))
     reader = spark.readStream.schema(rows.schema)
     return reader.option("maxBytesPerTrigger", limit).parquet(table.path)

@@ -49,7 +49,7 @@ class FolderTopic:
         return self.table.stream()
 
     def publish(self, messages: DataFrame, run_ts: datetime) -> int:
-        """Each task continues the partition of its own number, so payloads are written in one go."""
+        """Each task continues the partition of its own number, so payloads are written once."""
         used = self.read().select(*LINEAGE)
         if self.consumed:
             used = used.union(self.consumed.read().select(*LINEAGE))

@@ -10,7 +10,6 @@ from dataclasses import dataclass, field
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from listinglake.scale.joins import Lookup
 from listinglake.warehouse.folders import Folder
@@ -26,7 +25,7 @@ BatchWriter = Callable[[DataFrame, str], Mapping[str, int]]
 
 @dataclass(frozen=True)
 class Limits:
-    """When to stop although more may have arrived. The first batch always runs, so loads progress."""
+    """When to stop although more may have arrived. One batch always runs, so loads progress."""
 
     seconds: float | None = None
     batches: int | None = None

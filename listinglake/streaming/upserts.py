@@ -59,7 +59,8 @@ def keep_current(
     def write_batch(changed: DataFrame, load: str) -> dict[str, int]:
         return {"upserted": table.upsert(changed, run_ts).written}
 
-    return drain(aggregate, folder, write_batch, limits, table.spark.sparkContext.defaultParallelism)
+    cores = table.spark.sparkContext.defaultParallelism
+    return drain(aggregate, folder, write_batch, limits, state_partitions=cores)
 
 
 def keep_trends_current(

@@ -4,6 +4,8 @@ import json
 import random
 from datetime import date, timedelta
 
+from pyspark.sql import functions as F
+
 from listinglake.operators.comparables import value_by_comparables
 from listinglake.operators.history import price_history
 from listinglake.operators.relistings import relisted_properties
@@ -105,7 +107,7 @@ def test_the_quarantine_holds_each_failing_row_once_per_rule(spark, awkward_dir)
 
 
 def test_trends_run_on_past_the_year_9999(spark):
-    row = frame(spark, SILVER.ddl, [silver_row("a")]).drop("posted_date")
-    rows = row.selectExpr("*", "explode(array(DATE'9999-12-31', DATE'+10000-01-01')) AS posted_date")
+    days = F.expr("explode(array(DATE'9999-12-31', DATE'+10000-01-01'))")
+    rows = frame(spark, SILVER.ddl, [silver_row("a")]).withColumn("posted_date", days)
     changes = trend_changes(price_trends(rows))
     assert rows_of(changes, "year_month", "month_ratio") == [("+10000-01", 1), ("9999-12", None)]

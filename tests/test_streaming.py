@@ -204,7 +204,8 @@ def test_small_batches_do_not_rewrite_a_large_table_of_best_rows(warehouse, monk
     large = files_after(*(silver_row(str(n), float(n + 10)) for n in range(5000)))
     assert large < files_after(silver_row("7", 1.0)) < files_after(silver_row("7", 2.0))
     best = upserts.best_rows(warehouse)
-    assert best.count() == 5000 and rows_of(best.where("id = '7'"), "price", "rows_seen") == [(1, 3)]
+    assert best.count() == 5000
+    assert rows_of(best.where("id = '7'"), "price", "rows_seen") == [(1, 3)]
     warehouse.silver.replace(warehouse.silver.read().where("price = 2"))
     files_after(silver_row("8", 3.0))
     assert rows_of(upserts.best_rows(warehouse), "price", "rows_seen") == [(2, 1), (3, 1)]
