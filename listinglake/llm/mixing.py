@@ -122,7 +122,8 @@ def mix_sources(docs: DataFrame, weights: Weights, settings: MixSettings = MixSe
             yield from map(draws.slots, batch["id"].to_pylist())
 
     tasks = group_count(spark, draws.shards, _SHARDS_PER_TASK)
-    slots = spark.range(draws.shards, numPartitions=tasks).mapInArrow(fill, SLOTS)
+    # Spark would size the slots by the short list of shards behind them, and broadcast them.
+    slots = spark.range(draws.shards, numPartitions=tasks).mapInArrow(fill, SLOTS).hint("merge")
     placed = _laid_end_to_end(sized, spark.createDataFrame(sources), settings.seed)
     return Mix(docs, _spans(placed, slots, settings.block_tokens))
 
