@@ -33,8 +33,10 @@ def run_stream(
     options = {"limits": Limits(seconds=settings.drain_seconds)}
     if name in SILVER_STREAMS:
         options["generation"] = warehouse.silver.generation
-    source = warehouse.silver if name in SILVER_STREAMS else topic
-    drained = job(source.stream(), warehouse, *arguments, **options)
+        source = warehouse.silver.stream(options["generation"])
+    else:
+        source = topic.stream()
+    drained = job(source, warehouse, *arguments, **options)
     if not drained.caught_up:
         log.warning("The stream %s is incomplete: it ran out of time with rows waiting", name)
     return drained

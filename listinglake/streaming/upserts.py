@@ -38,8 +38,8 @@ MARKET_HISTOGRAM = TableSchema(
 # Segments are hashed into this many parts, by which the histogram is stored in order.
 HISTOGRAM_PARTS = 4096
 
-# A table of partial results is added up once it has this many loads and they are half of it. So
-# however large it grows, rewriting costs no more than twice what the batches wrote.
+# After every so many loads, a table of partial results is added up if loads make up half of it.
+# So however large it grows, rewriting costs no more than twice what the batches wrote.
 LOADS_BEFORE_COMPACTION = 16
 
 
@@ -173,5 +173,5 @@ def _in_parts(histogram: DataFrame) -> DataFrame:
 
 
 def _compact_when_due(table: Table, add_up: Callable[[DataFrame], DataFrame]) -> None:
-    if len(table.loads()) >= LOADS_BEFORE_COMPACTION and table.is_mostly_appended():
+    if len(table.loads()) % LOADS_BEFORE_COMPACTION == 0 and table.is_mostly_appended():
         table.replace(add_up(table.read()))

@@ -8,6 +8,7 @@ staging folder that is renamed into place:
         gen-00000002/            the table: any Parquet reader can be pointed here
             part-*.parquet       written by `replace`
             load-<name>/         added by `append`
+        _loads/                  the names of earlier generations' loads, so that none is repeated
 
 A table takes one writer at a time and needs atomic folder renames, as streaming checkpoints do.
 """
@@ -88,7 +89,7 @@ class Table:
             self.folder.make(FIRST_GENERATION)
 
     def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not show in the returned DataFrame."""
+        """The rows as of now. Later appends and rewrites do not show in the returned DataFrame."""
         generation = self.generation
         own = self.folder / generation
         if not self.origin or generation != FIRST_GENERATION:
@@ -103,13 +104,14 @@ class Table:
         pattern = f"gen-*/load-{load}"
         return self._scan(self.folder / pattern) if self.folder.names(pattern) else self._scan()
 
-    def stream(self) -> DataFrame:
-        """The current generation as a stream: its rows so far, and those appended to it later.
+    def stream(self, generation: str | None = None) -> DataFrame:
+        """A generation, by default the current one: its rows so far and those appended later.
 
         A rewrite begins a new generation, which a reader has to follow from its start.
         """
-        paths = [self.location]
-        if self.origin and self.generation == FIRST_GENERATION:
+        generation = generation or self.generation
+        paths = [self.folder / generation]
+        if self.origin and generation == FIRST_GENERATION:
             # A file stream takes a single file only in the form of a glob.
             parent, _, name = self.origin.rstrip("/").rpartition("/")
             paths.append(f"{parent}/{{{name}}}")
