@@ -8,7 +8,10 @@ from concurrent.futures import Future
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from threading import Event
+from traceback import format_exception_only
+from typing import NoReturn
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.scale.joins import Lookup
@@ -67,9 +70,7 @@ def drain(
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if result.batches and limits.reached(time.monotonic() - started, result.batches):
             halted.set()
-            # Returning would commit the unwritten batch. This wait ends when `stop` interrupts it.
-            spark._jvm.java.lang.Thread.sleep(_STOP_WAIT_MILLISECONDS)
-            raise TimeoutError("The stream has reached its limit")
+            _wait_to_be_stopped(spark)
         result.counts.update(write_batch(batch, f"{stream_id.result()}-{batch_id}"))
         result.batches += 1
 
@@ -99,6 +100,17 @@ def as_of_first_start(folder: str, rows: DataFrame, keys: Sequence[str]) -> Look
     return Lookup(original, keys, stored=True)
 
 
+def _wait_to_be_stopped(spark: SparkSession) -> NoReturn:
+    """Hold the stream's thread until `stop` interrupts it. Returning would commit the batch."""
+    try:
+        spark._jvm.java.lang.Thread.sleep(_STOP_WAIT_MILLISECONDS)
+    except Py4JJavaError as interruption:
+        # Spark knows an orderly stop by these two lines. The Java trace would overflow its pattern.
+        headline = "".join(format_exception_only(interruption)).splitlines()[:2]
+        raise InterruptedError(" ".join(headline)) from None
+    raise TimeoutError("The stream has reached its limit")
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """A stream takes the number of its state partitions from this setting as it starts."""
