@@ -5,7 +5,8 @@ al., 2017). A misspelt word that training never saw still shares most n-grams, a
 vectors, with the word it stands for.
 """
 
-from dataclasses import dataclass
+import io
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -106,6 +107,15 @@ class SubwordClassifier:
         margin = bags.average(self._margins) + self.bias[1] - self.bias[0]
         return np.exp(-np.logaddexp(0, -margin))
 
+    def to_bytes(self) -> bytes:
+        buffer = io.BytesIO()
+        np.savez(buffer, **asdict(self))
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, packed: bytes) -> "SubwordClassifier":
+        return cls(**np.load(io.BytesIO(packed)))
+
     @cached_property
     def _margins(self) -> np.ndarray:
         # The output layer commutes with the mean, so each vector needs to pass through it once.

@@ -1,11 +1,13 @@
 """Toxicity: a subword classifier fitted on a bounded sample and applied to every document."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listinglake.llm.execution import batchwise, whole_text
+from listinglake.llm.execution import batchwise, prepare_workers, whole_text
 from listinglake.llm.subwords import Bags, SubwordClassifier, TrainingSettings, fit_classifier
 
 TOXIC_FROM = 0.7
@@ -23,12 +25,32 @@ def train_toxicity(
     sample_bytes: int = SAMPLE_BYTES,
     settings: TrainingSettings = TrainingSettings(),
 ) -> SubwordClassifier:
-    """Learn from the texts of the documents that `labels` (doc_id, toxic) marks 0 or 1.
+    """Learn from the `training_sample`. Without any example the model finds no text toxic.
+
+    The fit is one task, whose memory the sample's bounds limit, and only the model is collected.
+    """
+
+    def fit(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            texts, toxic = pa.concat_batches(batches).columns
+            model = fit_classifier(texts, toxic.to_numpy(), settings)
+            yield pa.record_batch({"model": [model.to_bytes()]})
+
+    prepare_workers(docs.sparkSession)
+    sample = training_sample(docs, labels, sample_rows, sample_bytes, settings.seed)
+    if fitted := sample.mapInArrow(fit, "model binary").collect():
+        return SubwordClassifier.from_bytes(fitted[0].model)
+    return fit_classifier(pa.array([], pa.string()), np.zeros(0, int), settings)
+
+
+def training_sample(
+    docs: DataFrame, labels: DataFrame, sample_rows: int, sample_bytes: int, seed: int
+) -> DataFrame:
+    """(text, toxic) of some documents that `labels` (doc_id, toxic) marks 0 or 1, in one partition.
 
-    The fit runs in this process on whole texts, drawn by a hash of their ids: per class at most
-    `sample_rows` texts and `sample_bytes` bytes, which bounds its memory. The same tables give the
-    same model in any layout. Null ids and other labels are ignored, and an id labelled both ways
-    is toxic. Without any example the model finds no text toxic.
+    Whole texts are drawn by a hash of their ids: for each class at most `sample_rows` texts and
+    `sample_bytes` bytes. The same tables give the same rows and order in any layout. Null ids and
+    other labels are ignored, and an id labelled both ways is toxic.
     """
     marked = (
         labels.select("doc_id", F.col("toxic").cast("int"))
@@ -36,7 +58,7 @@ def train_toxicity(
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .withColumn("draw", F.xxhash64("doc_id", F.lit(settings.seed)))
+        .withColumn("draw", F.xxhash64("doc_id", F.lit(seed)))
     )
     clean, toxic = (
         marked.where(F.col("toxic") == label).orderBy("draw").limit(sample_rows) for label in (0, 1)
@@ -44,14 +66,14 @@ def train_toxicity(
     drawn = docs.select("doc_id", whole_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
     size = F.octet_length("text") + 1
     so_far = Window.partitionBy("toxic").orderBy(size > sample_bytes * _HUGE_SHARE, "draw", "text")
-    sample = (
-        drawn.withColumn("spent", F.sum(size).over(so_far))
+    return (
+        drawn.where(size <= sample_bytes)
+        .repartition(1)
+        .withColumn("spent", F.sum(size).over(so_far))
         .where(F.col("spent") <= sample_bytes)
-        .toArrow()
-        .sort_by([("toxic", "ascending"), ("spent", "ascending")])
+        .sortWithinPartitions("toxic", "spent")
+        .select("text", "toxic")
     )
-    texts = sample["text"].cast(pa.string()).combine_chunks()
-    return fit_classifier(texts, sample["toxic"].to_numpy().astype(np.int64), settings)
 
 
 def score_toxicity(

@@ -8,11 +8,16 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from listinglake.llm import queries, toxicity
+from listinglake.llm import queries
 from listinglake.llm.subwords import Bags
-from listinglake.llm.toxicity import drop_toxic_documents, score_toxicity, train_toxicity
+from listinglake.llm.toxicity import (
+    drop_toxic_documents,
+    score_toxicity,
+    train_toxicity,
+    training_sample,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, sample_rows
-from tests.support import frame
+from tests.support import frame, rows_of
 
 LABELS = "doc_id bigint, toxic int"
 INSULTS = ("numbskull", "blockhead", "nincompoop")
@@ -63,13 +68,12 @@ def test_the_model_does_not_depend_on_the_layout(labelled, model):
     assert np.array_equal(again.embeddings, model.embeddings)
 
 
-def test_the_sample_keeps_to_both_bounds(labelled, monkeypatch):
-    monkeypatch.setattr(toxicity, "fit_classifier", lambda texts, labels, _: (texts, labels))
-    _, labels = train_toxicity(*labelled, sample_rows=25)
-    assert np.bincount(labels).tolist() == [25, 25]
-    texts, labels = train_toxicity(*labelled, sample_bytes=5000)
-    sizes = np.bincount(labels, [len(text.encode()) for text in texts.to_pylist()])
-    assert all(4000 < size <= 5000 for size in sizes)
+def test_the_sample_keeps_to_both_bounds(labelled):
+    by_rows = training_sample(*labelled, sample_rows=25, sample_bytes=10**6, seed=1)
+    assert rows_of(by_rows.groupBy("toxic").count()) == [(0, 25), (1, 25)]
+    by_bytes = training_sample(*labelled, sample_rows=1000, sample_bytes=5000, seed=1)
+    sizes = rows_of(by_bytes.groupBy("toxic").agg(F.sum(F.octet_length("text"))))
+    assert len(sizes) == 2 and all(4000 < size <= 5000 for _, size in sizes)
 
 
 def test_odd_rows_get_a_score_from_their_text_alone(choppy_spark, model):
