@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listinglake.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
-from listinglake.llm.execution import batchwise, whole_text
+from listinglake.llm.execution import batchwise, whole_text, with_fields
 from listinglake.llm.pieces import PieceModel
 
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
@@ -35,6 +35,18 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", decoded)
 
 
+def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """`encode_pieces` and then `decode_pieces`, in one Python worker per task instead of two."""
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode_batch(model, texts)
+        return pa.StructArray.from_arrays([ids, decode_batch(model, ids)], ["ids", "decoded"])
+
+    fields = "struct<ids array<int>, decoded string>"
+    round_trip = batchwise(docs.sparkSession, both, fields, whole_text())
+    return with_fields(docs, round_trip, ["ids", "decoded"])
+
+
 def encode_batch(model: PieceModel, texts: pa.Array, begin_and_end: bool = True) -> pa.Array:
     ids, offsets = model.encode(texts)
     if begin_and_end:

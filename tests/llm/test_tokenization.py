@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 from listinglake.llm import pieces, queries
 from listinglake.llm.__main__ import main
 from listinglake.llm.token_counts import count_batch, count_tokens, whole_tokens
-from listinglake.llm.tokenization import decode_batch, decode_pieces, encode_batch, encode_pieces
+from listinglake.llm.tokenization import (
+    decode_batch,
+    decode_pieces,
+    encode_and_decode,
+    encode_batch,
+    encode_pieces,
+)
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, sample_rows
 
 TEXTS = st.lists(st.text() | st.text(" ▁aeinrst.-=\n\r1é"), max_size=8)
@@ -45,6 +51,7 @@ def test_the_heap_makes_the_same_merges_as_the_rounds(piece_model, library, monk
 def test_odd_rows_round_trip_and_other_columns_survive(choppy_spark, piece_model, library):
     docs = documents(choppy_spark, ODD_TEXTS).withColumns({"ids": F.lit("x"), "DECODED": F.lit(1)})
     rows = by_id(decode_pieces(encode_pieces(docs, piece_model), piece_model))
+    assert by_id(encode_and_decode(docs, piece_model)) == rows
     for row, text in zip(rows, ODD_TEXTS, strict=True):
         assert row.ids == library.encode(text or "", add_bos=True, add_eos=True)
         assert (row.decoded, row.text) == (library.decode(row.ids), text)
