@@ -12,7 +12,7 @@ from listinglake.llm import queries
 from listinglake.llm.dedup.groups import drop_near_duplicates
 from listinglake.llm.mixing import mix_sources
 from listinglake.llm.quality import keep_good_documents
-from listinglake.llm.tokenization import decode_pieces, encode_pieces
+from listinglake.llm.tokenization import encode_and_decode
 from listinglake.llm.toxicity import drop_toxic_documents, train_toxicity
 from listinglake.scale.checkpoints import scratch_folder
 from listinglake.session import build_session
@@ -44,8 +44,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, and whether they decode to its text. A null text counts as empty."""
-    model = queries.load_piece_model()
-    return decode_pieces(encode_pieces(docs, model), model).selectExpr(
+    return encode_and_decode(docs, queries.load_piece_model()).selectExpr(
         "doc_id",
         "source",
         "bigint(size(ids)) AS n_tokens",
