@@ -4,10 +4,12 @@ import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime
 from functools import partial
+from itertools import groupby
 from string import punctuation
 from urllib.parse import quote
 
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -28,6 +30,18 @@ PAGE_FIELD, ORIGINAL_FIELD = "Page-ID", "Refers-To-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# Spark's text reader as a source of raw bytes, with a row between each two frame marks. The
+# passthrough codec keeps it from decompressing a file, and from splitting one among tasks.
+_RAW_PIECES = {
+    "pathGlobFilter": f"*{SUFFIX}",
+    "lineSep": zstandard.FRAME_HEADER.decode("ISO-8859-1"),
+    "encoding": "ISO-8859-1",
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    # The same setting, under the name it has in the shaded Hadoop client that Spark bundles.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+}
+
 _FIELDS = pa.map_(pa.string(), pa.string())
 _RECORDS = pa.schema(
     {
@@ -85,12 +99,13 @@ def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFr
     http, payload: the HTTP header and body, or no header and the whole block.
 
     A malformed record fails the job. Unless `strict`, it gives a row with only its place and its
-    `error` instead. A task holds one compressed archive at a time, which Spark limits to 2 GiB.
+    `error` instead. An empty file gives no row. Archives are streamed, each by one task, so memory
+    follows the largest record and an archive may have any size.
     """
     prepare_workers(spark)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    unpack = partial(_unpack_archives, strict)
-    return files.select("path", "content").mapInArrow(unpack, from_arrow_schema(_RECORDS))
+    lines = spark.read.options(**_RAW_PIECES).text(path)
+    pieces = lines.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value)")
+    return pieces.mapInArrow(partial(_unpack_archives, strict), from_arrow_schema(_RECORDS))
 
 
 def _pack_archives(
@@ -143,24 +158,37 @@ def _record_id(page_id: int | None, digest: str) -> str:
 
 def _unpack_archives(strict: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            archive = memoryview(content.as_buffer()).cast("B")
-            for offset, record in warc_format.read_records(archive):
-                if isinstance(record, Record):
-                    rows.append({"archive": path, "offset": offset, **_columns(record)})
-                    size += len(record.payload) + sum(map(len, record.fields.values()))
-                elif strict:
-                    raise WarcError(f"{path} at byte {offset}: {record}")
-                else:
-                    rows.append({"archive": path, "offset": offset, "error": str(record)})
-                    size += len(path) + len(str(record))
-                if size >= BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(rows, _RECORDS)
-                    rows, size = [], 0
+    for path, chunks in _archives(batches):
+        for offset, record in warc_format.read_records(chunks):
+            if isinstance(record, Record):
+                rows.append({"archive": path, "offset": offset, **_columns(record)})
+                size += len(record.payload) + sum(map(len, record.fields.values()))
+            elif strict:
+                raise WarcError(f"{path} at byte {offset}: {record}")
+            else:
+                rows.append({"archive": path, "offset": offset, "error": str(record)})
+                size += len(path) + len(str(record))
+            if size >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, _RECORDS)
+                rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
+def _archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, Iterator[bytes]]]:
+    """Each file's path and bytes, from consecutive rows of (path, file size, piece)."""
+    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+    for (path, size), its_rows in groupby(rows, key=lambda row: row[:2]):
+        yield path, _with_frame_marks((piece for *_, piece in its_rows), size)
+
+
+def _with_frame_marks(pieces: Iterable[bytes], size: int) -> Iterator[bytes]:
+    """Put back the marks that the reader cut at, which may also occur inside a frame."""
+    for piece in pieces:
+        chunk = (piece + zstandard.FRAME_HEADER)[:size]
+        size -= len(chunk)
+        yield chunk
+
+
 def _columns(record: Record) -> dict[str, object]:
     return {
         "record_type": record.fields["warc-type"],

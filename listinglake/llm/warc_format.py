@@ -7,13 +7,14 @@ Zstandard frame, so that a reader can start at any record. Other skippable frame
 import base64
 import hashlib
 import struct
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import zstandard
 
 DICTIONARY_BYTES = 64 * 1024
 MAX_RECORD_BYTES = 256 * 1024 * 1024
+MAX_FRAME_BYTES = 2 * MAX_RECORD_BYTES
 REQUIRED_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 
 _SKIPPABLE = struct.Struct("<II")
@@ -41,6 +42,30 @@ class Record:
     payload: bytes
 
 
+class _Cursor:
+    """A place in a stream of bytes. Positions count from there, and earlier bytes are let go."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._ahead, self.offset = iter(chunks), bytearray(), 0
+
+    def peek(self, start: int, length: int) -> bytes:
+        end = start + length
+        while len(self._ahead) < end and (chunk := next(self._chunks, None)) is not None:
+            self._ahead += chunk
+        return bytes(self._ahead[start:end])
+
+    def exactly(self, start: int, length: int) -> bytes:
+        if start + length > MAX_FRAME_BYTES:
+            raise WarcError(f"the frame is longer than {MAX_FRAME_BYTES} bytes")
+        if len(found := self.peek(start, length)) < length:
+            raise WarcError("the archive is cut off")
+        return found
+
+    def advance(self, length: int) -> None:
+        del self._ahead[:length]
+        self.offset += length
+
+
 def format_record(
     fields: Mapping[str, object], http: Mapping[str, object], payload: bytes
 ) -> bytes:
@@ -68,29 +93,31 @@ def start_archive(samples: Sequence[bytes], level: int) -> tuple[bytes, zstandar
     return opening, zstandard.ZstdCompressor(level, dictionary, write_checksum=True)
 
 
-def read_records(archive: memoryview) -> Iterator[tuple[int, Record | WarcError]]:
+def read_records(chunks: Iterable[bytes]) -> Iterator[tuple[int, Record | WarcError]]:
     """Each record, or what is wrong with it, with the offset of its frame.
 
-    A bad record does not affect the next. A bad dictionary or frame structure ends the archive.
+    `chunks` are the bytes of one archive, cut anywhere, and are read only as far as the frame at
+    hand. A bad record does not affect the next. A bad dictionary or frame structure ends the
+    archive, as does a frame that takes up more than `MAX_FRAME_BYTES` in it.
     """
-    decompressor, offset = zstandard.ZstdDecompressor(), 0
+    archive, decompressor = _Cursor(chunks), zstandard.ZstdDecompressor()
     try:
-        while offset < len(archive):
-            magic, length = _SKIPPABLE.unpack(_exactly(archive, offset, _SKIPPABLE.size))
+        while archive.peek(0, 1):
+            magic, length = _SKIPPABLE.unpack(archive.exactly(0, _SKIPPABLE.size))
             if magic in _SKIPPABLE_MAGICS:
-                content = _exactly(archive, offset + _SKIPPABLE.size, length)
-                if magic == _DICTIONARY_MAGIC and offset == 0:
+                content = archive.exactly(_SKIPPABLE.size, length)
+                if magic == _DICTIONARY_MAGIC and archive.offset == 0:
                     decompressor = _with_dictionary(content)
-                offset += _SKIPPABLE.size + length
+                archive.advance(_SKIPPABLE.size + length)
                 continue
-            frame = _exactly(archive, offset, _frame_length(archive[offset:]))
+            frame = archive.exactly(0, _frame_length(archive))
             try:
-                yield offset, parse_record(_decompress(decompressor, frame))
+                yield archive.offset, parse_record(_decompress(decompressor, frame))
             except (WarcError, zstandard.ZstdError) as fault:
-                yield offset, WarcError(str(fault))
-            offset += len(frame)
+                yield archive.offset, WarcError(str(fault))
+            archive.advance(len(frame))
     except (WarcError, zstandard.ZstdError) as fault:
-        yield offset, WarcError(f"unreadable from here on: {fault}")
+        yield archive.offset, WarcError(f"unreadable from here on: {fault}")
 
 
 def parse_record(content: bytes) -> Record:
@@ -146,31 +173,25 @@ def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode().lower().rstrip("=")
 
 
-def _with_dictionary(content: memoryview) -> zstandard.ZstdDecompressor:
+def _with_dictionary(content: bytes) -> zstandard.ZstdDecompressor:
     if content[:4] == zstandard.FRAME_HEADER:
         content = _decompress(zstandard.ZstdDecompressor(), content)
-    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(content)))
+    return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(content))
 
 
-def _decompress(decompressor: zstandard.ZstdDecompressor, frame: memoryview) -> bytes:
+def _decompress(decompressor: zstandard.ZstdDecompressor, frame: bytes) -> bytes:
     if zstandard.frame_content_size(frame) > MAX_RECORD_BYTES:
         raise WarcError(f"the frame claims more than {MAX_RECORD_BYTES} bytes")
     return decompressor.decompress(frame, max_output_size=MAX_RECORD_BYTES)
 
 
-def _frame_length(data: memoryview) -> int:
-    """Walk the three-byte block headers of the frame at the start of `data` (RFC 8878)."""
-    header = data[:_LONGEST_FRAME_HEADER]
+def _frame_length(archive: _Cursor) -> int:
+    """Walk the three-byte block headers of the frame at the cursor (RFC 8878)."""
+    header = archive.peek(0, _LONGEST_FRAME_HEADER)
     checksum = 4 * zstandard.get_frame_parameters(header).has_checksum
     length, is_last = zstandard.frame_header_size(header), False
     while not is_last:
-        block = int.from_bytes(_exactly(data, length, 3), "little")
+        block = int.from_bytes(archive.exactly(length, 3), "little")
         is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
         length += 3 + (1 if kind == _RUN_LENGTH_BLOCK else size)
     return length + checksum
-
-
-def _exactly(data: memoryview, start: int, length: int) -> memoryview:
-    if start + length > len(data):
-        raise WarcError("the archive is cut off")
-    return data[start : start + length]

@@ -3,7 +3,9 @@
 import base64
 import hashlib
 import io
+import random
 import struct
+from itertools import batched, islice, repeat
 
 import pytest
 import zstandard
@@ -14,7 +16,7 @@ from listinglake.llm import queries, queries_sql
 from listinglake.llm.warc import read_archives, write_archives
 from listinglake.llm.warc_format import Record, WarcError, read_records
 from tests.llm.corpus import ODD_TEXTS, assert_matches_corpus_sql, prose
-from tests.support import NOW, frame
+from tests.support import NOW, frame, session_with
 
 PAGES = "page_id bigint, url string, html string"
 
@@ -29,7 +31,7 @@ def record(body: bytes = b"hello") -> bytes:
 
 
 def results(archive: bytes) -> list:
-    return [result for _, result in read_records(memoryview(archive))]
+    return [result for _, result in read_records([archive])]
 
 
 @pytest.mark.parametrize("pack", [bytes, zstandard.compress], ids=["plain", "compressed"])
@@ -70,6 +72,38 @@ def test_an_archive_cut_at_any_byte_keeps_its_whole_records():
         assert list(map(type, results(one + tail))) == [Record, WarcError]
 
 
+def test_an_endless_archive_is_read_frame_by_frame_from_chunks_of_any_size():
+    one = zstandard.compress(record())
+    for size in (1, 7, 1000):
+        endless = (byte for copy in repeat(one) for byte in copy)
+        first = islice(read_records(map(bytes, batched(endless, size))), 20)
+        found = [(offset, result.payload) for offset, result in first]
+        assert found == [(n * len(one), b"hello") for n in range(20)]
+
+
+def test_an_absurd_frame_length_is_refused_without_reading_on():
+    ((_, fault),) = read_records(repeat(struct.pack("<II", 0x184D2A50, 2**32 - 1)))
+    assert "longer than" in str(fault)
+
+
+def test_large_files_with_frame_marks_inside_frames_keep_every_byte(spark, tmp_path):
+    draw, mark, expected = random.Random(1), zstandard.FRAME_HEADER, []
+    for name in ("a b", "c"):
+        archive = b""
+        for _ in range(40):
+            noise = bytes(draw.choices(mark, k=50_000))
+            archive += struct.pack("<II", 0x184D2A51, len(noise)) + noise
+            body = mark.join(draw.randbytes(2000) for _ in range(3))
+            expected.append((len(archive), body))
+            archive += zstandard.compress(record(body), -5)
+        expected.append((len(archive), None))
+        (tmp_path / f"{name}.warc.zst").write_bytes(archive + mark)
+    (tmp_path / "empty.warc.zst").touch()
+    small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "100k"})
+    rows = read_archives(small_splits, str(tmp_path), strict=False).orderBy("archive", "offset")
+    assert [(row.offset, row.payload) for row in rows.collect()] == expected
+
+
 def test_damage_fails_the_job_or_is_reported(spark, tmp_path):
     good = zstandard.compress(record())
     (tmp_path / "damaged.warc.zst").write_bytes(good + good[:-3])
