@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listinglake.llm.execution import batchwise, prepare_workers, whole_text
+from listinglake.llm.execution import batchwise, prepare_workers, settle, whole_text
 from listinglake.llm.subwords import Bags, SubwordClassifier, TrainingSettings, fit_classifier
 
 TOXIC_FROM = 0.7
@@ -50,7 +50,8 @@ def training_sample(
 
     Whole texts are drawn by a hash of their ids: for each class at most `sample_rows` texts and
     `sample_bytes` bytes. The same tables give the same rows and order in any layout. Null ids and
-    other labels are ignored, and an id labelled both ways is toxic.
+    other labels are ignored, and an id labelled both ways is toxic. An id in several rows counts
+    once, with its least text. The choice is made on sizes, so only chosen texts meet in one task.
     """
     marked = (
         labels.select("doc_id", F.col("toxic").cast("int"))
@@ -63,17 +64,23 @@ def training_sample(
     clean, toxic = (
         marked.where(F.col("toxic") == label).orderBy("draw").limit(sample_rows) for label in (0, 1)
     )
-    drawn = docs.select("doc_id", whole_text()).join(F.broadcast(clean.union(toxic)), "doc_id")
     size = F.octet_length("text") + 1
-    so_far = Window.partitionBy("toxic").orderBy(size > sample_bytes * _HUGE_SHARE, "draw", "text")
-    return (
-        drawn.where(size <= sample_bytes)
-        .repartition(1)
-        .withColumn("spent", F.sum(size).over(so_far))
+    drawn, _ = settle(
+        docs.select("doc_id", whole_text())
+        .join(F.broadcast(clean.union(toxic)), "doc_id")
+        .groupBy("doc_id", "toxic", "draw")
+        .agg(F.min("text").alias("text"))
+        .where(size <= sample_bytes)
+    )
+    is_huge = F.col("size") > sample_bytes * _HUGE_SHARE
+    so_far = Window.partitionBy("toxic").orderBy(is_huge, "draw", "doc_id")
+    chosen = (
+        drawn.withColumn("size", size)
+        .select("doc_id", F.sum("size").over(so_far).alias("spent"))
         .where(F.col("spent") <= sample_bytes)
-        .sortWithinPartitions("toxic", "spent")
-        .select("text", "toxic")
     )
+    sample = drawn.join(F.broadcast(chosen), "doc_id").repartition(1)
+    return sample.sortWithinPartitions("toxic", "spent").select("text", "toxic")
 
 
 def score_toxicity(

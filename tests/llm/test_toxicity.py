@@ -76,6 +76,14 @@ def test_the_sample_keeps_to_both_bounds(labelled):
     assert len(sizes) == 2 and all(4000 < size <= 5000 for _, size in sizes)
 
 
+def test_an_id_in_very_many_rows_enters_the_sample_once(labelled):
+    docs, labels = labelled
+    longer = "explode(transform(sequence(1, 2000), n -> concat(text, n)))"
+    crowded = docs.union(docs.where("doc_id = 5").withColumn("text", F.expr(longer)))
+    plain, repeated = (training_sample(rows, labels, 1000, 10**6, 1) for rows in (docs, crowded))
+    assert repeated.collect() == plain.collect()
+
+
 def test_odd_rows_get_a_score_from_their_text_alone(choppy_spark, model):
     docs = documents(choppy_spark, ODD_TEXTS).withColumn("score", F.lit("stale"))
     rows = by_id(score_toxicity(docs, model))
