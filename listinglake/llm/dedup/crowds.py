@@ -3,6 +3,8 @@
 A leaf overflows when many texts are near copies or share most of their words. Prefix filtering
 (Xiao et al., 2008) settles those: with shingles ordered from rare to common, two linked texts
 must share one of their first few. A text with enough shingles of its own drops out at once.
+
+All near copies of one text have much the same prefix, so shingles are hot keys in every join here.
 """
 
 import numpy as np
@@ -14,6 +16,7 @@ from listinglake.llm import corpus_counts
 from listinglake.llm.arrays import flat_lists, segment_numbers, values_left
 from listinglake.llm.dedup.shingles import DedupSettings
 from listinglake.llm.execution import group_count, settle
+from listinglake.scale.joins import lookup_join
 
 SHINGLES_PER_CHUNK = 500_000
 TEXTS_PER_BLOCK = 256
@@ -64,9 +67,10 @@ def hub_pairs(prefixes: DataFrame, settings: DedupSettings) -> DataFrame:
     """
     typical = F.expr("max(struct(rest / size AS share, id, size)) AS hub")
     hubs = prefixes.where("leads").groupBy("shingle").agg(typical)
-    reaches = settings.is_enough(F.col("rest"), F.col("size"), F.col("hub.size"))
-    pairs = prefixes.join(hubs, "shingle").where(reaches & (F.col("id") != F.col("hub.id")))
-    return pairs.selectExpr("greatest(id, hub.id) AS id", "least(id, hub.id) AS other")
+    hubs = hubs.selectExpr("shingle", "hub.id AS hub", "hub.size AS hub_size")
+    reaches = settings.is_enough(F.col("rest"), F.col("size"), F.col("hub_size"))
+    pairs = lookup_join(prefixes, hubs, ["shingle"]).where(reaches).where("id != hub")
+    return pairs.selectExpr("greatest(id, hub) AS id", "least(id, hub) AS other")
 
 
 def missing_links(
@@ -80,7 +84,7 @@ def missing_links(
     leaders = prefixes.where("leads").withColumnRenamed("component", "other")
     offers = leaders.groupBy("shingle", "other").agg(F.min("size").alias("least"))
     reaches = settings.is_enough(F.col("rest"), F.col("size"), F.col("least"))
-    doubts = prefixes.join(offers, "shingle").where(reaches).where("component != other")
+    doubts = lookup_join(prefixes, offers, ["shingle"]).where(reaches).where("component != other")
     doubts, size = settle(doubts.where("least <= size").select("id", "other").distinct())
     if not size["rows"]:
         return None
