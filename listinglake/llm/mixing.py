@@ -70,18 +70,19 @@ class Mix:
 
         A text that is taken whole is unchanged, and so are all other columns.
         """
-        used = self._with_pieces("place", "epoch")
+        used = self._with_pieces("epoch")
         text = F.when(F.col("is_whole"), F.col("row.text")).otherwise(F.array_join("pieces", ""))
         return used.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
     def _with_pieces(self, *apart_by: str) -> DataFrame:
         """Each input `row` with its taken `spans` and their texts, through one shuffle of the rows.
 
-        Identical rows have all their spans under one key, so only one of them is sent along.
+        Only one of several identical rows is sent along. Their spans stay apart by `place`, so a
+        list of spans is bounded by the length of one text.
         """
         span = F.struct("first_word", "words", "at", "shard", "slot", "epoch")
         key = F.struct("doc_id", "row_hash").alias("key")
-        groups = self.spans.where("words > 0").groupBy(key, *apart_by)
+        groups = self.spans.where("words > 0").groupBy(key, "place", *apart_by)
         groups = groups.agg(
             F.sort_array(F.collect_list(span)).alias("spans"),
             F.expr("sum(words) = max(size) AS is_whole"),

@@ -103,6 +103,13 @@ def test_odd_and_repeated_rows_are_each_accounted_for(spark):
     assert sum(len(words_of(row.text)) for row in mixed.collect()) == sum(r.taken for r in usage)
 
 
+def test_identical_rows_fill_blocks_as_documents_of_their_own(spark):
+    copies = frame(spark, "doc_id bigint, text string, source string", [(1, "a b c", "web")] * 200)
+    blocks = mix_sources(copies, [1], SMALL_BLOCKS).blocks().collect()
+    assert all(block.words == len(words_of(block.text)) for block in blocks)
+    assert sum(block.words for block in blocks) == 900
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None), (2, " ", "a")]])
 def test_a_table_without_words_gives_an_empty_mix(spark, rows):
     mix = mix_sources(frame(spark, "doc_id bigint, text string, source string", rows), [1])
