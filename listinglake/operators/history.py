@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from listinglake.functions.parsing import PRICE_KEY, parse_price
 from listinglake.functions.payload import UNKNOWN_ID, payload_field
-from listinglake.operators.gold import MIN_QUALITY_SCORE, quality_gate
+from listinglake.operators.gold import MIN_QUALITY_SCORE, fill_unknown, quality_gate
 from listinglake.operators.ingest import LINEAGE
 from listinglake.operators.silver import clean_listings, with_members
+from listinglake.scale.checkpoints import materialize
 from listinglake.scale.joins import lookup_join
-from listinglake.scale.ranking import running_total
+from listinglake.scale.ranking import quantile, running_total
 
 
 def newest_updates(
@@ -80,5 +81,34 @@ def price_history(bronze: DataFrame) -> DataFrame:
     )
 
 
+def time_to_first_cut(bronze: DataFrame) -> DataFrame:
+    """Per city and type: how many priced listings were ever cut, how soon and how deeply.
+
+    The wait is the whole hours from a listing's first price to its first step down. Listings not
+    cut so far count in `cut_share` but have no wait. City and type are those first loaded.
+    """
+    group = ["city", "property_type"]
+    first_cut = "FILTER (WHERE cuts_so_far = 1 AND price < previous_price)"
+    wait = f"(min(first_seen) {first_cut} - min(first_seen)) div INTERVAL 1 HOUR"
+    measures = [f"{wait} AS hours", f"1 - min(price_ratio) {first_cut} AS depth"]
+    cuts = price_history(bronze).groupBy("id").agg(*map(F.expr, measures))
+    cleaned = fill_unknown(clean_listings(_identified(bronze), keep=("ingested_at",)), group)
+    places = cleaned.groupBy("id").agg(F.min(F.struct("ingested_at", *group)).alias("first"))
+    histogram = materialize(
+        cuts.join(places.select("id", "first.*"), "id")
+        .groupBy(*group, "hours")
+        .agg(*map(F.expr, ["count(*) AS listings", "count(depth) AS cuts", "sum(depth) AS depth"]))
+    )
+    waits = running_total(histogram.where("hours IS NOT NULL"), group, ["hours"], "cuts")
+    medians = waits.groupBy(*group).agg(quantile("hours", 0.5).alias("median_hours_to_cut"))
+    totals = histogram.groupBy(*group).agg(
+        F.expr("sum(listings) AS listing_count"),
+        F.expr("sum(cuts) AS cut_count"),
+        F.expr("sum(cuts) / sum(listings) AS cut_share"),
+        F.expr("try_divide(100 * sum(depth), sum(cuts)) AS avg_cut_pct"),
+    )
+    return totals.join(medians, group, "left")
+
+
 def _identified(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("id") != UNKNOWN_ID)

@@ -1,13 +1,15 @@
 """One property advertised under several ids, which market figures count again and again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listinglake.functions.parsing import comparable_address
 from listinglake.functions.payload import UNKNOWN_ID
-from listinglake.operators.gold import MIN_QUALITY_SCORE, quality_gate
+from listinglake.operators.gold import MIN_QUALITY_SCORE, best_row_per_id, quality_gate
+from listinglake.operators.market import SEGMENT, market_analytics
 from listinglake.scale.checkpoints import materialize
 from listinglake.scale.joins import lookup_join
+from listinglake.warehouse.schemas import SILVER
 
 PROPERTY = ("address", "property_type", "area")
 
@@ -45,3 +47,43 @@ def relisted_properties(adverts: DataFrame, min_score: float = MIN_QUALITY_SCORE
         *("id", "location", "property_type", "area", "first_id"),
         *("id_count", "row_count", "min_price", "max_price"),
     )
+
+
+def one_advert_per_property(silver: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> DataFrame:
+    """Each listing's best gated row, and of those that show one property only the cheapest.
+
+    Rows without an id are no versions of each other. A row that lacks an address, a type or an
+    area is a property of its own. Spark applies both rank limits before the shuffle too, so a
+    task sends on one row for a much-advertised flat.
+    """
+    gated = quality_gate(silver, min_score).select(*SILVER.columns)
+    has_id = F.expr(f"nvl(id != '{UNKNOWN_ID}', false)")
+    listings = best_row_per_id(gated.where(has_id)).unionByName(gated.where(~has_id))
+    listings = materialize(listings.withColumn("address", comparable_address(F.col("location"))))
+    is_described = F.expr("nvl(area > 0 AND property_type IS NOT NULL AND address != '', false)")
+    cheapest_first = map(F.asc_nulls_last, ["price", *SILVER.columns])
+    rank = F.row_number().over(Window.partitionBy(*PROPERTY).orderBy(*cheapest_first))
+    cheapest = listings.where(is_described).withColumn("rank", rank).where("rank = 1").drop("rank")
+    return cheapest.union(listings.where(~is_described)).select(*SILVER.columns)
+
+
+def market_without_relistings(silver: DataFrame, min_score: float = MIN_QUALITY_SCORE) -> DataFrame:
+    """Each segment's volume and prices as reported, beside those of `one_advert_per_property`.
+
+    `median_bias` is the reported median over the properties' median. A segment whose properties
+    are all offered more cheaply in another has none of its own, and null prices for them.
+    """
+    once = market_analytics(one_advert_per_property(silver, min_score), min_score).selectExpr(
+        *SEGMENT,
+        "total_listings AS property_count",
+        "avg_price AS avg_property_price",
+        "median_price AS median_property_price",
+    )
+    both = market_analytics(silver, min_score).join(once, list(SEGMENT), "left")
+    return both.selectExpr(
+        *SEGMENT,
+        "total_listings",
+        "nvl(property_count, 0) AS property_count",
+        *("avg_price", "avg_property_price", "median_price", "median_property_price"),
+        "median_price / median_property_price AS median_bias",
+    )

@@ -125,6 +125,11 @@ def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.price_history(read_table(spark, data_dir, BRONZE))
 
 
+def time_to_first_cut(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city and type, how many sellers lower their price, how soon and by how much."""
+    return history.time_to_first_cut(read_table(spark, data_dir, BRONZE))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing ids by the layers they have reached: what is waiting, filtered out or orphaned."""
     return audits.reconcile_layers(

@@ -180,3 +180,19 @@ SELECT *, price / previous_price AS price_ratio,
            AS cuts_so_far
 FROM (SELECT *, lag(price) OVER (PARTITION BY id ORDER BY step_number) AS previous_price FROM runs)
 """
+
+FIRST_CUTS = f"""
+WITH steps AS ({PRICE_RUNS}),
+listed AS (SELECT id, min(first_seen) AS listed_at FROM steps GROUP BY id),
+cut AS (
+    SELECT id, first_seen AS cut_at, 100 * (1 - price_ratio) AS pct FROM steps
+    WHERE price < previous_price QUALIFY step_number = min(step_number) OVER (PARTITION BY id)),
+places AS (
+    SELECT id, coalesce(city, 'Unknown') AS place, property_type FROM {_PARSED}
+    QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY ingested_at NULLS FIRST, place, property_type) = 1)
+SELECT place AS city, property_type, count(*) AS listing_count, count(pct) AS cut_count,
+       cut_count / listing_count AS cut_share, avg(pct) AS avg_cut_pct,
+       median(date_sub('hour', listed_at, cut_at))::DOUBLE AS median_hours_to_cut
+FROM listed JOIN places USING (id) LEFT JOIN cut USING (id) GROUP BY place, property_type
+"""

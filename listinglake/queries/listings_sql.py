@@ -113,13 +113,14 @@ FROM (SELECT *, [median(latitude) OVER place, median(longitude) OVER place] AS c
 WHERE distance_km > 100
 """
 
-RELISTED_PROPERTIES = rf"""
+ADDRESS = r"trim(regexp_replace(lower(nfc_normalize(location)), '[\pZ\t-\r\x85]+', ' ', 'g'))"
+
+RELISTED_PROPERTIES = f"""
 SELECT DISTINCT id, min(location) OVER property AS location, property_type, area,
        min(id) OVER property AS first_id, count(DISTINCT id) OVER property AS id_count,
        count(*) OVER property AS row_count, min(price) OVER property AS min_price,
        max(price) OVER property AS max_price
-FROM (SELECT *, trim(regexp_replace(lower(nfc_normalize(location)), '[\pZ\t-\r\x85]+', ' ', 'g'))
-                AS address
+FROM (SELECT *, {ADDRESS} AS address
       FROM {gated("(FROM silver_listings UNION ALL BY NAME FROM agency_listings)")})
 WHERE area > 0 AND property_type IS NOT NULL AND id <> 'unknown' AND address <> ''
 WINDOW property AS (PARTITION BY address, property_type, area)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from listinglake.functions.parsing import POSTED_DATE_KEY
-from listinglake.operators import market, trends
+from listinglake.operators import market, relistings, trends
 from listinglake.operators.silver import clean_listings
 from listinglake.plans.gold import merge_gold_table
 from listinglake.queries.common import SETTINGS
@@ -36,6 +36,11 @@ def market_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return market.market_rollup(read_table(spark, data_dir, SILVER))
 
 
+def market_without_relistings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market figures that count each property once, beside those that count every advert."""
+    return relistings.market_without_relistings(read_table(spark, data_dir, SILVER))
+
+
 def approx_market_medians(
     spark: SparkSession, data_dir: str, rank_error: float = 0.01
 ) -> DataFrame:

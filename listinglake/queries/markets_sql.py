@@ -1,6 +1,7 @@
 """The results of `markets` in DuckDB SQL."""
 
 from listinglake.queries.common_sql import gated, merged, named, parsed
+from listinglake.queries.listings_sql import ADDRESS, best_rows
 
 _RATE = "avg(price / area) FILTER (area > 0) AS avg_price_per_sqm"
 _FIGURES = f"""avg(price) AS avg_price, median(price) AS median_price, min(price) AS min_price,
@@ -50,6 +51,25 @@ UNION ALL SELECT 'type', '*', '*', property_type, {_FIGURES} FROM listings GROUP
 UNION ALL SELECT 'all', '*', '*', '*', {_FIGURES} FROM listings HAVING count(*) > 0
 """
 
+_PROPERTIES = f"""(
+    SELECT *, {ADDRESS} AS address
+    FROM (FROM {best_rows()} WHERE id <> 'unknown'
+          UNION ALL BY NAME FROM {gated()} WHERE coalesce(id, 'unknown') = 'unknown')
+    QUALIFY (area > 0 AND property_type IS NOT NULL AND address <> '') IS NOT TRUE
+         OR row_number() OVER (
+             PARTITION BY address, property_type, area
+             ORDER BY price, id, bedrooms, bathrooms, location, city, district) = 1
+)"""
+
+MARKET_BY_PROPERTY = f"""
+SELECT city, district, property_type, every.total_listings,
+       coalesce(once.total_listings, 0) AS property_count,
+       every.avg_price, once.avg_price AS avg_property_price,
+       every.median_price, once.median_price AS median_property_price,
+       every.median_price / once.median_price AS median_bias
+FROM {market()} every LEFT JOIN {market(_PROPERTIES)} once USING (city, district, property_type)
+"""
+
 TRENDS_FROM_BRONZE = f"SELECT * FROM {trends(parsed('bronze_listings'))}"
 
 MONTHLY_TRENDS = f"SELECT * FROM {trends()}"

@@ -7,8 +7,8 @@ from datetime import date, timedelta
 from pyspark.sql import functions as F
 
 from listinglake.operators.comparables import value_by_comparables
-from listinglake.operators.history import price_history
-from listinglake.operators.relistings import relisted_properties
+from listinglake.operators.history import price_history, time_to_first_cut
+from listinglake.operators.relistings import market_without_relistings, relisted_properties
 from listinglake.operators.trends import price_trends, trend_changes
 from listinglake.plans import maintenance, validation
 from listinglake.queries import listings, listings_sql
@@ -50,6 +50,29 @@ def test_a_returning_price_starts_a_new_run_and_replays_change_nothing(large_spa
     ]
 
 
+def test_the_wait_ends_at_the_first_step_down_and_uncut_listings_have_none(spark):
+    prices = {"a": [4, 4, 3, 1], "b": [2, 4, 4, 4, 2], "c": [1, 2], "d": [5], "unknown": [2, 1]}
+    loads = [
+        message(name, f"{price} tỷ", day, day)
+        for name, asked in prices.items()
+        for day, price in enumerate(asked)
+    ]
+    replayed = message("a", "4 tỷ", 0, 30)
+    waits = time_to_first_cut(frame(spark, BRONZE.ddl, [*loads, replayed]))
+    assert rows_of(waits) == [("Sông Mây", "Nhà", 4, 2, 0.5, 37.5, 72)]
+
+
+def test_versions_and_relistings_count_once_and_undescribed_adverts_each(spark):
+    prices = [("a", 9e9), ("a", 9e9), ("b", 8e9), ("unknown", 9e9)]
+    one_house = [located(name, 0, 0, price) | {"location": "Đê Sen"} for name, price in prices]
+    no_address = [located("unknown", 0, 0, price) for price in (1e9, 2e9)]
+    elsewhere = located("c", 0, 0, 9e9) | {"location": "ĐÊ  SEN", "city": "X"}
+    silver = frame(spark, SILVER.ddl, [*one_house, *no_address, elsewhere])
+    columns = ("city", "total_listings", "property_count", "median_property_price", "median_bias")
+    figures = rows_of(market_without_relistings(silver), *columns)
+    assert figures == [("Unknown", 6, 3, 2e9, 4.25), ("X", 1, 0, None, None)]
+
+
 def test_the_newest_usable_edit_replaces_a_listing_once(spark, warehouse):
     stored = [silver_row("a", posted_date=date(2025, 1, day)) for day in (9, 2)] + [silver_row("b")]
     edits = [message("a", "4 tỷ", 1, 1), message("a", "5 tỷ", 2, 2), message("a", "0 tỷ", 3, 3)]
