@@ -77,3 +77,11 @@ def test_a_model_is_saved_as_one_row_per_tree_of_15_bytes_a_node(spark, model, t
     for tree, fitted in zip(loaded.trees, model.groves[0].trees, strict=True):
         assert all(map(np.array_equal, tree, fitted))
         assert sum(values.nbytes for values in tree[:4]) == 15 * len(tree.left)
+
+
+def test_the_trees_are_sent_once_for_all_batches(spark, model, monkeypatch):
+    sent, broadcast = [], spark.sparkContext.broadcast
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda x: sent.append(x) or broadcast(x))
+    fresh = replace(model, groves=[replace(grove) for grove in model.groves])
+    assert estimates(fresh, planted(spark, 9)) == estimates(fresh, planted(spark, 9))
+    assert [len(trees) for trees in sent] == [3]
