@@ -2,15 +2,12 @@
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listinglake.llm import licenses, quality, search, tokenization, toxicity, warc
-from listinglake.llm.arrays import binary_array, flat_lists
 from listinglake.llm.dedup.groups import near_duplicate_groups
 from listinglake.llm.dedup.shingles import DedupSettings
-from listinglake.llm.execution import batchwise
 from listinglake.llm.language_model import score_with_ngrams
 from listinglake.llm.mixing import mix_sources
 from listinglake.llm.pieces import PieceModel
@@ -59,13 +56,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and report digests by which tokenizers can be compared."""
-    model = load_piece_model()
-    encoded = tokenization.encode_pieces(read_corpus_table(spark, data_dir), model)
-    as_bytes = batchwise(spark, _little_endian, "binary", F.col("ids"))
-    return tokenization.decode_pieces(encoded, model).select(
+    docs = read_corpus_table(spark, data_dir)
+    return tokenization.encode_and_decode(docs, load_piece_model(), with_bytes=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(as_bytes, 256).alias("ids_sha256"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
@@ -131,8 +126,3 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log10 probability under a trigram model of four fifths of the corpus."""
     return score_with_ngrams(read_corpus_table(spark, data_dir), is_held_out(LANGUAGE_MODEL_FOLDS))
-
-
-def _little_endian(lists: pa.Array) -> pa.Array:
-    ids, offsets = flat_lists(lists)
-    return binary_array(ids.astype("<u4"), offsets)

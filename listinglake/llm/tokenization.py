@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listinglake.llm.arrays import binary_array, flat_bytes, list_array, offsets_of
+from listinglake.llm.arrays import binary_array, flat_bytes, flat_lists, list_array, offsets_of
 from listinglake.llm.execution import batchwise, whole_text, with_fields
 from listinglake.llm.pieces import PieceModel
 
@@ -35,16 +35,26 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", decoded)
 
 
-def encode_and_decode(docs: DataFrame, model: PieceModel) -> DataFrame:
-    """`encode_pieces` and then `decode_pieces`, in one Python worker per task instead of two."""
+def encode_and_decode(docs: DataFrame, model: PieceModel, with_bytes: bool = False) -> DataFrame:
+    """`encode_pieces` and then `decode_pieces`, in one Python worker per task instead of two.
+
+    `with_bytes` also adds `id_bytes`, the ids as little-endian unsigned 32-bit integers.
+    """
+    types = {"ids": "array<int>", "decoded": "string"}
+    if with_bytes:
+        types["id_bytes"] = "binary"
 
     def both(texts: pa.Array) -> pa.Array:
         ids = encode_batch(model, texts)
-        return pa.StructArray.from_arrays([ids, decode_batch(model, ids)], ["ids", "decoded"])
-
-    fields = "struct<ids array<int>, decoded string>"
-    round_trip = batchwise(docs.sparkSession, both, fields, whole_text())
-    return with_fields(docs, round_trip, ["ids", "decoded"])
+        columns = [ids, decode_batch(model, ids)]
+        if with_bytes:
+            values, offsets = flat_lists(ids)
+            columns.append(binary_array(values.astype("<u4"), offsets))
+        return pa.StructArray.from_arrays(columns, list(types))
+
+    fields = ", ".join(f"{name} {type_}" for name, type_ in types.items())
+    round_trip = batchwise(docs.sparkSession, both, f"struct<{fields}>", whole_text())
+    return with_fields(docs, round_trip, types)
 
 
 def encode_batch(model: PieceModel, texts: pa.Array, begin_and_end: bool = True) -> pa.Array:

@@ -112,3 +112,9 @@ def test_nothing_is_shuffled_and_an_empty_table_stays_empty(spark, piece_model):
     result = decode_pieces(encoded, piece_model)
     assert result.collect() == []
     assert "Exchange" not in result._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_report_needs_one_python_worker_per_task(spark, tmp_path, capsys):
+    documents(spark, ODD_TEXTS).write.parquet(str(tmp_path / "documents.parquet"))
+    queries.piece_round_trip(spark, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
