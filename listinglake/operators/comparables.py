@@ -6,8 +6,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listinglake.scale.checkpoints import materialize
-from listinglake.scale.joins import lookup_join
+from listinglake.scale.checkpoints import materialize, materialize_measured
+from listinglake.scale.joins import Lookup, lookup_join
 
 EARTH_RADIUS_M = 6_371_000
 COMPARABLES = 5
@@ -15,7 +15,14 @@ COMPARABLES = 5
 # The search widens through these distances in metres, and ends at the last.
 SEARCH_RADII_M = (0, 2, 8, 32, 125, 500, 2000)
 
-_POINT = ("property_type", "latitude", "longitude")
+# A point's search starts at the widest radius at which its cube holds no more points than this.
+POINTS_PER_CUBE = 32
+
+# Up to this many searching points are broadcast, so that the listings need no shuffle.
+BROADCAST_POINTS = 10_000
+
+# Latitude leads, since sorting is quick only when the first column tells most rows apart.
+_POINT = ("latitude", "longitude", "property_type")
 
 # A point in metres from the Earth's centre. Cubes there need no special case for poles or 180°.
 _AXES = (
@@ -23,6 +30,8 @@ _AXES = (
     f"{EARTH_RADIUS_M} * cos(radians(latitude)) * sin(radians(longitude))",
     f"{EARTH_RADIUS_M} * sin(radians(latitude))",
 )
+_AXIS_STRIDES = (1 << 38, 1 << 19, 1)
+_SQUARED_CHORD = " + ".join(f"({n} - peer_{n}) * ({n} - peer_{n})" for n in "xyz")
 _HAVERSINE = """pow(sin(radians(north - latitude) / 2), 2)
     + cos(radians(north)) * cos(radians(latitude)) * pow(sin(radians(east - longitude) / 2), 2)"""
 _METRES = f"int(floor(2 * {EARTH_RADIUS_M} * asin(least(sqrt({_HAVERSINE}), 1)) + 0.5D))"
@@ -67,35 +76,78 @@ def _nearest_to_each_point(located: DataFrame, count: int) -> DataFrame:
     by_id = F.row_number().over(Window.partitionBy(*_POINT).orderBy("id"))
     offered = materialize(located.withColumn("place", by_id).where(F.col("place") <= count))
     by_distance = F.row_number().over(Window.partitionBy(*_POINT).orderBy("metres", "id"))
-    searching, settled = offered.where("place = 1").select(*_POINT), []
-    for radius in SEARCH_RADII_M:
-        # With cubes twice as wide as the reach, the corners of a point's reach hit all it touches.
-        reach = radius + 0.501
-        corners = [_cube(2 * reach, steps) for steps in product((0, 1), repeat=3)]
-        offers = offered.select(
-            _cube(2 * reach).alias("cube"),
-            *map(F.expr, ["latitude AS north", "longitude AS east", "id", "price / area AS rate"]),
+    starting = _by_first_radius(offered.where("place = 1").select(*_POINT))
+    unsettled, settled = [], []
+    for radius in sorted(starting):
+        searching, size = materialize_measured(
+            reduce(DataFrame.union, unsettled, starting[radius]), F.expr("count(*) AS points")
         )
         found = materialize(
-            searching.withColumn("cube", F.explode(F.array(*corners)))
-            .join(offers, "cube")
-            .withColumn("metres", F.expr(_METRES))
-            .where(F.col("metres") <= radius)
+            _pairs_in_reach(searching, offered, radius, size["points"] <= BROADCAST_POINTS)
             .withColumn("place", by_distance)
-            .where(F.col("place") <= count)
+            .where((F.col("place") <= count) & (F.col("metres") <= radius))
             .groupBy(*_POINT)
             .agg(F.expr("sort_array(collect_list(struct(metres, id, rate))) AS nearest"))
         )
         is_settled = (F.size("nearest") == count) | F.lit(radius == SEARCH_RADII_M[-1])
         settled.append(found.where(is_settled))
-        searching = found.where(~is_settled).select(*_POINT)
+        unsettled = [found.where(~is_settled).select(*_POINT)]
     return reduce(DataFrame.union, settled)
 
 
-def _cube(width: float, steps: tuple[int, ...] | None = None) -> Column:
-    """The type with the point's own cube, or with one of the eight around its nearest corner."""
-    if steps is None:
-        numbers = [f"floor({axis} / {width}D)" for axis in _AXES]
-    else:
-        numbers = [f"floor({axis} / {width}D - 0.5D) + {n}" for axis, n in zip(_AXES, steps)]
-    return F.struct("property_type", *(F.expr(sql).alias(n) for sql, n in zip(numbers, "xyz")))
+def _by_first_radius(points: DataFrame) -> dict[int, DataFrame]:
+    """The points whose search starts at each radius, down to the narrowest that any needs.
+
+    Any start gives the same neighbours. This one spares most points the searches that find too
+    few, and still lets only a bounded number of points start in one cube.
+    """
+    starting = {}
+    for radius in reversed(SEARCH_RADII_M[1:]):
+        placed = _with_axes(points).select(*_POINT, _cube(radius).alias("cube"))
+        sizes = placed.groupBy("cube").count()
+        crowded = Lookup(sizes.where(F.col("count") > POINTS_PER_CUBE).select("cube"), ["cube"])
+        if not crowded.count:
+            return starting | {radius: points}
+        starting[radius] = crowded.attach(placed, "left_anti").select(*_POINT)
+        points = materialize(crowded.attach(placed, "left_semi").select(*_POINT))
+    return starting | {SEARCH_RADII_M[0]: points}
+
+
+def _pairs_in_reach(points: DataFrame, offered: DataFrame, radius: int, few: bool) -> DataFrame:
+    """Each point with every listing of its type whose distance may round to `radius` or less."""
+    steps = map(sum, product(*((0, stride) for stride in _AXIS_STRIDES)))
+    corners = F.explode(F.array(*(F.lit(step).cast("bigint") for step in steps)))
+    seeking = _with_axes(points).withColumn("step", corners)
+    seeking = seeking.withColumn("cube", _cube(radius, F.col("step")))
+    offers = _with_axes(offered).select(
+        _cube(radius).alias("cube"),
+        "property_type",
+        *(F.col(name).alias(f"peer_{name}") for name in "xyz"),
+        *map(F.expr, ["latitude AS north", "longitude AS east", "id", "price / area AS rate"]),
+    )
+    # A chord is never longer than its arc, and costs far less to work out.
+    return (
+        (F.broadcast(seeking) if few else seeking)
+        .join(offers, ["cube", "property_type"])
+        .where(F.expr(_SQUARED_CHORD) <= _reach(radius) ** 2)
+        .select(*_POINT, "id", "rate", F.expr(_METRES).alias("metres"))
+    )
+
+
+def _reach(radius: int) -> float:
+    return radius + 0.501
+
+
+def _with_axes(points: DataFrame) -> DataFrame:
+    return points.withColumns(dict(zip("xyz", map(F.expr, _AXES))))
+
+
+def _cube(radius: int, step: Column | None = None) -> Column:
+    """A number for the type with the point's cube, or one of the eight around its nearest corner.
+
+    Cubes are twice as wide as the reach, so those eight hold all that a point reaches. Adjacent
+    cubes never share a number; far ones may, which only adds pairs that their distance rules out.
+    """
+    width, shift = 2 * _reach(radius), 0 if step is None else 0.5
+    terms = (F.floor(F.col(n) / width - shift) * stride for n, stride in zip("xyz", _AXIS_STRIDES))
+    return sum(terms, F.lit(0) if step is None else step).bitwiseXOR(F.xxhash64("property_type"))

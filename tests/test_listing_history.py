@@ -6,6 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import functions as F
 
+from listinglake.operators import comparables
 from listinglake.operators.comparables import value_by_comparables
 from listinglake.operators.history import price_history, time_to_first_cut
 from listinglake.operators.relistings import market_without_relistings, relisted_properties
@@ -119,6 +120,17 @@ def test_a_crowded_address_is_not_paired_with_itself(spark):
     assert rows_of(outcomes) == [("100000", 5, 0, 49_999), ("100001", 5, 0, 1)]
 
 
+def test_scattered_listings_skip_the_searches_that_are_too_narrow(spark, monkeypatch):
+    radii, search = [], comparables._pairs_in_reach
+    monkeypatch.setattr(
+        comparables, "_pairs_in_reach", lambda *given: radii.append(given[2]) or search(*given)
+    )
+    road = [located(f"id{n}", 10 + n / 400, 106.0, 1e9) for n in range(20)]
+    valued = value_by_comparables(frame(spark, SILVER.ddl, road))
+    assert rows_of(valued, "comparable_count") == [(5,)] * 20
+    assert radii == [2000]
+
+
 def test_the_quarantine_holds_each_failing_row_once_per_rule(spark, awkward_dir):
     warehouse = working_copy(spark, awkward_dir, *WAREHOUSE_TABLES)
     outcomes = validation.validate(warehouse, NOW)
