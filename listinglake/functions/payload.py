@@ -43,6 +43,11 @@ _STRETCH = (
     rf"{_ID_NAME}(?:{_STRING}|[\w.+-]++|[{{\[])|[{{}}\[\]]"
     rf'|(?:(?!{_ID_NAME}){_STRING}|[^"{{}}\[\]]++)++'
 )
+# An object's start up to the end of a first member `_id`, whose value is plain or a flat object.
+_LEADING_ID = (
+    rf"\A\s*+\{{\s*+{_ID_NAME}"
+    rf'(?:{_STRING}|[\w.+-]++|\{{(?:{_STRING}|[^"{{}}\[\]]++)*+\}})'
+)
 
 
 def payload_text(payload: Column) -> Column:
@@ -95,7 +100,10 @@ def is_object(text: Column) -> Column:
 
 
 def with_id(text: Column, new_id: Column) -> Column:
-    """The text of a valid JSON object with its top-level `_id` set, and nothing else respelt."""
+    """The text of a valid JSON object with its top-level `_id` set, and nothing else respelt.
+
+    Document stores write `_id` first. If it comes nowhere else, the rest needs no scanning.
+    """
     alone = F.to_json(F.struct(new_id.alias(ID_KEY)), {"ignoreNullFields": "false"})
     member = F.substring(alone, 2, F.length(alone) - 2)
 
@@ -118,7 +126,17 @@ def with_id(text: Column, new_id: Column) -> Column:
         return F.when(scanned.found, scanned.text).otherwise(added)
 
     start = F.expr("struct('' AS text, 0 AS depth, false AS in_id, false AS found)")
-    return F.aggregate(F.regexp_extract_all(text, F.lit(_STRETCH), 0), start, scan, finish)
+
+    def rewritten(text: Column) -> Column:
+        scanned = F.aggregate(F.regexp_extract_all(text, F.lit(_STRETCH), 0), start, scan, finish)
+
+        def spliced(rest: Column) -> Column:
+            whole = F.concat(F.substring_index(text, '"', 1), member, rest)
+            return F.when(~rest.rlike(_ID_NAME), whole).otherwise(scanned)
+
+        return _bind(F.get(F.split(text, _LEADING_ID, 2), 1), spliced)
+
+    return _bind(text, rewritten)
 
 
 def payload_field(document: Column, key: str) -> Column:

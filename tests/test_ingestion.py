@@ -70,6 +70,23 @@ def test_a_message_keeps_every_character_but_its_top_level_id(spark):
     assert messages == list(expected.values())
 
 
+def test_a_body_whose_only_id_comes_first_is_not_scanned(spark, monkeypatch):
+    monkeypatch.setattr("listinglake.functions.payload._STRETCH", "(?!)")
+    expected = {
+        '{"_id":{"$oid":"}"},"n":1.50}': '{"_id":"a","n":1.50}',
+        ' {\n"_id" : "x\\"" , "é": {"id": []}} ': ' {\n"_id":"a" , "é": {"id": []}} ',
+        '{"\\u005fid":-1e3}': '{"_id":"a"}',
+    }
+    source = frame(spark, DOCUMENTS.ddl, [("a", body) for body in expected])
+    messages = [row.payload.decode() for row in ingest.encode_messages(source).collect()]
+    assert messages == list(expected.values())
+
+
+def test_an_id_that_comes_first_and_again_is_set_in_both_places(spark):
+    source = frame(spark, DOCUMENTS.ddl, [("a", '{"_id":1,"o":{"_id":2},"\\u005fid":3}')])
+    assert ingest.encode_messages(source).first().payload == b'{"_id":"a","o":{"_id":2},"_id":"a"}'
+
+
 def test_a_very_long_body_is_encoded_whole(spark):
     document = {"text": 'é"\\' * 100_000, "list": ["x", 1] * 50_000, "_id": 1}
     source = frame(spark, DOCUMENTS.ddl, [("a", json.dumps(document))])
