@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from listinglake.ml import growing
+from listinglake.ml import forest, growing
 from listinglake.ml.forest import ForestSettings, PriceModel, TrainingSet, train_price_model
 from listinglake.ml.trees import Sample, grow_branch
 from tests.test_price_model import estimates, planted
@@ -85,3 +85,18 @@ def test_the_trees_are_sent_once_for_all_batches(spark, model, monkeypatch):
     fresh = replace(model, groves=[replace(grove) for grove in model.groves])
     assert estimates(fresh, planted(spark, 9)) == estimates(fresh, planted(spark, 9))
     assert [len(trees) for trees in sent] == [3]
+
+
+def test_scoring_joins_small_batches_up_to_a_bound(monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_SCORED_AT_ONCE", 5)
+    bins = np.arange(28).reshape(2, 14)
+    gathered = list(forest._gathered(np.hsplit(bins, 7)))
+    assert [part.shape[1] for part in gathered] == [6, 6, 2]
+    assert np.array_equal(np.hstack(gathered), bins)
+
+
+def test_estimates_stay_with_their_rows_across_many_batches(spark, model):
+    # The planted inputs repeat every 3,570 ids.
+    first = dict(estimates(model, planted(spark, 3_570)))
+    many = dict(estimates(model, planted(spark, 25_000).coalesce(1)))
+    assert many == {str(n): first[str(n % 3_570)] for n in range(25_000)}
