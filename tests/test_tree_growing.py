@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from listinglake.ml import forest, growing
 from listinglake.ml.forest import ForestSettings, PriceModel, TrainingSet, train_price_model
@@ -100,3 +101,36 @@ def test_estimates_stay_with_their_rows_across_many_batches(spark, model):
     first = dict(estimates(model, planted(spark, 3_570)))
     many = dict(estimates(model, planted(spark, 25_000).coalesce(1)))
     assert many == {str(n): first[str(n % 3_570)] for n in range(25_000)}
+
+
+@pytest.fixture
+def packings(monkeypatch):
+    """The blocks of every packing during the test."""
+    made, pack = [], growing.pack_blocks
+
+    def recording(*arguments):
+        made.append(blocks := pack(*arguments))
+        return blocks
+
+    monkeypatch.setattr(growing, "pack_blocks", recording)
+    return made
+
+
+def rows_and_entries(blocks):
+    entries = [np.frombuffer(block.entries, np.int64) for block in blocks.collect()]
+    return [len(part) for part in entries], sum(len(set(part)) for part in entries)
+
+
+def test_alike_rows_of_different_partitions_become_one_entry(spark, packings):
+    alike = planted(spark).withColumn("area", F.lit(50.0))
+    train_price_model(TrainingSet.of(alike), FOREST)
+    rows, entries = rows_and_entries(*packings)
+    assert (sum(rows), entries) == (600, 3 * 7)
+
+
+def test_very_many_alike_rows_stay_spread_over_the_blocks(spark, packings, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_TASK", 1_000)
+    same = {"area": F.lit(50.0), "city": F.lit("A"), "district": F.lit("1")}
+    train_price_model(TrainingSet.of(planted(spark, 4_000).withColumns(same)), FOREST)
+    rows, _ = rows_and_entries(*packings)
+    assert sum(rows) == 4_000 and max(rows) < 1_200
