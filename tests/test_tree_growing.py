@@ -134,3 +134,11 @@ def test_very_many_alike_rows_stay_spread_over_the_blocks(spark, packings, monke
     train_price_model(TrainingSet.of(planted(spark, 4_000).withColumns(same)), FOREST)
     rows, _ = rows_and_entries(*packings)
     assert sum(rows) == 4_000 and max(rows) < 1_200
+
+
+def test_training_rows_are_stored_as_one_row_per_partition(training):
+    stored, vectors = training.partitions.collect(), training.vectors.collect()
+    assert [row.block for row in stored] == list(range(training.tasks))
+    inputs = np.hstack([np.frombuffer(row.inputs).reshape(8, -1) for row in stored])
+    prices = np.concatenate([np.frombuffer(row.prices) for row in stored])
+    assert list(zip(inputs.T.tolist(), prices)) == vectors
