@@ -142,3 +142,13 @@ def test_training_rows_are_stored_as_one_row_per_partition(training):
     inputs = np.hstack([np.frombuffer(row.inputs).reshape(8, -1) for row in stored])
     prices = np.concatenate([np.frombuffer(row.prices) for row in stored])
     assert list(zip(inputs.T.tolist(), prices)) == vectors
+
+
+def test_fits_that_differ_only_in_depth_share_their_samples(spark, model, packings):
+    training = TrainingSet.of(planted(spark))
+    train_price_model(training, replace(FOREST, max_depth=2))
+    deeper = train_price_model(training, FOREST)
+    assert len(packings) == 1
+    assert estimates(deeper, planted(spark)) == estimates(model, planted(spark))
+    train_price_model(training, replace(FOREST, max_depth=1, max_ranges=4))
+    assert len(packings) == 2
