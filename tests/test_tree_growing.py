@@ -121,7 +121,8 @@ def rows_and_entries(blocks):
     return [len(part) for part in entries], sum(len(set(part)) for part in entries)
 
 
-def test_alike_rows_of_different_partitions_become_one_entry(spark, packings):
+def test_alike_rows_of_different_partitions_become_one_entry(spark, packings, monkeypatch):
+    monkeypatch.setattr(forest, "ROWS_PER_TASK", 300)
     alike = planted(spark).withColumn("area", F.lit(50.0))
     train_price_model(TrainingSet.of(alike), FOREST)
     rows, entries = rows_and_entries(*packings)
@@ -152,3 +153,14 @@ def test_fits_that_differ_only_in_depth_share_their_samples(spark, model, packin
     assert estimates(deeper, planted(spark)) == estimates(model, planted(spark))
     train_price_model(training, replace(FOREST, max_depth=1, max_ranges=4))
     assert len(packings) == 2
+
+
+def test_few_rows_keep_their_partitions_and_merged_ones_their_draws(spark, packings, monkeypatch):
+    rows = planted(spark).withColumn("area", F.expr("round(area, -2)"))
+    training = TrainingSet.of(rows)
+    unmerged = estimates(train_price_model(training, FOREST), rows)
+    monkeypatch.setattr(forest, "ROWS_PER_TASK", 300)
+    assert estimates(train_price_model(TrainingSet.of(rows), FOREST), rows) == unmerged
+    (sizes, entries), (_, merged_entries) = map(rows_and_entries, packings)
+    assert sizes == [len(np.frombuffer(row.prices)) for row in training.partitions.collect()]
+    assert merged_entries < entries
