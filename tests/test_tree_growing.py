@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from listinglake.ml import forest, growing
 from listinglake.ml.forest import ForestSettings, PriceModel, TrainingSet, train_price_model
-from listinglake.ml.trees import Sample, grow_branch
+from listinglake.ml.trees import Sample, binned, grow_branch
 from tests.test_price_model import estimates, planted
 
 FOREST = ForestSettings(trees=3, max_depth=6)
@@ -164,3 +164,28 @@ def test_few_rows_keep_their_partitions_and_merged_ones_their_draws(spark, packi
     (sizes, entries), (_, merged_entries) = map(rows_and_entries, packings)
     assert sizes == [len(np.frombuffer(row.prices)) for row in training.partitions.collect()]
     assert merged_entries < entries
+
+
+@pytest.mark.parametrize("lone_rows", [0, 40])
+def test_crowded_entries_are_stored_as_totals_and_give_the_same_trees(spark, packings, lone_rows):
+    # All listings of a city are alike but for the lone ones, and their prices are fractions.
+    area = F.expr(f"if(int(id) < {lone_rows}, area, 20D)")
+    changes = {"area": area, "district": F.lit("1"), "price": F.col("price") / 7}
+    training = TrainingSet.of(planted(spark, 4_000).withColumns(changes))
+    fitted = train_price_model(training, replace(FOREST, trees=1))
+    for block in packings[0].collect():
+        entries = len(np.frombuffer(block.bins, np.uint16)) // 8
+        assert len(block.draws[0]) <= lone_rows
+        assert len(block.draws[0]) + len(block.totals[0]) <= 12 * entries
+
+    samples = []
+    for stored in training.partitions.collect():
+        bins = binned(np.frombuffer(stored.inputs).reshape(8, -1), fitted.split_points)
+        order = np.lexsort(bins)
+        draws = growing._draws([stored.block, 0, FOREST.seed], len(order)).astype(float)
+        sample = Sample(bins[:, order], draws, draws * np.frombuffer(stored.prices)[order])
+        samples.append(sample.take(np.flatnonzero(draws)))
+    drawn = Sample(*map(np.hstack, zip(*samples)))
+    trees = (fitted.groves[0].trees[0], grow_branch(drawn, FOREST.max_depth, 32, 2))
+    found, row_by_row = (t.prices[t.leaves_of(drawn.bins, t.depth())] for t in trees)
+    assert found == pytest.approx(row_by_row, rel=1e-13)
