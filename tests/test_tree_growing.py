@@ -189,3 +189,19 @@ def test_crowded_entries_are_stored_as_totals_and_give_the_same_trees(spark, pac
     trees = (fitted.groves[0].trees[0], grow_branch(drawn, FOREST.max_depth, 32, 2))
     found, row_by_row = (t.prices[t.leaves_of(drawn.bins, t.depth())] for t in trees)
     assert found == pytest.approx(row_by_row, rel=1e-13)
+
+
+@pytest.mark.parametrize(("kept", "descents"), [(9, [3, 1, 0, 1]), (3, [3, 1, 1, 1])])
+def test_scoring_reuses_a_bounded_number_of_earlier_estimates(monkeypatch, kept, descents):
+    sizes = []
+
+    def descend(bins):
+        sizes.append(bins.shape[1])
+        return bins[0] + bins[1] / 2
+
+    monkeypatch.setattr(forest, "ESTIMATES_KEPT", kept)
+    lines = [[5, 3, 5, 8], [8, 1, 3], [1, 5, 1], [7, 8]]
+    batches = (np.uint16([line, line]) for line in lines)
+    found = [part.tolist() for part in forest._estimated(batches, descend)]
+    assert found == [[1.5 * value for value in line] for line in lines]
+    assert sizes == descents
