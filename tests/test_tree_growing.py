@@ -1,5 +1,6 @@
 """How the forest is grown, stored and sent, on listings made up for the tests."""
 
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -205,3 +206,20 @@ def test_scoring_reuses_a_bounded_number_of_earlier_estimates(monkeypatch, kept,
     found = [part.tolist() for part in forest._estimated(batches, descend)]
     assert found == [[1.5 * value for value in line] for line in lines]
     assert sizes == descents
+
+
+def test_fine_histograms_are_exact_and_need_little_memory_beside_their_totals():
+    draw, size = np.random.default_rng(1), 100_000
+    bins = 100 * draw.integers(10, size=(8, size), dtype=np.uint16)
+    sample = Sample(bins, draw.integers(1, 4, size).astype(float), draw.lognormal(21, 1, size))
+    # Node 0 is several times longer than a run of sorted entries.
+    nodes = np.maximum(draw.integers(-25, 400, size), 0)
+    tracemalloc.start()
+    found = sample.histogram(nodes, 400, 1024)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    keys = (nodes * 8 + np.arange(8)[:, None]) * 1024 + bins
+    filled, places = np.unique(keys.ravel(), return_inverse=True)
+    totals = [np.bincount(places, np.tile(values, 8)) for values in sample[1:]]
+    assert all(map(np.array_equal, found, [filled, *totals]))
+    assert peak < keys.nbytes
